@@ -1,6 +1,5 @@
 """The hand-written rules as predictors, which a model has to beat to be worth running."""
 
-import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -62,18 +61,14 @@ def hazard_refit(spark: SparkSession, folder: str) -> DataFrame:
     terms = list(hazard.TERM_WEIGHTS)
     rows = labelled_rows(hazard_rows(Warehouse(spark, folder)))
     patterns = cut_lineage(rows.groupBy(*terms, "label").count())
-    regression = LogisticRegression(weightCol="count", family="binomial", tol=1e-10, maxIter=500)
-    assembled = VectorAssembler(inputCols=terms, outputCol="features").transform(patterns)
-    fit = regression.fit(assembled)
-
     weights = {"intercept": hazard.BASE_LOG_ODDS, **hazard.TERM_WEIGHTS}
-    fitted = dict(zip(weights, [fit.intercept, *fit.coefficients.toArray()]))
+    fitted = {} if patterns.isEmpty() else _logistic_weights(patterns, terms)
     lines = [
         F.struct(
             F.lit(term).alias("term"),
             F.lit(float(weight)).alias("rule_weight"),
             total(F.when(F.col(term), F.col("count"))).alias("rows_flagged"),
-            F.lit(math.exp(fitted[term])).alias("odds_ratio"),
+            F.exp(F.lit(fitted.get(term))).alias("odds_ratio"),
         )
         for term, weight in weights.items()
     ]
@@ -103,3 +98,10 @@ def manager_quality(wh: Warehouse) -> DataFrame:
     quality = fraction(hundredths(F.sum(score)), F.count(score) * BEST_SURVEY_SCORE * 100)
     rated = wh.surveys.join(wh.employees, "employee_id")
     return rated.groupBy("manager_id").agg(quality.alias("manager_quality"))
+
+
+def _logistic_weights(patterns: DataFrame, terms: list[str]) -> dict[str, float]:
+    assembled = VectorAssembler(inputCols=terms, outputCol="features").transform(patterns)
+    regression = LogisticRegression(weightCol="count", family="binomial", tol=1e-10, maxIter=500)
+    fit = regression.fit(assembled)
+    return {"intercept": fit.intercept, **dict(zip(terms, fit.coefficients.toArray().tolist()))}

@@ -51,7 +51,10 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     `hire_date`. A file whose header differs from the first one's fails the read. Quoted text
     may span lines, so one task reads one file: a large export should come as many files.
     """
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
+    # Left unset, the last option is the NUL character, which would vanish before any quote.
+    reader = spark.read.options(
+        **_DIALECT, header=True, multiLine=True, charToEscapeQuoteEscaping='"'
+    )
     header = reader.csv(path).columns or SCHEMAS[table].names
     texts = StructType([StructField(name, TEXT) for name in [*header, "_ragged_record"]])
     rows = reader.csv(path, texts, enforceSchema=False, columnNameOfCorruptRecord="_ragged_record")
