@@ -2,7 +2,10 @@
 
 Every pass doubles the distance that each row has covered, so a line of d steps takes about
 log2(d) passes. No pass holds more than one row per employee: nobody is ever paired with all
-of their managers. Each pass ends in a reliable checkpoint.
+of their managers.
+
+Each pass is written to the shared folder as Parquet. A checkpoint would keep Spark's size
+estimate, which every self-join squares, until merely planning a pass takes minutes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenurescope.operators.joins import lookup_join, lookup_with_defaults
 from tenurescope.operators.ranking import running_maxima
-from tenurescope.sources.scratch import cut_lineage
+from tenurescope.sources.scratch import materialize
 
 
 def trace_lines(employees: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def trace_lines(employees: DataFrame) -> DataFrame:
         .when(F.isnull("manager_id"), "rooted")
         .when(F.isnull("reach"), "dangling")
     )
-    walks = cut_lineage(
+    walks = materialize(
         links.join(_loop_members(links), "employee_id", "left").select(
             "employee_id",
             ending.alias("chain_status"),
@@ -39,7 +42,7 @@ def trace_lines(employees: DataFrame) -> DataFrame:
     has_ended = F.isnotnull("chain_status")
     ended, walking = walks.where(has_ended), walks.where(~has_ended)
     while not walking.isEmpty():
-        walks = cut_lineage(
+        walks = materialize(
             _look_ahead(walking, ended.unionByName(walking)).select(
                 "employee_id",
                 "ahead.chain_status",
@@ -71,13 +74,13 @@ def organisation_totals(employees: DataFrame, amounts: Sequence[str]) -> DataFra
 def _links(employees: DataFrame) -> DataFrame:
     """Add `reach`, the person one step up, which is null if there is no such employee."""
     known = employees.select(F.col("employee_id").alias("reach"))
-    return cut_lineage(employees.join(known, F.col("manager_id") == F.col("reach"), "left"))
+    return materialize(employees.join(known, F.col("manager_id") == F.col("reach"), "left"))
 
 
-def _look_ahead(rows: DataFrame, everyone: DataFrame, how: str = "inner") -> DataFrame:
+def _look_ahead(rows: DataFrame, everyone: DataFrame) -> DataFrame:
     """Add `ahead`: the row of the person whom each row has reached."""
     reached = everyone.select(F.col("employee_id").alias("reach"), F.struct("*").alias("ahead"))
-    return lookup_join(rows, reached, "reach", how)
+    return rows.join(reached, "reach")
 
 
 def _loop_members(links: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def _loop_members(links: DataFrame) -> DataFrame:
         reached = walks.select(F.col("reach").alias("employee_id")).distinct()
         smaller = F.col("ahead.loop_id") < F.col("loop_id")
         steps = F.when(smaller, F.col("ahead.loop_steps") + stride).otherwise(F.col("loop_steps"))
-        walks = cut_lineage(
+        walks = materialize(
             _look_ahead(walks.join(reached, "employee_id", "semi"), walks).select(
                 "employee_id",
                 "ahead.reach",
@@ -118,7 +121,7 @@ def _tree_totals(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in amounts]
     teams = links.dropna(subset="reach").groupBy(F.col("reach").alias("employee_id")).agg(*sums)
     placed = teams.join(links.select("employee_id", "reach"), "employee_id", "left")
-    totals, stride = cut_lineage(placed.withColumn("org_depth", F.lit(1))), 1
+    totals, stride = materialize(placed.withColumn("org_depth", F.lit(1))), 1
     while not (senders := totals.dropna(subset="reach")).isEmpty():
         handed_up = senders.select(
             F.col("reach").alias("employee_id"),
@@ -127,7 +130,7 @@ def _tree_totals(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
         )
         pointers = senders.select("employee_id", "reach")
         next_reach = _look_ahead(pointers, pointers).select("employee_id", "ahead.reach")
-        totals = cut_lineage(
+        totals = materialize(
             totals.drop("reach")
             .unionByName(handed_up)
             .unionByName(next_reach, allowMissingColumns=True)

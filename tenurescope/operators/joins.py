@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No join of warehouse tables is hinted as a broadcast. Spark broadcasts a side whose size is
-below its threshold and shuffles a larger one.
+No warehouse table is broadcast unchecked. Spark broadcasts a side whose size is below its
+threshold, and shuffles a larger one.
 """
 
 from collections.abc import Mapping
@@ -9,6 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a narrow dimension that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -28,3 +31,23 @@ def lookup_with_defaults(
     """Keep every row, and give the looked-up columns a default where they are unknown."""
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
     return lookup_join(rows, lookup, on, "left").withColumns(filled)
+
+
+def salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    row_key: str,
+    salts: int = 64,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner join for stateful streams, which have no adaptive execution to split a hot key.
+
+    A dimension that is counted and found small is broadcast. A larger one is repeated once per
+    salt, and each row picks its copy by its own unique `row_key`.
+    """
+    if dimension.count() <= broadcast_rows:
+        return rows.join(F.broadcast(dimension), on)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), F.lit(salts)))
+    return salted.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")

@@ -83,14 +83,11 @@ def report_request_batch(
         "attrition_probability": F.col("attrition_probability"),
         "prompt": F.when(action == "exit", F.col("digest_prompt")).otherwise(own_prompt),
     }
-    answers = (
-        lookup_join(unanswered, profiles, "employee_id", "left")
-        .join(digests, "department_name", "left")
-        .select(
-            "request_id",
-            request_status(is_found).alias("status"),
-            *[F.when(is_found, value).alias(name) for name, value in details.items()],
-        )
+    looked_up = lookup_join(unanswered, profiles, "employee_id", "left")
+    answers = lookup_join(looked_up, digests, "department_name", "left").select(
+        "request_id",
+        request_status(is_found).alias("status"),
+        *[F.when(is_found, value).alias(name) for name, value in details.items()],
     )
     tables.append(REPORT_ANSWERS, answers)
     tables.publish()

@@ -11,6 +11,7 @@ from tenurescope.operators.profiles import current_snapshots, with_pay_features,
 from tenurescope.plans.modeling.forest import ExitModel
 from tenurescope.plans.modeling.training import saved_model
 from tenurescope.settings import REPORT_DATE
+from tenurescope.sources.scratch import materialize, spread
 from tenurescope.sources.table_set import PART, TableSet
 from tenurescope.sources.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ MONTHLY_SCORES = "monthly_risk_scores"
 
 def scored_profiles(paid_snapshots: DataFrame, model: ExitModel, report_date: date) -> DataFrame:
     """Risk profiles with the model's `attrition_probability` beside the rules' `risk_tier`."""
-    scored = model.score(with_pay_features(paid_snapshots, report_date))
+    scored = model.score(with_pay_features(spread(materialize(paid_snapshots)), report_date))
     return with_risk_profile(scored, report_date)
 
 

@@ -55,10 +55,11 @@ def risk_segments(
         "days_since_last_raise",
         *SEGMENT_FLAGS,
         flag_count(SEGMENT_FLAGS).alias("risk_flag_count"),
+        "employment_sk",
     )
     worst_first = [F.desc("risk_flag_count"), F.asc_nulls_last("engagement_score")]
-    # The last two keys split ties, so that no common score makes one partition of the sort huge.
-    return decimals_as_doubles(segments).orderBy(*worst_first, "employee_id", "tenure_months")
+    # The key splits ties, so that no common score makes one partition of the sort huge.
+    return decimals_as_doubles(segments).orderBy(*worst_first, "employment_sk").drop("employment_sk")
 
 
 def retention_watchlist(

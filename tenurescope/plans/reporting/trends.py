@@ -26,7 +26,11 @@ def rolling_attrition_trend(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh = Warehouse(spark, folder)
     store_month = ["store_id", "snapshot_month"]
-    counts = _people_and_leavers(star_join(wh, wh.fact, "month"), store_month, "headcount")
+    counts = (
+        _once_per_person(star_join(wh, wh.fact, "month"), store_month)
+        .groupBy(store_month)
+        .agg(F.count("*").alias("headcount"), F.count_if("has_left").alias("exits"))
+    )
     months = months_through(day(wh.span.first_month), day(wh.span.last_month))
     every_month = wh.stores.select("store_id", F.explode(months).alias("snapshot_month"))
     year = Window.partitionBy("store_id").orderBy("snapshot_month").rowsBetween(-11, 0)
@@ -42,11 +46,13 @@ def rolling_attrition_trend(spark: SparkSession, folder: str) -> DataFrame:
 def tenure_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The exit rate at each month of tenure, and the share still there after it, per job level."""
     wh = Warehouse(spark, folder)
-    observed = star_join(wh, wh.fact.where(F.col("tenure_months") >= 0), "employee")
+    observed = _once_per_person(wh.fact.where(F.col("tenure_months") >= 0), ["tenure_months"])
     # The window holds one row per month of tenure, whatever the number of people.
     so_far = Window.partitionBy("job_level").orderBy("tenure_months")
     return (
-        _people_and_leavers(observed, ["job_level", "tenure_months"], "at_risk")
+        star_join(wh, observed, "employee")
+        .groupBy("job_level", "tenure_months")
+        .agg(F.count("*").alias("at_risk"), F.count_if("has_left").alias("exits"))
         .withColumn("exit_rate", fraction("exits", "at_risk"))
         .withColumn("survival", F.product(1 - F.col("exit_rate")).over(so_far))
     )
@@ -135,12 +141,7 @@ def burnout_streaks(
     )
 
 
-def _people_and_leavers(snapshots: DataFrame, by: list[str], people: str) -> DataFrame:
-    """Per group, the distinct employees as `people` and those of them who left as `exits`."""
-    return (
-        snapshots.dropna(subset="employee_id")
-        .groupBy(*by, "employee_id")
-        .agg(F.bool_or("attrition_flag").alias("has_left"))
-        .groupBy(by)
-        .agg(F.count("*").alias(people), F.count_if("has_left").alias("exits"))
-    )
+def _once_per_person(snapshots: DataFrame, by: list[str]) -> DataFrame:
+    """One row per group and employee, with whether any of their snapshots there `has_left`."""
+    per_person = snapshots.dropna(subset="employee_id").groupBy(*by, "employee_id")
+    return per_person.agg(F.bool_or("attrition_flag").alias("has_left"))

@@ -32,9 +32,11 @@ def survey_schedule(
     )
     wave = whole_quotient(F.datediff("survey_date", "hire_date"), wave_days).cast("int") - 1
     answers = (
-        wh.surveys.join(hires, "employee_id")
+        wh.surveys.groupBy("employee_id", "survey_date")
+        .count()
+        .join(hires, "employee_id")
         .groupBy("employee_id", wave.alias("wave"))
-        .agg(F.count("*").alias("responses"), F.min("survey_date").alias("first_response_date"))
+        .agg(F.sum("count").alias("responses"), F.min("survey_date").alias("first_response_date"))
     )
     return schedule.join(answers, ["employee_id", "wave"], "left").select(
         "employee_id",

@@ -15,6 +15,7 @@ from tenurescope.operators.panel import daily_engagement, messages
 from tenurescope.operators.ranking import latest, top_per_group
 from tenurescope.operators.star import star_join
 from tenurescope.plans.modeling.forest import ExitModel
+from tenurescope.plans.modeling.scoring import scored_profiles
 from tenurescope.plans.modeling.training import saved_model
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.scratch import materialize
@@ -147,7 +148,7 @@ def _update_scores(
 
     placed = star_join(wh, star_join(wh, batch, "month"), "department", "store", how="semi")
     paid = profiles.paid_snapshots(wh, newest(placed), profiles.current_pay(wh))
-    scores = model.score(profiles.with_pay_features(paid, report_date)).select(
+    scores = scored_profiles(paid, model, report_date).select(
         "employee_id",
         "employment_sk",
         "snapshot_month",

@@ -9,9 +9,9 @@ from tenurescope.functions.exact import decimals_as_doubles
 from tenurescope.functions.measures import monthly_counts
 from tenurescope.functions.months import month_label
 from tenurescope.functions.requests import request_status
-from tenurescope.operators.joins import lookup_join
+from tenurescope.operators.joins import lookup_join, salted_join
 from tenurescope.operators.merging import not_yet_in
-from tenurescope.operators.star import star_join
+from tenurescope.operators.star import dimension
 from tenurescope.plans.briefing.requests import requested_snapshots, understood
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import PART, TableSet, distinct_parts
@@ -32,7 +32,10 @@ def stream_monthly_attrition(
     counters per month and region.
     """
     wh = Warehouse(spark, folder)
-    snapshots = star_join(wh, wh.stream("fact_employment", cadence.files_per_batch), "month", "store")
+    snapshots = wh.stream("fact_employment", cadence.files_per_batch)
+    months = dimension(wh, "month").select("snapshot_date_id", "snapshot_month")
+    for static in (months, wh.stores.select("store_id", "region")):
+        snapshots = salted_join(snapshots, static, on=static.columns[0], row_key="employment_sk")
     figures = snapshots.groupBy("snapshot_month", "region").agg(*monthly_counts())
     tables = run_stream("monthly_attrition", figures, _update_figures, target, cadence)
     return decimals_as_doubles(tables.read(REGIONAL_ATTRITION))

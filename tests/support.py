@@ -1,9 +1,10 @@
 """Building small warehouses, and comparing results with their SQL definitions."""
 
+import io
 import itertools
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -140,6 +141,13 @@ def assert_matches_definition(result, name, folder):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def plan_of(rows, mode="simple"):
+    """The text that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

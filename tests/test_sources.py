@@ -127,8 +127,9 @@ def test_values_survive_the_database(spark, messy):
     employees = Warehouse(spark, messy).employees
     with private_database(spark) as database:
         database.write(employees, "people")
-        read = database.read(spark, "SELECT * FROM people", split_by="employee_id")
-        assert read.rdd.getNumPartitions() == database.connections
+        keys = database.key_range(spark, "people", "employee_id")
+        read = database.read(spark, "SELECT * FROM people", split_by=keys)
+        assert read.rdd.getNumPartitions() == database.readers
         assert rows_of(read) == rows_of(employees)
 
 

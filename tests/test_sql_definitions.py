@@ -1,13 +1,25 @@
 """Every job whose result SQL can state returns exactly what its SQL definition does."""
 
+import re
+
 import pytest
 
 from tenurescope.jobs import all_jobs
-from tests.support import assert_matches_definition, configured, definitions, run_sql, tuples
+from tests.support import (
+    assert_matches_definition,
+    configured,
+    definitions,
+    plan_of,
+    run_sql,
+    tuples,
+)
 
 JOBS = {name: job for name, job in all_jobs().items() if name in definitions()}
 ORDERED = ["monthly_attrition", "regretted_attrition", "attrition_cost", "tenure_cohorts"]
 
+# All-pairs joins, Python per row, and sorting everything in one task.
+UNSCALABLE_STEPS = r"Cartesian|NestedLoop|EvalPython|Sort \[.*\n.*Exchange SinglePartition"
+
 # Small inputs would otherwise always be broadcast and end up in a single partition.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -18,7 +30,9 @@ AS_ON_A_CLUSTER = {
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_sample_warehouse(spark, sample, name):
-    assert_matches_definition(JOBS[name](spark, sample(0.01)), name, sample(0.01))
+    result = JOBS[name](spark, sample(0.01))
+    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+    assert_matches_definition(result, name, sample(0.01))
 
 
 @pytest.mark.parametrize("name", JOBS)
