@@ -13,19 +13,22 @@ from tenurescope.jobs import Job, all_jobs
 from tenurescope.session import start_session
 from tenurescope.sources.csv_files import write_csv
 from tenurescope.sources.language_model import ChatEndpoint, LanguageModel
+from tenurescope.sources.scratch import short_lived_scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result to a folder or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, output, as_csv, rows = (options.pop(name) for name in ("job", "output", "csv", "show"))
-    result = job(start_session(), **options)
-    if output and as_csv:
-        write_csv(result, output)
-    elif output:
-        result.write.parquet(output)
-    else:
-        result.show(rows, truncate=60)
+    spark = start_session()
+    with short_lived_scratch(spark):
+        result = job(spark, **options)
+        if output and as_csv:
+            write_csv(result, output)
+        elif output:
+            result.write.parquet(output)
+        else:
+            result.show(rows, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -57,7 +57,7 @@ def hazard_conditions() -> dict[str, Column]:
 
 
 def log_odds() -> Column:
-    """Sums the weights of the condition columns that hold, in whole tenths so that ties are exact."""
+    """Sums the weights of the condition columns that hold, in tenths so that ties are exact."""
     terms = (F.col(term).cast("int") * int(weight * 10) for term, weight in TERM_WEIGHTS.items())
     return sum(terms, F.lit(int(BASE_LOG_ODDS * 10))) / 10
 

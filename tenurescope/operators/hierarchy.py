@@ -142,7 +142,7 @@ def _tree_totals(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 
 def _loop_totals(members: DataFrame, trees: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Totals of loop members, each of whom has the rest of the loop and all its trees below them."""
+    """Totals of loop members, who have the rest of the loop and all its trees below them."""
     below = {name: f"{name}_below" for name in [*amounts, "org_depth"]}
     members = lookup_with_defaults(
         members, trees.withColumnsRenamed(below), "employee_id", dict.fromkeys(below.values(), 0)

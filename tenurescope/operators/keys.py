@@ -1,48 +1,70 @@
-"""Primary and foreign key checks, which Parquet cannot enforce as a database would."""
+"""Primary and foreign key checks, which Parquet cannot enforce as a database would.
 
-from collections.abc import Callable, Iterable
+The checks first find the offending key values, which moves only keys through a shuffle. Those
+values are normally few, so Spark can broadcast them to find the rows that hold them.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenurescope.functions.cases import translate
 from tenurescope.sources.schema import foreign_keys, primary_key
+from tenurescope.sources.scratch import materialize
 
 ReadTable = Callable[[str], DataFrame]
 
+_TARGET = ["parent", "missing_id"]
+
 
-def key_violations(rows: DataFrame, key: str, *within: str, details: Iterable[Column] = ()) -> DataFrame:
-    """The key values that are null or repeated, with the kind of `violation` and their `records`."""
+def key_violations(
+    rows: DataFrame, key: str, *within: str, details: Iterable[Column] = ()
+) -> DataFrame:
+    """The key values that are null or repeated, with their `violation` and their `records`."""
     counted = rows.groupBy(*within, key).agg(F.count("*").alias("records"), *details)
     violation = F.when(F.isnull(key), "null_key").when(F.col("records") > 1, "duplicate_key")
     return counted.withColumn("violation", violation).where(F.isnotnull("violation"))
 
 
-def with_dangling_references(rows: DataFrame, table: str, read_parent: ReadTable) -> DataFrame:
-    """Add `dangling`: each (child_column, missing_id) of the row that no parent row answers.
+def missing_parents(children: Mapping[str, DataFrame], read_parent: ReadTable) -> DataFrame:
+    """Each (`parent`, `missing_id`) that the given tables refer to in vain, once."""
+    parents = sorted({key.parent for table in children for key in foreign_keys(table)})
+    keys = [read_parent(name).select(F.lit(name), primary_key(name)) for name in parents]
+    present = reduce(DataFrame.union, keys).toDF(*_TARGET)
+    wanted = _references(children).select(_TARGET).distinct()
+    return materialize(wanted.join(present, _TARGET, "anti"))
+
+
+def dangling_references(children: Mapping[str, DataFrame], read_parent: ReadTable) -> DataFrame:
+    """One row for each reference of the given tables that points to no row. Null passes."""
+    dangling = _references(children).join(missing_parents(children, read_parent), _TARGET)
+    return dangling.select("child_table", "child_column", "child_key", "missing_id")
+
 
-    All of the table's references are checked in one pass over it. A null reference passes.
-    """
-    columns, findings = rows.columns, []
+def mark_orphans(rows: DataFrame, table: str, missing: DataFrame) -> DataFrame:
+    """Add `is_orphan`: whether any of the row's references is among the `missing_parents`."""
+    rows = rows.withColumn("is_orphan", F.lit(False))
     for key in foreign_keys(table):
-        found = f"_found_{key.column}"
-        parent = read_parent(key.parent).select(F.col(primary_key(key.parent)).alias(found))
-        rows = rows.join(parent, F.col(key.column) == F.col(found), "left")
-        finding = F.struct(F.lit(key.column).alias("child_column"), F.col(key.column).alias("missing_id"))
-        findings.append(F.when(F.isnotnull(key.column) & F.isnull(found), finding))
-    return rows.select(*columns, F.array_compact(F.array(*findings)).alias("dangling"))
-
-
-def dangling_references(tables: Iterable[str], read_table: ReadTable) -> DataFrame:
-    """One row for each reference of the given tables that points to no row."""
-    findings = [
-        with_dangling_references(read_table(table), table, read_table).select(
-            F.lit(table).alias("child_table"),
-            F.col(primary_key(table)).alias("child_key"),
-            F.inline("dangling"),
+        ids = missing.where(F.col("parent") == key.parent).select("missing_id")
+        rows = (
+            rows.join(ids, F.col(key.column) == F.col("missing_id"), "left")
+            .withColumn("is_orphan", F.col("is_orphan") | F.isnotnull("missing_id"))
+            .drop("missing_id")
         )
-        for table in tables
-        if foreign_keys(table)
-    ]
-    columns = ["child_table", "child_column", "child_key", "missing_id"]
-    return reduce(DataFrame.unionByName, findings).select(columns)
+    return rows
+
+
+def _references(children: Mapping[str, DataFrame]) -> DataFrame:
+    def of_table(table: str) -> DataFrame:
+        parents = {key.column: key.parent for key in foreign_keys(table)}
+        return (
+            children[table]
+            .withColumns({"child_table": F.lit(table), "child_key": F.col(primary_key(table))})
+            .unpivot(["child_table", "child_key"], list(parents), "child_column", "missing_id")
+            .dropna(subset="missing_id")
+            .withColumn("parent", translate(F.col("child_column"), parents))
+        )
+
+    return reduce(DataFrame.unionByName, map(of_table, filter(foreign_keys, children)))

@@ -48,7 +48,9 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
 def append_new(tables: TableSet, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the table does not hold yet, and return just those."""
-    return tables.append(name, not_yet_in(rows, tables.read(name), keys) if name in tables else rows)
+    if name in tables:
+        rows = not_yet_in(rows, tables.read(name), keys)
+    return tables.append(name, rows)
 
 
 def with_next_keys(rows: DataFrame, tables: TableSet, name: str, order: Sequence[str]) -> DataFrame:
@@ -58,6 +60,19 @@ def with_next_keys(rows: DataFrame, tables: TableSet, name: str, order: Sequence
     return dense_keys(rows, order, key, after=highest or 0)
 
 
+def journal_of(name: str) -> str:
+    """Name of the table that notes which derived rows were added to a warehouse table."""
+    return f"journal_{name}"
+
+
+def journal_new(tables: TableSet, name: str, rows: DataFrame, unique_by: list[str]) -> DataFrame:
+    """Key the derived rows that a table's journal has not seen, note them in it and return them."""
+    journal = journal_of(name)
+    if journal in tables:
+        rows = rows.join(tables.read(journal), unique_by, "anti")
+    return tables.append(journal, with_next_keys(rows, tables, name, order=unique_by))
+
+
 def upsert(
     tables: TableSet,
     name: str,

@@ -50,8 +50,8 @@ def monthly_panel(wh: Warehouse, snapshots: DataFrame) -> DataFrame:
 def truncate_at_exit(panel: DataFrame) -> DataFrame:
     """Each employee's months up to and including their first exit."""
     month, exit_month = F.col("snapshot_month"), F.col("_exit_month")
-    first_exit = F.min(F.when(F.col("attrition_flag"), month)).over(Window.partitionBy("employee_id"))
-    marked = panel.withColumn("_exit_month", first_exit)
+    first_exit = F.min(F.when(F.col("attrition_flag"), month))
+    marked = panel.withColumn("_exit_month", first_exit.over(Window.partitionBy("employee_id")))
     return marked.where(exit_month.isNull() | (month <= exit_month)).drop("_exit_month")
 
 

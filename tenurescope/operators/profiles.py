@@ -109,11 +109,14 @@ def risk_profiles(wh: Warehouse, report_date: date, rules: RiskRules = STANDARD_
 def latest_paid_snapshots(wh: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Per employee, the newest of the snapshots that have a risk profile, with one pay row.
 
-    The choice is made on the narrow fact rows; names and pay are joined to the winners only.
+    The fact is shuffled once, down to the newest snapshot of each post that an employee has held.
+    Only those are checked against the dimensions, and only the winners get names and pay.
     """
-    known = star_join(wh, active_rows(snapshots), "department", "store", "manager", how="semi")
-    dated = star_join(wh, known, "month", how="left")
-    newest = latest(dated, ["employee_id"], ["snapshot_month", "employment_sk"])
+    recency = ["snapshot_month", "employment_sk"]
+    dated = star_join(wh, active_rows(snapshots), "month", how="left")
+    posts = latest(dated, ["employee_id", "department_id", "store_id", "manager_id"], recency)
+    known = star_join(wh, posts, "department", "store", "manager", how="semi")
+    newest = latest(known, ["employee_id"], recency)
     return paid_snapshots(wh, star_join(wh, newest, "manager"), current_pay(wh))
 
 

@@ -18,7 +18,7 @@ def value_ranks(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def quantile(value: str, share: float) -> Column:
-    """Aggregate over a group of `value_ranks`: its quantile, interpolated linearly between ranks."""
+    """Aggregate over a group of `value_ranks`: its quantile, interpolated between ranks."""
     position = (F.col("through_overall") - 1) * F.lit(Decimal(str(share)))
     below = F.min(F.when(F.col("through") > F.floor(position), F.col(value)))
     above = F.min(F.when(F.col("through") > F.ceil(position), F.col(value)))

@@ -7,17 +7,14 @@ from tenurescope.functions.cases import first_match, holds, indicator
 from tenurescope.functions.exact import total
 from tenurescope.functions.months import month_of
 from tenurescope.functions.parsing import csv_fields, parse_boolean, parse_date, parse_integer
+from tenurescope.operators.inference import DATE_COLUMNS
 from tenurescope.operators.keys import dangling_references, key_violations
 from tenurescope.operators.ranking import latest, top_per_group
 from tenurescope.operators.star import exit_rows, star_join
 from tenurescope.sources.csv_files import HEADER_LINE, data_records
-from tenurescope.sources.schema import DATE, WAREHOUSE_TABLES, primary_key
+from tenurescope.sources.schema import WAREHOUSE_TABLES, primary_key
 from tenurescope.sources.warehouse import Warehouse
 
-DATE_COLUMNS = sorted(
-    {field.name for table in WAREHOUSE_TABLES.values() for field in table if field.dataType == DATE}
-)
-
 
 def csv_column_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which columns of an export hold dates or booleans, and what converting them would lose.
@@ -25,18 +22,15 @@ def csv_column_inference(spark: SparkSession, folder: str) -> DataFrame:
     Dates are known by their name. A column is boolean if it has values and every one of them is
     the word true or false. Only records with as many fields as their file's header take part.
     """
-    records = Warehouse(spark, folder).csv_records.withColumn("fields", csv_fields(F.col("csv_text")))
+    records = Warehouse(spark, folder).csv_records
     place = ["file_name", "width", "position"]
-    cell = ["target_table", "file_name", F.size("fields").alias("width")]
-    cell.append(F.posexplode("fields").alias("position", "text"))
-    headers = records.where(F.col("line_no") == HEADER_LINE).select(cell)
-    names = headers.select("target_table", *place, F.lower("text").alias("source_column")).distinct()
+    headers = _cells(records.where(F.col("line_no") == HEADER_LINE))
+    names = headers.select("target_table", *place, F.lower("text").alias("source_column"))
 
     # Counting per file and position first means that no record has to be joined to its header.
     text = F.col("text")
     tallies = (
-        data_records(records)
-        .select(cell)
+        _cells(data_records(records))
         .where(text != "")
         .groupBy(place)
         .agg(
@@ -47,7 +41,8 @@ def csv_column_inference(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     columns = (
-        names.join(tallies, place, "left")
+        names.distinct()
+        .join(tallies, place, "left")
         .groupBy("target_table", "source_column")
         .agg(*[total(name).alias(name) for name in ("filled", "dates", "booleans", "trues")])
     )
@@ -83,7 +78,8 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """List every reference in the warehouse that points to no row. A null reference passes."""
-    return dangling_references(WAREHOUSE_TABLES, Warehouse(spark, folder).table)
+    wh = Warehouse(spark, folder)
+    return dangling_references({name: wh.table(name) for name in WAREHOUSE_TABLES}, wh.table)
 
 
 def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +121,14 @@ def exit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _cells(records: DataFrame) -> DataFrame:
+    """One row per field, with its `position`, its `text` and the `width` of its record."""
+    split = records.withColumn("fields", csv_fields(F.col("csv_text")))
+    return split.withColumn("width", F.size("fields")).select(
+        "target_table", "file_name", "width", F.posexplode_outer("fields").alias("position", "text")
+    )
+
+
 def _history_faults(wh: Warehouse, table: str) -> DataFrame:
     """Count each employee's faults, with the rows of a day summarised before any window.
 

@@ -1,20 +1,19 @@
 """Rebuilding the whole warehouse from CSV."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions.exact import total
-from tenurescope.operators.joins import lookup_join
-from tenurescope.operators.keys import dangling_references, key_violations, with_dangling_references
-from tenurescope.operators.merging import by_month
+from tenurescope.operators import keys
+from tenurescope.operators.merging import by_month, journal_of
 from tenurescope.session import side_by_side
 from tenurescope.sources import files
 from tenurescope.sources.csv_files import as_record, comparable_name, land_records, read_csv
 from tenurescope.sources.schema import FOREIGN_KEYS, WAREHOUSE_TABLES, conform, primary_key
-from tenurescope.sources.scratch import cut_lineage, materialize
+from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
@@ -26,7 +25,9 @@ _PARENTS = [name for name in WAREHOUSE_TABLES if any(key.parent == name for key
 _CHILDREN = [name for name in WAREHOUSE_TABLES if name not in _PARENTS]
 
 
-def warehouse_full_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace all nine warehouse tables in `target` with the export waiting in `csv_records`.
 
     The records are landed as CSV files and then loaded as `refresh_from_csv_files` describes.
@@ -37,7 +38,9 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, target: str | None
     )
 
 
-def refresh_from_csv_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def refresh_from_csv_files(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace all nine warehouse tables in `target` from a CSV file or folder for each.
 
     A record is rejected for the first of these that applies: it is `malformed`; it is a
@@ -60,19 +63,20 @@ def refresh_from_csv_files(spark: SparkSession, folder: str, target: str | None
 def _refresh(tables: TableSet, csv_path: Callable[[str], str]) -> DataFrame:
     spark = tables.spark
 
-    def for_each(names, step):
+    def each(names: Collection[str], step: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         return dict(zip(names, side_by_side(spark, [partial(step, name) for name in names])))
 
-    records = for_each(WAREHOUSE_TABLES, lambda name: _distinct_records(spark, csv_path(name), name))
-    judged = for_each(_PARENTS, lambda name: _load(tables, name, records[name]))
-    judged |= for_each(_CHILDREN, lambda name: _load(tables, name, records[name]))
+    records = each(WAREHOUSE_TABLES, lambda name: _distinct_records(spark, csv_path(name), name))
+    rejected = each(_PARENTS, lambda name: _load(tables, name, records[name]))
+    missing = keys.missing_parents({name: records[name] for name in _CHILDREN}, tables.read)
+    rejected |= each(_CHILDREN, lambda name: _load(tables, name, records[name], missing))
 
-    rejected = reduce(DataFrame.unionByName, [_rejected(name, rows) for name, rows in judged.items()])
+    employees = {"dim_employee": tables.read("dim_employee")}
     reports = {
-        QUARANTINE: rejected.hint("rebalance"),
-        UNRESOLVED_REFERENCES: dangling_references(["dim_employee"], tables.read),
+        QUARANTINE: reduce(DataFrame.unionByName, rejected.values()).hint("rebalance"),
+        UNRESOLVED_REFERENCES: keys.dangling_references(employees, tables.read),
     }
-    for_each(reports, lambda name: tables.replace(name, reports[name]))
+    each(reports, lambda name: tables.replace(name, reports[name]))
     tables.publish()
     return _load_counts(tables, records)
 
@@ -84,23 +88,26 @@ def _distinct_records(spark: SparkSession, path: str, name: str) -> DataFrame:
     return materialize(alike.agg(F.count("*").alias("copies")))
 
 
-def _load(tables: TableSet, name: str, records: DataFrame) -> DataFrame:
-    """Write the table's sound rows, and return all records with their `fault`, if any."""
+def _load(
+    tables: TableSet, name: str, records: DataFrame, missing_parents: DataFrame | None = None
+) -> DataFrame:
+    """Write the table's sound rows, and return its rows for the quarantine."""
     key = primary_key(name)
-    clashes = key_violations(records.where(F.isnull("malformed_text")), key)
-    checked = lookup_join(records, clashes.select(key, "violation"), key, "left")
+    clashes = materialize(keys.key_violations(records.where(F.isnull("malformed_text")), key))
+    checked = records.join(clashes.select(key, "violation"), key, "left")
     fault = F.when(F.isnotnull("malformed_text"), "malformed")
     fault = fault.when(F.isnull(key) | F.isnotnull("violation"), "bad_key")
-    if name in _CHILDREN:
-        checked = with_dangling_references(checked, name, tables.read)
-        fault = fault.when(F.size("dangling") > 0, "orphan")
-    judged = cut_lineage(checked.select(*records.columns, fault.alias("fault")))
+    if missing_parents is not None:
+        checked = keys.mark_orphans(checked, name, missing_parents)
+        fault = fault.when(F.col("is_orphan"), "orphan")
+    judged = checked.withColumn("fault", fault)
 
     sound = conform(judged.where(F.isnull("fault")), name)
     if name == "fact_employment":
         sound = by_month(sound, tables.read("dim_date"))
     tables.replace(name, sound)
-    return judged
+    tables.forget(journal_of(name))
+    return _rejected(name, judged)
 
 
 def _rejected(name: str, judged: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ SELECT c.table_name AS source_table, c.column_name AS source_column,
        count(v.column_name) AS row_count,
        row_count - count(nullif(cell, '')) AS null_count,
        count(DISTINCT nullif(cell, '')) AS distinct_count,
-       CASE WHEN data_type = 'VARCHAR' THEN coalesce(sum(length(cell)), 0)::BIGINT END AS total_chars
+       CASE WHEN data_type = 'VARCHAR' THEN coalesce(sum(length(cell)), 0)::BIGINT END
+           AS total_chars
 FROM information_schema.columns c
 LEFT JOIN cells v USING (table_name, column_name)
 WHERE c.table_name SIMILAR TO '(dim|fact)_.*'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenurescope.functions import hazard
 from tenurescope.functions.cases import indicator
 from tenurescope.functions.exact import fraction, hundredths, total
+from tenurescope.functions.risk import FLAG_LABELS
 from tenurescope.operators.joins import lookup_join, lookup_with_defaults
 from tenurescope.operators.metrics import classification_report, roc_auc
 from tenurescope.operators.profiles import current_pay, risk_profiles
@@ -38,6 +39,28 @@ def rule_classification_report(
     return classification_report(predicted)
 
 
+def risk_flag_lift(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Show which risk flags earn their place: the exit rate with each flag and without it.
+
+    `lift` is the first rate over the second, so a flag near 1 only adds noise to the rule tier.
+    """
+    flags, raised = list(FLAG_LABELS), F.col("raised")
+    rows, exits = F.col("row_count"), F.col("exits")
+    return (
+        labelled_rows(risk_profiles(Warehouse(spark, folder), report_date))
+        .groupBy(flags)
+        .agg(F.count("*").alias("row_count"), F.sum("label").alias("exits"))
+        .unpivot(["row_count", "exits"], flags, "flag_name", "raised")
+        .groupBy("flag_name")
+        .agg(
+            F.sum(rows * raised).alias("rows_flagged"),
+            fraction(F.sum(exits * raised), F.sum(rows * raised)).alias("rate_with"),
+            fraction(F.sum(exits * (1 - raised)), F.sum(rows * (1 - raised))).alias("rate_without"),
+        )
+        .withColumn("lift", fraction("rate_with", "rate_without"))
+    )
+
+
 def rule_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rule-based hazard ranks leavers above stayers, overall and per department."""
     wh = Warehouse(spark, folder)

@@ -11,7 +11,7 @@ from tenurescope.functions.exact import decimals_as_doubles
 from tenurescope.operators import profiles
 from tenurescope.operators.quantiles import exact_quantiles
 from tenurescope.operators.ranking import rank_within
-from tenurescope.operators.star import labelled_rows
+from tenurescope.operators.star import labelled_rows, star_join
 from tenurescope.session import side_by_side
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.scratch import materialize
@@ -19,7 +19,13 @@ from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
 # The tables that the extract reads, the columns that identify one of its rows, and all its columns.
-EXTRACT_TABLES = ("fact_employment", "dim_employee", "dim_department", "dim_store", "dim_compensation")
+EXTRACT_TABLES = (
+    "fact_employment",
+    "dim_employee",
+    "dim_department",
+    "dim_store",
+    "dim_compensation",
+)
 ROW_KEY = ("employment_sk", "compensation_id")
 EXTRACT_COLUMNS = (
     *ROW_KEY,
@@ -80,8 +86,12 @@ class Preparation:
         return cls(codes, cap, median)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `prepared`, a struct of the features in model order. None of them is null."""
-        coded = rows
+        """Add `prepared`, a struct of the features in model order.
+
+        None of them is null: an unknown value, or a column that is absent, takes its default.
+        """
+        absent = [name for name in (*NUMERIC_DEFAULTS, *CATEGORIES) if name not in rows.columns]
+        coded = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         for name in CATEGORIES:
             codes = self.codes.where(F.col("category") == name).select(
                 F.col("value").alias(f"{name}_seen"), F.col("code").alias(f"{name}_encoded")
@@ -124,13 +134,24 @@ def training_rows(wh: Warehouse, report_date: date) -> DataFrame:
     return profiles.with_pay_features(paid, report_date).select(*EXTRACT_COLUMNS)
 
 
-def training_frame(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
+def point_in_time_rows(wh: Warehouse) -> DataFrame:
+    """The extract without hindsight: each snapshot of a known month once, with that day's pay."""
+    snapshots = star_join(wh, wh.fact, "month", "department", "store", "employee")
+    paid = profiles.with_pay_features_at_the_time(wh, snapshots)
+    return paid.select(*EXTRACT_COLUMNS, "snapshot_month")
+
+
+def training_frame(
+    spark: SparkSession, folder: str, report_date: date = REPORT_DATE, point_in_time: bool = False
+) -> DataFrame:
     """The extract: every snapshot with its dimensions, once per current pay row of its employee.
 
     Every month is paired with today's pay, so old snapshots see raises that came after them.
-    `forward_model_backtest` measures the model without that hindsight.
+    With `point_in_time`, each is paired with the pay in force on its own day instead.
     """
-    return decimals_as_doubles(training_rows(Warehouse(spark, folder), report_date))
+    wh = Warehouse(spark, folder)
+    rows = point_in_time_rows(wh) if point_in_time else training_rows(wh, report_date)
+    return decimals_as_doubles(rows.select(*EXTRACT_COLUMNS))
 
 
 def feature_matrix(

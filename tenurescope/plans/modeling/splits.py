@@ -37,7 +37,7 @@ class Holdout:
 
     @classmethod
     def fit(cls, rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> Self:
-        """Find where each label's test rows end, ranking only the range of draws in which they do."""
+        """Find where each label's test rows end, ranking only that one range of draws."""
         drawn = rows.select("label", _draw(seed).alias("draw"), *ROW_KEY)
         ranged = drawn.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
         label = Window.partitionBy("label")

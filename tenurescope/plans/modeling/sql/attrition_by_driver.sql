@@ -9,7 +9,8 @@ WITH banded AS (
     FROM banded
 )
 SELECT driver, driver_value, count(attrition_flag) AS labelled_rows,
-       count(*) FILTER (attrition_flag) AS exits, exits / nullif(labelled_rows, 0) AS attrition_rate,
+       count(*) FILTER (attrition_flag) AS exits,
+       exits / nullif(labelled_rows, 0) AS attrition_rate,
        (row_number() OVER (
            PARTITION BY driver ORDER BY fixed_order, attrition_rate DESC NULLS LAST, driver_value
        ))::INT AS chart_order

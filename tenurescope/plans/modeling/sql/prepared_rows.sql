@@ -18,6 +18,7 @@ SELECT employment_sk, compensation_id,
            AS employment_type_encoded,
        (dense_rank() OVER (ORDER BY coalesce(dept_tier, 'None')) - 1)::INT AS dept_tier_encoded,
        (dense_rank() OVER (ORDER BY coalesce(region, 'None')) - 1)::INT AS region_encoded,
-       (dense_rank() OVER (ORDER BY coalesce(store_format, 'None')) - 1)::INT AS store_format_encoded,
+       (dense_rank() OVER (ORDER BY coalesce(store_format, 'None')) - 1)::INT
+           AS store_format_encoded,
        attrition_flag::INT AS label
 FROM fitted

@@ -18,7 +18,8 @@ WITH judged AS (
     SELECT report_row, support, flagged, p, r, f FROM scores
     UNION ALL SELECT 'macro avg', sum(support), sum(flagged), avg(p), avg(r), avg(f) FROM scores
     UNION ALL
-    SELECT 'weighted avg', sum(support), sum(flagged), sum(w * p), sum(w * r), sum(w * f) FROM scores
+    SELECT 'weighted avg', sum(support), sum(flagged), sum(w * p), sum(w * r), sum(w * f)
+    FROM scores
     UNION ALL
     SELECT 'accuracy', sum(support), sum(flagged), sum(w * r), sum(w * r), sum(w * r) FROM scores
 )

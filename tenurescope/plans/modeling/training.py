@@ -106,6 +106,30 @@ def forest_evaluation(
     )
 
 
+def risk_tier_calibration(
+    spark: SparkSession,
+    folder: str,
+    model_folder: str | None = None,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """What each probability tier means in practice: how many of its held-out rows were exits.
+
+    Balancing the classes inflates the forest's probabilities, so they rank people but are not
+    monthly chances. `exit_rate` is that chance, to be read beside the tier's `mean_probability`.
+    """
+    return (
+        forest_predictions(spark, folder, model_folder, report_date)
+        .where(F.col("split_name") == "test")
+        .groupBy(probability_tier(F.col("attrition_probability")).alias("probability_tier"))
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.sum("label").alias("exits"),
+            F.avg("attrition_probability").alias("mean_probability"),
+            F.avg("label").alias("exit_rate"),
+        )
+    )
+
+
 def feature_importance(
     spark: SparkSession,
     folder: str,

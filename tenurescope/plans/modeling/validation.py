@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tenurescope.functions.cases import indicator
 from tenurescope.functions.months import day
 from tenurescope.operators.metrics import roc_auc
-from tenurescope.operators.profiles import with_pay_features_at_the_time
 from tenurescope.operators.ranking import rank_within
-from tenurescope.operators.star import labelled_rows, star_join
-from tenurescope.plans.modeling import features
-from tenurescope.plans.modeling.features import ROW_KEY, Preparation, training_rows
+from tenurescope.operators.star import labelled_rows
+from tenurescope.plans.modeling.features import (
+    ROW_KEY,
+    Preparation,
+    point_in_time_rows,
+    training_rows,
+)
 from tenurescope.plans.modeling.forest import ExitModel, ForestSettings
 from tenurescope.plans.modeling.splits import employee_fold
 from tenurescope.session import side_by_side
@@ -70,9 +73,7 @@ def forward_model_backtest(
     sees a later month. Each month's ROC-AUC is stored in `monthly_roc_auc`.
     """
     wh, tables = Warehouse(spark, folder), TableSet(spark, target)
-    snapshots = star_join(wh, labelled_rows(wh.fact), "month", "department", "store", "employee")
-    columns = [*ROW_KEY, "snapshot_month", "label", *features.NUMERIC_DEFAULTS, *features.CATEGORIES]
-    rows = materialize(with_pay_features_at_the_time(wh, snapshots).select(columns))
+    rows = materialize(labelled_rows(point_in_time_rows(wh)))
     is_past = F.col("snapshot_month") < day(start)
     past = rows.where(is_past)
     model = ExitModel.train(past, Preparation.fit(past), settings)

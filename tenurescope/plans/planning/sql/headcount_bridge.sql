@@ -7,7 +7,8 @@ WITH panel AS (
            a.store_id AS was_at, b.store_id AS is_at, a.attrition_flag,
            unnest(list_distinct([a.store_id, b.store_id])) AS site
     FROM panel a
-    FULL JOIN panel b ON a.employee_id = b.employee_id AND a.full_date + INTERVAL 1 MONTH = b.full_date
+    FULL JOIN panel b
+        ON a.employee_id = b.employee_id AND a.full_date + INTERVAL 1 MONTH = b.full_date
 )
 SELECT site AS store_id, snapshot_month, count(*) FILTER (was_at = site) AS opening,
        count(*) FILTER (was_at IS NULL) AS joined, count(*) FILTER (was_at <> site) AS moved_in,

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions import measures
-from tenurescope.functions.exact import decimals_as_doubles, fraction, rounded_mean, total
+from tenurescope.functions.exact import (
+    decimals_as_doubles,
+    fraction,
+    percentage,
+    rounded_mean,
+    total,
+)
 from tenurescope.functions.pay import annual_pay, replacement_cost
 from tenurescope.functions.tenure import cohort_band
-from tenurescope.operators.ranking import running_sums
+from tenurescope.operators.ranking import latest, running_sums
 from tenurescope.operators.star import exit_rows, star_join
 from tenurescope.sources.warehouse import Warehouse
 
@@ -124,6 +130,27 @@ def regretted_exit_concentration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exit_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each department loses people, and for which reasons it loses those it wanted to keep.
+
+    A leaver counts once, with their last interview. Reasons are compared without case or padding.
+    """
+    wh = Warehouse(spark, folder)
+    reason = F.lower(F.trim("exit_reason_category")).alias("exit_reason")
+    return (
+        latest(wh.interviews, ["employee_id"], ["exit_id"])
+        .join(wh.employees, "employee_id")
+        .join(wh.departments, "department_id")
+        .groupBy("department_name", reason)
+        .agg(
+            F.count("*").alias("leavers"),
+            F.count_if("regretted_exit").alias("regretted_leavers"),
+            F.count_if(F.upper(F.trim("would_rehire")) == "Y").alias("would_rehire"),
+        )
+        .withColumn("regretted_pct", percentage("regretted_leavers", "leavers", 1).cast("double"))
+    )
+
+
 def attrition_cost_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Exits and their cost for every combination of year, department, region and job level.
 

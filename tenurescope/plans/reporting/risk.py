@@ -59,7 +59,8 @@ def risk_segments(
     )
     worst_first = [F.desc("risk_flag_count"), F.asc_nulls_last("engagement_score")]
     # The key splits ties, so that no common score makes one partition of the sort huge.
-    return decimals_as_doubles(segments).orderBy(*worst_first, "employment_sk").drop("employment_sk")
+    ordered = decimals_as_doubles(segments).orderBy(*worst_first, "employment_sk")
+    return ordered.drop("employment_sk")
 
 
 def retention_watchlist(
@@ -120,7 +121,7 @@ def risk_concentration(
 def pay_equity(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Quartiles of current staff's pay band position by job level, region and gender.
 
-    It also counts those who are low in their band and those who have waited over a year for a raise.
+    It also counts those who are low in their band, and those over a year without a raise.
     """
     group, position = ["job_level", "region", "gender"], "pay_band_position"
     counts = (

@@ -59,10 +59,11 @@ def tenure_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engagement_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each employee's engagement is falling: the last change, and the least-squares slope."""
+    """Whether each employee's engagement is falling: its last change and least-squares slope."""
     x, y = F.unix_date("survey_date").cast("long"), hundredths(F.col("engagement_score"))
     terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
-    previous = F.lag("engagement_score").over(Window.partitionBy("employee_id").orderBy("survey_date"))
+    timeline = Window.partitionBy("employee_id").orderBy("survey_date")
+    previous = F.lag("engagement_score").over(timeline)
     sums = (
         daily_engagement(Warehouse(spark, folder).surveys)
         .withColumn("change", F.col("engagement_score") - previous)
@@ -103,7 +104,8 @@ def career_velocity(spark: SparkSession, folder: str, report_date: date = REPORT
             F.datediff(today, since).alias("days_in_level"),
         )
     )
-    ranks = value_ranks(people.groupBy("peers", "days_in_level").count(), ["peers"], "days_in_level")
+    counts = people.groupBy("peers", "days_in_level").count()
+    ranks = value_ranks(counts, ["peers"], "days_in_level")
     median = quantile("days_in_level", 0.5).cast("double").alias("peer_median_days")
     standing = ranks.join(ranks.groupBy("peers").agg(median), "peers")
     percentile = fraction(F.col("through") - F.col("count"), F.col("through_overall") - 1)

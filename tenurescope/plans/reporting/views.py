@@ -53,9 +53,10 @@ def vw_monthly_attrition_by_dept(spark: SparkSession, folder: str) -> DataFrame:
 
 def vw_regretted_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """Regretted and other exits by department, region, job level and quarter."""
+    who = ["department_name", "dept_tier", "region", "job_level"]
     return decimals_as_doubles(
         _described_exits(Warehouse(spark, folder))
-        .groupBy("department_name", "dept_tier", "region", "job_level", "fiscal_quarter", "cal_year")
+        .groupBy(*who, "fiscal_quarter", "cal_year")
         .agg(*measures.regret_split())
     )
 

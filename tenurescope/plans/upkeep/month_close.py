@@ -17,18 +17,17 @@ from tenurescope.functions.risk import regretted_by_interview, regretted_by_rati
 from tenurescope.operators import panel
 from tenurescope.operators.calendar import later_months
 from tenurescope.operators.joins import lookup_with_defaults
-from tenurescope.operators.merging import by_month, stored_copy, with_next_keys
-from tenurescope.operators.periods import EMPLOYEE_MONTH, asof_join
+from tenurescope.operators.merging import by_month, journal_new, journal_of, stored_copy
+from tenurescope.operators.periods import EMPLOYEE_MONTH, asof_join, in_force_join
 from tenurescope.operators.ranking import latest
-from tenurescope.operators.star import exit_rows
+from tenurescope.operators.star import dimension, exit_rows
 from tenurescope.plans.upkeep.surveys import NEUTRAL_ENGAGEMENT
 from tenurescope.settings import OPEN_MONTHS
 from tenurescope.sources.schema import SCHEMAS, conform
-from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
-SNAPSHOT_JOURNAL = "closed_snapshots"
-EXIT_JOURNAL = "closed_exits"
+FACT = "fact_employment"
+INTERVIEWS = "dim_exit_interview"
 PTO_ALLOWANCE_HOURS = 80
 
 
@@ -37,23 +36,24 @@ def snapshot_month_close(
     folder: str,
     target: str | None = None,
     months: Sequence[date] = OPEN_MONTHS,
+    point_in_time: bool = False,
 ) -> DataFrame:
     """Derive the snapshots of the given months and add them to the stored fact.
 
-    Everyone hired by a month's first day gets a row, up to and including their exit. The stored
-    calendar is extended to cover the months. Returns the months' rows, also on a rerun.
+    Everyone hired by a month's first day gets a row, up to and including their exit. Each row
+    shows the employee's latest pay or, with `point_in_time`, the pay in force on its day. The
+    stored calendar is extended to cover the months. Returns the months' rows, also on a rerun.
     """
-    name, wh = "fact_employment", Warehouse(spark, folder)
-    tables = stored_copy(wh, target, "dim_date", name)
+    tables = stored_copy(Warehouse(spark, folder), target, "dim_date", FACT)
     tables.append("dim_date", later_months(tables.read("dim_date"), through=day(max(months))))
-    calendar = tables.read("dim_date")
+    wh = Warehouse(spark, folder, overlay=tables)
 
-    derived = _snapshots(wh, _open_panel(wh, months), calendar)
-    added = _journal(tables, SNAPSHOT_JOURNAL, derived, keyed_like=name, unique_by=EMPLOYEE_MONTH)
-    tables.append(name, by_month(conform(added, name), calendar))
+    derived = _snapshots(wh, _open_panel(wh, months), point_in_time)
+    added = journal_new(tables, FACT, derived, unique_by=EMPLOYEE_MONTH)
+    tables.append(FACT, by_month(conform(added, FACT), wh.calendar))
     tables.publish()
 
-    closed = tables.read(SNAPSHOT_JOURNAL).where(_falls_in(months, "snapshot_month"))
+    closed = tables.read(journal_of(FACT)).where(_falls_in(months, "snapshot_month"))
     return decimals_as_doubles(
         closed.select(
             "employment_sk",
@@ -83,11 +83,11 @@ def exit_records(
     regretted if a high performer left by choice, and such a leaver would always be rehired.
     It may run before or after the months are closed. Returns their records, also on a rerun.
     """
-    name, wh = "dim_exit_interview", Warehouse(spark, folder)
-    tables = stored_copy(wh, target, name)
+    tables = stored_copy(Warehouse(spark, folder), target, INTERVIEWS)
+    wh = Warehouse(spark, folder, overlay=tables)
     snapshots = _open_panel(wh, months).select(*EMPLOYEE_MONTH, *panel.MEASURES)
-    if SNAPSHOT_JOURNAL in tables:
-        closed = tables.read(SNAPSHOT_JOURNAL).where(_falls_in(months, "snapshot_month"))
+    if wh.has(journal_of(FACT)):
+        closed = wh.table(journal_of(FACT)).where(_falls_in(months, "snapshot_month"))
         still_open = snapshots.join(closed, EMPLOYEE_MONTH, "anti")
         snapshots = still_open.unionByName(closed.select(snapshots.columns))
 
@@ -105,10 +105,10 @@ def exit_records(
             regretted.alias("regretted_exit"),
         )
     )
-    added = _journal(tables, EXIT_JOURNAL, derived, keyed_like=name, unique_by=["employee_id"])
-    tables.append(name, added)
+    tables.append(INTERVIEWS, journal_new(tables, INTERVIEWS, derived, unique_by=["employee_id"]))
     tables.publish()
-    return conform(tables.read(EXIT_JOURNAL).where(_falls_in(months, "exit_date")), name)
+    recorded = tables.read(journal_of(INTERVIEWS)).where(_falls_in(months, "exit_date"))
+    return conform(recorded, INTERVIEWS)
 
 
 def _falls_in(months: Sequence[date], column: str) -> Column:
@@ -123,12 +123,13 @@ def _open_panel(wh: Warehouse, months: Sequence[date]) -> DataFrame:
     return panel.truncate_at_exit(measured)
 
 
-def _snapshots(wh: Warehouse, employee_months: DataFrame, calendar: DataFrame) -> DataFrame:
+def _snapshots(wh: Warehouse, employee_months: DataFrame, point_in_time: bool) -> DataFrame:
     """Complete a panel to all of the fact's columns but the key."""
+    if point_in_time:
+        paid = in_force_join(employee_months, wh.compensation, ["compensation_id"], wh.span)
+    else:
+        paid = employee_months.join(panel.latest_pay(wh.compensation), "employee_id", "left")
     scored_surveys = wh.surveys.dropna(subset="engagement_score")
-    month_ids = calendar.select(
-        F.col("date_id").alias("snapshot_date_id"), F.col("full_date").alias("snapshot_month")
-    )
     derived = {
         **split_pay(F.col("pay_rate"), F.col("employment_type")),
         "engagement_score": F.coalesce("engagement_score", F.lit(NEUTRAL_ENGAGEMENT)),
@@ -137,18 +138,8 @@ def _snapshots(wh: Warehouse, employee_months: DataFrame, calendar: DataFrame) -
         "regretted_attrition_flag": regretted_by_rating(),
     }
     return (
-        asof_join(employee_months, scored_surveys, "survey_date", ["survey_id"])
-        .join(panel.latest_pay(wh.compensation), "employee_id", "left")
-        .join(month_ids, "snapshot_month", "left")
+        asof_join(paid, scored_surveys, "survey_date", ["survey_id"])
+        .join(dimension(wh, "month"), "snapshot_month", "left")
         .withColumns(derived)
-        .select(*SCHEMAS["fact_employment"].names[1:], "snapshot_month")
+        .select(*SCHEMAS[FACT].names[1:], "snapshot_month")
     )
-
-
-def _journal(
-    tables: TableSet, journal: str, rows: DataFrame, keyed_like: str, unique_by: list[str]
-) -> DataFrame:
-    """Key the rows that the journal has not seen, note them in it and return them."""
-    if journal in tables:
-        rows = rows.join(tables.read(journal), unique_by, "anti")
-    return tables.append(journal, with_next_keys(rows, tables, keyed_like, order=unique_by))

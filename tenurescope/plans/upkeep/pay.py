@@ -22,6 +22,7 @@ from tenurescope.sources.warehouse import Warehouse
 SET_ASIDE = "set_aside_dim_compensation"
 
 _EMPLOYEE_DAY = ["employee_id", "effective_date"]
+_BAND = ["pay_band_min", "pay_band_max"]
 # Wide enough for any run of raises, and narrow enough for Spark to multiply it exactly.
 _RUNNING_RATE = "decimal(31,2)"
 
@@ -52,7 +53,7 @@ def compound_raises(spark: SparkSession, folder: str, report_date: date = REPORT
     """Apply the HR feed's pending raises to each employee's latest pay, one after the other."""
     wh = Warehouse(spark, folder)
     raises = apply_raises(wh.compensation, wh.feed, report_date)
-    return decimals_as_doubles(raises.select(*_EMPLOYEE_DAY, "raise_no", "previous_rate", "pay_rate"))
+    return decimals_as_doubles(raises.drop(*_BAND))
 
 
 def pay_history_merge(
@@ -67,7 +68,8 @@ def pay_history_merge(
     name, wh = "dim_compensation", Warehouse(spark, folder)
     tables = stored_copy(wh, target, name)
     stored = tables.read(name)
-    kept = cut_lineage(latest(stored.dropna(subset=_EMPLOYEE_DAY), _EMPLOYEE_DAY, ["compensation_id"]))
+    placed = stored.dropna(subset=_EMPLOYEE_DAY)
+    kept = cut_lineage(latest(placed, _EMPLOYEE_DAY, ["compensation_id"]))
     reason = (
         F.when(F.isnull("employee_id"), "no_employee")
         .when(F.isnull("effective_date"), "no_date")
@@ -104,15 +106,15 @@ def apply_raises(history: DataFrame, feed: DataFrame, report_date: date) -> Data
         "employee_id",
         F.col("effective_date").alias("base_date"),
         F.col("pay_rate").cast(_RUNNING_RATE).alias("base_rate"),
-        "pay_band_min",
-        "pay_band_max",
+        *_BAND,
     )
     due = messages(feed, "raise").where(F.col("effective_date") < day(report_date))
+    in_date_order = F.sort_array(F.collect_list(F.struct("effective_date", "raise_factor")))
     announced = (
         latest(due, _EMPLOYEE_DAY, FEED_RECENCY)
         .where(F.col("raise_factor") > 0)
         .groupBy("employee_id")
-        .agg(F.sort_array(F.collect_list(F.struct("effective_date", "raise_factor"))).alias("steps"))
+        .agg(in_date_order.alias("steps"))
     )
     pending = F.filter("steps", lambda step: step.effective_date > F.col("base_date"))
     rates = F.col("rates")
@@ -129,7 +131,7 @@ def apply_raises(history: DataFrame, feed: DataFrame, report_date: date) -> Data
         base.join(announced, "employee_id")
         .withColumn("steps", pending)
         .withColumn("rates", F.aggregate("steps", F.array("base_rate"), _with_next_rate))
-        .select("employee_id", "pay_band_min", "pay_band_max", F.inline(F.transform("steps", describe)))
+        .select("employee_id", *_BAND, F.inline(F.transform("steps", describe)))
     )
 
 

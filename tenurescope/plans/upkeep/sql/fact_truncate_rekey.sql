@@ -7,5 +7,6 @@ SELECT employment_sk, row_number() OVER (ORDER BY employee_id, full_date) AS new
        full_date AS snapshot_month, attrition_flag
 FROM panel p
 WHERE NOT EXISTS (
-    FROM panel x WHERE x.employee_id = p.employee_id AND x.attrition_flag AND x.full_date < p.full_date
+    FROM panel x
+    WHERE x.employee_id = p.employee_id AND x.attrition_flag AND x.full_date < p.full_date
 )

@@ -4,5 +4,6 @@ SELECT e.employee_id, d.full_date AS snapshot_month,
 FROM dim_employee e JOIN dim_date d ON d.full_date >= hire_date
 WHERE NOT EXISTS (FROM seen s WHERE s.employee_id = e.employee_id AND s.full_date = d.full_date)
   AND NOT EXISTS (
-      FROM seen s WHERE s.employee_id = e.employee_id AND attrition_flag AND s.full_date < d.full_date
+      FROM seen s
+      WHERE s.employee_id = e.employee_id AND attrition_flag AND s.full_date < d.full_date
   )

@@ -2,23 +2,25 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the folder's entries; none if there is no such folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -26,14 +28,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def change_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at `path` is rewritten or added to."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     modified = system.getFileStatus(location).getModificationTime()
     return f"{path}:{modified}:{system.getContentSummary(location).getLength()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -43,7 +45,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

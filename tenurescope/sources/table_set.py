@@ -45,11 +45,12 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else new_folder(spark, "tables")
+        self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "tables")
         names = files.list_names(spark, f"{self.folder}/_versions")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
-        manifest = json.loads(files.read_text(spark, self._manifest(self.version))) if versions else {}
+        text = files.read_text(spark, self._manifest(self.version)) if versions else "{}"
+        manifest = json.loads(text)
         self._entries: dict[str, dict] = manifest.get("entries", {})
         self.notes: dict[str, object] = manifest.get("notes", {})
 
@@ -88,6 +89,10 @@ class TableSet:
         stored = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
         return self._write(name, rows.select(stored), kept)
 
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next version."""
+        self._entries.pop(name, None)
+
     def new_artifact(self, name: str) -> str:
         """A new path for something that is not a Parquet table, such as a model or a CSV export."""
         self._entries[name] = {"subfolders": [self._new_subfolder(name)]}

@@ -31,7 +31,8 @@ class Warehouse:
     """Reads each table with its declared schema.
 
     A table that a job has published in the folder is read at that version. Any other is read
-    from `<folder>/<table>.parquet`, which may be one file or a folder of files.
+    from `<folder>/<table>.parquet`, which may be one file or a folder of files. The tables of
+    an `overlay` take the place of both.
     """
 
     calendar = _table("dim_date")
@@ -47,23 +48,28 @@ class Warehouse:
     feed = _table("hr_feed")
     requests = _table("report_requests")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overlay: TableSet | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._published = TableSet(spark, self.folder)
+        self._table_sets = [*filter(None, [overlay]), TableSet(spark, self.folder)]
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
-        return name in self._published or files.exists(self.spark, self._plain_path(name))
+        return bool(self._holder(name)) or files.exists(self.spark, self._plain_path(name))
 
     def table(self, name: str) -> DataFrame:
         """The rows of a warehouse table or raw input."""
-        if name in self._published:
-            return self._published.read(name)
+        if tables := self._holder(name):
+            return tables.read(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The files of `<folder>/<name>.parquet` as a stream, in their order of arrival."""
+        """The files of `<folder>/<name>.parquet` as a stream, in their order of arrival.
+
+        A published table cannot be streamed, since its rewritten files would arrive twice.
+        """
+        if not files.exists(self.spark, self._plain_path(name)):
+            raise FileNotFoundError(f"There is no {self._plain_path(name)} to watch.")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"
@@ -83,12 +89,15 @@ class Warehouse:
     def fingerprint(self, names: Iterable[str], *settings: object) -> str:
         """A short label that changes with the files of any of the tables, and with the settings."""
         stamps = [
-            self._published.locations(name)
-            if name in self._published
+            tables.locations(name)
+            if (tables := self._holder(name))
             else files.change_stamp(self.spark, self._plain_path(name))
             for name in names
         ]
         return hashlib.sha256(repr([stamps, settings]).encode()).hexdigest()[:16]
 
+    def _holder(self, name: str) -> TableSet | None:
+        return next((tables for tables in self._table_sets if name in tables), None)
+
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

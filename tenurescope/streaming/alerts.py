@@ -1,7 +1,6 @@
 """Live signals about individuals: falling engagement, regretted exits and exit scores."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from tenurescope.operators.merging import not_yet_in, upsert
 from tenurescope.operators.panel import daily_engagement, messages
 from tenurescope.operators.ranking import latest, top_per_group
 from tenurescope.operators.star import star_join
-from tenurescope.plans.modeling.forest import ExitModel
 from tenurescope.plans.modeling.scoring import scored_profiles
 from tenurescope.plans.modeling.training import saved_model
 from tenurescope.settings import REPORT_DATE
@@ -58,7 +56,7 @@ def stream_exit_interview_match(
     feed, kind = Warehouse(spark, folder).stream("hr_feed", cadence.files_per_batch), F.col("kind")
     about_an_exit = (kind == "interview") | ((kind == "measures") & F.col("attrition_flag"))
     exits = feed.where(about_an_exit & F.isnotnull("employee_id")).select(
-        "feed_id", "kind", "employee_id", "received_at", "performance_rating", "exit_reason_category"
+        "feed_id", kind, "employee_id", "received_at", "performance_rating", "exit_reason_category"
     )
     return run_stream("exit_interview_match", exits, _add_pairs, target, cadence).read(EXIT_PAIRS)
 
@@ -73,9 +71,23 @@ def stream_risk_scoring(
 ) -> DataFrame:
     """Keep `newest_scores` at the saved model's score of each employee's newest snapshot."""
     wh = Warehouse(spark, folder)
-    score = partial(_update_scores, wh, saved_model(wh, model_folder, report_date), report_date)
+    model, pay = saved_model(wh, model_folder, report_date), materialize(profiles.current_pay(wh))
+
+    def update_scores(batch: DataFrame, tables: TableSet) -> None:
+        placed = star_join(wh, star_join(wh, batch, "month"), "department", "store", how="semi")
+        paid = profiles.paid_snapshots(wh, _newest_snapshots(placed), pay)
+        scores = scored_profiles(paid, model, report_date).select(
+            "employee_id",
+            "employment_sk",
+            "snapshot_month",
+            holds("attrition_flag").alias("has_left"),
+            "attrition_probability",
+            probability_tier(F.col("attrition_probability")).alias("probability_tier"),
+        )
+        upsert(tables, NEWEST_SCORES, scores, ["employee_id"], _newest_snapshots)
+
     snapshots = wh.stream("fact_employment", cadence.files_per_batch)
-    return run_stream("risk_scoring", snapshots, score, target, cadence).read(NEWEST_SCORES)
+    return run_stream("risk_scoring", snapshots, update_scores, target, cadence).read(NEWEST_SCORES)
 
 
 def _update_alerts(batch: DataFrame, tables: TableSet) -> None:
@@ -102,7 +114,7 @@ def _update_alerts(batch: DataFrame, tables: TableSet) -> None:
 
 
 def _add_pairs(batch: DataFrame, tables: TableSet) -> None:
-    """Messages are filed in periods as long as the pairing limit, so a partner is at most one off."""
+    """Messages are filed in periods as long as the limit, so a partner is at most one away."""
     period = F.floor(F.unix_date(F.to_date("received_at")) / PAIRING_DAYS)
     arrived = materialize(batch.distinct().withColumn(PART, period.cast("string")))
     earlier = arrived.limit(0)
@@ -138,22 +150,7 @@ def _pairs(notices_from: DataFrame, interviews_from: DataFrame) -> DataFrame:
     )
 
 
-def _update_scores(
-    wh: Warehouse, model: ExitModel, report_date: date, batch: DataFrame, tables: TableSet
-) -> None:
-    def newest(snapshots: DataFrame) -> DataFrame:
-        kept = latest(snapshots, ["employee_id"], ["snapshot_month", "employment_sk"])
-        # Filing people by the year of their newest snapshot leaves past leavers' files alone.
-        return kept.withColumn(PART, F.year("snapshot_month").cast("string"))
-
-    placed = star_join(wh, star_join(wh, batch, "month"), "department", "store", how="semi")
-    paid = profiles.paid_snapshots(wh, newest(placed), profiles.current_pay(wh))
-    scores = scored_profiles(paid, model, report_date).select(
-        "employee_id",
-        "employment_sk",
-        "snapshot_month",
-        holds("attrition_flag").alias("has_left"),
-        "attrition_probability",
-        probability_tier(F.col("attrition_probability")).alias("probability_tier"),
-    )
-    upsert(tables, NEWEST_SCORES, scores, ["employee_id"], newest)
+def _newest_snapshots(snapshots: DataFrame) -> DataFrame:
+    kept = latest(snapshots, ["employee_id"], ["snapshot_month", "employment_sk"])
+    # Filing people by the year of their newest snapshot leaves past leavers' files alone.
+    return kept.withColumn(PART, F.year("snapshot_month").cast("string"))

@@ -11,8 +11,9 @@ from tenurescope.functions.months import month_label
 from tenurescope.functions.requests import request_status
 from tenurescope.operators.joins import lookup_join, salted_join
 from tenurescope.operators.merging import not_yet_in
+from tenurescope.operators.profiles import latest_paid_snapshots
 from tenurescope.operators.star import dimension
-from tenurescope.plans.briefing.requests import requested_snapshots, understood
+from tenurescope.plans.briefing.requests import understood
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import PART, TableSet, distinct_parts
 from tenurescope.sources.warehouse import Warehouse
@@ -47,12 +48,13 @@ def stream_report_requests(
     """Keep `daily_requests` current: report requests per day, action and status.
 
     A redelivered request counts once. Copies carry the same time, so they are looked for in
-    their own month of `seen_requests` only.
+    their own month of `seen_requests` only. Who has a risk profile is worked out once per run.
     """
     wh = Warehouse(spark, folder)
     requests = wh.stream("report_requests", cadence.files_per_batch)
-    tables = run_stream("report_requests", requests, partial(_count_requests, wh), target, cadence)
-    return tables.read(DAILY_REQUESTS)
+    known = materialize(latest_paid_snapshots(wh, wh.fact).select("employee_id", "employment_sk"))
+    count = partial(_count_requests, known)
+    return run_stream("report_requests", requests, count, target, cadence).read(DAILY_REQUESTS)
 
 
 def _update_figures(changed: DataFrame, tables: TableSet) -> None:
@@ -64,7 +66,7 @@ def _update_figures(changed: DataFrame, tables: TableSet) -> None:
     tables.replace(REGIONAL_ATTRITION, changed)
 
 
-def _count_requests(wh: Warehouse, batch: DataFrame, tables: TableSet) -> None:
+def _count_requests(known: DataFrame, batch: DataFrame, tables: TableSet) -> None:
     requests = materialize(understood(batch).withColumn(PART, month_label("requested_at")))
     months = distinct_parts(requests)
     if SEEN_REQUESTS in tables:
@@ -72,7 +74,6 @@ def _count_requests(wh: Warehouse, batch: DataFrame, tables: TableSet) -> None:
     requests = tables.append(SEEN_REQUESTS, requests)
 
     line = ["request_day", "report_action", "status", PART]
-    known = requested_snapshots(wh, requests).select("employee_id", "employment_sk")
     counts = (
         lookup_join(requests, known, "employee_id", "left")
         .withColumn("request_day", F.to_date("requested_at"))

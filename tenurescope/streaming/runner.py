@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tenurescope.sources.scratch import short_lived_scratch
 from tenurescope.sources.table_set import TableSet
 
 
@@ -36,15 +37,15 @@ def run_stream(
     batch is repeated from scratch; if it stops after, the repeat is recognised and skipped.
     """
     spark, progress = stream.sparkSession, f"last_batch_of_{name}"
-    folder = TableSet(spark, target).folder
+    tables = TableSet(spark, target)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        tables = TableSet(batch.sparkSession, folder)
         if progress in tables.notes and batch_id <= tables.notes[progress]:
             # A stateful stream commits its state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, tables)
+        with short_lived_scratch(spark):
+            apply(batch, tables)
         tables.notes[progress] = batch_id
         tables.publish()
 
@@ -53,9 +54,11 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{cadence.every_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{folder}/_streams/{name}").awaitTermination()
+    writer.start(checkpointLocation=f"{tables.folder}/_streams/{name}").awaitTermination()
 
-    if progress not in TableSet(spark, folder).notes:
+    # Reopening drops whatever a batch that was stopped half way had not published.
+    tables = TableSet(spark, tables.folder)
+    if progress not in tables.notes:
         # No file has arrived yet. An empty batch ahead of the first creates the empty tables.
         apply_once(spark.createDataFrame([], stream.schema), -1)
-    return TableSet(spark, folder)
+    return tables

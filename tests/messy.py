@@ -100,7 +100,8 @@ def messy_tables(seed):
         }
 
     def survey():
-        scores = {name: pick(SCORES) for name in WAREHOUSE_TABLES["dim_engagement_survey"].names[3:]}
+        questions = WAREHOUSE_TABLES["dim_engagement_survey"].names[3:]
+        scores = {name: pick(SCORES) for name in questions}
         return {"employee_id": reference(people), "survey_date": pick(DAYS), **scores}
 
     def answers():
@@ -158,8 +159,8 @@ def messy_tables(seed):
             for key in [*departments, 4]
         ],
         "dim_store": [
-            {"store_id": key, "store_name": pick(NAMES), "region": region, "store_format": pick("ab")}
-            for key, region in zip(sites, ["North", "north", "North ", None, "North"])
+            {"store_id": key, "store_name": pick(NAMES), "region": area, "store_format": pick("ab")}
+            for key, area in zip(sites, ["North", "north", "North ", None, "North"])
         ],
         "dim_employee": [{"employee_id": key, **employee()} for key in people],
         "dim_compensation": table("compensation_id", 240, pay_period),
@@ -182,10 +183,9 @@ def _damaged_export(rng, tables, news):
         rows = tables[name][:200] + tables[name][:2] * 3 + news.get(name, [])
         for number, header in enumerate([",".join(schema.names), ",".join(schema.names).upper()]):
             texts = [_damaged_record(rng, row, schema) for row in rows[number::2]]
-            lines += [
-                {"target_table": name, "file_name": f"{name}-{number}", "line_no": n, "csv_text": text}
-                for n, text in enumerate([header, *texts, "", " ", "," * (len(schema) - 1), header], 1)
-            ]
+            texts = [header, *texts, "", " ", "," * (len(schema) - 1), header]
+            file = {"target_table": name, "file_name": f"{name}-{number}"}
+            lines += [file | {"line_no": n, "csv_text": text} for n, text in enumerate(texts, 1)]
     return [{"record_id": number, **line} for number, line in enumerate(lines, 1)]
 
 

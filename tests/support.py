@@ -109,7 +109,7 @@ def tuples(result):
 
 def in_order(rows):
     def rank(value):
-        return (0,) if value is None else (1, round(value, 7) if isinstance(value, float) else value)
+        return () if value is None else (round(value, 7) if isinstance(value, float) else value,)
 
     return sorted(rows, key=lambda row: [rank(value) for value in row])
 

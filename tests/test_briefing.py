@@ -39,7 +39,7 @@ IMPATIENT = Pacing(tasks=2, attempts=2, first_wait_seconds=0)
 
 @dataclass(frozen=True)
 class PretendModel:
-    """Made up for the tests: notes each call in a folder, and fails on prompts with a given word."""
+    """Made up for the tests: notes each call in a folder, and fails on a given phrase."""
 
     calls: str
     fails_on: str = "\0"
@@ -69,10 +69,17 @@ def facts_of(profile, action):
 @pytest.fixture(scope="module")
 def profiles(messy, messy_scores):
     """Each employee's latest profile, with the batch score of its row."""
-    return {
-        row["employee_id"]: row | {"chance": messy_scores[row["employment_sk"], row["compensation_id"]]}
-        for row in defined(messy, "latest_profiles")
-    }
+    rows = defined(messy, "latest_profiles")
+    for row in rows:
+        row["chance"] = messy_scores[row["employment_sk"], row["compensation_id"]]
+    return {row["employee_id"]: row for row in rows}
+
+
+@pytest.fixture(scope="module")
+def prompts(spark, messy, messy_model):
+    """The prompt for each employee and action."""
+    rows = tuples(employees.employee_prompts(spark, messy, messy_model))
+    return {row[:2]: row[-1] for row in rows}
 
 
 def test_report_cards(spark, messy, messy_model, profiles):
@@ -94,7 +101,8 @@ def test_employee_prompts_state_the_facts_of_their_action(spark, messy, messy_mo
     assert sorted(row[:2] for row in rows) == sorted((e, a) for e in profiles for a in LEFT_OUT)
     asks = {"explain": "3-4 sentences", "retention": "3-5 numbered", "summary": "4-6 sentences"}
     for employee, action, facts, chance, prompt in rows:
-        assert (facts, chance) == (facts_of(profiles[employee], action), profiles[employee]["chance"])
+        assert facts == facts_of(profiles[employee], action)
+        assert chance == profiles[employee]["chance"]
         assert facts in prompt and asks[action] in prompt
         assert (f" {chance:.0%}\n" in prompt) == (action != "retention")
 
@@ -104,24 +112,25 @@ def test_digests_count_blank_comments_but_do_not_list_them(spark, messy):
     digests = tuples(exits.exit_digest_prompts(spark, messy))
     assert len(digests) == 4 and {0, 20} <= {count for _, count, *_ in digests}
     for department, count, block, prompt in digests:
-        texts = [row["exit_interview_text"] for row in recent if row["department_name"] == department]
+        texts = [r["exit_interview_text"] for r in recent if r["department_name"] == department]
         assert (count, block) == (len(texts), "\n".join(f"- {t}" for t in texts if t.strip()))
         assert all(part in prompt for part in (department, str(count), block, "under 200 words"))
 
 
-def test_every_request_is_answered_once(spark, messy, messy_model, profiles, tmp_path, target):
+def test_every_request_is_answered_once(
+    spark, messy, messy_model, profiles, prompts, tmp_path, target
+):
     add_file(tmp_path, "report_requests", read_rows(messy, "report_requests")[:100])
     early = str(tmp_path / "report_requests.parquet")
     assert requests.report_request_batch(spark, messy, target, messy_model, early).count() < 100
     answers = tuples(requests.report_request_batch(spark, messy, target, messy_model))
 
-    own = {row[:2]: row[-1] for row in tuples(employees.employee_prompts(spark, messy, messy_model))}
     digests = {row[0]: row[-1] for row in tuples(exits.exit_digest_prompts(spark, messy))}
     expected = []
     for request in defined(messy, "understood_requests"):
         employee, action = request["employee_id"], request["report_action"]
         if profile := profiles.get(employee):
-            prompt = own.get((employee, action)) or digests[profile["department_name"]]
+            prompt = prompts.get((employee, action)) or digests[profile["department_name"]]
             details = (employee, profile["risk_tier"], action, LABELS[action], profile["chance"])
             expected.append((request["request_id"], "ok", *details, prompt))
         else:
@@ -150,7 +159,7 @@ def test_rule_based_narratives_have_the_shape_asked_for(spark, messy, messy_mode
 
 
 def test_a_model_is_asked_each_prompt_once_and_again_only_after_failing(
-    spark, messy, messy_model, tmp_path_factory, target
+    spark, messy, messy_model, prompts, tmp_path_factory, target
 ):
     def narrate(**behaviour):
         calls = tmp_path_factory.mktemp("calls")
@@ -167,7 +176,6 @@ def test_a_model_is_asked_each_prompt_once_and_again_only_after_failing(
 
     texts, calls = narrate()
     assert calls == plans
-    prompts = {row[:2]: row[-1] for row in tuples(employees.employee_prompts(spark, messy, messy_model))}
     assert all(row[2:] == ("pretend", f"answer to: {prompts[row[:2]]}") for row in texts)
     assert narrate() == (texts, 0)
 
@@ -219,7 +227,8 @@ def test_themes_follow_the_reasons_that_they_never_saw(spark, sample):
     interviews = {row["exit_id"]: row for row in read_rows(sample(0.01), "dim_exit_interview")}
     texts = {key: (row["exit_interview_text"] or "").lower() for key, row in interviews.items()}
     rows = tuples(exit_comment_themes(spark, sample(0.01)))
-    assert sorted(row[0] for row in rows) == sorted(k for k in texts if any(map(str.isalpha, texts[k])))
+    with_a_letter = [key for key, text in texts.items() if any(map(str.isalpha, text))]
+    assert sorted(row[0] for row in rows) == sorted(with_a_letter)
 
     themes = {}
     for key, theme, terms in rows:
@@ -229,7 +238,8 @@ def test_themes_follow_the_reasons_that_they_never_saw(spark, sample):
     for (_, terms), members in themes.items():
         used = {word for key in members for word in re.findall(r"[^\W\d_]+", texts[key])}
         assert len(set(terms.split(" ")) & used) == 5
-        reasons = Counter(filter(None, (interviews[key]["exit_reason_category"] for key in members)))
+        reasons = Counter(interviews[key]["exit_reason_category"] for key in members)
+        del reasons[None]
         agreeing += max(reasons.values(), default=0)
         with_reason += reasons.total()
     assert agreeing / with_reason >= 0.4

@@ -11,13 +11,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tenurescope.functions import exact, hazard, months, parsing, pay, prompts, requests, risk, tenure
+from tenurescope.functions import (
+    exact,
+    hazard,
+    months,
+    parsing,
+    pay,
+    prompts,
+    requests,
+    risk,
+    tenure,
+)
 from tenurescope.sources.schema import DATE, FLAG, INTEGER, KEY, TENTHS
 from tests.support import frame, tuples
 
 
 def evaluate(spark, schema, rows, *columns):
-    return tuples(frame(spark, schema, rows).select([c.alias(f"c{n}") for n, c in enumerate(columns)]))
+    named = [column.alias(f"c{number}") for number, column in enumerate(columns)]
+    return tuples(frame(spark, schema, rows).select(named))
 
 
 def mapped(spark, kind, values, function):
@@ -34,7 +45,7 @@ def mapped(spark, kind, values, function):
 def test_ratios_round_half_away_from_zero_from_the_exact_value(spark, pairs, places):
     def expected(a, b):
         scaled = Fraction(a, b) * 10**places
-        return Decimal(int(abs(scaled) + Fraction(1, 2)) * (1 if scaled > 0 else -1)).scaleb(-places)
+        return Decimal(int(scaled + Fraction(1 if scaled > 0 else -1, 2))).scaleb(-places)
 
     ratio = exact.rounded_ratio(F.col("a"), F.col("b"), places)
     wanted = [(expected(a, b) if b else None,) for a, b in pairs]
@@ -76,7 +87,8 @@ def test_replacement_cost_follows_pay_type_and_level(spark):
 
 
 def test_the_two_kinds_of_tenure_band_close_on_opposite_sides(spark):
-    cohorts = {-1: "0-3 months", 0: "0-3 months", 3: "3-12 months", 48: "4+ years", None: "4+ years"}
+    cohorts = {-1: "0-3 months", 0: "0-3 months", 3: "3-12 months"}
+    cohorts |= {48: "4+ years", None: "4+ years"}
     charts = {0: None, 3: "0-3m", 48: "3-4yr", 999: "4+yr", 1000: None, None: None}
     assert mapped(spark, "int", cohorts, tenure.cohort_band) == cohorts
     assert mapped(spark, "int", charts, tenure.chart_band) == charts

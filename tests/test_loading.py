@@ -21,7 +21,7 @@ from tests.support import (
 
 # The people and the damaged records are made up for these tests.
 SMALL_EXPORT = export(
-    dim_department=["1,Tills,Mid", "1.0,Tills,Mid", "2,Stock,Mid", "2,Yard,Mid", ",Nowhere,Mid", "3"],
+    dim_department=["1,Tills,Mid", "1.0,Tills,Mid", "2,Stock,Mid", "2,Yard,Mid", ",Lost,Mid", "3"],
     dim_employee=["1,Ada,F,1990-02-30,2020-01-01,5,Frontline,Hourly,2,,2", "2,Bo,,,,,,,1,,"],
     dim_promotion_history=["1,1,,,,TRUE", "2,9,,,,", "3,,,,,", "4,1,,,,Y"],
 )
@@ -29,14 +29,15 @@ SMALL_EXPORT = export(
 
 def test_a_refresh_quarantines_each_record_for_its_first_fault(spark, tmp_path, target):
     folder = write_warehouse(tmp_path / "in", csv_records=SMALL_EXPORT)
-    counts = {name: rest for name, *rest in tuples(refresh.warehouse_full_refresh(spark, folder, target))}
+    result = refresh.warehouse_full_refresh(spark, folder, target)
+    counts = {name: rest for name, *rest in tuples(result)}
     assert counts["dim_department"] == [6, 1, 1, 1, 3, 0]
     assert counts["dim_promotion_history"] == [4, 2, 1, 0, 0, 1]
     assert counts["fact_employment"] == [0] * 6
 
     tables = TableSet(spark, target)
     assert rows_of(tables.read(refresh.QUARANTINE)) == [
-        ("dim_department", "bad_key", 1, ",Nowhere,Mid"),
+        ("dim_department", "bad_key", 1, ",Lost,Mid"),
         ("dim_department", "bad_key", 1, "2,Stock,Mid"),
         ("dim_department", "bad_key", 1, "2,Yard,Mid"),
         ("dim_department", "duplicate", 1, "1,Tills,Mid"),
@@ -53,7 +54,8 @@ def test_a_stopped_refresh_leaves_the_previous_load(spark, messy, tmp_path, targ
     def employees():
         return rows_of(Warehouse(spark, target).employees)
 
-    refresh.warehouse_full_refresh(spark, write_warehouse(tmp_path, csv_records=SMALL_EXPORT), target)
+    small = write_warehouse(tmp_path, csv_records=SMALL_EXPORT)
+    refresh.warehouse_full_refresh(spark, small, target)
     previous = employees()
     with stopped_before_publishing():
         refresh.warehouse_full_refresh(spark, messy, target)

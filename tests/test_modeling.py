@@ -78,7 +78,8 @@ def test_the_split_holds_out_exactly_a_fifth_of_each_label(spark, sample):
         assert (rows.split_name == "test").sum() == round(len(rows) / 5)
         weight = (~is_test).sum() / (2 * (rows.split_name == "train").sum())
         assert set(rows.class_weight) == {weight}
-    assert is_test.groupby(pd.qcut(split.employment_sk, 10, labels=False)).mean().between(0.17, 0.23).all()
+    tenth_of_keys = pd.qcut(split.employment_sk, 10, labels=False)
+    assert is_test.groupby(tenth_of_keys).mean().between(0.17, 0.23).all()
 
 
 @pytest.mark.parametrize("exits, held_out", [(0, 0), (2, 0), (3, 1), (7, 1), (8, 2)])
@@ -89,7 +90,7 @@ def test_a_small_class_has_its_share_rounded(spark, exits, held_out):
     assert Counter(label for *_, label in tuples(tested)) == Counter({0: 2, 1: held_out})
 
 
-def test_split_and_forest_do_not_depend_on_the_layout_of_the_input(spark, messy, messy_model, tmp_path):
+def test_split_and_forest_ignore_the_layout_of_the_input(spark, messy, messy_model, tmp_path):
     tables = messy_tables(seed=1)
     folder = write_warehouse(tmp_path, **{name: rows[::-2] for name, rows in tables.items()})
     for name, rows in tables.items():
@@ -107,7 +108,8 @@ def test_the_forest_ranks_held_out_leavers_above_stayers(sample, predictions):
     assert predictions.attrition_probability.between(0, 1).all()
     assert (predictions.prediction == (predictions.attrition_probability > 0.5)).all()
 
-    rows = defined(sample(0.01), "feature_matrix").merge(predictions, on=[*KEY, "label"], how="outer")
+    matrix = defined(sample(0.01), "feature_matrix")
+    rows = matrix.merge(predictions, on=[*KEY, "label"], how="outer")
     assert len(rows) == len(predictions)
     assert rows.groupby(list(FEATURES)).attrition_probability.nunique().max() == 1
     by_engagement = rows.attrition_probability.groupby(rows.engagement_score < 2.5).mean()
@@ -118,7 +120,8 @@ def test_the_saved_forest_gives_the_scores_of_the_run(spark, model_folder, score
     forest = ExitModel.load(TableSet(spark, model_folder)).forest
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (200, 10, 42)
     stayers = predictions[predictions.label == 0]
-    assert len(scores) == len(stayers) == len(scores.merge(stayers, on=[*KEY, "attrition_probability"]))
+    agreeing = scores.merge(stayers, on=[*KEY, "attrition_probability"])
+    assert len(scores) == len(stayers) == len(agreeing)
     assert list(scores.risk_tier) == tiers(scores.attrition_probability)
 
 
@@ -143,14 +146,14 @@ def test_the_run_writes_its_reports_and_export(spark, sample, model_folder, scor
 
 
 def test_the_evaluation_matches_the_predictions(spark, sample, model_folder, predictions):
-    report = table(training.forest_evaluation(spark, sample(0.01), model_folder)).set_index("outcome")
+    report = table(training.forest_evaluation(spark, sample(0.01), model_folder))
     tested = predictions[predictions.split_name == "test"]
     area = auc(tested.label, tested.attrition_probability)
     for label, outcome in enumerate(["Stayed", "Exited"]):
         own = tested.prediction[tested.label == label]
         precision = (tested.label[tested.prediction == label] == label).mean()
         recall = (own == label).mean()
-        assert report.loc[outcome].to_dict() == {
+        assert report.set_index("outcome").loc[outcome].to_dict() == {
             "support": len(own),
             "predicted_stayed": (own == 0).sum(),
             "predicted_exited": (own == 1).sum(),
@@ -163,6 +166,23 @@ def test_the_evaluation_matches_the_predictions(spark, sample, model_folder, pre
         }
 
 
+def test_higher_tiers_hold_more_of_the_real_exits(spark, sample, model_folder, predictions):
+    tested = predictions[predictions.split_name == "test"]
+    expected = tested.label.groupby(np.array(tiers(tested.attrition_probability))).mean()
+    found = table(training.risk_tier_calibration(spark, sample(0.01), model_folder))
+    assert (found.test_rows.sum(), found.exits.sum()) == (len(tested), tested.label.sum())
+    rates = found.dropna().set_index("probability_tier").exit_rate.to_dict()
+    assert rates == pytest.approx(expected.to_dict()) and rates["High"] > rates["Low"]
+
+
+def test_the_extract_can_use_the_pay_of_each_snapshot_s_own_day(spark, messy):
+    extract = features.training_frame(spark, messy, point_in_time=True)
+    columns = [*KEY, "pay_band_position", "months_since_last_raise"]
+    at_the_time = run_sql(messy, definitions()["point_in_time_pay"]).select(columns)
+    found = tuples(extract.select(columns))
+    assert found and len(found) == len(set(found) & set(tuples(at_the_time)))
+
+
 def test_the_known_causes_of_exits_lead_the_importances(spark, sample, model_folder, scores):
     ranked = table(training.feature_importance(spark, sample(0.01), model_folder))
     assert sorted(ranked.feature_name) == sorted(FEATURES)
@@ -217,7 +237,14 @@ def test_a_saved_preparation_serves_new_rows_without_refitting(spark, messy, sam
     served = features.serving_features(spark, messy, model_folder=target)
     assert_matches_definition(served, "serving_features", messy)
     elsewhere = table(features.serving_features(spark, sample(0.001), model_folder=target))
-    assert features.UNSEEN_CODE in set(elsewhere.region_encoded) and elsewhere.notna().all(axis=None)
+    assert features.UNSEEN_CODE in set(elsewhere.region_encoded)
+    assert elsewhere.notna().all(axis=None)
+
+
+def test_absent_inputs_take_defaults_and_a_true_zero_stays(spark, messy):
+    preparation = Preparation.fit(features.training_rows(Warehouse(spark, messy), REPORT_DATE))
+    prepared = preparation.apply(frame(spark, "pay_band_position double", [(0.0,)]))
+    assert prepared.first().prepared[:8] == (0, 3, 3.5, 0, 0, 5, 0, 0)
 
 
 def test_a_forest_that_never_saw_an_exit_scores_zero(spark, messy):
@@ -252,16 +279,18 @@ def with_flipped_outcomes(folder, is_flipped):
 def test_a_fold_s_own_outcomes_do_not_reach_its_scores(spark, messy, tmp_path):
     def first_fold(folder):
         scored = validation.grouped_cross_validation(spark, folder, folds=2, settings=SMALL_FOREST)
-        return rows_of(scored.where("fold = 1").select("employee_id", *KEY, "attrition_probability"))
+        own = scored.where("fold = 1")
+        return rows_of(own.select("employee_id", *KEY, "attrition_probability"))
 
     before = first_fold(messy)
     members = {employee for employee, *_ in before}
-    assert first_fold(with_flipped_outcomes(tmp_path, lambda r: r["employee_id"] in members)) == before
+    flipped = with_flipped_outcomes(tmp_path, lambda row: row["employee_id"] in members)
+    assert first_fold(flipped) == before
 
 
 def test_later_outcomes_do_not_reach_the_backtest_s_scores(spark, messy, tmp_path):
     def backtest(folder):
-        scored = validation.forward_model_backtest(spark, folder, start=start, settings=SMALL_FOREST)
+        scored = validation.forward_model_backtest(spark, folder, None, start, SMALL_FOREST)
         return rows_of(scored.drop("label"))
 
     start = date(2025, 10, 1)
@@ -280,8 +309,8 @@ def test_the_backtest_ranks_every_later_snapshot_within_its_month(spark, sample,
     assert sorted(zip(scored.employment_sk)) == rows_of(run_sql(sample(0.01), expected))
     assert auc(scored.label, scored.attrition_probability) > 0.6
     for _, month in scored.groupby("snapshot_month"):
-        ordered = month.sort_values(["attrition_probability", "employment_sk"], ascending=[False, True])
-        assert list(ordered.risk_rank) == [*range(1, len(month) + 1)]
+        ordered = sorted(zip(-month.attrition_probability, month.employment_sk, month.risk_rank))
+        assert [rank for *_, rank in ordered] == [*range(1, len(month) + 1)]
     assert TableSet(spark, target).read("monthly_roc_auc").count() == 12
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenurescope.operators import hierarchy, metrics, periods, ranking
 from tenurescope.operators.calendar import month_calendar
+from tenurescope.operators.inference import coerce_dates, infer_booleans
 from tenurescope.operators.quantiles import exact_quantiles
 from tests.support import assert_same_rows, calendar, frame, in_order, rows_of, tuples
 
@@ -83,7 +84,8 @@ def test_quantiles_skip_nulls(spark):
 
 def test_roc_auc_equals_the_share_of_pairs_won(spark):
     rng = random.Random(2)
-    rows = [(rng.choice("ab"), int(rng.random() < 0.2), rng.randint(0, 60) / 60) for _ in range(600)]
+    labels = [int(rng.random() < 0.2) for _ in range(600)]
+    rows = [(rng.choice("ab"), label, rng.randint(0, 60) / 60) for label in labels]
     expected = [("all stay", 0, 1, None)]
     for group in per_group(rows):
         stayers, exits = ([score for _, label, score in group if label == n] for n in (0, 1))
@@ -138,13 +140,28 @@ def test_a_new_calendar_starts_at_the_month_of_its_first_day(spark):
     assert rows_of(month_calendar(spark, date(2023, 11, 30), 15)) == expected
 
 
+def test_undeclared_columns_become_dates_by_name_and_booleans_by_content(spark):
+    schema = "HIREDATE string, gappy string, letters string, stray string, unfilled string"
+    rows = [
+        ("2024-02-30", "True", "Y", "true", None),
+        ("2024-02-29", None, "N", "maybe", None),
+        (None, "FALSE", None, None, None),
+    ]
+    assert tuples(infer_booleans(coerce_dates(frame(spark, schema, rows)))) == [
+        (None, True, "Y", "true", None),
+        (date(2024, 2, 29), None, "N", "maybe", None),
+        (None, False, None, None, None),
+    ]
+
+
 def tangled_lines(seed):
-    """A deep chain, a long loop with a long tail, a star and a random tangle, under shuffled ids."""
+    """A deep chain, a long loop with a long tail, a star and a tangle, under shuffled ids."""
     rng = random.Random(seed)
     boss = {0: None} | {n: n - 1 for n in range(1, 150)}
     boss |= {150 + n: 150 + (n + 1) % 37 for n in range(37)} | {n: n - 1 for n in range(187, 260)}
     boss |= dict.fromkeys(range(260, 400), 260)
-    boss |= {n: rng.choice([None, 9999, *range(150, 187), *range(400, 520)]) for n in range(400, 520)}
+    anyone = [None, 9999, *range(150, 187), *range(400, 520)]
+    boss |= {n: rng.choice(anyone) for n in range(400, 520)}
     boss |= {520: 520, 521: 522, 522: 521, 523: None, 524: 9999}
     names = dict(zip(boss, rng.sample(range(-300, 300), len(boss))))
     return {names[person]: names.get(manager, manager) for person, manager in boss.items()}
@@ -165,7 +182,8 @@ def test_lines_are_traced_through_any_depth_and_loop(spark, seed):
         beyond = boss[path[-1]]
         if beyond in path:
             steps = path.index(beyond)
-            expected.append((person, "under_loop" if steps else "in_loop", min(path[steps:]), steps))
+            status = "under_loop" if steps else "in_loop"
+            expected.append((person, status, min(path[steps:]), steps))
         else:
             status = "rooted" if beyond is None else "dangling"
             expected.append((person, status, path[-1], len(path) - 1))
@@ -181,5 +199,6 @@ def test_organisations_are_summed_through_any_depth_and_loop(spark, seed):
             below.setdefault(manager, {})[person] = steps
     expected = [(m, len(org), max(org.values()), sum(org)) for m, org in below.items()]
     employees = frame(spark, "employee_id long, manager_id long", boss.items())
-    totals = hierarchy.organisation_totals(employees.withColumn("ids", F.col("employee_id")), ["ids"])
-    assert rows_of(totals.select("employee_id", "org_size", "org_depth", "ids")) == in_order(expected)
+    totals = hierarchy.organisation_totals(employees.selectExpr("*", "employee_id AS ids"), ["ids"])
+    found = totals.select("employee_id", "org_size", "org_depth", "ids")
+    assert rows_of(found) == in_order(expected)

@@ -11,7 +11,7 @@ from tenurescope.operators.profiles import current_staff
 from tenurescope.plans.reporting import attrition, views
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.warehouse import Warehouse
-from tests.support import configured, plan_of, rows_of, tuples
+from tests.support import configured, plan_of, rows_of
 
 # Spark's defaults, with the sizes scaled down to the test's rows and no forced skew handling.
 SCALED_DOWN = {
@@ -33,8 +33,8 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts()
-    return sizes.max() / sizes.sum()
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+    return tasks.value_counts(normalize=True).max()
 
 
 def test_a_hot_key_is_split_when_joined_to_a_derived_lookup(skewed):
@@ -55,7 +55,7 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, skewe
 def test_a_hot_group_is_ranked_by_many_tasks(skewed):
     ranked = ranking.rank_within(skewed, ["key"], ["id"], "rank")
     assert largest_share(ranked) < 0.15
-    assert tuples(ranked.where("key = 0").select(F.bool_and(F.expr("rank = id / 3 + 1")))) == [(True,)]
+    assert ranked.where("key = 0 AND rank = id / 3 + 1").count() == 20_000
     assert largest_share(ranking.dense_keys(skewed, ["key", "id"], "number")) < 0.1
 
 
@@ -67,7 +67,7 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(skewed):
 def test_an_exit_report_reads_only_exits_and_only_its_columns(spark, sample):
     plan = plan_of(attrition.regretted_attrition(spark, sample(0.01)), "formatted")
     assert "EqualTo(attrition_flag,true)" in plan
-    assert "struct<department_id:bigint,attrition_flag:boolean,regretted_attrition_flag:boolean>" in plan
+    assert "<department_id:bigint,attrition_flag:boolean,regretted_attrition_flag:boolean>" in plan
 
 
 def test_current_staff_are_read_from_the_last_month_only(spark, sample):
@@ -75,6 +75,8 @@ def test_current_staff_are_read_from_the_last_month_only(spark, sample):
     assert "EqualTo(snapshot_date_id,60)" in plan
 
 
-def test_looking_one_employee_up_in_the_view_filters_every_large_scan(spark, sample):
+def test_looking_one_employee_up_filters_the_scans_of_fact_and_pay(spark, sample):
     one = views.vw_high_risk_employees(spark, sample(0.01)).where("employee_id = 8")
-    assert plan_of(one, "formatted").count("EqualTo(employee_id,8)") == 3
+    filtered_scan = r"(\w+)\.parquet]\nPushedFilters: .*EqualTo\(employee_id,8\)"
+    filtered = re.findall(filtered_scan, plan_of(one, "formatted"))
+    assert {"fact_employment", "dim_compensation"} <= set(filtered)

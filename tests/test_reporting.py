@@ -11,8 +11,8 @@ from tests.support import definitions, rows_of, run_sql, tuples, write_warehouse
 def test_hotspots_need_five_people_and_break_ties_by_manager(spark, tmp_path):
     teams = {manager: range(4 if manager == 1 else 5) for manager in range(1, 24)}
     fact = [
-        {"employment_sk": boss * 10 + n, "employee_id": n, "manager_id": boss, "attrition_flag": True}
-        for boss, members in teams.items()
+        {"employment_sk": m * 10 + n, "employee_id": n, "manager_id": m, "attrition_flag": True}
+        for m, members in teams.items()
         for n in members
     ]
     managers = [{"employee_id": manager} for manager in teams]
@@ -23,8 +23,8 @@ def test_hotspots_need_five_people_and_break_ties_by_manager(spark, tmp_path):
 
 
 def test_segments_come_most_flagged_and_then_least_engaged_first(spark, messy):
-    rows = risk.risk_segments(spark, messy).collect()
-    order = [(-r.risk_flag_count, r.engagement_score is None, r.engagement_score or 0) for r in rows]
+    rows = tuples(risk.risk_segments(spark, messy).select("risk_flag_count", "engagement_score"))
+    order = [(-flags, score is None, score or 0) for flags, score in rows]
     assert order == sorted(order)
 
 

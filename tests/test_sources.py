@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tenurescope.session import side_by_side
 from tenurescope.sources import scratch
 from tenurescope.sources.csv_files import land_records, read_csv, write_csv
 from tenurescope.sources.database import Database, private_database
@@ -32,7 +34,8 @@ def test_changes_become_visible_together_when_published(spark, target):
 
     writer.publish()
     reader = TableSet(spark, target)
-    assert (reader.read("a").count(), reader.read("b").count(), reader.notes) == (2, 3, {"loaded": 1})
+    assert (reader.read("a").count(), reader.read("b").count()) == (2, 3)
+    assert reader.notes == {"loaded": 1}
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
@@ -100,7 +103,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, texts):
 
 def test_headers_match_in_any_order_case_and_style(spark, tmp_path):
     path = tmp_path / "calendar.csv"
-    path.write_bytes(b"Year,DateID,FULL_DATE,Month,MonthName,FiscalQuarter\r\n2024,7.0,x,2,Feb,Q1\r\n")
+    header = b"Year,DateID,FULL_DATE,Month,MonthName,FiscalQuarter"
+    path.write_bytes(header + b"\r\n2024,7.0,x,2,Feb,Q1\r\n")
     read = read_csv(spark, str(path), "dim_date")
     assert tuples(read.drop("csv_text")) == [(7, None, 2024, 2, "Feb", "Q1", False, 1)]
     assert read.schema["cal_year"].metadata == {"comment": "Calendar year"}
@@ -116,7 +120,8 @@ def test_every_landed_file_starts_with_the_header(spark, tmp_path):
     records = export(dim_department=[f'{n},"two\nlines",x' for n in range(30)])
     for start in range(3):
         add_file(tmp_path, "csv_records", records[start::3])
-    landed = land_records(Warehouse(spark, tmp_path).csv_records, "dim_department", f"{tmp_path}/in")
+    waiting = Warehouse(spark, tmp_path).csv_records
+    landed = land_records(waiting, "dim_department", f"{tmp_path}/in")
     first_lines = [path.read_text().split("\n")[0] for path in Path(landed).glob("part-*")]
     assert first_lines == ["DEPARTMENT_ID,DEPARTMENT_NAME,DEPT_TIER"] * 3
     read = conform(read_csv(spark, landed, "dim_department"), "dim_department")
@@ -145,6 +150,17 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
             assert all(str(tmp_path) in f for f in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    def is_there(rows):
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
+
+    before = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        (inside,) = side_by_side(spark, [lambda: scratch.materialize(before)])
+        table = TableSet(spark).replace("kept", inside)
+    assert [is_there(rows) for rows in (before, inside, table)] == [True, False, True]
+
+
 def test_a_cluster_is_never_given_a_local_folder_or_database():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from tenurescope.plans.loading.checks import history_integrity_check
+from tenurescope.plans.loading.refresh import warehouse_full_refresh
 from tenurescope.plans.reporting.attrition import monthly_attrition
 from tenurescope.plans.upkeep import dimensions, month_close, pay, snapshots
 from tenurescope.settings import OPEN_MONTHS
-from tenurescope.sources.schema import SCHEMAS
+from tenurescope.sources.schema import SCHEMAS, WAREHOUSE_TABLES
 from tenurescope.sources.table_set import TableSet, distinct_parts
 from tenurescope.sources.warehouse import Warehouse
 from tests.support import (
@@ -47,22 +48,49 @@ def test_closed_months_are_stored_whole_and_once(spark, messy, target):
     assert tables.read("dim_date").count() == 10
 
 
-def test_closing_month_by_month_in_place_equals_closing_at_once(spark, sample, tmp_path):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_closing_month_by_month_equals_closing_at_once(spark, sample, tmp_path, target, in_place):
     folder = str(tmp_path)
+    target = folder if in_place else target
     for name in SCHEMAS:
         shutil.copyfile(f"{sample(0.001)}/{name}.parquet", f"{folder}/{name}.parquet")
     at_once = month_close.snapshot_month_close(spark, sample(0.001))
     for month in OPEN_MONTHS:
-        month_close.snapshot_month_close(spark, folder, folder, [month])
-    stepwise = month_close.snapshot_month_close(spark, folder, folder)
+        month_close.snapshot_month_close(spark, folder, target, [month])
+    stepwise = month_close.snapshot_month_close(spark, folder, target)
     assert rows_of(stepwise.drop("employment_sk")) == rows_of(at_once.drop("employment_sk"))
 
-    assert tuples(monthly_attrition(spark, folder))[-1][0] == OPEN_MONTHS[-1]
-    exits = month_close.exit_records(spark, folder, folder)
+    assert (tuples(monthly_attrition(spark, folder))[-1][0] == OPEN_MONTHS[-1]) == in_place
+    exits = month_close.exit_records(spark, folder, target)
     assert not exits.isEmpty()
     assert_matches_definition(exits, "exit_records", sample(0.001))
 
 
+def test_months_can_be_closed_again_after_a_full_refresh(spark, messy, empty, target):
+    closed = month_close.snapshot_month_close(spark, messy, target).count()
+    warehouse_full_refresh(spark, empty, target)
+    tables = TableSet(spark, target)
+    for name in WAREHOUSE_TABLES:
+        tables.forget(name)
+    tables.publish()
+    month_close.snapshot_month_close(spark, messy, target)
+    assert Warehouse(spark, target).fact.count() == Warehouse(spark, messy).fact.count() + closed
+
+
+def test_a_month_can_be_closed_with_the_pay_of_its_own_day(spark, tmp_path):
+    worker = {"employee_id": 1, "hire_date": "2025-01-01", "employment_type": "Hourly"}
+    history = [
+        {"compensation_id": rate, "employee_id": 1, "effective_date": since, "pay_rate": rate}
+        for rate, since in [(15, "2025-01-01"), (16, "2026-02-02")]
+    ]
+    folder = write_warehouse(
+        tmp_path, dim_date=calendar(2025, 12, 1), dim_employee=[worker], dim_compensation=history
+    )
+    for point_in_time, rates in [(False, [16, 16, 16]), (True, [15, 15, 16])]:
+        closed = month_close.snapshot_month_close(spark, folder, point_in_time=point_in_time)
+        assert rows_of(closed.select("snapshot_month", "hourly_rate")) == [*zip(OPEN_MONTHS, rates)]
+
+
 def test_exit_records_are_appended_once(spark, messy, target):
     for _ in range(2):
         records = month_close.exit_records(spark, messy, target)
@@ -72,13 +100,14 @@ def test_exit_records_are_appended_once(spark, messy, target):
 
 
 def test_raises_are_rounded_at_every_step(spark, tmp_path):
-    base = {"compensation_id": 1, "employee_id": 1, "effective_date": "2025-01-01", "pay_rate": 15.15}
+    base = {"compensation_id": 1, "employee_id": 1, "effective_date": "2025-01-01"}
     feed = [
         message(1, "raise", "2026-02-01", raise_factor=1.12),
         message(2, "raise", "2026-01-01", raise_factor=1.03),
         message(3, "raise", "2026-04-01", raise_factor=2),
     ]
-    folder = write_warehouse(tmp_path, dim_compensation=[base], hr_feed=feed)
+    history = [base | {"pay_rate": 15.15}]
+    folder = write_warehouse(tmp_path, dim_compensation=history, hr_feed=feed)
     assert rows_of(pay.compound_raises(spark, folder)) == [
         (1, date(2026, 1, 1), 1, 15.15, 15.6),
         (1, date(2026, 2, 1), 2, 15.6, 17.47),
@@ -98,7 +127,8 @@ def test_the_merged_pay_history_is_clean_and_loses_no_row(spark, messy, target):
     assert rows_of(set_aside) == rows_of(source.join(history, "compensation_id", "anti"))
 
     dimensions.promotion_history_backfill(spark, messy, target)
-    assert history_integrity_check(spark, target).where("history_table = 'dim_compensation'").isEmpty()
+    faults = history_integrity_check(spark, target)
+    assert faults.where("history_table = 'dim_compensation'").isEmpty()
 
 
 def test_a_second_backfill_finds_nothing(spark, messy, target):
@@ -110,8 +140,8 @@ def test_a_second_backfill_finds_nothing(spark, messy, target):
 
 def test_corrections_rewrite_only_their_own_month(spark, tmp_path, target):
     fact = [
-        {"employment_sk": key, "employee_id": person, "snapshot_date_id": month, "overtime_hours": 1}
-        for key, (person, month) in enumerate([(1, 1), (1, 2), (1, 2), (2, 2), (1, None)])
+        {"employment_sk": key, "employee_id": who, "snapshot_date_id": month, "overtime_hours": 1}
+        for key, (who, month) in enumerate([(1, 1), (1, 2), (1, 2), (2, 2), (1, None)])
     ]
     feed = [message(9, "measures", "2025-02-14", performance_rating=4, attrition_flag=True)]
     folder = write_warehouse(
