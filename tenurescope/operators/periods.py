@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenurescope.functions.months import day, first_snapshot_from, months_apart
+from tenurescope.functions.months import day, first_snapshot_from
 from tenurescope.operators.joins import lookup_join
 from tenurescope.operators.ranking import latest
 from tenurescope.sources.warehouse import CalendarSpan
@@ -39,19 +39,7 @@ def asof_join(
     visible = events.dropna(subset=["employee_id", dated_by]).withColumn(
         "_from", first_snapshot_from(dated_by)
     )
-    timeline = Window.partitionBy("employee_id").orderBy("_from")
-    spells = (
-        latest(visible, ["employee_id", "_from"], [dated_by, *ties])
-        .withColumn("_until", F.lead("_from").over(timeline))
-        .withColumnRenamed("employee_id", "_employee")
-    )
-    month = F.col("snapshot_month")
-    applies = (
-        (F.col("employee_id") == F.col("_employee"))
-        & (month >= F.col("_from"))
-        & (F.col("_until").isNull() | (month < F.col("_until")))
-    )
-    return lookup_join(snapshots, spells, applies, "left").drop("_employee", "_from", "_until")
+    return _join_changes(snapshots, latest(visible, ["employee_id", "_from"], [dated_by, *ties]))
 
 
 def in_force_join(
@@ -62,15 +50,42 @@ def in_force_join(
     Periods include both ends and may overlap or leave gaps. Of several, the one that began last
     counts, then the one with the highest `ties` columns. An uncovered snapshot keeps nulls.
     """
-    first = F.greatest(first_snapshot_from("effective_date"), day(span.first_month))
-    last = F.least("end_date", day(span.last_month))
-    covered_months = (
+    precedence = ["effective_date", *ties]
+    details = [name for name in periods.columns if name not in ("employee_id", *precedence)]
+    months_covered = {
+        "_from": F.greatest(first_snapshot_from("effective_date"), day(span.first_month)),
+        "_until": F.date_add(F.last_day(F.least("end_date", day(span.last_month))), 1),
+    }
+    visible = (
         periods.dropna(subset=["employee_id", "effective_date"])
-        .withColumns({"_first": first, "_last": last})
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), months_apart("_first", "_last"))))
-        .withColumn("snapshot_month", F.add_months("_first", F.col("_step")))
-        .drop("_first", "_last", "_step")
+        .withColumns(months_covered)
+        .where(F.col("_from") < F.col("_until"))
     )
-    in_force = latest(covered_months, EMPLOYEE_MONTH, ["effective_date", *ties])
-    return lookup_join(snapshots, in_force, EMPLOYEE_MONTH, "left")
+    # One period is left per pair of calendar months, which bounds each employee's list.
+    contenders = latest(visible, ["employee_id", *months_covered], precedence)
+    period = F.struct(*precedence, *details, *months_covered)
+    month = F.col("_from")
+    covering = F.filter("_periods", lambda p: (p["_from"] <= month) & (month < p["_until"]))
+    changes = (
+        contenders.groupBy("employee_id")
+        .agg(F.collect_list(period).alias("_periods"))
+        .withColumn("_from", F.explode(F.array_union("_periods._from", "_periods._until")))
+        .withColumn("_winner", F.array_max(covering))
+        .select("employee_id", "_from", *[f"_winner.{name}" for name in precedence + details])
+    )
+    return _join_changes(snapshots, changes)
+
+
+def _join_changes(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
+    """Join each snapshot to the last of its employee's changes, at most one a month."""
+    timeline = Window.partitionBy("_employee").orderBy("_from")
+    spells = changes.withColumnRenamed("employee_id", "_employee").withColumn(
+        "_until", F.lead("_from").over(timeline)
+    )
+    month = F.col("snapshot_month")
+    applies = (
+        (F.col("employee_id") == F.col("_employee"))
+        & (month >= F.col("_from"))
+        & (F.col("_until").isNull() | (month < F.col("_until")))
+    )
+    return lookup_join(snapshots, spells, applies, "left").drop("_employee", "_from", "_until")
