@@ -101,10 +101,13 @@ def run_sql(folder, sql):
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result):
     """The rows of a DataFrame or Arrow table, in their order."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def in_order(rows):
@@ -136,7 +139,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_definition(result, name, folder):
     """The result has the columns, types and rows of the job's SQL definition."""
-    actual, expected = result.toArrow(), run_sql(folder, definitions()[name])
+    actual, expected = _as_arrow(result), run_sql(folder, definitions()[name])
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))
 

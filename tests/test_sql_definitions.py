@@ -28,22 +28,28 @@ AS_ON_A_CLUSTER = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_warehouse(spark, sample, name):
-    result = JOBS[name](spark, sample(0.01))
-    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
-    assert_matches_definition(result, name, sample(0.01))
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def runs(request, spark, sample, messy, empty):
+    """A warehouse folder, and the selected jobs' runs on it. Four share the session at a time."""
+    folder = {"sample": sample(0.01), "messy": messy, "empty": empty}[request.param]
+    tests = [test for test in request.session.items if "runs" in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_a_messy_warehouse_with_shuffled_joins(spark, messy, name):
-    with configured(spark, AS_ON_A_CLUSTER):
-        assert_matches_definition(JOBS[name](spark, messy), name, messy)
+    with configured(spark, AS_ON_A_CLUSTER if folder == messy else {}):
+        with ThreadPoolExecutor(4) as pool:
+            return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_an_empty_warehouse(spark, empty, name):
-    assert_matches_definition(JOBS[name](spark, empty), name, empty)
+def test_the_result_is_that_of_the_sql(runs, name):
+    folder, outcomes = runs
+    result, rows = outcomes[name].result()
+    assert_matches_definition(rows, name, folder)
+    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
 
 
 @pytest.mark.parametrize("name", JOBS)
