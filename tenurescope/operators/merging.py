@@ -53,24 +53,14 @@ def append_new(tables: TableSet, name: str, rows: DataFrame, keys: Sequence[str]
     return tables.append(name, rows)
 
 
-def with_next_keys(rows: DataFrame, tables: TableSet, name: str, order: Sequence[str]) -> DataFrame:
-    """Give rows the primary keys that follow a stored table's highest, without gaps."""
-    key = primary_key(name)
-    highest = tables.read(name).agg(F.max(key)).first()[0]
-    return dense_keys(rows, order, key, after=highest or 0)
-
+def highest_key(tables: TableSet, name: str) -> int:
+    """The highest primary key of a stored warehouse table; 0 if it is empty."""
+    return tables.read(name).agg(F.max(primary_key(name))).first()[0] or 0
 
-def journal_of(name: str) -> str:
-    """Name of the table that notes which derived rows were added to a warehouse table."""
-    return f"journal_{name}"
 
-
-def journal_new(tables: TableSet, name: str, rows: DataFrame, unique_by: list[str]) -> DataFrame:
-    """Key the derived rows that a table's journal has not seen, note them in it and return them."""
-    journal = journal_of(name)
-    if journal in tables:
-        rows = rows.join(tables.read(journal), unique_by, "anti")
-    return tables.append(journal, with_next_keys(rows, tables, name, order=unique_by))
+def with_next_keys(rows: DataFrame, tables: TableSet, name: str, order: Sequence[str]) -> DataFrame:
+    """Give rows the primary keys that follow a stored table's highest, without gaps."""
+    return dense_keys(rows, order, primary_key(name), after=highest_key(tables, name))
 
 
 def upsert(

@@ -1,8 +1,4 @@
-"""Closing months: turning the HR feed into snapshots and exit records.
-
-Each job also notes the rows that it adds in a journal table. The journal is published together
-with the table, and is what keeps a rerun from adding a row twice.
-"""
+"""Closing months: turning the HR feed into snapshots and exit records."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -15,12 +11,12 @@ from tenurescope.functions.months import day
 from tenurescope.functions.pay import split_pay
 from tenurescope.functions.risk import regretted_by_interview, regretted_by_rating
 from tenurescope.operators import panel
-from tenurescope.operators.calendar import later_months
+from tenurescope.operators.calendar import later_months, month_calendar
 from tenurescope.operators.joins import lookup_with_defaults
-from tenurescope.operators.merging import by_month, journal_new, journal_of, stored_copy
+from tenurescope.operators.merging import by_month, highest_key, stored_copy, with_next_keys
 from tenurescope.operators.periods import EMPLOYEE_MONTH, asof_join, in_force_join
-from tenurescope.operators.ranking import latest
-from tenurescope.operators.star import dimension, exit_rows
+from tenurescope.operators.ranking import dense_keys, latest
+from tenurescope.operators.star import dimension, exit_rows, star_join
 from tenurescope.plans.upkeep.surveys import NEUTRAL_ENGAGEMENT
 from tenurescope.settings import OPEN_MONTHS
 from tenurescope.sources.schema import SCHEMAS, conform
@@ -30,6 +26,8 @@ FACT = "fact_employment"
 INTERVIEWS = "dim_exit_interview"
 PTO_ALLOWANCE_HOURS = 80
 
+_LAST_LOADED_EXIT = "last_loaded_exit_id"
+
 
 def snapshot_month_close(
     spark: SparkSession,
@@ -42,18 +40,21 @@ def snapshot_month_close(
 
     Everyone hired by a month's first day gets a row, up to and including their exit. Each row
     shows the employee's latest pay or, with `point_in_time`, the pay in force on its day. The
-    stored calendar is extended to cover the months. Returns the months' rows, also on a rerun.
+    stored calendar is extended to cover the months. Nobody gets a row for a month in which they
+    have one, so a rerun adds nothing. Returns the months' stored rows.
     """
     tables = stored_copy(Warehouse(spark, folder), target, "dim_date", FACT)
-    tables.append("dim_date", later_months(tables.read("dim_date"), through=day(max(months))))
+    tables.append("dim_date", _months_to_add(tables.read("dim_date"), months))
     wh = Warehouse(spark, folder, overlay=tables)
+    parts = [f"{month:%Y-%m}" for month in months]
 
     derived = _snapshots(wh, _open_panel(wh, months), point_in_time)
-    added = journal_new(tables, FACT, derived, unique_by=EMPLOYEE_MONTH)
-    tables.append(FACT, by_month(conform(added, FACT), wh.calendar))
+    new = derived.join(tables.read_parts(FACT, parts), ["employee_id", "snapshot_date_id"], "anti")
+    keyed = with_next_keys(new, tables, FACT, order=EMPLOYEE_MONTH)
+    tables.append(FACT, by_month(conform(keyed, FACT), wh.calendar))
     tables.publish()
 
-    closed = tables.read(journal_of(FACT)).where(_falls_in(months, "snapshot_month"))
+    closed = star_join(wh, tables.read_parts(FACT, parts), "month")
     return decimals_as_doubles(
         closed.select(
             "employment_sk",
@@ -85,36 +86,33 @@ def exit_records(
     """
     tables = stored_copy(Warehouse(spark, folder), target, INTERVIEWS)
     wh = Warehouse(spark, folder, overlay=tables)
-    snapshots = _open_panel(wh, months).select(*EMPLOYEE_MONTH, *panel.MEASURES)
-    if wh.has(journal_of(FACT)):
-        closed = wh.table(journal_of(FACT)).where(_falls_in(months, "snapshot_month"))
-        still_open = snapshots.join(closed, EMPLOYEE_MONTH, "anti")
-        snapshots = still_open.unionByName(closed.select(snapshots.columns))
-
-    interviews = latest(panel.messages(wh.feed, "interview"), ["employee_id"], panel.FEED_RECENCY)
-    regretted = regretted_by_interview()
-    derived = (
-        exit_rows(snapshots)
-        .join(interviews.drop(*panel.MEASURES), "employee_id", "left")
-        .select(
-            "employee_id",
-            F.col("snapshot_month").alias("exit_date"),
-            "exit_reason_category",
-            "exit_interview_text",
-            F.when(regretted, "Y").otherwise(F.col("would_rehire")).alias("would_rehire"),
-            regretted.alias("regretted_exit"),
-        )
-    )
-    tables.append(INTERVIEWS, journal_new(tables, INTERVIEWS, derived, unique_by=["employee_id"]))
+    # The records that this job added on earlier runs are those above the key noted on the first.
+    highest = highest_key(tables, INTERVIEWS)
+    tables.notes[_LAST_LOADED_EXIT] = min(highest, tables.notes.get(_LAST_LOADED_EXIT, highest))
+    is_derived = F.col("exit_id") > tables.notes[_LAST_LOADED_EXIT]
+    new = _exit_interviews(wh, months).join(wh.interviews.where(is_derived), "employee_id", "anti")
+    keyed = dense_keys(new, ["employee_id"], "exit_id", after=highest)
+    tables.append(INTERVIEWS, keyed)
     tables.publish()
-    recorded = tables.read(journal_of(INTERVIEWS)).where(_falls_in(months, "exit_date"))
-    return conform(recorded, INTERVIEWS)
+    return wh.interviews.where(is_derived & _falls_in(months, "exit_date"))
 
 
 def _falls_in(months: Sequence[date], column: str) -> Column:
     return F.array_contains(panel.month_list(months), F.col(column))
 
 
+def _months_to_add(calendar: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The rows that a calendar needs in order to cover the months. It can only grow forward."""
+    first, last = min(months), max(months)
+    start = calendar.agg(F.min("full_date")).first()[0]
+    if start is None:
+        length = 12 * (last.year - first.year) + last.month - first.month + 1
+        return month_calendar(calendar.sparkSession, first, length)
+    if first < start:
+        raise ValueError(f"{first} lies before the calendar, which starts on {start}.")
+    return later_months(calendar, through=day(last))
+
+
 def _open_panel(wh: Warehouse, months: Sequence[date]) -> DataFrame:
     """The months of everyone who had not left before, with the feed's measures, up to an exit."""
     spine = panel.employee_months(panel.remaining_employees(wh), panel.month_list(months))
@@ -139,7 +137,32 @@ def _snapshots(wh: Warehouse, employee_months: DataFrame, point_in_time: bool) -
     }
     return (
         asof_join(paid, scored_surveys, "survey_date", ["survey_id"])
-        .join(dimension(wh, "month"), "snapshot_month", "left")
+        .join(dimension(wh, "month"), "snapshot_month")
         .withColumns(derived)
         .select(*SCHEMAS[FACT].names[1:], "snapshot_month")
     )
+
+
+def _exit_interviews(wh: Warehouse, months: Sequence[date]) -> DataFrame:
+    """A record without a key for each exit of the months, whether the fact has it yet or not."""
+    known_months = wh.calendar.where(_falls_in(months, "full_date"))
+    month_ids = known_months.agg(F.collect_set("date_id")).first()[0]
+    closed = star_join(wh, wh.fact.where(F.col("snapshot_date_id").isin(month_ids)), "month")
+    still_open = _open_panel(wh, months).join(closed, EMPLOYEE_MONTH, "anti")
+    columns = [*EMPLOYEE_MONTH, *panel.MEASURES]
+    snapshots = still_open.select(columns).union(closed.select(columns))
+
+    interviews = latest(panel.messages(wh.feed, "interview"), ["employee_id"], panel.FEED_RECENCY)
+    regretted = regretted_by_interview()
+    return (
+        exit_rows(snapshots)
+        .join(interviews.drop(*panel.MEASURES), "employee_id", "left")
+        .select(
+            "employee_id",
+            F.col("snapshot_month").alias("exit_date"),
+            "exit_reason_category",
+            "exit_interview_text",
+            F.when(regretted, "Y").otherwise(F.col("would_rehire")).alias("would_rehire"),
+            regretted.alias("regretted_exit"),
+        )
+    )

@@ -89,10 +89,6 @@ class TableSet:
         stored = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
         return self._write(name, rows.select(stored), kept)
 
-    def forget(self, name: str) -> None:
-        """Leave a table, if there is one, out of the next version."""
-        self._entries.pop(name, None)
-
     def new_artifact(self, name: str) -> str:
         """A new path for something that is not a Parquet table, such as a model or a CSV export."""
         self._entries[name] = {"subfolders": [self._new_subfolder(name)]}
@@ -140,7 +136,10 @@ class TableSet:
         path = f"{self.folder}/{subfolder}"
         if PART in rows.columns:
             # Rebalancing merges small parts into few files and spreads a huge one over many tasks.
-            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+            # Sorting by employee lets a lookup of one person skip most row groups.
+            order = [column for column in (PART, "employee_id") if column in rows.columns]
+            laid_out = rows.hint("rebalance", PART).sortWithinPartitions(order)
+            laid_out.write.partitionBy(PART).parquet(path)
             parts = [p for p in files.list_names(self.spark, path) if p.startswith(f"{PART}=")]
             written = [f"{subfolder}/{part}" for part in parts]
         else:

@@ -6,11 +6,10 @@ from datetime import date
 import pytest
 
 from tenurescope.plans.loading.checks import history_integrity_check
-from tenurescope.plans.loading.refresh import warehouse_full_refresh
 from tenurescope.plans.reporting.attrition import monthly_attrition
 from tenurescope.plans.upkeep import dimensions, month_close, pay, snapshots
 from tenurescope.settings import OPEN_MONTHS
-from tenurescope.sources.schema import SCHEMAS, WAREHOUSE_TABLES
+from tenurescope.sources.schema import SCHEMAS
 from tenurescope.sources.table_set import TableSet, distinct_parts
 from tenurescope.sources.warehouse import Warehouse
 from tests.support import (
@@ -66,15 +65,23 @@ def test_closing_month_by_month_equals_closing_at_once(spark, sample, tmp_path,
     assert_matches_definition(exits, "exit_records", sample(0.001))
 
 
-def test_months_can_be_closed_again_after_a_full_refresh(spark, messy, empty, target):
-    closed = month_close.snapshot_month_close(spark, messy, target).count()
-    warehouse_full_refresh(spark, empty, target)
-    tables = TableSet(spark, target)
-    for name in WAREHOUSE_TABLES:
-        tables.forget(name)
-    tables.publish()
-    month_close.snapshot_month_close(spark, messy, target)
-    assert Warehouse(spark, target).fact.count() == Warehouse(spark, messy).fact.count() + closed
+def test_closing_a_partly_loaded_month_adds_only_who_is_missing(spark, tmp_path):
+    staff = [{"employee_id": key, "hire_date": "2025-01-01"} for key in (1, 2)]
+    loaded = [{"employment_sk": 7, "employee_id": 2, "snapshot_date_id": 1}]
+    folder = write_warehouse(
+        tmp_path, dim_date=calendar(2025, 12, 1), dim_employee=staff, fact_employment=loaded
+    )
+    closed = month_close.snapshot_month_close(spark, folder, months=[date(2025, 12, 1)])
+    assert rows_of(closed.select("employment_sk", "employee_id")) == [(7, 2), (8, 1)]
+    with pytest.raises(ValueError, match="before the calendar"):
+        month_close.snapshot_month_close(spark, folder, months=[date(2025, 11, 1)])
+
+
+def test_the_first_close_of_a_new_warehouse_starts_its_calendar(spark, tmp_path, target):
+    folder = write_warehouse(tmp_path, dim_employee=[{"employee_id": 1, "hire_date": "2026-01-31"}])
+    closed = month_close.snapshot_month_close(spark, folder, target)
+    assert rows_of(closed.select("employment_sk", "tenure_months")) == [(1, 1), (2, 2)]
+    assert Warehouse(spark, target).calendar.count() == 3
 
 
 def test_a_month_can_be_closed_with_the_pay_of_its_own_day(spark, tmp_path):
