@@ -15,6 +15,19 @@ from tenurescope.sources.csv_files import write_csv
 from tenurescope.sources.language_model import ChatEndpoint, LanguageModel
 from tenurescope.sources.scratch import short_lived_scratch
 
+# What the options that several jobs share mean. A job's description explains its others.
+_SHARED_OPTIONS = {
+    "target": "where to store the job's tables; without it, a new scratch folder",
+    "model_folder": "where the model is saved; without it, one is trained into scratch space",
+    "report_date": "the day to treat as today",
+    "requests_path": "Parquet requests to use in place of the warehouse's own",
+    "rules": "the thresholds of the risk flags",
+    "settings": "the size of the forest",
+    "cadence": "how many files make a batch, and how often to look for more",
+    "language_model": "the url, name and key_variable of a chat completions endpoint",
+    "pacing": "how many calls to the language model may be open at once, and their retries",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result to a folder or show its first rows."""
@@ -52,11 +65,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("folder", help="the folder that holds the input")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         is_required = parameter.default is parameter.empty
+        meaning = _SHARED_OPTIONS.get(parameter.name, "")
+        if not is_required and parameter.default is not None:
+            meaning += f" (default: {_as_typed(parameter.default)})"
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=is_required,
             default=argparse.SUPPRESS,
-            help=None if is_required else f"default: {_as_typed(parameter.default)}",
+            help=meaning.strip(),
             **_reading_of(parameter.annotation),
         )
     command.add_argument("--output", metavar="NEW_FOLDER", help="write the result here, as Parquet")

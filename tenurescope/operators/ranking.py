@@ -15,8 +15,8 @@ _SLICE, _GROUP = "_slice", "_group"
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark plans this as a group limit on both sides of the shuffle: each task passes on at most
-    `k` rows per group, so a hot group is cut down before it meets in one place.
+    For a `k` up to 1,000, Spark plans this as a group limit on both sides of the shuffle. Each
+    task passes on at most `k` rows per group, so a hot group is cut down before it meets.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)

@@ -26,7 +26,7 @@ from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
 # A leaf of fewer rows could be one employee's months, which tell nothing about anyone else.
-# With leaves this large, a small forest ranks unseen people as well as a big one.
+# Leaves this large are steady enough for a small forest, which matters when several are grown.
 COMPACT_FOREST = ForestSettings(trees=30, max_depth=8, min_leaf_rows=100)
 BACKTEST_START = date(2025, 1, 1)
 

@@ -52,10 +52,13 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     may span lines, so one task reads one file: a large export should come as many files.
     """
     # Left unset, the last option is the NUL character, which would vanish before any quote.
-    reader = spark.read.options(
-        **_DIALECT, header=True, multiLine=True, charToEscapeQuoteEscaping='"'
-    )
-    header = reader.csv(path).columns or SCHEMAS[table].names
+    options = {**_DIALECT, "header": True, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
+    header = spark.read.options(**options, lineSep="\n").csv(path).columns or SCHEMAS[table].names
+    reader = spark.read.options(**options)
+    if header[-1].endswith("\r"):
+        # If Spark had to detect CRLF by itself, it would also turn those in quoted text into LF.
+        header[-1] = header[-1].removesuffix("\r")
+        reader = reader.option("lineSep", "\r\n")
     texts = StructType([StructField(name, TEXT) for name in [*header, "_ragged_record"]])
     rows = reader.csv(path, texts, enforceSchema=False, columnNameOfCorruptRecord="_ragged_record")
     columns = _match_header(header, table)

@@ -110,6 +110,21 @@ def test_headers_match_in_any_order_case_and_style(spark, tmp_path):
     assert read.schema["cal_year"].metadata == {"comment": "Calendar year"}
 
 
+@pytest.mark.parametrize("start, end", [("", "\n"), ("", "\r\n"), ("\ufeff", "\r\n")])
+def test_quoted_line_breaks_survive_either_kind_of_line_end(spark, tmp_path, start, end):
+    lines = ["DepartmentID,DepartmentName,DeptTier", '1,"a\r\nb\nc","x"', "2,d,y", ""]
+    (tmp_path / "a.csv").write_bytes((start + end.join(lines)).encode())
+    read = conform(read_csv(spark, str(tmp_path), "dim_department"), "dim_department")
+    assert rows_of(read) == [(1, "a\r\nb\nc", "x"), (2, "d", "y")]
+
+
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("department_id,department_name,dept_tier\n1,a,x\n")
+    (tmp_path / "b.csv").write_text("department_id,dept_tier,department_name\n2,x,b\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "dim_department").collect()
+
+
 def test_a_header_of_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("department_id,name,dept_tier\n1,a,b\n")
     with pytest.raises(ValueError, match="does not list the columns"):
