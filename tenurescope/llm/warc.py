@@ -99,11 +99,11 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch["file"].to_pylist():
-                yield from _batches(_read(file), _RECORDS)
+            for archive in batch.to_pylist():
+                yield from _batches(_read(**archive), _RECORDS)
 
-    names = index.select("file").distinct()
-    return names.repartition(max(names.count(), 1)).mapInArrow(read, _RECORDS)
+    archives = index.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("end"))
+    return archives.repartition(max(archives.count(), 1)).mapInArrow(read, _RECORDS)
 
 
 def _with_originals(captures: DataFrame, least_bytes: int) -> DataFrame:
@@ -209,8 +209,10 @@ def _write(
                 return
 
 
-def _read(file: str) -> Iterator[dict]:
+def _read(file: str, end: int) -> Iterator[dict]:
     system, path = _locate(file)
+    if (system.get_file_info(path).size or 0) < end:
+        raise ValueError(f"{file} is missing or cut short.")
     with system.open_input_stream(path, compression=None) as raw:
         magic, size = struct.unpack("<II", raw.read(8))
         if magic != DICTIONARY_FRAME:
