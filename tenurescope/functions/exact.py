@@ -51,6 +51,13 @@ def hundredths(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
+def cast_or_fail(value: Column, kind: str, what: str) -> Column:
+    """The value in another type. One that does not fit fails the job, with or without ANSI mode."""
+    fitted = value.try_cast(kind)
+    complaint = F.concat(F.lit(f"{what} "), value.cast("string"), F.lit(f" does not fit {kind}."))
+    return F.when(value.isNotNull() & fitted.isNull(), F.raise_error(complaint)).otherwise(fitted)
+
+
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Present a finished result: the arithmetic is done, and dashboards expect doubles."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

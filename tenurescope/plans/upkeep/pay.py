@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurescope.functions.exact import decimals_as_doubles
+from tenurescope.functions.exact import cast_or_fail, decimals_as_doubles
 from tenurescope.functions.months import day
 from tenurescope.functions.pay import split_pay, standard_band
 from tenurescope.operators.merging import stored_copy, with_next_keys
@@ -15,7 +15,7 @@ from tenurescope.operators.profiles import with_pay_features_at_the_time
 from tenurescope.operators.ranking import latest
 from tenurescope.operators.star import star_join
 from tenurescope.settings import REPORT_DATE
-from tenurescope.sources.schema import HUNDREDTHS, conform
+from tenurescope.sources.schema import conform
 from tenurescope.sources.scratch import cut_lineage
 from tenurescope.sources.warehouse import Warehouse
 
@@ -23,8 +23,8 @@ SET_ASIDE = "set_aside_dim_compensation"
 
 _EMPLOYEE_DAY = ["employee_id", "effective_date"]
 _BAND = ["pay_band_min", "pay_band_max"]
-# Wide enough for any run of raises, and narrow enough for Spark to multiply it exactly.
-_RUNNING_RATE = "decimal(31,2)"
+# The widest rate that Spark can still multiply exactly, and the widest that it stores in 64 bits.
+_RUNNING_RATE, _STORED_RATE = "decimal(31,2)", "decimal(18,2)"
 
 
 def pay_band_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +62,9 @@ def pay_history_merge(
     """Merge pending raises into the stored pay history and rebuild its periods.
 
     Rows without an employee or a date, and all but the last entered of a day, are moved to
-    `set_aside_dim_compensation`. A rate too large for the table is stored as unknown. Merged
-    raises are no longer pending, so a second run changes nothing. Returns the new history.
+    `set_aside_dim_compensation`. Raises can outgrow a loaded rate's 12 digits, so rates are stored
+    with 18; a still larger one fails the job before anything changes. Merged raises are no longer
+    pending, so a second run changes nothing. Returns the new history.
     """
     name, wh = "dim_compensation", Warehouse(spark, folder)
     tables = stored_copy(wh, target, name)
@@ -79,10 +80,10 @@ def pay_history_merge(
     tables.append(SET_ASIDE, dropped.withColumn("reason", reason))
 
     raises = apply_raises(kept, wh.feed, report_date)
-    storable = raises.withColumn("pay_rate", F.col("pay_rate").try_cast(HUNDREDTHS))
-    keyed = with_next_keys(storable, tables, name, order=_EMPLOYEE_DAY)
-    changes = kept.unionByName(keyed, allowMissingColumns=True)
-    history = tables.replace(name, conform(close_periods(changes), name))
+    keyed = with_next_keys(raises, tables, name, order=_EMPLOYEE_DAY)
+    periods = close_periods(kept.unionByName(keyed, allowMissingColumns=True))
+    rate = cast_or_fail(F.col("pay_rate"), _STORED_RATE, "The pay rate")
+    history = tables.replace(name, conform(periods, name, pay_rate=rate))
     tables.publish()
     return decimals_as_doubles(history)
 
@@ -137,4 +138,4 @@ def apply_raises(history: DataFrame, feed: DataFrame, report_date: date) -> Data
 
 def _with_next_rate(rates: Column, step: Column) -> Column:
     raised = F.round(F.element_at(rates, -1) * step.raise_factor, 2)
-    return F.concat(rates, F.array(raised.try_cast(_RUNNING_RATE)))
+    return F.concat(rates, F.array(cast_or_fail(raised, _RUNNING_RATE, "The pay rate")))

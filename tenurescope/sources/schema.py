@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,10 +182,10 @@ def foreign_keys(table: str) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.table == table]
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Pick the table's columns by name, in their declared order, types and comments."""
-    columns = [
-        F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
-        for field in SCHEMAS[table]
-    ]
-    return rows.select(columns)
+def conform(rows: DataFrame, table: str, **as_given: Column) -> DataFrame:
+    """Pick the table's columns by name, in their declared order, types and comments.
+
+    A column passed by name takes the place of that one, and keeps its own type.
+    """
+    values = {f.name: F.col(f.name).cast(f.dataType) for f in SCHEMAS[table]} | as_given
+    return rows.select([values[f.name].alias(f.name, metadata=f.metadata) for f in SCHEMAS[table]])
