@@ -21,10 +21,15 @@ def parse_integer(text: Column, kind: T.DataType | str = "long") -> Column:
 
 
 def parse_decimal(text: Column, kind: T.DecimalType) -> Column:
-    """A plain decimal number, without exponent or grouping."""
+    """A plain decimal number, without exponent or grouping, rounded half up to the type."""
     return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
 
 
+def loses_places(text: Column, kind: T.DecimalType) -> Column:
+    """Whether `parse_decimal` has to round the number; false for null."""
+    return text.isNotNull() & text.rlike(rf"\.[0-9]{{{kind.scale}}}0*+[1-9]")
+
+
 def parse_date(text: Column) -> Column:
     """A date that exists, written as yyyy-mm-dd."""
     return F.when(text.rlike(_DATE), text.try_cast("date"))

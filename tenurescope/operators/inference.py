@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurescope.functions.parsing import parse_boolean, parse_date
@@ -14,6 +14,11 @@ DATE_COLUMNS = sorted(
 )
 
 
+def is_boolean_column(filled: Column, booleans: Column) -> Column:
+    """Whether a column is boolean, by how many values it has and how many read as booleans."""
+    return (filled > 0) & (booleans == filled)
+
+
 def coerce_dates(texts: DataFrame, names: Collection[str] = DATE_COLUMNS) -> DataFrame:
     """Turn the text columns of these names, in any case, into dates. A bad date becomes null."""
     known = set(map(comparable_name, names))
@@ -24,7 +29,7 @@ def coerce_dates(texts: DataFrame, names: Collection[str] = DATE_COLUMNS) -> Dat
 def infer_booleans(texts: DataFrame) -> DataFrame:
     """Turn the text columns that hold only the words true and false into booleans, in one scan."""
     candidates = {name: parse_boolean(F.col(name)) for name in _text_columns(texts)}
-    fits = [(F.count(flag) == F.count(n)) & (F.count(n) > 0) for n, flag in candidates.items()]
+    fits = [is_boolean_column(F.count(n), F.count(flag)) for n, flag in candidates.items()]
     verdicts = texts.agg(F.array(fits)).first()[0]
     return texts.withColumns({n: candidates[n] for n, fit in zip(candidates, verdicts) if fit})
 

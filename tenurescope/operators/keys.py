@@ -28,7 +28,13 @@ def key_violations(
     return counted.withColumn("violation", violation).where(F.isnotnull("violation"))
 
 
-def missing_parents(children: Mapping[str, DataFrame], read_parent: ReadTable) -> DataFrame:
+def dangling_references(children: Mapping[str, DataFrame], read_parent: ReadTable) -> DataFrame:
+    """One row for each reference of the given tables that points to no row. Null passes."""
+    dangling = _references(children).join(_missing_parents(children, read_parent), _TARGET)
+    return dangling.select("child_table", "child_column", "child_key", "missing_id")
+
+
+def _missing_parents(children: Mapping[str, DataFrame], read_parent: ReadTable) -> DataFrame:
     """Each (`parent`, `missing_id`) that the given tables refer to in vain, once."""
     parents = sorted({key.parent for table in children for key in foreign_keys(table)})
     keys = [read_parent(name).select(F.lit(name), primary_key(name)) for name in parents]
@@ -37,25 +43,6 @@ def missing_parents(children: Mapping[str, DataFrame], read_parent: ReadTable) -
     return materialize(wanted.join(present, _TARGET, "anti"))
 
 
-def dangling_references(children: Mapping[str, DataFrame], read_parent: ReadTable) -> DataFrame:
-    """One row for each reference of the given tables that points to no row. Null passes."""
-    dangling = _references(children).join(missing_parents(children, read_parent), _TARGET)
-    return dangling.select("child_table", "child_column", "child_key", "missing_id")
-
-
-def mark_orphans(rows: DataFrame, table: str, missing: DataFrame) -> DataFrame:
-    """Add `is_orphan`: whether any of the row's references is among the `missing_parents`."""
-    rows = rows.withColumn("is_orphan", F.lit(False))
-    for key in foreign_keys(table):
-        ids = missing.where(F.col("parent") == key.parent).select("missing_id")
-        rows = (
-            rows.join(ids, F.col(key.column) == F.col("missing_id"), "left")
-            .withColumn("is_orphan", F.col("is_orphan") | F.isnotnull("missing_id"))
-            .drop("missing_id")
-        )
-    return rows
-
-
 def _references(children: Mapping[str, DataFrame]) -> DataFrame:
     def of_table(table: str) -> DataFrame:
         parents = {key.column: key.parent for key in foreign_keys(table)}

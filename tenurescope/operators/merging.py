@@ -1,23 +1,18 @@
 """Changing stored tables in ways that are safe to repeat."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurescope.functions.months import month_label
 from tenurescope.operators.ranking import dense_keys
+from tenurescope.session import side_by_side
 from tenurescope.sources.schema import primary_key
 from tenurescope.sources.scratch import materialize
-from tenurescope.sources.table_set import PART, TableSet, distinct_parts
-from tenurescope.sources.warehouse import Warehouse
-
-
-def by_month(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Lay fact rows out by month. All rows of no known month share one part."""
-    months = calendar.select(F.col("date_id").alias("snapshot_date_id"), "full_date")
-    dated = snapshots.join(months, "snapshot_date_id", "left")
-    return dated.select(*snapshots.columns, month_label("full_date").alias(PART))
+from tenurescope.sources.table_set import TableSet
+from tenurescope.sources.warehouse import Warehouse, by_month
 
 
 def stored_copy(wh: Warehouse, target: str | None, *names: str) -> TableSet:
@@ -26,11 +21,12 @@ def stored_copy(wh: Warehouse, target: str | None, *names: str) -> TableSet:
     The target may be the warehouse's own folder, whose readers then see the job's changes.
     """
     tables = TableSet(wh.spark, target)
-    missing = [name for name in names if name not in tables]
-    for name in missing:
-        rows = wh.table(name)
-        tables.replace(name, by_month(rows, wh.calendar) if name == "fact_employment" else rows)
-    if missing:
+
+    def copy(name: str) -> None:
+        tables.replace(name, by_month(wh.fact) if name == "fact_employment" else wh.table(name))
+
+    if missing := [name for name in names if name not in tables]:
+        side_by_side(wh.spark, [partial(copy, name) for name in missing])
         tables.publish()
     return tables
 
@@ -63,27 +59,22 @@ def with_next_keys(rows: DataFrame, tables: TableSet, name: str, order: Sequence
     return dense_keys(rows, order, primary_key(name), after=highest_key(tables, name))
 
 
-def upsert(
-    tables: TableSet,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    keys_fix_part: bool = False,
-) -> tuple[DataFrame, list[str]]:
-    """Merge rows into a table, rewriting only the parts that hold one of their keys.
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table that is upserted by appending, so that a batch costs what the batch holds.
 
-    `resolve` reduces any mix of new and stored rows to those that are kept, and sets their part.
-    If it is indifferent to order and repeats, so is the table. Where the keys fix the part, no
-    other part is even read. Returns the rows written and the parts that they replace.
+    `resolve` reduces any mix of rows to those that count. It is applied to each batch, to small
+    writes when they are merged, and to whatever is read. It must be indifferent to order and
+    repeats, and give the same whether or not some of the rows were reduced before.
     """
-    keys = list(keys)
-    if name not in tables:
-        return tables.replace(name, resolve(rows)), []
-    rows = materialize(resolve(rows))
-    searched = tables.read_parts(name, distinct_parts(rows) if keys_fix_part else None)
-    rivals = materialize(searched.join(rows, keys, "semi"))
-    parts = distinct_parts(rivals)
-    bystanders = tables.read_parts(name, parts).join(rows, keys, "anti")
-    merged = bystanders.unionByName(resolve(rows.unionByName(rivals)))
-    return tables.replace_parts(name, merged, parts), parts
+
+    name: str
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def add(self, tables: TableSet, rows: DataFrame) -> DataFrame:
+        """Append the rows that count among these, and return them."""
+        return tables.append(self.name, self.resolve(rows), self.resolve)
+
+    def read(self, tables: TableSet) -> DataFrame:
+        """The table as it stands."""
+        return self.resolve(tables.read(self.name))

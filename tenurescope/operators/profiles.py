@@ -122,8 +122,7 @@ def latest_paid_snapshots(wh: Warehouse, snapshots: DataFrame) -> DataFrame:
 
 def current_snapshots(wh: Warehouse) -> DataFrame:
     """The paid snapshot of everyone who was there in the calendar's last month and stayed."""
-    last_month = wh.fact.where(F.col("snapshot_date_id") == F.lit(wh.span.last_month_id))
-    return stayer_rows(latest_paid_snapshots(wh, last_month))
+    return stayer_rows(latest_paid_snapshots(wh, wh.snapshots_of([wh.span.last_month_id])))
 
 
 def current_staff(wh: Warehouse, report_date: date, rules: RiskRules = STANDARD_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from tenurescope.functions.cases import first_match, holds, indicator
 from tenurescope.functions.exact import total
 from tenurescope.functions.months import month_of
 from tenurescope.functions.parsing import csv_fields, parse_boolean, parse_date, parse_integer
-from tenurescope.operators.inference import DATE_COLUMNS
+from tenurescope.operators.inference import DATE_COLUMNS, is_boolean_column
 from tenurescope.operators.keys import dangling_references, key_violations
 from tenurescope.operators.ranking import latest, top_per_group
 from tenurescope.operators.star import exit_rows, star_join
@@ -48,7 +48,7 @@ def csv_column_inference(spark: SparkSession, folder: str) -> DataFrame:
     )
     filled = F.col("filled")
     is_date = F.col("source_column").isin(DATE_COLUMNS)
-    is_boolean = ~is_date & (filled > 0) & (F.col("booleans") == filled)
+    is_boolean = ~is_date & is_boolean_column(filled, F.col("booleans"))
     return columns.select(
         "target_table",
         "source_column",

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions.exact import decimals_as_doubles
-from tenurescope.operators.merging import append_new, by_month, stored_copy
+from tenurescope.operators.merging import append_new, stored_copy
 from tenurescope.operators.ranking import latest, top_per_group
-from tenurescope.sources.csv_files import land_records, parse_records, read_csv
+from tenurescope.sources.csv_files import land_records, parse_records
 from tenurescope.sources.schema import SCHEMAS, conform, primary_key
 from tenurescope.sources.scratch import cut_lineage
 from tenurescope.sources.table_set import TableSet
-from tenurescope.sources.warehouse import Warehouse
+from tenurescope.sources.warehouse import Warehouse, by_month
 
 
 def quarantine_of(table: str) -> str:
@@ -18,6 +18,11 @@ def quarantine_of(table: str) -> str:
     return f"rejected_{table}"
 
 
+def roundings_of(table: str) -> str:
+    """Name of the table that keeps, as they came, the records in which a number was rounded."""
+    return f"rounded_{table}"
+
+
 def csv_read_exit_interviews(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
@@ -27,9 +32,9 @@ def csv_read_exit_interviews(
     Keys and references are not checked, so repeated records stay.
     """
     name, tables = "dim_exit_interview", TableSet(spark, target)
-    landed = tables.new_artifact(f"landed_{name}")
-    land_records(Warehouse(spark, folder).csv_records, name, landed)
-    records = cut_lineage(read_csv(spark, landed, name))
+    waiting = Warehouse(spark, folder).csv_records
+    (landed,) = land_records(waiting, [name], tables.new_artifact(f"landed_{name}"))
+    records = cut_lineage(landed.read(spark))
     malformed = records.where("is_malformed").select(F.lit("malformed").alias("reason"), "csv_text")
     tables.replace(quarantine_of(name), malformed)
     tables.publish()
@@ -46,7 +51,7 @@ def fact_append(spark: SparkSession, folder: str, target: str | None = None) ->
     tables = stored_copy(wh, target, "dim_date", name)
     records = _usable_records(wh, tables, name)
     firsts = conform(top_per_group(records, ["employment_sk"], ["record_id"], 1, "arrival"), name)
-    added = append_new(tables, name, by_month(firsts, tables.read("dim_date")), ["employment_sk"])
+    added = append_new(tables, name, by_month(firsts), ["employment_sk"])
     tables.publish()
 
     is_stored = F.isnull("is_new")
@@ -87,11 +92,15 @@ def employee_upsert(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def _usable_records(wh: Warehouse, tables: TableSet, name: str) -> DataFrame:
-    """A table's well-formed records that have a key. The others are quarantined, once each."""
+    """A table's well-formed records that have a key. The others are quarantined, once each.
+
+    The text of those in which a number was rounded is kept too.
+    """
     records = cut_lineage(parse_records(wh.csv_records, name).withColumn("reason", _fault(name)))
     origin = ["file_name", "record_id", "csv_text"]
     rejected = records.dropna(subset="reason").select("reason", "line_no", *origin)
     append_new(tables, quarantine_of(name), rejected, origin)
+    append_new(tables, roundings_of(name), records.where("is_rounded").select(origin), origin)
     return records.where(F.isnull("reason"))
 
 

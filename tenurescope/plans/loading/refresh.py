@@ -1,28 +1,35 @@
-"""Rebuilding the whole warehouse from CSV."""
+"""Rebuilding the whole warehouse from CSV.
 
-from collections.abc import Callable, Collection
+The records of all nine tables travel in one frame, each with its typed row in a column named for
+its table. So they are landed, deduplicated and judged in one pass each, not in nine.
+"""
+
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurescope.functions.exact import total
+from tenurescope.functions.cases import first_match
 from tenurescope.operators import keys
-from tenurescope.operators.merging import by_month
+from tenurescope.operators.joins import lookup_join
+from tenurescope.plans.upkeep.month_close import DERIVED_EXITS, EARLY_SNAPSHOTS
+from tenurescope.plans.upkeep.month_end import PROGRESS
 from tenurescope.session import side_by_side
 from tenurescope.sources import files
 from tenurescope.sources.csv_files import as_record, comparable_name, land_records, read_csv
 from tenurescope.sources.schema import FOREIGN_KEYS, WAREHOUSE_TABLES, conform, primary_key
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import TableSet
-from tenurescope.sources.warehouse import Warehouse
+from tenurescope.sources.warehouse import Warehouse, by_month
 
 QUARANTINE = "rejected_records"
+ROUNDED_RECORDS = "rounded_records"
 UNRESOLVED_REFERENCES = "unresolved_employee_references"
 REJECTIONS = ("malformed", "duplicate", "bad_key", "orphan")
 
-_PARENTS = [name for name in WAREHOUSE_TABLES if any(key.parent == name for key in FOREIGN_KEYS)]
-_CHILDREN = [name for name in WAREHOUSE_TABLES if name not in _PARENTS]
+_PARENTS = sorted({key.parent for key in FOREIGN_KEYS})
+_RECORD = ["target_table", "key"]
 
 
 def warehouse_full_refresh(
@@ -33,9 +40,8 @@ def warehouse_full_refresh(
     The records are landed as CSV files and then loaded as `refresh_from_csv_files` describes.
     """
     records, tables = Warehouse(spark, folder).csv_records, TableSet(spark, target)
-    return _refresh(
-        tables, lambda name: land_records(records, name, tables.new_artifact(f"landed_{name}"))
-    )
+    landed = land_records(records, list(WAREHOUSE_TABLES), tables.new_artifact("landed_records"))
+    return _refresh(tables, {one.table: one.read(spark) for one in landed})
 
 
 def refresh_from_csv_files(
@@ -47,7 +53,8 @@ def refresh_from_csv_files(
     `duplicate` of another; it has a `bad_key`, null or shared by differing records; or it is an
     `orphan` of a parent that was not loaded. Rejected records go to `rejected_records`.
     Employees are never orphans, since that would take their whole history with them: their
-    broken references are listed in `unresolved_employee_references` instead.
+    broken references are listed in `unresolved_employee_references` instead. A number with too
+    many decimal places is rounded, and its record is counted and kept in `rounded_records`.
 
     Everything is published in one step at the end, so a stopped run leaves the previous load in
     place. Returns, per table, the number of records, of loaded rows and of each rejection.
@@ -57,82 +64,123 @@ def refresh_from_csv_files(
     missing = [name for name in WAREHOUSE_TABLES if comparable_name(name) not in paths]
     if missing:
         raise FileNotFoundError(f"{folder} has no CSV for {', '.join(missing)}.")
-    return _refresh(TableSet(spark, target), lambda name: paths[comparable_name(name)])
 
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, paths[comparable_name(name)], name)
 
-def _refresh(tables: TableSet, csv_path: Callable[[str], str]) -> DataFrame:
-    spark = tables.spark
+    typed = side_by_side(spark, [partial(read, name) for name in WAREHOUSE_TABLES])
+    return _refresh(TableSet(spark, target), dict(zip(WAREHOUSE_TABLES, typed)))
 
-    def each(names: Collection[str], step: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(names, side_by_side(spark, [partial(step, name) for name in names])))
 
-    records = each(WAREHOUSE_TABLES, lambda name: _distinct_records(spark, csv_path(name), name))
-    rejected = each(_PARENTS, lambda name: _load(tables, name, records[name]))
-    missing = keys.missing_parents({name: records[name] for name in _CHILDREN}, tables.read)
-    rejected |= each(_CHILDREN, lambda name: _load(tables, name, records[name], missing))
+def _refresh(tables: TableSet, typed: Mapping[str, DataFrame]) -> DataFrame:
+    records = materialize(_distinct_records(typed))
+    verdict = F.coalesce("note", F.when(F.isnull("key"), "bad_key"), "fault", F.lit("sound"))
+    judged = lookup_join(records, _faulty_keys(records), _RECORD, "left")
+    judged = materialize(judged.withColumn("verdict", verdict), "target_table", "verdict")
+    verdict = F.col("verdict")
 
-    employees = {"dim_employee": tables.read("dim_employee")}
-    reports = {
-        QUARANTINE: reduce(DataFrame.unionByName, rejected.values()).hint("rebalance"),
-        UNRESOLVED_REFERENCES: keys.dangling_references(employees, tables.read),
+    def sound(name: str) -> DataFrame:
+        own = judged.where((F.col("target_table") == name) & (verdict == "sound"))
+        return conform(own.select(f"{name}.*"), name)
+
+    results = {name: sound(name) for name in WAREHOUSE_TABLES}
+    employees = {"dim_employee": results["dim_employee"]}
+    rounded = judged.where(verdict == "rounded")
+    results |= {
+        "fact_employment": by_month(results["fact_employment"]),
+        QUARANTINE: _rejected(judged),
+        ROUNDED_RECORDS: rounded.select("target_table", "records", "csv_text"),
+        UNRESOLVED_REFERENCES: keys.dangling_references(employees, results.get),
     }
-    each(reports, lambda name: tables.replace(name, reports[name]))
+    side_by_side(tables.spark, [partial(tables.replace, *result) for result in results.items()])
+    # What other jobs remember about the tables that were replaced no longer holds.
+    tables.forget(DERIVED_EXITS)
+    tables.forget(EARLY_SNAPSHOTS)
+    tables.notes.pop(PROGRESS, None)
     tables.publish()
-    return _load_counts(tables, records)
+    return _load_counts(tables, judged.where(verdict != "rounded"))
 
 
-def _distinct_records(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One row per distinct record with its number of `copies`; malformed ones keep their text."""
-    malformed_text = F.when(F.col("is_malformed"), F.col("csv_text")).alias("malformed_text")
-    alike = read_csv(spark, path, name).groupBy(*WAREHOUSE_TABLES[name].names, malformed_text)
-    return materialize(alike.agg(F.count("*").alias("copies")))
+def _distinct_records(typed: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct typed row with its `key` and its number of `records`.
 
+    A malformed record has, in its place, a row with that `note` and its `csv_text`. A rounded one
+    has such a row as well as the typed one.
+    """
+    no_note = F.lit(None).cast("string")
+    notes = (
+        F.when(F.col("is_malformed"), F.array(F.lit("malformed")))
+        .when(F.col("is_rounded"), F.array(no_note, F.lit("rounded")))
+        .otherwise(F.array(no_note))
+    )
+    frames = [
+        rows.select(
+            F.lit(name).alias("target_table"),
+            F.col(primary_key(name)).alias("key"),
+            F.struct(WAREHOUSE_TABLES[name].names).alias(name),
+            F.when(F.col("is_malformed") | F.col("is_rounded"), F.col("csv_text")).alias("text"),
+            notes.alias("notes"),
+        )
+        for name, rows in typed.items()
+    ]
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    text = F.when(F.isnotnull("note"), F.col("text")).alias("csv_text")
+    return (
+        united.withColumn("note", F.explode_outer("notes"))
+        .groupBy(*_RECORD, *typed, "note", text)
+        .agg(F.count("*").alias("records"))
+    )
 
-def _load(
-    tables: TableSet, name: str, records: DataFrame, missing_parents: DataFrame | None = None
-) -> DataFrame:
-    """Write the table's sound rows, and return its rows for the quarantine."""
-    key = primary_key(name)
-    clashes = materialize(keys.key_violations(records.where(F.isnull("malformed_text")), key))
-    checked = records.join(clashes.select(key, "violation"), key, "left")
-    fault = F.when(F.isnotnull("malformed_text"), "malformed")
-    fault = fault.when(F.isnull(key) | F.isnotnull("violation"), "bad_key")
-    if missing_parents is not None:
-        checked = keys.mark_orphans(checked, name, missing_parents)
-        fault = fault.when(F.col("is_orphan"), "orphan")
-    judged = checked.withColumn("fault", fault)
-
-    sound = conform(judged.where(F.isnull("fault")), name)
-    if name == "fact_employment":
-        sound = by_month(sound, tables.read("dim_date"))
-    tables.replace(name, sound)
-    return _rejected(name, judged)
-
-
-def _rejected(name: str, judged: DataFrame) -> DataFrame:
+
+def _faulty_keys(records: DataFrame) -> DataFrame:
+    """The keys of each table whose rows have the `fault` of a bad key, or else of an orphan."""
+    rows = records.where(F.isnull("note") & F.isnotnull("key"))
+    counted = rows.groupBy(_RECORD).count()
+    loaded = counted.where(F.col("target_table").isin(_PARENTS) & (F.col("count") == 1))
+
+    def reference(parent: str, column: str) -> Column:
+        return F.struct(F.lit(parent).alias("parent"), F.col(column).alias("parent_key"))
+
+    # Parents are never orphans, so those with a sound key are the ones that get loaded.
+    enforced = [key for key in FOREIGN_KEYS if key.table not in _PARENTS]
+    held = F.array(*[reference(key.parent, f"{key.table}.{key.column}") for key in enforced])
+    references = rows.select(*_RECORD, F.inline(held)).dropna(subset="parent_key")
+    parent = ["parent", "parent_key"]
+    wanted = references.select(parent).distinct()
+    missing = wanted.join(loaded.select(_RECORD).toDF(*parent), parent, "anti")
+    orphans = lookup_join(references, missing, parent).select(*_RECORD, F.lit("orphan"))
+    clashes = counted.where("count > 1").select(*_RECORD, F.lit("bad_key").alias("fault"))
+    return clashes.union(orphans).groupBy(_RECORD).agg(F.min("fault").alias("fault"))
+
+
+def _rejected(judged: DataFrame) -> DataFrame:
     """Quarantine rows. Of a well-formed record's copies, one is judged and the rest are repeats."""
-    repeats = F.when(F.isnull("malformed_text"), F.col("copies") - 1).otherwise(0)
+    repeats = F.when(F.isnull("note"), F.col("records") - 1).otherwise(0)
     verdicts = F.array(
-        F.struct(F.col("fault").alias("reason"), (F.col("copies") - repeats).alias("records")),
+        F.struct(F.col("verdict").alias("reason"), (F.col("records") - repeats).alias("records")),
         F.struct(F.lit("duplicate").alias("reason"), repeats.alias("records")),
     )
-    text = F.coalesce("malformed_text", as_record(WAREHOUSE_TABLES[name].names))
+    rendered = [(F.isnotnull(name), as_record([f"{name}.*"])) for name in WAREHOUSE_TABLES]
+    text = F.coalesce("csv_text", first_match(rendered, None))
     return (
-        judged.where(F.isnotnull("fault") | (F.col("copies") > 1))
-        .select(F.lit(name).alias("target_table"), F.inline(verdicts), text.alias("csv_text"))
-        .where(F.isnotnull("reason") & (F.col("records") > 0))
+        judged.where(F.col("verdict").isin(*REJECTIONS) | (F.col("records") > 1))
+        .select("target_table", F.inline(verdicts), text.alias("csv_text"))
+        .where(F.col("reason").isin(*REJECTIONS) & (F.col("records") > 0))
     )
 
 
-def _load_counts(tables: TableSet, records: dict[str, DataFrame]) -> DataFrame:
+def _load_counts(tables: TableSet, records: DataFrame) -> DataFrame:
     """Count what was read, what the tables now hold and what the quarantine holds, separately."""
-
-    def tally(rows, name, counted_as, amount):
-        return rows.select(F.lit(name), F.lit(counted_as), amount.cast("long"))
-
-    tallies = [tables.read(QUARANTINE).select("target_table", "reason", "records")]
-    for name in WAREHOUSE_TABLES:
-        tallies.append(tally(records[name], name, "records", total("copies")))
-        tallies.append(tally(tables.read(name), name, "loaded", F.lit(1)))
-    per_table = reduce(DataFrame.union, tallies).groupBy("target_table")
-    return per_table.pivot("reason", ["records", "loaded", *REJECTIONS]).sum("records").fillna(0)
+    tallies = [
+        tables.read(QUARANTINE).select("target_table", "reason", "records"),
+        records.select("target_table", F.lit("records"), "records"),
+        *[tables.read(n).select(F.lit(n), F.lit("loaded"), F.lit(1)) for n in WAREHOUSE_TABLES],
+    ]
+    reason, amount = F.col("reason"), F.col("records")
+    counts = [
+        F.sum(F.when(reason == name, amount).otherwise(0)).alias(name)
+        for name in ("records", "loaded", *REJECTIONS)
+    ]
+    none_yet = tables.spark.tvf.explode(F.lit(list(WAREHOUSE_TABLES)))
+    tallies.append(none_yet.select("col", F.lit("records"), F.lit(0)))
+    return reduce(DataFrame.union, tallies).groupBy("target_table").agg(*counts)

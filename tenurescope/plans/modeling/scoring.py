@@ -20,10 +20,21 @@ MONTHLY_SCORES = "monthly_risk_scores"
 
 def scored_profiles(paid_snapshots: DataFrame, model: ExitModel, report_date: date) -> DataFrame:
     """Risk profiles with the model's `attrition_probability` beside the rules' `risk_tier`."""
-    scored = model.score(with_pay_features(spread(materialize(paid_snapshots)), report_date))
+    return score_stored(materialize(paid_snapshots), model, report_date)
+
+
+def score_stored(paid_snapshots: DataFrame, model: ExitModel, report_date: date) -> DataFrame:
+    """Like `scored_profiles`, for snapshots that are read straight from files."""
+    scored = model.score(with_pay_features(spread(paid_snapshots), report_date))
     return with_risk_profile(scored, report_date)
 
 
+def current_scores(wh: Warehouse, model: ExitModel, report_date: date) -> DataFrame:
+    """The scored profile of each current employee, with the probability's `probability_tier`."""
+    scored = scored_profiles(current_snapshots(wh), model, report_date)
+    return scored.withColumn("probability_tier", probability_tier(F.col("attrition_probability")))
+
+
 def monthly_risk_scoring(
     spark: SparkSession,
     folder: str,
@@ -38,12 +49,8 @@ def monthly_risk_scoring(
     """
     wh, tables = Warehouse(spark, folder), TableSet(spark, target)
     model, month = saved_model(wh, model_folder, report_date), wh.span.last_month
-    scores = scored_profiles(current_snapshots(wh), model, report_date).select(
-        "employee_id",
-        "employment_sk",
-        "risk_tier",
-        "attrition_probability",
-        probability_tier(F.col("attrition_probability")).alias("probability_tier"),
+    scores = current_scores(wh, model, report_date).select(
+        "employee_id", "employment_sk", "risk_tier", "attrition_probability", "probability_tier"
     )
     dated = scores.withColumns({"snapshot_month": day(month), PART: F.lit(str(month))})
     stored = tables.replace_parts(MONTHLY_SCORES, dated, [str(month)])

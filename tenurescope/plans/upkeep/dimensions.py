@@ -1,5 +1,6 @@
 """Starting and completing the calendar, the departments and the promotion history."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,19 @@ from tenurescope.sources.schema import WAREHOUSE_TABLES, conform
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
-# The departments with which a new retail warehouse starts, and their tiers.
-STANDARD_DEPARTMENTS = {
-    "Sales Floor": "Frontline",
-    "Cashier": "Frontline",
-    "Stockroom": "Frontline",
-    "Customer Service": "Frontline",
-    "Loss Prevention": "Frontline",
-    "Merchandising": "Mid",
-    "Store Management": "Mid",
-    "Regional Operations": "Corporate",
-    "Corporate HR": "Corporate",
-    "Marketing": "Corporate",
-}
 
+def seed_dimensions(
+    spark: SparkSession, folder: str, first_month: date, length: int, tiers: Mapping[str, str]
+) -> DataFrame:
+    """Give a new warehouse folder a calendar of `length` months and its departments.
 
-def seed_dimensions(spark: SparkSession, folder: str, first_month: date, length: int) -> DataFrame:
-    """Give a new warehouse folder a calendar of `length` months and the standard departments.
-
+    `tiers` names the departments, in the order in which they are numbered, each with its tier.
     Returns the calendar. A folder that already has either table is left alone, with an error.
     """
     wh, tables = Warehouse(spark, folder), TableSet(spark, folder)
     if wh.has("dim_date") or wh.has("dim_department"):
         raise FileExistsError(f"{folder} already has a calendar or departments.")
-    numbered = [(n, *department) for n, department in enumerate(STANDARD_DEPARTMENTS.items(), 1)]
+    numbered = [(n, *department) for n, department in enumerate(tiers.items(), 1)]
     departments = spark.createDataFrame(numbered, WAREHOUSE_TABLES["dim_department"])
     tables.replace("dim_department", departments)
     tables.replace("dim_date", conform(month_calendar(spark, first_month, length), "dim_date"))

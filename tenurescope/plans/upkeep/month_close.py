@@ -13,20 +13,26 @@ from tenurescope.functions.risk import regretted_by_interview, regretted_by_rati
 from tenurescope.operators import panel
 from tenurescope.operators.calendar import later_months, month_calendar
 from tenurescope.operators.joins import lookup_with_defaults
-from tenurescope.operators.merging import by_month, highest_key, stored_copy, with_next_keys
+from tenurescope.operators.merging import stored_copy, with_next_keys
 from tenurescope.operators.periods import EMPLOYEE_MONTH, asof_join, in_force_join
-from tenurescope.operators.ranking import dense_keys, latest
+from tenurescope.operators.ranking import latest
 from tenurescope.operators.star import dimension, exit_rows, star_join
 from tenurescope.plans.upkeep.surveys import NEUTRAL_ENGAGEMENT
 from tenurescope.settings import OPEN_MONTHS
 from tenurescope.sources.schema import SCHEMAS, conform
-from tenurescope.sources.warehouse import Warehouse
+from tenurescope.sources.table_set import TableSet, distinct_parts
+from tenurescope.sources.warehouse import Warehouse, by_month
 
 FACT = "fact_employment"
 INTERVIEWS = "dim_exit_interview"
+# Lists the interview records that `exit_records` added, as opposed to those that were loaded.
+DERIVED_EXITS = "derived_exit_records"
+# Keeps the snapshots that were loaded under a date id before the calendar had that month.
+EARLY_SNAPSHOTS = "early_snapshots"
 PTO_ALLOWANCE_HOURS = 80
 
-_LAST_LOADED_EXIT = "last_loaded_exit_id"
+_EXIT = ["employee_id", "exit_date"]
+_SNAPSHOT = ["employee_id", "snapshot_date_id"]
 
 
 def snapshot_month_close(
@@ -42,19 +48,25 @@ def snapshot_month_close(
     shows the employee's latest pay or, with `point_in_time`, the pay in force on its day. The
     stored calendar is extended to cover the months. Nobody gets a row for a month in which they
     have one, so a rerun adds nothing. Returns the months' stored rows.
+
+    Snapshots that were loaded before the calendar had their month are not the close's own. They
+    are copied to `early_snapshots`, give way to a derived row of the same employee and month, and
+    are not returned.
     """
     tables = stored_copy(Warehouse(spark, folder), target, "dim_date", FACT)
-    tables.append("dim_date", _months_to_add(tables.read("dim_date"), months))
+    added = tables.append("dim_date", _months_to_add(tables.read("dim_date"), months))
     wh = Warehouse(spark, folder, overlay=tables)
-    parts = [f"{month:%Y-%m}" for month in months]
+    tables.append(EARLY_SNAPSHOTS, wh.snapshots_of(_month_ids(added)))
 
     derived = _snapshots(wh, _open_panel(wh, months), point_in_time)
-    new = derived.join(tables.read_parts(FACT, parts), ["employee_id", "snapshot_date_id"], "anti")
-    keyed = with_next_keys(new, tables, FACT, order=EMPLOYEE_MONTH)
-    tables.append(FACT, by_month(conform(keyed, FACT), wh.calendar))
+    new = derived.join(_closed_snapshots(wh, tables, months), _SNAPSHOT, "anti")
+    keyed = by_month(conform(with_next_keys(new, tables, FACT, order=EMPLOYEE_MONTH), FACT))
+    contested = distinct_parts(keyed.join(tables.read(EARLY_SNAPSHOTS), _SNAPSHOT, "semi"))
+    others = tables.read_parts(FACT, contested).join(keyed, _SNAPSHOT, "anti")
+    tables.replace_parts(FACT, keyed.unionByName(others) if contested else keyed, contested)
     tables.publish()
 
-    closed = star_join(wh, tables.read_parts(FACT, parts), "month")
+    closed = _closed_snapshots(wh, tables, months)
     return decimals_as_doubles(
         closed.select(
             "employment_sk",
@@ -86,21 +98,37 @@ def exit_records(
     """
     tables = stored_copy(Warehouse(spark, folder), target, INTERVIEWS)
     wh = Warehouse(spark, folder, overlay=tables)
-    # The records that this job added on earlier runs are those above the key noted on the first.
-    highest = highest_key(tables, INTERVIEWS)
-    tables.notes[_LAST_LOADED_EXIT] = min(highest, tables.notes.get(_LAST_LOADED_EXIT, highest))
-    is_derived = F.col("exit_id") > tables.notes[_LAST_LOADED_EXIT]
-    new = _exit_interviews(wh, months).join(wh.interviews.where(is_derived), "employee_id", "anti")
-    keyed = dense_keys(new, ["employee_id"], "exit_id", after=highest)
-    tables.append(INTERVIEWS, keyed)
+
+    def derived_so_far() -> DataFrame:
+        listed = tables.read(DERIVED_EXITS) if DERIVED_EXITS in tables else wh.interviews.limit(0)
+        return wh.interviews.join(listed, ["exit_id", *_EXIT], "semi")
+
+    closed = _closed_snapshots(wh, tables, months)
+    due = _exit_interviews(wh, months, closed, recorded=derived_so_far())
+    new = due.join(derived_so_far(), _EXIT, "anti")
+    added = tables.append(INTERVIEWS, with_next_keys(new, tables, INTERVIEWS, order=_EXIT))
+    tables.append(DERIVED_EXITS, added.select("exit_id", *_EXIT))
     tables.publish()
-    return wh.interviews.where(is_derived & _falls_in(months, "exit_date"))
+    return derived_so_far().where(_falls_in(months, "exit_date"))
 
 
 def _falls_in(months: Sequence[date], column: str) -> Column:
     return F.array_contains(panel.month_list(months), F.col(column))
 
 
+def _month_ids(calendar: DataFrame) -> list[int]:
+    return [month.date_id for month in calendar.select("date_id").collect()]
+
+
+def _closed_snapshots(wh: Warehouse, tables: TableSet, months: Sequence[date]) -> DataFrame:
+    """The dated snapshots that the fact holds for the months, without those that came early."""
+    stored = wh.snapshots_of(_month_ids(wh.calendar.where(_falls_in(months, "full_date"))))
+    if EARLY_SNAPSHOTS in tables:
+        row = ["employment_sk", "snapshot_date_id"]
+        stored = stored.join(tables.read(EARLY_SNAPSHOTS), row, "anti")
+    return star_join(wh, stored, "month")
+
+
 def _months_to_add(calendar: DataFrame, months: Sequence[date]) -> DataFrame:
     """The rows that a calendar needs in order to cover the months. It can only grow forward."""
     first, last = min(months), max(months)
@@ -143,12 +171,19 @@ def _snapshots(wh: Warehouse, employee_months: DataFrame, point_in_time: bool) -
     )
 
 
-def _exit_interviews(wh: Warehouse, months: Sequence[date]) -> DataFrame:
-    """A record without a key for each exit of the months, whether the fact has it yet or not."""
-    known_months = wh.calendar.where(_falls_in(months, "full_date"))
-    month_ids = known_months.agg(F.collect_set("date_id")).first()[0]
-    closed = star_join(wh, wh.fact.where(F.col("snapshot_date_id").isin(month_ids)), "month")
-    still_open = _open_panel(wh, months).join(closed, EMPLOYEE_MONTH, "anti")
+def _exit_interviews(
+    wh: Warehouse, months: Sequence[date], closed: DataFrame, recorded: DataFrame
+) -> DataFrame:
+    """A record without a key for each exit of the months, whether the fact has it yet or not.
+
+    Someone whose exit was `recorded` ahead of its month's close does not leave again after it.
+    """
+    gone = recorded.select(F.col("employee_id").alias("leaver_id"), "exit_date")
+    still_open = (
+        _open_panel(wh, months)
+        .join(closed, EMPLOYEE_MONTH, "anti")
+        .join(gone, F.expr("employee_id = leaver_id AND snapshot_month > exit_date"), "anti")
+    )
     columns = [*EMPLOYEE_MONTH, *panel.MEASURES]
     snapshots = still_open.select(columns).union(closed.select(columns))
 

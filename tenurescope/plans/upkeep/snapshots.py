@@ -7,14 +7,14 @@ from tenurescope.functions.exact import decimals_as_doubles
 from tenurescope.functions.months import day, first_snapshot_from, months_through
 from tenurescope.functions.risk import regretted_by_rating
 from tenurescope.operators import panel
-from tenurescope.operators.merging import by_month, stored_copy
+from tenurescope.operators.merging import stored_copy
 from tenurescope.operators.periods import EMPLOYEE_MONTH
 from tenurescope.operators.ranking import dense_keys
 from tenurescope.operators.star import star_join
 from tenurescope.sources.schema import conform
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import TableSet, distinct_parts
-from tenurescope.sources.warehouse import Warehouse
+from tenurescope.sources.warehouse import Warehouse, by_month
 
 FACT = "fact_employment"
 KEY_MAP = "fact_key_map"
@@ -65,7 +65,7 @@ def fact_correction_merge(spark: SparkSession, folder: str, target: str | None =
         )
     )
     month_ids = corrections.agg(F.collect_set("snapshot_date_id")).first()[0]
-    candidates = tables.read_parts(FACT).where(F.col("snapshot_date_id").isin(month_ids))
+    candidates = by_month(Warehouse(spark, folder, overlay=tables).snapshots_of(month_ids))
     matched = materialize(_corrected(candidates, corrections, "inner"))
 
     if parts := distinct_parts(matched.where("has_changed")):
@@ -88,7 +88,7 @@ def fact_truncate_rekey(spark: SparkSession, folder: str, target: str | None = N
     kept = panel.truncate_at_exit(panel.monthly_panel(wh, wh.fact))
     rekeyed = dense_keys(kept.select(*wh.fact.columns, "snapshot_month"), EMPLOYEE_MONTH, "new_sk")
     repaired = conform(rekeyed.withColumn("employment_sk", F.col("new_sk")), FACT)
-    tables.replace(FACT, by_month(repaired, wh.calendar))
+    tables.replace(FACT, by_month(repaired))
     key_map = rekeyed.select("employment_sk", "new_sk", *EMPLOYEE_MONTH, "attrition_flag")
     tables.replace(KEY_MAP, key_map)
     tables.publish()

@@ -1,9 +1,10 @@
 """RFC 4180 CSV in two shapes: headered files, and the records of an export held in a table.
 
-Both readers return a warehouse table's typed columns and three more:
+Both readers return a warehouse table's typed columns and four more:
 
 - `is_malformed`: the record has the wrong number of fields, or a number or flag that does not
   fit its column.
+- `is_rounded`: it is well formed, but a number has more decimal places than its column keeps.
 - `bad_dates`: how many of its dates were unreadable. These become null and spoil nothing else.
 - `csv_text`: the record itself, for the quarantine.
 """
@@ -11,12 +12,13 @@ Both readers return a warehouse table's typed columns and three more:
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from tenurescope.functions.parsing import csv_fields, empty_as_null, parse_as
+from tenurescope.functions.parsing import csv_fields, empty_as_null, loses_places, parse_as
 from tenurescope.sources.schema import DATE, SCHEMAS, TEXT
 
 HEADER_LINE = 1
@@ -32,6 +34,21 @@ _DIALECT = {
 _HEADER_ALIASES = {"year": "cal_year", "month": "cal_month"}
 # `monotonically_increasing_id` keeps a row's position within its task in the low 33 bits.
 _ROWS_PER_TASK = 1 << 33
+# A line that is empty, or is one whole record and not just blanks, which a reader by lines skips.
+_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^,"\r\n]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+
+
+class LandedFiles(NamedTuple):
+    """The folder into which `land_records` wrote a table's records, and their header."""
+
+    table: str
+    path: str
+    header: list[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The typed records. Each file is one task's output, so it needs no splitting."""
+        return _read_files(spark, self.path, self.table, self.header, "\n", by_line=False)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -48,26 +65,18 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headered file, or a folder of them, with a warehouse table's declared schema.
 
     Columns are matched by name, whatever their order, case and underscores, so `HireDate` is
-    `hire_date`. A file whose header differs from the first one's fails the read. Quoted text
-    may span lines, so one task reads one file: a large export should come as many files.
+    `hire_date`. A file whose header differs from the first one's fails the read.
+
+    A first pass over the lines, in parallel, checks that each is a whole record. If so, files of
+    any size are split over many tasks. If quoted text spans lines, one task reads one file, so a
+    large export of such text should come as many files. The records are the same either way.
     """
-    # Left unset, the last option is the NUL character, which would vanish before any quote.
-    options = {**_DIALECT, "header": True, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
-    header = spark.read.options(**options, lineSep="\n").csv(path).columns or SCHEMAS[table].names
-    reader = spark.read.options(**options)
-    if header[-1].endswith("\r"):
-        # If Spark had to detect CRLF by itself, it would also turn those in quoted text into LF.
-        header[-1] = header[-1].removesuffix("\r")
-        reader = reader.option("lineSep", "\r\n")
-    texts = StructType([StructField(name, TEXT) for name in [*header, "_ragged_record"]])
-    rows = reader.csv(path, texts, enforceSchema=False, columnNameOfCorruptRecord="_ragged_record")
-    columns = _match_header(header, table)
-    records = rows.toDF(*columns, "_ragged_record").select(
-        *columns,
-        F.col("_ragged_record").isNotNull().alias("is_malformed"),
-        F.coalesce("_ragged_record", as_record(columns)).alias("csv_text"),
-    )
-    return _typed(records, table)
+    header = _reader(spark, "\n", by_line=False).csv(path).columns or SCHEMAS[table].names
+    line_end = "\r\n" if header[-1].endswith("\r") else "\n"
+    header = [*header[:-1], header[-1].removesuffix("\r")]
+    lines = spark.read.text(path, lineSep=line_end)
+    by_line = lines.where(~F.col("value").rlike(_WHOLE_RECORD)).count() == 0
+    return _read_files(spark, path, table, header, line_end, by_line)
 
 
 def data_records(records: DataFrame, table: str | None = None) -> DataFrame:
@@ -85,21 +94,32 @@ def parse_records(records: DataFrame, table: str) -> DataFrame:
     return _typed(texts.drop("_fields"), table)
 
 
-def land_records(records: DataFrame, table: str, folder: str) -> str:
-    """Write one table's records, unchanged, as CSV files under the export's own header.
+def land_records(records: DataFrame, tables: Sequence[str], folder: str) -> list[LandedFiles]:
+    """Write the tables' records, unchanged and in one pass, as CSV under the export's own headers.
 
-    Each task starts its file with the header, so nothing is shuffled and a huge exported file
-    lands as many small ones that can be read in parallel. Returns `folder`.
+    Each task starts its files with the headers, so nothing is shuffled and a huge exported file
+    lands as many small ones that can be read in parallel.
     """
-    headers = records.where((F.col("target_table") == table) & (F.col("line_no") == HEADER_LINE))
-    declared = F.lit(",".join(SCHEMAS[table].names))
-    header = headers.agg(F.coalesce(F.min("csv_text"), declared)).scalar()
+    wanted = records.where(F.col("target_table").isin(*tables))
+    given = wanted.where(F.col("line_no") == HEADER_LINE).groupBy("target_table")
+    headers = {table: SCHEMAS[table].names for table in tables}
+    headers |= dict(given.agg(csv_fields(F.min("csv_text"))).collect())
+
+    def line(table: Column, is_data: bool, text: Column) -> Column:
+        return F.struct(table.alias("table"), F.lit(is_data).alias("is_data"), text.alias("value"))
+
+    heads = [line(F.lit(table), False, F.lit(",".join(names))) for table, names in headers.items()]
     # Readers skip an empty line, so an empty record is written as one quoted, empty field.
-    line = F.coalesce(empty_as_null(F.col("csv_text")), F.lit('""'))
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
-    lines = F.concat_ws("\n", F.when(opens_file, header), line)
-    data_records(records, table).select(lines.alias("value")).write.text(folder)
-    return folder
+    text = F.coalesce(empty_as_null(F.col("csv_text")), F.lit('""'))
+    record = line(F.col("target_table"), True, text)
+    opens_task = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    lines = F.when(opens_task, F.array(*heads, record)).otherwise(F.array(record))
+    # One more task writes just the headers, so that an empty export lands too.
+    no_records = records.sparkSession.range(1, numPartitions=1).select(F.array(*heads))
+    landed = data_records(wanted).select(lines.alias("lines")).union(no_records)
+    in_order = landed.select(F.inline("lines")).sortWithinPartitions("table", "is_data")
+    in_order.drop("is_data").write.partitionBy("table").text(folder)
+    return [LandedFiles(table, f"{folder}/table={table}", headers[table]) for table in tables]
 
 
 def comparable_name(name: str) -> str:
@@ -107,6 +127,29 @@ def comparable_name(name: str) -> str:
     return name.lower().replace("_", "")
 
 
+def _reader(spark: SparkSession, line_end: str, by_line: bool) -> DataFrameReader:
+    # If Spark had to detect CRLF by itself, it would also turn those in quoted text into LF.
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=not by_line, lineSep=line_end)
+    # Left unset, this is the NUL character, which would vanish before any quote.
+    return reader.option("charToEscapeQuoteEscaping", '"')
+
+
+def _read_files(
+    spark: SparkSession, path: str, table: str, header: list[str], line_end: str, by_line: bool
+) -> DataFrame:
+    texts = StructType([StructField(name, TEXT) for name in [*header, "_ragged_record"]])
+    rows = _reader(spark, line_end, by_line).csv(
+        path, texts, enforceSchema=False, columnNameOfCorruptRecord="_ragged_record"
+    )
+    columns = _match_header(header, table)
+    records = rows.toDF(*columns, "_ragged_record").select(
+        *columns,
+        F.col("_ragged_record").isNotNull().alias("is_malformed"),
+        F.coalesce("_ragged_record", as_record(columns)).alias("csv_text"),
+    )
+    return _typed(records, table)
+
+
 def _match_header(header: Sequence[str], table: str) -> list[str]:
     declared = SCHEMAS[table].names
     known = {**_HEADER_ALIASES, **{comparable_name(name): name for name in declared}}
@@ -122,9 +165,13 @@ def _typed(texts: DataFrame, table: str) -> DataFrame:
     lost = {f.name: F.isnotnull(f.name) & F.isnull(f"_{f.name}") for f in converted}
     misfits = [lost[f.name] for f in converted if f.dataType != DATE]
     lost_dates = [lost[f.name].cast("int") for f in converted if f.dataType == DATE]
+    decimals = [f for f in converted if isinstance(f.dataType, DecimalType)]
+    roundings = [loses_places(F.col(f.name), f.dataType) for f in decimals]
+    is_malformed = reduce(or_, misfits, F.col("is_malformed"))
     return texts.withColumns(values).select(
         *[F.col(f"_{f.name}").alias(f.name, metadata=f.metadata) for f in SCHEMAS[table]],
-        reduce(or_, misfits, F.col("is_malformed")).alias("is_malformed"),
+        is_malformed.alias("is_malformed"),
+        (~is_malformed & reduce(or_, roundings, F.lit(False))).alias("is_rounded"),
         sum(lost_dates, F.lit(0)).alias("bad_dates"),
         *[name for name in texts.columns if name not in (*SCHEMAS[table].names, "is_malformed")],
     )

@@ -26,11 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def change_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at `path` is rewritten or added to."""
     system, location = locate(spark, path)
     modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{modified}:{system.getContentSummary(location).getLength()}"
+    return f"{path}:{modified}:{size(spark, path)}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -50,11 +50,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, for readers that need few columns or the true size."""
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute the rows once into Parquet, for readers that need only a part or the true size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

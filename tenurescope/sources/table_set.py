@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses the table if the job stops half way. So every write goes to
 a new subfolder, and a small numbered manifest says which subfolders make up each table::
 
-    <folder>/fact_employment/write=3f9c.../part=2025-12/*.parquet
+    <folder>/fact_employment/write=3f9c.../part=60/*.parquet
     <folder>/_versions/00000007.json
 
 Nothing is ever deleted here. `superseded_folders` lists what a retention policy may clear.
@@ -11,7 +11,9 @@ Nothing is ever deleted here. `superseded_folders` lists what a retention policy
 
 import json
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections.abc import Callable, Collection
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from tenurescope.sources.scratch import new_folder
 # can be read and replaced alone. Its values are plain labels such as "2025-12", never null.
 PART = "part"
 
+# A part that has been appended to more often than this has its small writes merged.
+MOST_WRITES = 16
+
 
 def distinct_parts(rows: DataFrame) -> list[str]:
     """The parts that the rows fall into: as many labels as there are subfolders to touch."""
@@ -46,10 +51,8 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "tables")
-        names = files.list_names(spark, f"{self.folder}/_versions")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
-        text = files.read_text(spark, self._manifest(self.version)) if versions else "{}"
+        self.version = self._latest_version()
+        text = files.read_text(spark, self._manifest(self.version)) if self.version else "{}"
         manifest = json.loads(text)
         self._entries: dict[str, dict] = manifest.get("entries", {})
         self.notes: dict[str, object] = manifest.get("notes", {})
@@ -74,9 +77,23 @@ class TableSet:
         """Make `rows` the whole table. Returns them as written."""
         return self._write(name, rows, kept=[])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table by column name, creating it if need be. Returns them as written."""
-        return self.replace_parts(name, rows, parts=())
+    def append(
+        self, name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add rows to a table by column name, creating it if need be. Returns them as written.
+
+        Now and then the table's small writes are merged into one, through `reduce` if given.
+        """
+        written = self.replace_parts(name, rows, parts=())
+        if small := self._small_writes(name):
+            kept = [s for s in self._entry(name)["subfolders"] if s not in small]
+            merged = self._scan(name, small)
+            self._write(name, reduce(merged) if reduce else merged, kept)
+        return written
+
+    def forget(self, name: str) -> None:
+        """Leave a table out of the next version, if it is there. Its files stay."""
+        self._entries.pop(name, None)
 
     def replace_parts(self, name: str, rows: DataFrame, parts: Collection[str]) -> DataFrame:
         """Put `rows` in the place of the given parts; the files of other parts stay as they are."""
@@ -119,6 +136,31 @@ class TableSet:
     def _manifest(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:08d}.json"
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however many there are."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
+    def _small_writes(self, name: str) -> list[str]:
+        """The subfolders of crowded parts, except any that outweighs all smaller ones together.
+
+        So a row is rewritten only into something at least twice the size.
+        """
+        chosen = []
+        for _, group in groupby(sorted(self._entry(name)["subfolders"], key=_part_of), _part_of):
+            if len(writes := list(group)) > MOST_WRITES:
+                sized = sorted((files.size(self.spark, f"{self.folder}/{s}"), s) for s in writes)
+                while sized and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                    sized.pop()
+                chosen += [subfolder for _, subfolder in sized]
+        return chosen
+
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"{self.folder} holds no {name}.")

@@ -1,7 +1,7 @@
 """The tables of one warehouse folder, as batch frames or as streams."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from tenurescope.sources import files
 from tenurescope.sources.schema import SCHEMAS
-from tenurescope.sources.table_set import TableSet
+from tenurescope.sources.table_set import PART, TableSet
+
+# A stored fact has a folder for each date id modulo this prime: one a month for 85 years, and no
+# more than that whatever dangling ids it holds.
+MONTH_FOLDERS = 1021
+
+
+def by_month(snapshots: DataFrame) -> DataFrame:
+    """Lay fact rows out by their date id alone, so a row stays put when the calendar grows."""
+    folder = F.pmod("snapshot_date_id", F.lit(MONTH_FOLDERS)).cast("string")
+    return snapshots.withColumn(PART, F.coalesce(folder, F.lit("undated")))
 
 
 class CalendarSpan(NamedTuple):
@@ -63,6 +73,16 @@ class Warehouse:
             return tables.read(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
 
+    def snapshots_of(self, month_ids: Collection[int | None]) -> DataFrame:
+        """The fact's rows of some months. Of a stored fact, only their folders are opened."""
+        name, ids = "fact_employment", [key for key in month_ids if key is not None]
+        if tables := self._holder(name):
+            parts = [str(key % MONTH_FOLDERS) for key in ids]
+            rows = tables.read_parts(name, parts).where(F.col(PART).isin(parts)).drop(PART)
+        else:
+            rows = self.fact
+        return rows.where(F.col("snapshot_date_id").isin(ids))
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The files of `<folder>/<name>.parquet` as a stream, in their order of arrival.
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 HR data may come months late and must still count, which rules out watermarks. State that would
-then grow for ever is kept in Parquet tables, of which a batch touches only the parts it needs,
-rather than in Spark's state store. Run a job again with the same `target` to resume it.
+then grow for ever is kept in Parquet tables, to which a batch only appends, rather than in
+Spark's state store. Run a job again with the same `target` to resume it.
 """

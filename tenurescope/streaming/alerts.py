@@ -1,15 +1,16 @@
 """Live signals about individuals: falling engagement, regretted exits and exit scores."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions.cases import holds
 from tenurescope.functions.exact import decimals_as_doubles
 from tenurescope.functions.risk import STANDARD_RULES, probability_tier, regretted_by_interview
 from tenurescope.operators import profiles
-from tenurescope.operators.merging import not_yet_in, upsert
+from tenurescope.operators.merging import ChangeLog, not_yet_in
 from tenurescope.operators.panel import daily_engagement, messages
 from tenurescope.operators.ranking import latest, top_per_group
 from tenurescope.operators.star import star_join
@@ -21,14 +22,28 @@ from tenurescope.sources.table_set import PART, TableSet, distinct_parts
 from tenurescope.sources.warehouse import Warehouse
 from tenurescope.streaming.runner import CATCH_UP, Cadence, run_stream
 
-RECENT_SURVEYS = "recent_surveys"
-ENGAGEMENT_ALERTS = "engagement_alerts"
 EXIT_MESSAGES = "exit_messages"
 EXIT_PAIRS = "exit_pairs"
-NEWEST_SCORES = "newest_scores"
 
 # A notice and an interview belong together if they were received at most this many days apart.
 PAIRING_DAYS = 30
+# Remembered surveys are filed by a hash of the employee, so that a small batch opens few of them.
+SURVEY_BUCKETS = 16
+
+
+def _two_newest(surveys: DataFrame) -> DataFrame:
+    newest_first = [F.desc("survey_date")]
+    kept = top_per_group(daily_engagement(surveys), ["employee_id"], newest_first, 2, "age")
+    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(SURVEY_BUCKETS))
+    return kept.drop("age").withColumn(PART, bucket.cast("string"))
+
+
+_newest_snapshots = partial(latest, by=["employee_id"], recency=["snapshot_month", "employment_sk"])
+_last_revision = partial(latest, by=["employee_id"], recency=["revision"])
+
+RECENT_SURVEYS = ChangeLog("recent_surveys", _two_newest)
+ENGAGEMENT_ALERTS = ChangeLog("engagement_alerts", _last_revision)
+NEWEST_SCORES = ChangeLog("newest_scores", _newest_snapshots)
 
 
 def stream_engagement_alerts(
@@ -42,7 +57,12 @@ def stream_engagement_alerts(
     surveys = Warehouse(spark, folder).stream("dim_engagement_survey", cadence.files_per_batch)
     scores = surveys.select("employee_id", "survey_date", "survey_id", "engagement_score")
     tables = run_stream("engagement_alerts", scores, _update_alerts, target, cadence)
-    return decimals_as_doubles(tables.read(ENGAGEMENT_ALERTS))
+    return decimals_as_doubles(open_alerts(tables))
+
+
+def open_alerts(tables: TableSet) -> DataFrame:
+    """The engagement alerts in a stream's target that have not been withdrawn."""
+    return ENGAGEMENT_ALERTS.read(tables).where("is_open").drop("is_open", "revision")
 
 
 def stream_exit_interview_match(
@@ -84,33 +104,30 @@ def stream_risk_scoring(
             "attrition_probability",
             probability_tier(F.col("attrition_probability")).alias("probability_tier"),
         )
-        upsert(tables, NEWEST_SCORES, scores, ["employee_id"], _newest_snapshots)
+        NEWEST_SCORES.add(tables, scores)
 
     snapshots = wh.stream("fact_employment", cadence.files_per_batch)
-    return run_stream("risk_scoring", snapshots, update_scores, target, cadence).read(NEWEST_SCORES)
+    return NEWEST_SCORES.read(run_stream("risk_scoring", snapshots, update_scores, target, cadence))
 
 
 def _update_alerts(batch: DataFrame, tables: TableSet) -> None:
-    def two_newest(surveys: DataFrame) -> DataFrame:
-        daily = daily_engagement(surveys)
-        kept = top_per_group(daily, ["employee_id"], [F.desc("survey_date")], 2, "age")
-        # Filing people by the year of their newest survey leaves past leavers' files alone.
-        newest = F.max("survey_date").over(Window.partitionBy("employee_id"))
-        return kept.withColumn(PART, F.year(newest).cast("string"))
-
-    recent, parts = upsert(tables, RECENT_SURVEYS, batch, ["employee_id"], two_newest)
+    """Judge the batch's employees anew. Nobody else's rows are written."""
+    arrived = RECENT_SURVEYS.add(tables, batch)
+    nearby = tables.read_parts(RECENT_SURVEYS.name, distinct_parts(arrived))
     low = STANDARD_RULES.engagement_below
-    alerts = (
-        recent.groupBy("employee_id", PART)
+    is_open = (F.col("engagement_score") < low) & (F.col("previous_score") >= low)
+    verdicts = (
+        _two_newest(nearby.join(arrived, "employee_id", "semi"))
+        .groupBy("employee_id")
         .agg(
             F.max("survey_date").alias("survey_date"),
-            F.min_by("engagement_score", "age").alias("engagement_score"),
+            F.max_by("engagement_score", "survey_date").alias("engagement_score"),
             F.min("survey_date").alias("previous_date"),
-            F.max_by("engagement_score", "age").alias("previous_score"),
+            F.min_by("engagement_score", "survey_date").alias("previous_score"),
         )
-        .where((F.col("engagement_score") < low) & (F.col("previous_score") >= low))
+        .withColumns({"is_open": is_open, "revision": F.lit(tables.version + 1)})
     )
-    tables.replace_parts(ENGAGEMENT_ALERTS, alerts, parts)
+    ENGAGEMENT_ALERTS.add(tables, verdicts)
 
 
 def _add_pairs(batch: DataFrame, tables: TableSet) -> None:
@@ -148,9 +165,3 @@ def _pairs(notices_from: DataFrame, interviews_from: DataFrame) -> DataFrame:
             regretted_by_interview().alias("regretted_exit"),
         )
     )
-
-
-def _newest_snapshots(snapshots: DataFrame) -> DataFrame:
-    kept = latest(snapshots, ["employee_id"], ["snapshot_month", "employment_sk"])
-    # Filing people by the year of their newest snapshot leaves past leavers' files alone.
-    return kept.withColumn(PART, F.year("snapshot_month").cast("string"))

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions.exact import decimals_as_doubles, total
-from tenurescope.functions.months import month_label
 from tenurescope.operators import panel
-from tenurescope.operators.merging import append_new, upsert
+from tenurescope.operators.merging import ChangeLog, append_new
 from tenurescope.operators.periods import EMPLOYEE_MONTH
 from tenurescope.operators.ranking import latest
 from tenurescope.session import side_by_side
 from tenurescope.sources.csv_files import HEADER_LINE, parse_records
 from tenurescope.sources.schema import WAREHOUSE_TABLES, conform
 from tenurescope.sources.scratch import cut_lineage
-from tenurescope.sources.table_set import PART, TableSet
+from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 from tenurescope.streaming.runner import CATCH_UP, Cadence, run_stream
 
 LOAD_LOG = "load_log"
 MALFORMED_RECORDS = "malformed_records"
-LATEST_MEASURES = "latest_measures"
+ROUNDED_RECORDS = "rounded_staged_records"
+LATEST_MEASURES = ChangeLog(
+    "latest_measures", partial(latest, by=EMPLOYEE_MONTH, recency=panel.FEED_RECENCY)
+)
 UNPLACED_MEASURES = "unplaced_measures"
 
 _FILE = ["file_name", "target_table"]
@@ -33,8 +35,9 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Type arriving CSV records into a `staged_<table>` each, without checking keys.
 
-    Malformed records go to `malformed_records`. Returns the load log: per file, the records
-    staged and set aside, and the dates that could not be read.
+    Malformed records go to `malformed_records`. Those in which a number had to be rounded are
+    staged, and kept as they came in `rounded_staged_records`. Returns the load log: per file, the
+    records staged and set aside, and the dates that could not be read.
     """
     records = Warehouse(spark, folder).stream("csv_records", cadence.files_per_batch)
     log = run_stream("csv_ingest", records, _stage_records, target, cadence).read(LOAD_LOG)
@@ -52,21 +55,22 @@ def stream_feed_upsert(
     feed = Warehouse(spark, folder).stream("hr_feed", cadence.files_per_batch)
     measures = panel.messages(feed, "measures")
     tables = run_stream("feed_upsert", measures, _upsert_measures, target, cadence)
-    return decimals_as_doubles(tables.read(LATEST_MEASURES).drop("received_at"))
+    return decimals_as_doubles(LATEST_MEASURES.read(tables).drop("received_at"))
 
 
 def _stage_records(batch: DataFrame, tables: TableSet) -> None:
     def stage(name: str) -> DataFrame:
-        kept_text = F.when(F.col("is_malformed"), F.col("csv_text"))
+        kept_text = F.when(F.col("is_malformed") | F.col("is_rounded"), F.col("csv_text"))
         records = cut_lineage(parse_records(batch, name).withColumn("csv_text", kept_text))
         tables.append(f"staged_{name}", conform(records.where("NOT is_malformed"), name))
-        return records.select(*batch.columns, "is_malformed", "bad_dates")
+        return records.select(*batch.columns, "is_malformed", "is_rounded", "bad_dates")
 
     arrived = batch.agg(F.collect_set("target_table")).first()[0]
     stages = [partial(stage, name) for name in WAREHOUSE_TABLES if name in arrived]
     # Headers count for nothing, but give a file without records its line in the log.
+    neither = F.lit(None).cast("boolean")
     headers = batch.where(F.col("line_no") == HEADER_LINE).withColumns(
-        {"is_malformed": F.lit(None).cast("boolean"), "bad_dates": F.lit(0)}
+        {"is_malformed": neither, "is_rounded": neither, "bad_dates": F.lit(0)}
     )
     outcomes = reduce(DataFrame.unionByName, side_by_side(tables.spark, stages), headers)
     is_staged = ~F.col("is_malformed")
@@ -75,17 +79,12 @@ def _stage_records(batch: DataFrame, tables: TableSet) -> None:
         F.count_if("is_malformed").alias("malformed"),
         total(F.when(is_staged, F.col("bad_dates"))).alias("bad_dates"),
     )
-    malformed = outcomes.where("is_malformed").select(batch.columns)
-    tables.append(MALFORMED_RECORDS, malformed.hint("rebalance"))
+    for name, flag in ((MALFORMED_RECORDS, "is_malformed"), (ROUNDED_RECORDS, "is_rounded")):
+        tables.append(name, outcomes.where(flag).select(batch.columns).hint("rebalance"))
     tables.append(LOAD_LOG, log)
 
 
 def _upsert_measures(batch: DataFrame, tables: TableSet) -> None:
-    def newest(measures: DataFrame) -> DataFrame:
-        kept = latest(measures, EMPLOYEE_MONTH, panel.FEED_RECENCY)
-        return kept.withColumn(PART, month_label("snapshot_month"))
-
-    placed = panel.monthly_measures(batch)
-    upsert(tables, LATEST_MEASURES, placed, EMPLOYEE_MONTH, newest, keys_fix_part=True)
+    LATEST_MEASURES.add(tables, panel.monthly_measures(batch))
     unplaced = batch.where(F.isnull("employee_id") | F.isnull("effective_date"))
     append_new(tables, UNPLACED_MEASURES, unplaced.distinct(), ["feed_id"])

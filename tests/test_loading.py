@@ -1,5 +1,6 @@
 """What the loading jobs leave in their target, also after a rerun or a stop."""
 
+from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
@@ -10,6 +11,7 @@ from tenurescope.sources.database import Database, private_database
 from tenurescope.sources.schema import WAREHOUSE_TABLES
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
+from tenurescope.streaming import ingest
 from tests.support import (
     assert_matches_definition,
     export,
@@ -50,6 +52,21 @@ def test_a_refresh_quarantines_each_record_for_its_first_fault(spark, tmp_path,
     assert tuples(checks.foreign_key_check(spark, target)) == tuples(unresolved)
 
 
+def test_every_loader_keeps_the_records_that_it_rounded(spark, tmp_path, target):
+    rounded, exact = "1,Ada,,,,5.55,,,,,", "2,Bo,,,,5.500,,,,,"
+    records = export(dim_employee=[rounded, rounded, exact, "3,Cy,,,,5.55,,,x,,"])
+    folder = write_warehouse(tmp_path / "in", csv_records=records)
+    refresh.warehouse_full_refresh(spark, folder, target)
+    increments.employee_upsert(spark, folder, target)
+    ingest.stream_csv_ingest(spark, folder, target)
+    tables = TableSet(spark, target)
+    commutes = tables.read("dim_employee").select("commute_distance_km")
+    assert rows_of(commutes) == [(Decimal("5.5"),), (Decimal("5.6"),)]
+    assert tuples(tables.read(refresh.ROUNDED_RECORDS)) == [("dim_employee", 2, rounded)]
+    for name in (increments.roundings_of("dim_employee"), ingest.ROUNDED_RECORDS):
+        assert tuples(tables.read(name).select("csv_text")) == [(rounded,)] * 2
+
+
 def test_a_stopped_refresh_leaves_the_previous_load(spark, messy, tmp_path, target):
     def employees():
         return rows_of(Warehouse(spark, target).employees)

@@ -1,13 +1,16 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tenurescope.operators import ranking
+from tenurescope.operators import hierarchy, ranking
 from tenurescope.operators.joins import lookup_join, salted_join
+from tenurescope.operators.merging import stored_copy
 from tenurescope.operators.profiles import current_staff
+from tenurescope.operators.star import star_join
 from tenurescope.plans.reporting import attrition, views
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.warehouse import Warehouse
@@ -43,6 +46,17 @@ def test_a_hot_key_is_split_when_joined_to_a_derived_lookup(skewed):
     assert largest_share(lookup_join(skewed, lookup, "key")) < 0.1
 
 
+def test_a_manager_of_a_third_of_the_rows_is_split(spark, skewed):
+    people = spark.range(5001).selectExpr("id AS employee_id", "'' AS full_name", "'' AS job_level")
+    snapshots = skewed.withColumnRenamed("key", "manager_id")
+    assert largest_share(star_join(SimpleNamespace(employees=people), snapshots, "manager")) < 0.1
+
+
+def test_a_leader_whom_a_third_of_all_lines_reach_is_split(skewed):
+    walks = skewed.toDF("employee_id", "reach")
+    assert largest_share(hierarchy._look_ahead(walks, walks)) < 0.1
+
+
 def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
     dimension = spark.range(4000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -75,6 +89,13 @@ def test_current_staff_are_read_from_the_last_month_only(spark, sample):
     assert "EqualTo(snapshot_date_id,60)" in plan
 
 
+def test_of_a_stored_fact_only_the_last_folder_is_opened(spark, sample, target):
+    stored = stored_copy(Warehouse(spark, sample(0.001)), target, "fact_employment")
+    staff = current_staff(Warehouse(spark, sample(0.001), overlay=stored), REPORT_DATE)
+    assert re.search(r"PartitionFilters: .*part#\d+ = 60", plan_of(staff, "formatted"))
+    assert {re.search(r"part=\w+", f)[0] for f in staff.inputFiles() if target in f} == {"part=60"}
+
+
 def test_looking_one_employee_up_filters_the_scans_of_fact_and_pay(spark, sample):
     one = views.vw_high_risk_employees(spark, sample(0.01)).where("employee_id = 8")
     filtered_scan = r"(\w+)\.parquet]\nPushedFilters: .*EqualTo\(employee_id,8\)"

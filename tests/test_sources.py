@@ -13,7 +13,7 @@ from tenurescope.sources import scratch
 from tenurescope.sources.csv_files import land_records, read_csv, write_csv
 from tenurescope.sources.database import Database, private_database
 from tenurescope.sources.schema import SCHEMAS, conform
-from tenurescope.sources.table_set import TableSet
+from tenurescope.sources.table_set import MOST_WRITES, TableSet
 from tenurescope.sources.warehouse import Warehouse
 from tests.support import add_file, configured, export, frame, rows_of, tuples, write_warehouse
 
@@ -68,6 +68,23 @@ def test_parts_are_replaced_alone_and_keep_their_labels(spark, target):
     assert tuples(tables.read_parts("a", ["03"])) == []
 
 
+def test_the_latest_of_many_versions_is_found(spark, target):
+    tables = TableSet(spark, target)
+    for version in range(20):
+        assert TableSet(spark, target).version == version
+        tables.publish()
+
+
+def test_small_writes_are_merged_part_by_part_and_a_large_one_stays(spark, target):
+    tables = TableSet(spark, target)
+    large = tables.append("a", parted(spark, (0, "y"), *[(-n * n, "x") for n in range(20_000)]))
+    for number in range(1, MOST_WRITES + 2):
+        tables.append("a", parted(spark, (number, "x")))
+    assert len(tables.locations("a")) == 4
+    assert set(large.inputFiles()) < set(tables.read("a").inputFiles())
+    assert tables.read("a").count() == 20_002 + MOST_WRITES
+
+
 def test_rows_are_appended_by_column_name(spark, target):
     tables = TableSet(spark, target)
     tables.append("a", frame(spark, "x long, y long", [(1, 2)]))
@@ -97,7 +114,7 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, texts):
     rows = [(number, *pair) for number, pair in enumerate(texts)]
     folder = str(tmp_path_factory.mktemp("csv") / "out")
     write_csv(frame(spark, DEPARTMENTS, rows), folder)
-    read = read_csv(spark, folder, "dim_department").drop("bad_dates", "csv_text")
+    read = read_csv(spark, folder, "dim_department").drop("is_rounded", "bad_dates", "csv_text")
     assert rows_of(read) == [(number, a or None, b or None, False) for number, a, b in rows]
 
 
@@ -106,7 +123,7 @@ def test_headers_match_in_any_order_case_and_style(spark, tmp_path):
     header = b"Year,DateID,FULL_DATE,Month,MonthName,FiscalQuarter"
     path.write_bytes(header + b"\r\n2024,7.0,x,2,Feb,Q1\r\n")
     read = read_csv(spark, str(path), "dim_date")
-    assert tuples(read.drop("csv_text")) == [(7, None, 2024, 2, "Feb", "Q1", False, 1)]
+    assert tuples(read.drop("csv_text")) == [(7, None, 2024, 2, "Feb", "Q1", False, False, 1)]
     assert read.schema["cal_year"].metadata == {"comment": "Calendar year"}
 
 
@@ -118,6 +135,24 @@ def test_quoted_line_breaks_survive_either_kind_of_line_end(spark, tmp_path, sta
     assert rows_of(read) == [(1, "a\r\nb\nc", "x"), (2, "d", "y")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks_with_the_same_verdicts(spark, tmp_path, end):
+    def read(*extra):
+        path = tmp_path / f"fact-{len(extra)}.csv"
+        path.write_bytes(end.join([",".join(SCHEMAS[name].names), *lines, *extra, ""]).encode())
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+            records = read_csv(spark, str(path), name)
+            return records.rdd.getNumPartitions(), rows_of(records)
+
+    # The damaged records are made up for this test.
+    name, broken = "fact_employment", f'9999,"two{end}lines",1'
+    lines = [f'{n},"7",1,1,1,1,,15.5,0.25,1,80,3,3.5,9,true,false,false' for n in range(4000)]
+    lines[100:103] = ["100,too,few", "101,x" + "," * 15, ""]
+    (tasks, rows), (tasks_if_broken, rows_if_broken) = read(), read(broken)
+    assert tasks > 5 and len(rows) == 3999 and sum(row[-4] for row in rows) == 2
+    assert tasks_if_broken == 1 and rows_if_broken[:-1] == rows and rows_if_broken[-1][-1] == broken
+
+
 def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("department_id,department_name,dept_tier\n1,a,x\n")
     (tmp_path / "b.csv").write_text("department_id,dept_tier,department_name\n2,x,b\n")
@@ -136,10 +171,11 @@ def test_every_landed_file_starts_with_the_header(spark, tmp_path):
     for start in range(3):
         add_file(tmp_path, "csv_records", records[start::3])
     waiting = Warehouse(spark, tmp_path).csv_records
-    landed = land_records(waiting, "dim_department", f"{tmp_path}/in")
-    first_lines = [path.read_text().split("\n")[0] for path in Path(landed).glob("part-*")]
-    assert first_lines == ["DEPARTMENT_ID,DEPARTMENT_NAME,DEPT_TIER"] * 3
-    read = conform(read_csv(spark, landed, "dim_department"), "dim_department")
+    landed, unused = land_records(waiting, ["dim_department", "dim_store"], f"{tmp_path}/in")
+    first_lines = [path.read_text().split("\n")[0] for path in Path(landed.path).glob("part-*")]
+    assert first_lines == ["DEPARTMENT_ID,DEPARTMENT_NAME,DEPT_TIER"] * 4
+    assert unused.read(spark).isEmpty()
+    read = conform(landed.read(spark), "dim_department")
     assert rows_of(read) == [(n, "two\nlines", "x") for n in range(30)]
 
 

@@ -1,20 +1,23 @@
 """What the upkeep jobs leave in their target, also after a rerun or a stop."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from tenurescope.plans.loading.checks import history_integrity_check
+from tenurescope.plans.loading.increments import fact_append
+from tenurescope.plans.loading.refresh import warehouse_full_refresh
 from tenurescope.plans.reporting.attrition import monthly_attrition
 from tenurescope.plans.upkeep import dimensions, month_close, pay, snapshots
 from tenurescope.settings import OPEN_MONTHS
 from tenurescope.sources.schema import SCHEMAS
 from tenurescope.sources.table_set import TableSet, distinct_parts
-from tenurescope.sources.warehouse import Warehouse
+from tenurescope.sources.warehouse import MONTH_FOLDERS, Warehouse, by_month
 from tests.support import (
     assert_matches_definition,
     calendar,
+    export,
     rows_of,
     stopped_before_publishing,
     tuples,
@@ -38,10 +41,13 @@ def test_closed_months_are_stored_whole_and_once(spark, messy, target):
 
     source, tables = Warehouse(spark, messy), TableSet(spark, target)
     assert tables.read(FACT).columns == SCHEMAS[FACT].names
-    assert tables.read(FACT).count() == source.fact.count() + closed.count()
     added = tables.read_parts(FACT).join(closed, "employment_sk", "semi")
+    uncontested = source.fact.join(added, ["employee_id", "snapshot_date_id"], "anti")
+    assert tables.read(FACT).count() == uncontested.count() + closed.count()
+    kept_somewhere = tables.read(FACT).union(tables.read(month_close.EARLY_SNAPSHOTS))
+    assert source.fact.subtract(kept_somewhere).isEmpty()
     fixed = added.select("part", "snapshot_date_id", "pto_hours_available", "is_active").distinct()
-    assert rows_of(fixed) == [(f"2026-0{n}", 7 + n, 80, True) for n in (1, 2, 3)]
+    assert rows_of(fixed) == [(str(month_id), month_id, 80, True) for month_id in (10, 8, 9)]
     placement = ["employee_id", "department_id", "store_id", "manager_id"]
     assert added.select(placement).subtract(source.employees.select(placement)).isEmpty()
     assert tables.read("dim_date").count() == 10
@@ -106,6 +112,69 @@ def test_exit_records_are_appended_once(spark, messy, target):
     assert rows_of(Warehouse(spark, target).interviews) == rows_of(expected)
 
 
+def test_exit_records_after_a_refresh_equal_those_of_a_fresh_run(spark, tmp_path):
+    february = [date(2026, 2, 1)]
+    waiting = export(dim_employee=["1,Ada,,,2020-01-01,,,,,,"], dim_exit_interview=["50,1,,,,,"])
+    feed = [message(1, "measures", "2026-02-10", attrition_flag=True)]
+    folder = write_warehouse(tmp_path, csv_records=waiting, hr_feed=feed)
+    assert month_close.exit_records(spark, folder, folder).isEmpty()
+    for _ in range(2):
+        warehouse_full_refresh(spark, folder, folder)
+        fresh = tuples(month_close.exit_records(spark, folder, months=february))
+        in_place = tuples(month_close.exit_records(spark, folder, folder, february))
+        assert in_place == fresh == [(51, 1, february[0], None, None, None, False)]
+
+
+def test_recording_month_by_month_ahead_of_the_close_records_a_leaver_once(spark, tmp_path, target):
+    feed = [message(n, "measures", f"2026-0{n}-10", attrition_flag=True) for n in (1, 2)]
+    staff = [{"employee_id": 1, "hire_date": "2020-01-01"}]
+    folder = write_warehouse(tmp_path, dim_employee=staff, hr_feed=feed)
+    runs = [month_close.exit_records(spark, folder, target, [month]) for month in OPEN_MONTHS[:2]]
+    assert [records.count() for records in runs] == [1, 0]
+
+
+def test_a_snapshot_appended_ahead_of_its_month_gives_way_to_the_close(spark, tmp_path, target):
+    folder = write_warehouse(
+        tmp_path,
+        dim_date=calendar(2025, 12, 1),
+        dim_employee=[{"employee_id": key, "hire_date": "2025-01-01"} for key in (1, 2)],
+        csv_records=export(fact_employment=["7,1,2" + "," * 14, "8,9,2" + "," * 14]),
+    )
+    fact_append(spark, folder, target)
+    for _ in range(2):
+        month_close.snapshot_month_close(spark, folder, target, [date(2026, 1, 1)])
+    tables = TableSet(spark, target)
+    assert [row[:3] for row in rows_of(tables.read(FACT))] == [(8, 9, 2), (9, 1, 2), (10, 2, 2)]
+    assert [row[0] for row in rows_of(tables.read(month_close.EARLY_SNAPSHOTS))] == [7, 8]
+
+
+def test_dangling_date_ids_cannot_make_ever_more_folders(spark):
+    wild = spark.range(50_000).selectExpr("nullif(xxhash64(id), xxhash64(7L)) AS snapshot_date_id")
+    assert len(distinct_parts(by_month(wild))) == MONTH_FOLDERS + 1
+
+
+def doubled(folder, times):
+    first = date(2025, 1, 1)
+    base = {"compensation_id": 1, "employee_id": 1, "effective_date": first, "pay_rate": 60_000}
+    feed = [message(n, "raise", first + timedelta(n + 1), raise_factor=2) for n in range(times)]
+    return write_warehouse(folder, dim_compensation=[base], hr_feed=feed)
+
+
+def test_a_rate_that_outgrows_its_column_is_kept(spark, tmp_path, target):
+    folder = doubled(tmp_path, 18)
+    assert rows_of(pay.compound_raises(spark, folder))[-1][-1] == 15_728_640_000
+    for _ in range(2):
+        current = pay.pay_history_merge(spark, folder, target).where("is_current")
+        assert tuples(current.select("pay_rate")) == [(15_728_640_000,)]
+
+
+@pytest.mark.parametrize("times", [50, 100])
+def test_a_rate_that_cannot_be_stored_fails_the_merge(spark, tmp_path, target, times):
+    with pytest.raises(Exception, match="does not fit"):
+        pay.pay_history_merge(spark, doubled(tmp_path, times), target)
+    assert Warehouse(spark, target).compensation.count() == 1
+
+
 def test_raises_are_rounded_at_every_step(spark, tmp_path):
     base = {"compensation_id": 1, "employee_id": 1, "effective_date": "2025-01-01"}
     feed = [
@@ -156,7 +225,7 @@ def test_corrections_rewrite_only_their_own_month(spark, tmp_path, target):
     )
     with stopped_before_publishing(after=1):
         snapshots.fact_correction_merge(spark, folder, target)
-    untouched = TableSet(spark, target).read_parts(FACT, ["2025-01", "unknown"]).inputFiles()
+    untouched = TableSet(spark, target).read_parts(FACT, ["1", "undated"]).inputFiles()
 
     for _ in range(2):
         merged = snapshots.fact_correction_merge(spark, folder, target)
@@ -177,7 +246,9 @@ def test_the_repaired_fact_keeps_its_values_under_the_new_keys(spark, messy, tar
 
 
 def test_only_a_new_warehouse_is_seeded(spark, target):
-    assert dimensions.seed_dimensions(spark, target, date(2024, 1, 15), 36).count() == 36
-    assert rows_of(Warehouse(spark, target).departments)[0] == (1, "Sales Floor", "Frontline")
+    tiers = {"Tills": "Shop", "Buying": "Mid"}
+    assert dimensions.seed_dimensions(spark, target, date(2024, 1, 15), 36, tiers).count() == 36
+    departments = Warehouse(spark, target).departments
+    assert rows_of(departments) == [(1, "Tills", "Shop"), (2, "Buying", "Mid")]
     with pytest.raises(FileExistsError):
-        dimensions.seed_dimensions(spark, target, date(2020, 1, 1), 1)
+        dimensions.seed_dimensions(spark, target, date(2020, 1, 1), 1, tiers)
