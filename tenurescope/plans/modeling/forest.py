@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurescope.plans.modeling.features import FEATURES, Preparation
-from tenurescope.plans.modeling.splits import balanced_weight, label_counts
+from tenurescope.plans.modeling.splits import balanced_weight, thinned_labels
 from tenurescope.settings import SEED
-from tenurescope.sources.scratch import cut_lineage
 from tenurescope.sources.table_set import TableSet
 
 # The number of training partitions follows from the number of rows alone. Each partition draws
@@ -24,11 +23,16 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Trees split by Gini impurity on the square root of the features."""
+    """The size of a forest. Trees split by Gini impurity on the square root of the features.
+
+    The fit holds about 8 bytes per row and tree. `rows_per_label` bounds that: a label with more
+    rows is thinned to about so many by a hash of their keys. Scoring still covers every row.
+    """
 
     trees: int = 200
     max_depth: int = 10
     min_leaf_rows: int = 1
+    rows_per_label: int = 5_000_000
     seed: int = SEED
 
 
@@ -44,8 +48,8 @@ class ExitModel:
 
     @classmethod
     def train(cls, rows: DataFrame, preparation: Preparation, settings: ForestSettings) -> Self:
-        """Grow a forest on all of the labelled rows. Category codes are treated as numbers."""
-        counts = label_counts(rows)
+        """Grow a forest on the labelled rows. Category codes are treated as numbers."""
+        rows, counts = thinned_labels(rows, settings.rows_per_label, settings.seed)
         if not counts:
             raise ValueError("There are no labelled rows to train on.")
         partitions = max(_MIN_PARTITIONS, sum(counts.values()) // _ROWS_PER_PARTITION)
@@ -68,13 +72,16 @@ class ExitModel:
             weightCol="weight",
             cacheNodeIds=True,
         )
-        return cls(preparation, classifier.fit(cut_lineage(examples)))
-
-    def score(self, rows: DataFrame, name: str = "attrition_probability") -> DataFrame:
-        """Add the probability to rows that have the extract's feature columns."""
-        vectors = self.preparation.apply(rows).select(*rows.columns, _feature_vector())
+        return cls(preparation, classifier.fit(examples))
+
+    def score(
+        self, rows: DataFrame, name: str = "attrition_probability", keep_prepared: bool = False
+    ) -> DataFrame:
+        """Add the probability to rows with the extract's columns, and if asked their features."""
+        kept = [*rows.columns, "prepared"] if keep_prepared else rows.columns
+        vectors = self.preparation.apply(rows).select(*kept, _feature_vector())
         probability = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(vectors).select(*rows.columns, probability.alias(name))
+        return self.forest.transform(vectors).select(*kept, probability.alias(name))
 
     def importances(self) -> DataFrame:
         """Each feature's share of the forest's decrease in impurity, ranked."""

@@ -75,6 +75,16 @@ def label_counts(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("label").count().collect())
 
 
+def thinned_labels(rows: DataFrame, most: int, seed: int) -> tuple[DataFrame, dict[int, int]]:
+    """About `most` rows of each label that has more, all rows of the others, and their counts."""
+    counts = label_counts(rows)
+    if all(count <= most for count in counts.values()):
+        return rows, counts
+    share = translate(F.col("label"), {label: most / count for label, count in counts.items()})
+    kept = rows.where(F.pmod(F.xxhash64(_draw(seed)), F.lit(2**40)) < share * 2**40)
+    return kept, label_counts(kept)
+
+
 def balanced_weight(counts: dict[int, int]) -> Column:
     """The weight of a row's label that gives every label the same total over the counted rows."""
     per_label = {label: sum(counts.values()) / (len(counts) * n) for label, n in counts.items()}

@@ -79,11 +79,7 @@ def forest_predictions(
     report_date: date = REPORT_DATE,
 ) -> DataFrame:
     """The forest's class and exit probability for every labelled row, held out or not."""
-    wh = Warehouse(spark, folder)
-    tables = model_tables(wh, model_folder, report_date)
-    extract = materialize(training_rows(wh, report_date))
-    holdout = Holdout(**tables.notes["holdout"])
-    return _predict(ExitModel.load(tables), holdout, extract).drop("employee_id")
+    return _saved_predictions(Warehouse(spark, folder), model_folder, report_date, "train", "test")
 
 
 def forest_evaluation(
@@ -93,8 +89,8 @@ def forest_evaluation(
     report_date: date = REPORT_DATE,
 ) -> DataFrame:
     """Confusion counts, precision, recall and F1 per outcome on the held-out rows, with ROC-AUC."""
-    predictions = forest_predictions(spark, folder, model_folder, report_date)
-    tested = materialize(predictions.where(F.col("split_name") == "test"))
+    wh = Warehouse(spark, folder)
+    tested = materialize(_saved_predictions(wh, model_folder, report_date, "test"))
     report, row = metrics.classification_report(tested), F.col("report_row")
     area = metrics.roc_auc(tested, "attrition_probability").select("roc_auc").scalar()
     accuracy = report.where(row == "accuracy").select(F.max("f1_score")).scalar()
@@ -118,8 +114,7 @@ def risk_tier_calibration(
     monthly chances. `exit_rate` is that chance, to be read beside the tier's `mean_probability`.
     """
     return (
-        forest_predictions(spark, folder, model_folder, report_date)
-        .where(F.col("split_name") == "test")
+        _saved_predictions(Warehouse(spark, folder), model_folder, report_date, "test")
         .groupBy(probability_tier(F.col("attrition_probability")).alias("probability_tier"))
         .agg(
             F.count("*").alias("test_rows"),
@@ -184,6 +179,16 @@ def _train(
     return model, holdout
 
 
+def _saved_predictions(
+    wh: Warehouse, model_folder: str | None, report_date: date, *splits: str
+) -> DataFrame:
+    """The saved model's predictions. Only the rows of the given splits are stored and scored."""
+    tables = model_tables(wh, model_folder, report_date)
+    holdout = Holdout(**tables.notes["holdout"])
+    rows = labelled_rows(training_rows(wh, report_date)).where(holdout.split_name().isin(*splits))
+    return _predict(ExitModel.load(tables), holdout, materialize(rows)).drop("employee_id")
+
+
 def _predict(model: ExitModel, holdout: Holdout, extract: DataFrame) -> DataFrame:
     return model.score(spread(labelled_rows(extract))).select(
         *ROW_KEY,
