@@ -21,13 +21,14 @@ from tenurescope.functions.requests import (
 from tenurescope.operators.joins import lookup_join
 from tenurescope.operators.merging import not_yet_in
 from tenurescope.operators.profiles import PROFILE_COLUMNS, latest_paid_snapshots, with_risk_profile
-from tenurescope.plans.briefing.answers import written_by_model
-from tenurescope.plans.briefing.exits import exit_digest_prompts
-from tenurescope.plans.modeling.scoring import scored_profiles
+from tenurescope.plans.briefing.answers import with_answers
+from tenurescope.plans.briefing.exits import department_summaries, exit_digest_prompts
+from tenurescope.plans.modeling.scoring import score_stored
 from tenurescope.plans.modeling.training import saved_model
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.language_model import LanguageModel, Pacing
 from tenurescope.sources.schema import SCHEMAS
+from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
@@ -69,8 +70,7 @@ def report_request_batch(
     requests = unanswered = _read_requests(wh, requests_path)
     if REPORT_ANSWERS in tables:
         unanswered = not_yet_in(requests, tables.read(REPORT_ANSWERS), ["request_id"])
-    model = saved_model(wh, model_folder, report_date)
-    profiles = scored_profiles(requested_snapshots(wh, unanswered), model, report_date)
+    profiles = _requested_profiles(wh, unanswered, model_folder, report_date)
     digests = exit_digest_prompts(spark, folder).withColumnRenamed("prompt", "digest_prompt")
 
     action, is_found = F.col("report_action"), F.isnotnull("employment_sk")
@@ -103,30 +103,35 @@ def report_narratives(
     report_date: date = REPORT_DATE,
     language_model: LanguageModel | None = None,
     pacing: Pacing = Pacing(),
+    answer_exit_requests: bool = False,
 ) -> DataFrame:
     """Write the explanation, retention plan or summary that each valid request asks for.
 
-    The `language_model` writes it from the request's prompt. Without one, it is composed from
-    the employee's raised flags, and `writer` says so. The texts replace `report_narratives`.
+    The `language_model` writes it from the request's prompt. Without one, or where it failed with
+    the `error` shown, the text is composed from the employee's raised flags, and `writer` says so.
+    With `answer_exit_requests`, a request for `exit` gets the summary of the exit comments of the
+    employee's department. The texts replace `report_narratives`.
     """
     wh, tables = Warehouse(spark, folder), TableSet(spark, target)
     action, subject = F.col("report_action"), ["employee_id", "report_action"]
-    requests = _read_requests(wh, requests_path).where(action.isin(*EMPLOYEE_ACTIONS))
-    model = saved_model(wh, model_folder, report_date)
-    drafts = (
-        scored_profiles(requested_snapshots(wh, requests), model, report_date)
-        .join(requests.select(subject).distinct(), "employee_id")
-        .select(
-            *subject,
-            employee_prompt(action, employee_facts(action)).alias("prompt"),
-            rule_based_narrative(action).alias("narrative"),
-        )
+    answered = ACTION_LABELS if answer_exit_requests else EMPLOYEE_ACTIONS
+    requests = _read_requests(wh, requests_path).where(action.isin(*answered))
+    profiles = _requested_profiles(wh, requests, model_folder, report_date)
+    subjects = profiles.join(requests.select(subject).distinct(), "employee_id")
+    drafts = subjects.where(action != "exit").select(
+        *subject,
+        employee_prompt(action, employee_facts(action)).alias("prompt"),
+        rule_based_narrative(action).alias("draft"),
     )
-    texts = written_by_model(drafts, "narrative", tables, language_model, pacing)
-    answers = lookup_join(requests, texts, subject)
-    narratives = tables.replace(
-        REPORT_NARRATIVES, answers.select("request_id", *subject, "writer", "narrative")
+    texts = with_answers(drafts, tables, language_model, pacing).select(
+        *subject, "writer", F.coalesce("answer", "draft").alias("narrative"), "error"
     )
+    if answer_exit_requests:
+        summaries = department_summaries(wh, tables, language_model, pacing)
+        digests = lookup_join(subjects.where(action == "exit"), summaries, "department_name")
+        texts = texts.union(digests.select(*subject, "writer", "summary", "error"))
+    answers = lookup_join(requests, texts, subject).select("request_id", *texts.columns)
+    narratives = tables.replace(REPORT_NARRATIVES, answers)
     tables.publish()
     return narratives
 
@@ -143,6 +148,17 @@ def requested_snapshots(wh: Warehouse, requests: DataFrame) -> DataFrame:
     return latest_paid_snapshots(wh, lookup_join(wh.fact, wanted, "employee_id", "semi"))
 
 
+def _requested_profiles(
+    wh: Warehouse, requests: DataFrame, model_folder: str | None, report_date: date
+) -> DataFrame:
+    """The requested employees' scored profiles. Without any, no model is needed."""
+    snapshots = materialize(requested_snapshots(wh, requests))
+    if snapshots.isEmpty():
+        unscored = snapshots.withColumn("attrition_probability", F.lit(None).cast("double"))
+        return with_risk_profile(unscored, report_date)
+    return score_stored(snapshots, saved_model(wh, model_folder, report_date), report_date)
+
+
 def _read_requests(wh: Warehouse, path: str | None) -> DataFrame:
     reader = wh.spark.read.schema(SCHEMAS["report_requests"])
     return understood(reader.parquet(path) if path else wh.requests)

@@ -3,6 +3,7 @@
 import io
 import json
 import re
+import urllib.error
 import uuid
 from collections import Counter
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tenurescope.functions.comments import mood
 from tenurescope.functions.risk import FLAG_LABELS
 from tenurescope.plans.briefing import employees, exits, requests
 from tenurescope.plans.briefing.themes import exit_comment_themes
@@ -43,13 +46,15 @@ class PretendModel:
 
     calls: str
     fails_on: str = "\0"
+    failure: type[Exception] = TimeoutError
+    reply: str | None = None
     name: str = "pretend"
 
     def complete(self, prompt):
         Path(self.calls, uuid.uuid4().hex).touch()
         if self.fails_on in prompt:
-            raise TimeoutError("no answer")
-        return f"answer to: {prompt}"
+            raise self.failure("no answer")
+        return self.reply or f"answer to: {prompt}"
 
 
 def defined(folder, name):
@@ -148,8 +153,8 @@ def test_rule_based_narratives_have_the_shape_asked_for(spark, messy, messy_mode
         if request["employee_id"] in profiles and request["report_action"] != "exit"
     ]
     assert sorted(row[0] for row in narratives) == sorted(valid)
-    for _, employee, action, writer, text in narratives:
-        assert writer == "rules"
+    for _, employee, action, writer, text, error in narratives:
+        assert (writer, error) == ("rules", None)
         if action == "retention":
             assert "".join(line[0] for line in text.splitlines()) in ("123", "1234", "12345")
         else:
@@ -172,11 +177,16 @@ def test_a_model_is_asked_each_prompt_once_and_again_only_after_failing(
     texts, calls = narrate(fails_on="numbered actions")
     plans = sum(action == "retention" for _, action, *_ in texts)
     assert calls == len(texts) + plans and plans > 0
-    assert all((writer == "rules") == (action == "retention") for _, action, writer, _ in texts)
+    for _, action, writer, _, error in texts:
+        failed = ("rules", "TimeoutError: no answer")
+        assert (writer, error) == (failed if action == "retention" else ("pretend", None))
+
+    _, calls = narrate(fails_on="numbered actions", failure=ValueError)
+    assert calls == plans
 
     texts, calls = narrate()
     assert calls == plans
-    assert all(row[2:] == ("pretend", f"answer to: {prompts[row[:2]]}") for row in texts)
+    assert all(row[2:] == ("pretend", f"answer to: {prompts[row[:2]]}", None) for row in texts)
     assert narrate() == (texts, 0)
 
 
@@ -192,6 +202,62 @@ def test_the_chat_endpoint_sends_the_prompt_and_the_key(monkeypatch):
     assert json.loads(request.data)["messages"][-1] == {"role": "user", "content": "Say hello."}
 
 
+@pytest.mark.parametrize(
+    "outcome, raised",
+    [
+        (b"<html>", ValueError),
+        (b'{"choices": []}', ValueError),
+        (400, ValueError),
+        (401, PermissionError),
+        (403, PermissionError),
+        (429, urllib.error.HTTPError),
+        (503, urllib.error.HTTPError),
+    ],
+)
+def test_the_chat_endpoint_tells_kinds_of_failure_apart(outcome, raised):
+    # The address and the replies are made up for this test; nothing is sent.
+    def send(request, timeout):
+        if isinstance(outcome, int):
+            raise urllib.error.HTTPError(request.full_url, outcome, "no", {}, None)
+        return io.BytesIO(outcome)
+
+    with mock.patch("urllib.request.urlopen", send), pytest.raises(raised):
+        ChatEndpoint("https://models.invalid/chat", "small").complete("Say hello.")
+
+
+@pytest.mark.parametrize(
+    "failure, message, tries", [(PermissionError, "PermissionError", 1), (OSError, "no prompt", 2)]
+)
+def test_a_refused_key_or_a_silent_model_fails_the_job(spark, tmp_path, failure, message, tries):
+    folder, calls = commented(tmp_path, {1: ["Low pay."]}), tmp_path / "calls"
+    calls.mkdir()
+    model = PretendModel(str(calls), fails_on="", failure=failure)
+    with pytest.raises(Exception, match=message):
+        exits.exit_feedback_summaries(spark, folder, language_model=model, pacing=IMPATIENT)
+    assert len(list(calls.iterdir())) == tries
+
+
+def test_an_exit_request_can_get_its_departments_summary(spark, messy, messy_model, profiles):
+    summaries = exits.exit_feedback_summaries(spark, messy).select("department_name", "summary")
+    of_department = dict(tuples(summaries))
+    texts = requests.report_narratives(spark, messy, None, messy_model, answer_exit_requests=True)
+    expected = [
+        (request["request_id"], of_department[profiles[request["employee_id"]]["department_name"]])
+        for request in defined(messy, "understood_requests")
+        if request["employee_id"] in profiles and request["report_action"] == "exit"
+    ]
+    answered = texts.where("report_action = 'exit'").select("request_id", "narrative")
+    assert sorted(tuples(answered)) == sorted(expected) != []
+
+
+def test_requests_get_error_rows_when_there_is_nothing_to_train_on(spark, tmp_path):
+    asked = [{"request_id": 1, "employee_ref": "7"}, {"request_id": 2}]
+    folder = write_warehouse(tmp_path, report_requests=asked)
+    answers = requests.report_request_batch(spark, folder).select("request_id", "status")
+    assert sorted(tuples(answers)) == [(1, "not_found"), (2, "no_id")]
+    assert requests.report_narratives(spark, folder).isEmpty()
+
+
 def commented(folder, comments):
     """A warehouse with the given comments per department id. They are made up for the tests."""
     said = [(department, text) for department, texts in comments.items() for text in texts]
@@ -206,7 +272,7 @@ def commented(folder, comments):
     )
 
 
-def test_feedback_is_summed_up_by_its_commonest_topics(spark, tmp_path, tmp_path_factory):
+def test_feedback_is_summed_up_by_its_commonest_topics(spark, tmp_path):
     bitter = ["Wages never rose."] * 4 + ["Shifts ruined my week."] * 3 + ["My boss shouted."] * 2
     comments = {1: [*bitter, "We moved."], 2: ["Lovely team, but my family needs me."], 3: [" "]}
     folder = commented(tmp_path, comments)
@@ -218,9 +284,53 @@ def test_feedback_is_summed_up_by_its_commonest_topics(spark, tmp_path, tmp_path
     assert (second.sentiment, second.themes) == ("positive", "Family and health")
     assert (third.comment_count, third.sentiment, third.themes) == (1, "unknown", "")
 
-    model = PretendModel(str(tmp_path_factory.mktemp("calls")))
-    written = min(exits.exit_feedback_summaries(spark, folder, language_model=model).collect())
-    assert written.writer == "pretend" and "- We moved." in written.summary
+
+def test_a_denial_turns_the_mood(spark):
+    # The statements are made up for this test.
+    moods = {"I was happy": 1, "I wasn't very happy": -1, "It was not bad": 0, "No comment": 0}
+    found = spark.range(1).select([mood(F.lit(text)) for text in moods])
+    assert tuples(found) == [tuple(moods.values())]
+
+
+def test_praise_is_never_reported_as_a_complaint(spark, tmp_path):
+    comments = {
+        1: ["The pay was great and my manager was supportive."],
+        2: ["I was not happy and nobody was kind."],
+        3: ["The bonus was generous, but I was exhausted by my shifts."],
+    }
+    summaries = exits.exit_feedback_summaries(spark, commented(tmp_path, comments))
+    praising, unhappy, torn = sorted(summaries.collect())
+    said = "One leaver said that the pay was great and their manager was supportive"
+    assert (praising.sentiment, praising.paraphrased_quotes) == ("positive", said)
+    assert praising.theme_notes.count("0 complaining, 1 praising") == 2
+    assert "nothing to mend" in praising.recommended_action
+    assert (unhappy.sentiment, unhappy.paraphrased_quotes) == ("negative", "")
+    assert torn.sentiment == "mixed" and "rotas" in torn.recommended_action
+    assert torn.paraphrased_quotes.startswith("One leaver said that they were exhausted by their")
+
+
+def test_every_quote_is_of_a_recent_comment_of_its_department(spark, sample):
+    recent = {row["exit_id"]: row for row in defined(sample(0.01), "recent_exit_comments")}
+    reporting = set("one leaver said that they were are their them".split())
+    for summary in exits.exit_feedback_summaries(spark, sample(0.01)).collect():
+        ids, quotes = summary.quoted_exit_ids.split("; "), summary.paraphrased_quotes.split("; ")
+        for key, quote in zip(ids, quotes, strict=True):
+            comment = recent[int(key)]
+            own_words = set(re.findall(r"\w+", comment["exit_interview_text"].lower()))
+            assert comment["department_name"] == summary.department_name
+            assert set(re.findall(r"\w+", quote.lower())) <= own_words | reporting
+
+
+def test_a_model_fills_all_four_fields_but_cannot_quote_others(spark, tmp_path, tmp_path_factory):
+    # The model's reply is made up for this test.
+    quotes = [{"exit_id": 99, "text": "Invented"}, {"exit_id": 0, "text": "Money was tight"}]
+    themes = [{"label": "Money", "note": "Pay lags."}]
+    digest = {"sentiment": "mixed", "themes": themes, "quotes": quotes, "action": "Pay more."}
+    model = PretendModel(str(tmp_path_factory.mktemp("calls")), reply=f"Here: {json.dumps(digest)}")
+    folder = commented(tmp_path, {1: ["Wages never rose."], 2: [" "]})
+    written, silent = sorted(tuples(exits.exit_feedback_summaries(spark, folder, None, 20, model)))
+    fields = ("mixed", "Money", "Pay lags.", "Money was tight", "0", "Pay more.", "pretend", None)
+    assert written[2:-1] == fields and (silent[2], *silent[-3:-1]) == ("unknown", "rules", None)
 
 
 def test_themes_follow_the_reasons_that_they_never_saw(spark, sample):
