@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from tenurescope.functions.hazard import TERM_WEIGHTS
 from tenurescope.operators.star import labelled_rows
 from tenurescope.plans.modeling import baselines, features, profiling, scoring, training, validation
+from tenurescope.plans.modeling.explanations import employee_risk_drivers
 from tenurescope.plans.modeling.features import FEATURES, Preparation
 from tenurescope.plans.modeling.forest import ExitModel
-from tenurescope.plans.modeling.splits import Holdout, stratified_split
+from tenurescope.plans.modeling.splits import Holdout, stratified_split, thinned_labels
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
@@ -116,6 +118,50 @@ def test_the_forest_ranks_held_out_leavers_above_stayers(sample, predictions):
     assert by_engagement[True] > by_engagement[False]
 
 
+def test_on_the_largest_sample_the_forest_is_acceptable_and_finds_the_drivers(spark, sample):
+    evaluation = table(training.forest_evaluation(spark, sample(0.1)))
+    assert (evaluation.roc_auc > 0.70).all() and evaluation.acceptable.all()
+    drivers = table(employee_risk_drivers(spark, sample(0.1)))
+    wide = drivers.pivot(index="employee_id", columns="feature_name")
+    values, shares = wide.feature_value, wide.contribution
+    assert shares[values.engagement_score < 2.5].mean().idxmax() == "engagement_score"
+    assert shares[values.overtime_hours > 15].mean().idxmax() == "overtime_hours"
+
+
+def test_contributions_lead_from_the_base_to_each_monthly_score(spark, messy, messy_model):
+    drivers = table(employee_risk_drivers(spark, messy, messy_model))
+    scored = table(scoring.monthly_risk_scoring(spark, messy, model_folder=messy_model))
+    served = table(features.serving_features(spark, messy, messy_model)).set_index("employee_id")
+    assert len(drivers) == 13 * len(scored) > 0 and drivers.base_probability.nunique() == 1
+    for employee, chance in zip(scored.employee_id, scored.attrition_probability):
+        own = drivers[drivers.employee_id == employee]
+        own = own.sort_values(["contribution", "feature_name"], ascending=[False, True])
+        assert list(own.driver_rank) == [*range(1, 14)]
+        assert set(own.attrition_probability) == {chance}
+        assert list(own.feature_value) == list(served.loc[employee, own.feature_name])
+        assert own.base_probability.iloc[0] + own.contribution.sum() == pytest.approx(chance)
+    importance = table(training.feature_importance(spark, messy, messy_model))
+    unused = importance.feature_name[importance.importance == 0]
+    assert not drivers.contribution[drivers.feature_name.isin(unused)].any()
+
+
+def test_only_a_label_beyond_the_bound_is_thinned(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id AS employment_sk", "1L AS compensation_id", "int(id % 50 = 0) AS label"
+    )
+    assert thinned_labels(rows, 19_600, seed=1) == (rows, {0: 19_600, 1: 400})
+    kept, counts = thinned_labels(rows, 2000, seed=1)
+    assert counts == {0: pytest.approx(2000, rel=0.1), 1: 400}
+    assert rows_of(thinned_labels(rows.repartition(3), 2000, seed=1)[0]) == rows_of(kept)
+
+
+def test_a_forest_fitted_on_few_rows_still_scores_all(spark, messy, messy_model, target):
+    bounded = replace(SMALL_FOREST, rows_per_label=20)
+    training.attrition_model_run(spark, messy, target, settings=bounded)
+    few, every = (TableSet(spark, folder).read("predictions") for folder in (target, messy_model))
+    assert rows_of(few.select(KEY)) == rows_of(every.select(KEY)) and rows_of(few) != rows_of(every)
+
+
 def test_the_saved_forest_gives_the_scores_of_the_run(spark, model_folder, scores, predictions):
     forest = ExitModel.load(TableSet(spark, model_folder)).forest
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (200, 10, 42)
