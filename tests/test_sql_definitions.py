@@ -2,8 +2,12 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
+from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tenurescope.jobs import all_jobs
 from tests.support import (
@@ -28,6 +32,25 @@ AS_ON_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+stored_plans = ContextVar("stored_plans")
+
+
+@contextmanager
+def noting_stored_plans():
+    """Add the plan of everything that is written or checkpointed to the thread's `stored_plans`."""
+
+    def noting(step):
+        def noted(rows):
+            if (plans := stored_plans.get(None)) is not None:
+                plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return step(rows)
+
+        return noted
+
+    write, checkpoint = property(noting(DataFrame.write.fget)), noting(DataFrame.checkpoint)
+    with mock.patch.multiple(DataFrame, write=write, checkpoint=checkpoint):
+        yield
+
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def runs(request, spark, sample, messy, empty):
@@ -37,20 +60,22 @@ def runs(request, spark, sample, messy, empty):
     names = sorted({test.callspec.params["name"] for test in tests})
 
     def run(name):
+        stored_plans.set([])
         result = JOBS[name](spark, folder)
-        return result, result.toArrow()
+        return result, result.toArrow(), stored_plans.get()
 
     with configured(spark, AS_ON_A_CLUSTER if folder == messy else {}):
-        with ThreadPoolExecutor(4) as pool:
+        with noting_stored_plans(), ThreadPoolExecutor(4) as pool:
             return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_the_result_is_that_of_the_sql(runs, name):
     folder, outcomes = runs
-    result, rows = outcomes[name].result()
+    result, rows, earlier_plans = outcomes[name].result()
     assert_matches_definition(rows, name, folder)
-    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+    for plan in [*earlier_plans, plan_of(result)]:
+        assert not re.search(UNSCALABLE_STEPS, plan)
 
 
 @pytest.mark.parametrize("name", JOBS)
