@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,6 +44,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """Like `new_folder`, for files that go when a `short_lived_scratch` block around them ends."""
+    folder = new_folder(spark, label)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which fixes their partitions too."""
     shared_folder(rows.sparkSession)
@@ -53,15 +60,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into Parquet, for readers that need only a part or the true size."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    folder = working_folder(spark, "rows")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that `materialize` itself created within it."""
+    """When the block ends, remove the working folders that were created within it."""
     made: list[str] = []
     outer = _made_in_block.set(made)
     try:
@@ -73,6 +79,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def outcome_of(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store what work of several steps comes to, and remove what it stored on the way."""
+    folder = working_folder(spark, "rows")
+    with short_lived_scratch(spark):
+        rows = work()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def spread(stored_rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that lie in too few files, ahead of costly work per row."""
     cores = stored_rows.sparkSession.sparkContext.defaultParallelism

@@ -160,7 +160,8 @@ def test_the_engagement_trend_is_a_least_squares_slope(spark, tmp_path):
 def test_survival_multiplies_up_and_stays_at_zero(spark, tmp_path):
     first = [(2, 1, 0, True), (2, 1, 0, False), (3, 1, 0), (4, 1, 0), (5, 1, 0)]
     later = [(3, 2, 1, True), (4, 2, 1), (4, 3, 5, True), (6, 1, 9), (7, 1, -1, True)]
-    folder = shop(tmp_path, fact_employment=snapshots("tenure_months attrition_flag", *first, *later))
+    fact = snapshots("tenure_months attrition_flag", *first, *later)
+    folder = shop(tmp_path, fact_employment=fact)
     curve = [row[1:] for row in rows_of(trends.tenure_survival_curve(spark, folder))]
     ends = [(5, 1, 1, 1.0, 0.0), (9, 1, 0, 0.0, 0.0)]
     assert_same_rows(curve, [(0, 4, 1, 0.25, 0.75), (1, 2, 1, 0.5, 0.375), *ends])
