@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenurescope.llm.frames import let
 from tenurescope.llm.postings import TERM, PostingsIndex
-from tenurescope.sources.scratch import new_folder
+from tenurescope.sources.scratch import outcome_of, working_folder
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -69,9 +69,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5
 ) -> DataFrame:
     """The rows that `measure_contamination` finds clean, with all their columns."""
-    index = PostingsIndex.build(docs, new_folder(docs.sparkSession, "postings"))
-    verdicts = measure_contamination(index, benchmark, window, least_percent, slop=0)
-    tainted = verdicts.where("contaminated").select("doc_id", "text_hash")
+
+    def find_tainted() -> DataFrame:
+        index = PostingsIndex.build(docs, working_folder(docs.sparkSession, "postings"))
+        verdicts = measure_contamination(index, benchmark, window, least_percent, slop=0)
+        return verdicts.where("contaminated").select("doc_id", "text_hash")
+
+    tainted = outcome_of(docs.sparkSession, find_tainted)
     same_text = F.xxhash64(docs["text"].cast("string")) == tainted["text_hash"]
     return docs.join(tainted, docs["doc_id"].eqNullSafe(tainted["doc_id"]) & same_text, "anti")
 

@@ -19,7 +19,7 @@ from tenurescope.llm.components import connected_components
 from tenurescope.llm.frames import id_and_text
 from tenurescope.llm.minhash import MinHash, link_tile, sketch_documents
 from tenurescope.operators.joins import lookup_join
-from tenurescope.sources.scratch import materialize
+from tenurescope.sources.scratch import materialize, outcome_of
 
 _FULL_SKETCH = ["n_shingles", "shingles", "signature", "bands"]
 
@@ -39,7 +39,19 @@ def near_duplicate_groups(
     document, which links through any of its texts. A row without an id links with nothing: its
     component is null and it is kept. Other columns are ignored; an empty table stays empty.
     """
-    texts = id_and_text(docs)
+    return outcome_of(docs.sparkSession, lambda: _group(id_and_text(docs), settings, tile_shingles))
+
+
+def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
+    """The rows of the documents that `near_duplicate_groups` keeps, with all their columns.
+
+    Of rows that are equal in both `doc_id` and `text`, one stays.
+    """
+    dropped = near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+
+
+def _group(texts: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame:
     sketches = materialize(sketch_documents(texts, settings, ["n_shingles", "set_key", "bands"]))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     nodes = linkable.groupBy("set_key").agg(
@@ -66,15 +78,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows of the documents that `near_duplicate_groups` keeps, with all their columns.
-
-    Of rows that are equal in both `doc_id` and `text`, one stays.
-    """
-    dropped = near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "anti").dropDuplicates(["doc_id", "text"])
-
-
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of every `bucket` that has several, with the bucket's `leader`.
 

@@ -81,11 +81,15 @@ def test_large_families_and_shared_boilerplate_never_reach_the_tiles(spark):
     draw, base, banner = random.Random(3), prose(1, 200), prose(2, 100)
     texts = [edited(base, 1, draw) for _ in range(1000)] + [prose(4, 50)] * 1000
     texts += [banner + prose(n, 40) for n in range(100, 1100)]
-    spy = mock.Mock(wraps=near_duplicates._tile_links)
-    with mock.patch.object(near_duplicates, "_tile_links", spy):
+    tile_links = near_duplicates._tile_links
+
+    def with_nothing_to_do(nodes, *settings):
+        assert nodes.isEmpty()
+        return tile_links(nodes, *settings)
+
+    with mock.patch.object(near_duplicates, "_tile_links", with_nothing_to_do):
         groups = near_duplicate_groups(documents(spark, enumerate(map(text_of, texts))))
     assert groups.where("kept").count() == 1002
-    assert spy.call_args.args[0].isEmpty()
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
