@@ -16,13 +16,18 @@ sought AS (
     FROM split
     WHERE doc_id IS NULL AND len(words) > 0
 ),
-runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM split, (SELECT DISTINCT width FROM sought)
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM split
     WHERE doc_id IS NOT NULL
 ),
+runs AS (
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS run
+    FROM placed, (SELECT DISTINCT width FROM sought)
+    WINDOW ahead AS (
+        PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+),
 hits AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
     FROM runs JOIN sought USING (run)

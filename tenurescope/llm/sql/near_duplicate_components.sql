@@ -4,16 +4,24 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 3], ' ')
-                                  FOR i IN range(1, greatest(len(words) - 2, 2))
-                                  IF len(words) > 0]) AS shingles
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM split
 ),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place = 1 OR place + 3 <= n_words
+),
+sizes AS (
+    SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
+),
 held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    FROM shingles JOIN sizes USING (doc_id)
 ),
-links AS (
+links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM held AS a JOIN held AS b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -24,5 +32,7 @@ reach(doc_id, reached) AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id,
+       doc_id = component_id AS kept
+FROM reach LEFT JOIN sizes USING (doc_id)
+GROUP BY doc_id, size

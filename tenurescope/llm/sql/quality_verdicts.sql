@@ -1,12 +1,12 @@
 WITH stop AS (
-    SELECT flatten([[w, upper(w[1]) || w[2:], upper(w)] FOR w IN [
+    SELECT unnest(flatten([[w, upper(w[1]) || w[2:], upper(w)] FOR w IN [
         'a', 'al', 'als', 'an', 'and', 'are', 'as', 'at', 'au', 'auf', 'avec', 'be', 'by', 'ce',
         'con', 'dans', 'das', 'de', 'del', 'dem', 'den', 'der', 'des', 'die', 'du', 'ein', 'eine',
         'el', 'en', 'es', 'est', 'et', 'for', 'from', 'für', 'have', 'il', 'im', 'in', 'is', 'ist',
         'it', 'la', 'las', 'le', 'les', 'lo', 'los', 'mit', 'ne', 'nicht', 'no', 'not', 'of', 'on',
         'or', 'par', 'para', 'pas', 'por', 'pour', 'que', 'qui', 'se', 'sich', 'su', 'sur', 'that',
         'the', 'this', 'to', 'un', 'una', 'und', 'une', 'von', 'was', 'with', 'y', 'zu'
-    ]]) AS spellings
+    ]])) AS spelling
 ),
 split AS (
     SELECT doc_id, coalesce(text, '') AS body,
@@ -14,11 +14,23 @@ split AS (
            [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM split
 ),
+windows AS (
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS run
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place + 4 <= n_words
+),
+tallies AS (
+    SELECT doc_id, count(*) FILTER (word IN (FROM stop)) AS stops,
+           count(*) FILTER (word = previous) AS stutters
+    FROM (SELECT *, lag(word) OVER (PARTITION BY doc_id ORDER BY place) AS previous FROM placed)
+    GROUP BY doc_id
+),
 repeats AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ),
@@ -33,11 +45,10 @@ measured AS (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n_covered, 0) AS n_repeat_words,
-           len([w FOR w IN words IF list_contains(spellings, w)]) AS n_stop_words,
-           len([i FOR i IN range(1, len(words)) IF words[i] = words[i + 1]]) AS n_stutters,
+           coalesce(stops, 0) AS n_stop_words, coalesce(stutters, 0) AS n_stutters,
            len([l FOR l IN lines IF regexp_matches(l, '^[\s\v]*[-*•][\s\v]')]) AS n_bullets,
            len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipses
-    FROM split LEFT JOIN covered USING (doc_id), stop
+    FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN tallies USING (doc_id)
 ),
 judged AS (
     SELECT *, concat_ws(',',

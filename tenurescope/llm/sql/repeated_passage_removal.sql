@@ -3,12 +3,15 @@ WITH split AS (
     FROM documents
 ),
 placed AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM split
 ),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)]) AS run
-    FROM split
+    SELECT doc_id, place AS start, md5(string_agg(word, ' ') OVER ahead) AS run
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY place + 49 <= n_words
 ),
 repeats AS (
     SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run)
