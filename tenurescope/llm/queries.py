@@ -12,7 +12,7 @@ from tenurescope.llm.frames import id_and_text, words_of
 from tenurescope.llm.lexicon_fitting import fit_lexicon
 from tenurescope.llm.licences import scan_licences
 from tenurescope.llm.minhash import MinHash
-from tenurescope.llm.mixing import mix_sources
+from tenurescope.llm.mixing import Mixture, mix_sources
 from tenurescope.llm.near_duplicates import near_duplicate_groups
 from tenurescope.llm.postings import PostingsIndex
 from tenurescope.llm.quality import BASE_RULES, judge_quality
@@ -25,6 +25,7 @@ from tenurescope.sources.scratch import materialize, new_folder, spread
 
 SHARDS = 8
 TOXIC_FROM = 0.7
+TRAINING_MIX = Mixture(entropy=0.99, max_repeats=2, budget=0.8)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,10 +89,10 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every draw of a mix as large as the corpus, with the shares of its sources flattened."""
+    """Every draw of a mix of four fifths of the corpus's words, its sources' shares flattened."""
     n_tokens = F.size(words_of("text")).alias("n_tokens")
     counted = materialize(_documents(spark, folder).select("doc_id", "source", n_tokens))
-    return mix_sources(counted, tokens=F.col("n_tokens"))
+    return mix_sources(counted, TRAINING_MIX, tokens=F.col("n_tokens"))
 
 
 def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
