@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever else these ar
 table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenurescope.llm.contamination import drop_contaminated
@@ -12,9 +14,9 @@ from tenurescope.llm.frames import unpack_row, whole_row
 from tenurescope.llm.mixing import mix_sources
 from tenurescope.llm.near_duplicates import drop_near_duplicates
 from tenurescope.llm.quality import judge_quality
-from tenurescope.llm.queries import SHARDS, read_table
+from tenurescope.llm.queries import SHARDS, TRAINING_MIX, read_table
 from tenurescope.llm.sharding import assign_shards, regular_tree
-from tenurescope.sources.scratch import new_folder, short_lived_scratch, spread
+from tenurescope.sources.scratch import outcome_of, spread
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +41,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, at most twice, for the same total of words.
+    """Thin out large sources and repeat small ones, at most twice, to four fifths of the words.
 
     A row comes back once for each time it is drawn. Rows without words go; null is a source.
     """
-    return unpack_row(mix_sources(docs.select(whole_row(), "doc_id", "source", "text")))
+    drawn = mix_sources(docs.select(whole_row(), "doc_id", "source", "text"), TRAINING_MIX)
+    return unpack_row(drawn)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +67,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is stored as Parquet for the next to read."""
+    """Apply the stages to the folder's documents, storing each as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with short_lived_scratch(spark):
-            kept = stage(spark, spread(docs), sf_dir)
-            kept.write.parquet(folder)
-        docs = spark.read.schema(kept.schema).parquet(folder)
+    for _, stage in STAGES:
+        docs = outcome_of(spark, partial(stage, spark, spread(docs), sf_dir))
     return docs
