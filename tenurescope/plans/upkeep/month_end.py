@@ -11,7 +11,6 @@ from tenurescope.functions.cases import first_match
 from tenurescope.functions.exact import decimals_as_doubles
 from tenurescope.operators.merging import stored_copy
 from tenurescope.operators.profiles import current_staff
-from tenurescope.plans.modeling.forest import ExitModel
 from tenurescope.plans.modeling.scoring import current_scores
 from tenurescope.plans.modeling.training import saved_model
 from tenurescope.plans.reporting.views import register_views
@@ -53,12 +52,11 @@ def month_end_run(
     """
     given = Warehouse(spark, folder)
     tables = stored_copy(given, target, *filter(given.has, WAREHOUSE_TABLES))
-    if not model_folder and "forest" in tables:
-        model_folder = tables.folder
-    model = saved_model(given, model_folder, report_date)
-
     this_run = given.fingerprint(["hr_feed"], sorted(months), report_date)
     run, done = tables.notes.get(PROGRESS, (None, 0))
+    if run == this_run and not model_folder and "forest" in tables:
+        model_folder = tables.folder
+    model = saved_model(given, model_folder, report_date)
     if run != this_run:
         before = current_staff(Warehouse(spark, tables.folder), report_date)
         tables.replace(PREVIOUS_TIERS, before.select("employee_id", "risk_tier"))
