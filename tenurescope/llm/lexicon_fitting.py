@@ -1,6 +1,6 @@
 """Learning the entries and weights of a toxicity lexicon from labelled documents."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -34,7 +34,8 @@ def fit_lexicon(
 
     At most `max_examples` labels are used, chosen by a hash of the id. Spark counts the words and
     word stems of their texts, and proposes the `max_entries` that lean most towards toxic ones.
-    A sparse logistic regression on the hits then weighs them, and drops those that add nothing.
+    A sparse logistic regression on the hits, in which both classes count alike, then weighs them
+    and drops those that add nothing.
 
     Null ids and labels are left out. Equal texts count once, and as toxic if any label says so.
     Without examples of both classes, `start` is returned as it is.
@@ -91,27 +92,43 @@ def _leaning_entries(examples: DataFrame, n_toxic: int, n_clean: int, most: int)
     return [row.entry for row in best.collect()]
 
 
+def _distinct_hits(trial: Lexicon, examples: list[tuple]) -> dict[str, list[tuple[int, float]]]:
+    """Each entry's examples with its scaled hits there.
+
+    Of a word and its stems that hit exactly alike, only one is kept: the weightiest in the trial
+    lexicon, or else the longest stem.
+    """
+    found = defaultdict(list)
+    for row, (_, n_words, hits) in enumerate(examples):
+        for entry, count in hits:
+            found[entry].append((row, count / length_scale(n_words)))
+    best_last = sorted(found, key=lambda entry: (trial.weights[entry], len(entry), entry))
+    chosen = {tuple(found[entry]): entry for entry in best_last}
+    return {entry: found[entry] for entry in chosen.values()}
+
+
 def _weigh(trial: Lexicon, examples: list[tuple]) -> Lexicon:
     """Fit an L1 logistic regression in which no weight falls below the trial lexicon's.
 
     This is accelerated projected gradient descent. Each weight has a step of its own, from a
     bound on its curvature. The last weight is the bias.
     """
-    columns = {entry: number for number, entry in enumerate(trial.weights)}
-    cells = [(row, len(columns), 1.0) for row in range(len(examples))]
-    for row, (_, n_words, hits) in enumerate(examples):
-        cells += [(row, columns[entry], count / length_scale(n_words)) for entry, count in hits]
-    row, column, value = map(np.array, zip(*cells))
+    hits = _distinct_hits(trial, examples)
+    columns = [*hits.values(), [(row, 1.0) for row in range(len(examples))]]
+    cells = [(number, *cell) for number, own in enumerate(columns) for cell in own]
+    column, row, value = map(np.array, zip(*cells))
     labels = np.array([example[0] for example in examples])
+    balance = np.where(labels, 1 / labels.mean() - 1, 1)
 
-    floor = np.array([*trial.weights.values(), -np.inf])
-    penalty = np.append(np.full(len(columns), _PENALTY), 0)
-    curvature = np.bincount(column, value**2 * np.bincount(row)[row]) / 4 + 1e-9
+    floor = np.array([*(trial.weights[entry] for entry in hits), -np.inf])
+    penalty = np.append(np.full(len(hits), _PENALTY), 0)
+    curvature = np.bincount(column, value**2 * (balance * np.bincount(row))[row]) / 4
     weights = ahead = np.maximum(floor, 0)
     for step in range(_STEPS):
-        errors = (1 + np.tanh(np.bincount(row, value * ahead[column]) / 2)) / 2 - labels
-        gradient = np.bincount(column, value * errors[row]) + penalty
+        chances = (1 + np.tanh(np.bincount(row, value * ahead[column]) / 2)) / 2
+        gradient = np.bincount(column, value * (balance * (chances - labels))[row]) + penalty
         moved = np.maximum(ahead - gradient / curvature, floor)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    kept = {entry: weight for entry, weight in zip(columns, weights.tolist()) if weight}
+    fitted = {**trial.weights, **dict(zip(hits, weights.tolist()))}
+    kept = {entry: weight for entry, weight in fitted.items() if weight}
     return replace(trial, weights=kept, bias=float(weights[-1]))
