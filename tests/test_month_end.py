@@ -3,15 +3,47 @@
 import csv
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tenurescope.plans.modeling.scoring import monthly_risk_scoring
 from tenurescope.plans.upkeep.month_end import SCORE_EXPORT, month_end_run
-from tenurescope.sources.schema import WAREHOUSE_TABLES
+from tenurescope.sources.schema import SCHEMAS, WAREHOUSE_TABLES
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 from tests.messy import messy_tables
-from tests.support import calendar, rows_of, stopped_before_publishing, tuples, write_warehouse
+from tests.support import (
+    assert_same_rows,
+    calendar,
+    definitions,
+    rows_of,
+    stopped_before_publishing,
+    tuples,
+    write_warehouse,
+)
+
+# The steps' own SQL definitions, each applied to the tables that the one before left.
+STEPS_IN_SQL = """
+    CREATE TABLE earlier AS {current_staff};
+    UPDATE fact_employment AS f
+    SET overtime_hours = c.overtime_hours, pto_hours_used = c.pto_hours_used,
+        performance_rating = c.performance_rating, attrition_flag = c.attrition_flag
+    FROM ({fact_correction_merge}) AS c WHERE f.employment_sk = c.employment_sk;
+    CREATE TABLE merged AS {pay_history_merge};
+    DELETE FROM dim_compensation;
+    INSERT INTO dim_compensation FROM merged;
+    CREATE TABLE closed AS {snapshot_month_close};
+    INSERT INTO dim_date (date_id, full_date)
+    SELECT (SELECT max(date_id) FROM dim_date) + n, make_date(2026, n, 1) FROM range(1, 4) AS t(n);
+    INSERT INTO fact_employment BY NAME
+    SELECT closed.* EXCLUDE (snapshot_month), department_id, store_id, manager_id,
+           date_id AS snapshot_date_id, true AS is_active
+    FROM closed JOIN dim_employee USING (employee_id) JOIN dim_date ON full_date = snapshot_month;
+    SELECT employee_id, earlier.risk_tier, later.employment_sk, later.pay_band_position::DOUBLE,
+           later.risk_tier
+    FROM earlier FULL JOIN ({current_staff}) AS later USING (employee_id)
+    ORDER BY employee_id
+"""
 
 
 @pytest.fixture
@@ -71,6 +103,16 @@ def test_each_step_builds_on_the_last(spark, shop, messy_model, target):
     assert exported == {score[0]: score[4] for score in scores}
 
 
+def test_the_tiers_are_those_of_the_steps_sql(spark, sample, messy_model):
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.sql(f"CREATE TABLE {name} AS FROM '{sample(0.01)}/{name}.parquet'")
+        expected = connection.sql(STEPS_IN_SQL.format(**definitions())).fetchall()
+    moved = rows_of(month_end_run(spark, sample(0.01), model_folder=messy_model))
+    assert_same_rows([row[:5] for row in moved], expected)
+    assert all((row[5] == "removed") == (row[6] is None) for row in moved)
+
+
 def test_stops_and_reruns_in_place_equal_one_clean_run(spark, messy, messy_model, tmp_path, target):
     def outcome(folder, stored):
         moved = rows_of(month_end_run(spark, folder, stored, messy_model))

@@ -212,6 +212,17 @@ def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
     assert [is_there(rows) for rows in (before, inside, table)] == [True, False, True]
 
 
+def test_only_the_outcome_of_stored_work_remains(spark):
+    def work():
+        step = scratch.materialize(spark.range(3))
+        made.extend(step.inputFiles())
+        return step
+
+    made = []
+    assert scratch.outcome_of(spark, work).count() == 3
+    assert made and not any(Path(urlparse(name).path).exists() for name in made)
+
+
 def test_a_cluster_is_never_given_a_local_folder_or_database():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
