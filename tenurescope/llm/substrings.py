@@ -2,7 +2,7 @@
 
 Documents are dealt into blocks of bounded size. Each block sketches its windows, and the blocks'
 sketches are merged. A count-min sketch never counts too low, so a window that it estimates at 1
-is unique. Only the others are grouped exactly, by a 128-bit fingerprint.
+is unique. Only the others are grouped exactly, by a 96-bit fingerprint.
 
 A sketch of fixed size would fill up on a large corpus. This one grows with the corpus and is cut
 into shards, each merged and consulted by one task, so it is never collected or broadcast.
@@ -27,7 +27,9 @@ _DEPTH, _COLUMN_BITS, _MOST_LINE_BITS = 3, 5, 17
 _WINDOWS_PER_LINE, _BYTES_PER_WORD, _BYTES_PER_ROW = 8, 6, 32
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_CANDIDATES = "block int, start int, doc_id long, high long, low long, beaten boolean"
+_CANDIDATES = (
+    "block int, doc_id long, high long, low int, start int, more_starts array<int>, beaten boolean"
+)
 _RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<array<long>>"
 
 
@@ -98,10 +100,10 @@ def remove_repeated_passages(
     removed = (
         candidates.withColumn("first_id", F.min("doc_id").over(rivals))
         .where(F.col("beaten") | (F.col("doc_id") > F.col("first_id")))
-        .select("block", "start")
+        .select("block", "start", "more_starts")
     )
     return blocks.cogroup(removed.groupBy("block")).applyInArrow(
-        lambda rows, starts: _cut(rows, starts["start"].to_numpy(), window), _RESULT
+        lambda rows, windows: _cut(rows, windows, window), _RESULT
     )
 
 
@@ -154,28 +156,34 @@ def _keep_repeated(sketches: pa.Table) -> pa.Table:
 
 
 def _candidates(rows: pa.Table, repeated: pa.Table, width: int, sketch: CountMin) -> pa.Table:
-    """The block's windows that may be repeats; `beaten` if a smaller id in the block has one."""
+    """Each id's windows that may be repeats; `beaten` if a smaller id here has the same."""
     windows = _windows(rows, width, lanes=2)
     probes, senders = _probes(repeated)
     suspects = repeated["shard"].to_numpy().astype(np.uint64)[senders] << 32 | probes
     chosen = np.flatnonzero(pc.is_in(sketch.addresses(windows[2]), pa.array(suspects)))
     chosen = chosen[np.lexsort([lane[chosen] for lane in windows[2:]])]
     starts, ids, high, low = (column[chosen] for column in windows)
-    firsts = run_starts(high, low)
+    low, starts = low.astype(np.int32), starts.astype(np.int32)
+    firsts = run_starts(high, low, ids)
+    more_starts = lists_from(np.delete(starts, firsts), firsts - np.arange(len(firsts)))
+    beaten = np.ones(len(firsts), bool)
+    beaten[run_starts(high[firsts], low[firsts])] = False
     return pa.table(
         {
-            "block": pa.repeat(rows["block"][0], len(chosen)),
-            "start": starts.astype(np.int32),
-            "doc_id": ids,
-            "high": high.view(np.int64),
-            "low": low.view(np.int64),
-            "beaten": ids > ids[firsts].repeat(np.diff(firsts, append=len(ids))),
+            "block": pa.repeat(rows["block"][0], len(firsts)),
+            "doc_id": ids[firsts],
+            "high": high[firsts].view(np.int64),
+            "low": low[firsts],
+            "start": starts[firsts],
+            "more_starts": pc.if_else(np.diff(firsts, append=len(ids)) > 1, more_starts, None),
+            "beaten": beaten,
         }
     )
 
 
-def _cut(rows: pa.Table, starts: np.ndarray, width: int) -> pa.Table:
-    """The block's documents without the words of the windows that begin at `starts`."""
+def _cut(rows: pa.Table, windows: pa.Table, width: int) -> pa.Table:
+    """The block's documents without the words of the given windows."""
+    starts = np.append(windows["start"], pc.list_flatten(windows["more_starts"]))
     rows = _in_order(rows)
     words = Words(rows["text"])
     steps = np.zeros(len(words.rows) + 1, np.int8)
