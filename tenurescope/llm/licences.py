@@ -34,8 +34,8 @@ def scan_licences(
     template, and then to the first identifier.
 
     Two bounds save work and lose no match. A template is tried only on passages whose number of
-    bigrams allows the threshold. And a text is cut into passages only if it has one of the words
-    that no match can do without.
+    bigrams allows the threshold. And a text is cut into passages only if it has one of the
+    bigrams that no match can do without.
 
     Every row is scanned alone and whole, with no shuffle, so repeated rows get equal results and
     an empty table stays empty. Null, empty and one-word texts match nothing. Other columns pass
@@ -46,7 +46,7 @@ def scan_licences(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     passages = F.concat(F.array(text), *[F.split(text, end) for end in _PASSAGE_ENDS])
     matches = F.transform(F.array_distinct(passages), lambda one: _match(one, table, threshold))
-    has_cue = F.arrays_overlap(_tokens(text), constant(cues, "array<string>"))
+    has_cue = F.arrays_overlap(_bigrams(text), constant(cues, "array<string>"))
     ranked = F.when(has_cue, F.sort_array(F.array_compact(matches))).otherwise(F.array())
     # Coming from a generator, the matches are not computed again for a later filter.
     scanned = docs.select(whole_row(), F.explode(F.array(ranked)).alias("matches"))
@@ -61,10 +61,10 @@ def scan_licences(
 
 
 def _compile(templates: Sequence[Template], threshold: Fraction) -> tuple[list[dict], list[str]]:
-    """Each template's bigrams and size bounds, and words of which every match holds one.
+    """Each template's bigrams and size bounds, and the cues: bigrams of which any match has one.
 
     With t the threshold, a match shares at least t / (2 - t) of a template's bigrams. So it holds
-    one of any more than the rest, and those with the longest words are taken as the rarest.
+    one of any more than the rest, and the longest are taken as the rarest.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -74,27 +74,26 @@ def _compile(templates: Sequence[Template], threshold: Fraction) -> tuple[list[d
         text = text.lower()
         for variant, spelling in _SPELLINGS.items():
             text = text.replace(variant, spelling)
-        pairs = sorted(set(pairwise(regex.findall(_TOKEN, text))))
-        if not pairs:
+        bigrams = sorted({" ".join(pair) for pair in pairwise(regex.findall(_TOKEN, text))})
+        if not bigrams:
             raise ValueError(f"A template of {licence} has fewer than two words.")
-        fewest, most = math.ceil(len(pairs) * ratio), math.floor(len(pairs) / ratio)
-        longer_words = sorted((max(pair, key=len) for pair in pairs), key=len, reverse=True)
-        cues.update(longer_words[: len(pairs) - fewest + 1])
-        bigrams = [" ".join(pair) for pair in pairs]
+        fewest, most = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
+        cues.update(sorted(bigrams, key=len)[fewest - 1 :])
         compiled.append({"licence": licence, "bigrams": bigrams, "fewest": fewest, "most": most})
     return compiled, sorted(cues)
 
 
-def _tokens(text: Column) -> Column:
+def _bigrams(text: Column) -> Column:
+    """Every two adjacent words of the normalised text, repeats included."""
+
+    def pairs(words: Column) -> Column:
+        seconds = F.slice(words, 2, F.size(words))
+        return F.transform(seconds, lambda second, i: F.concat_ws(" ", words[i], second))
+
     text = F.lower(text)
     for variant, spelling in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def _bigrams(tokens: Column) -> Column:
-    seconds = F.slice(tokens, 2, F.size(tokens))
-    return F.array_distinct(F.transform(seconds, lambda word, i: F.concat_ws(" ", tokens[i], word)))
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), pairs)
 
 
 def _match(passage: Column, templates: Column, threshold: float) -> Column:
@@ -114,4 +113,4 @@ def _match(passage: Column, templates: Column, threshold: float) -> Column:
         compared = F.transform(fitting, compare)
         return F.array_min(F.filter(compared, lambda one: -one.minus_dice >= threshold))
 
-    return let(let(_tokens(passage), _bigrams), best)
+    return let(F.array_distinct(_bigrams(passage)), best)
