@@ -41,7 +41,8 @@ def warehouse_full_refresh(
     """
     records, tables = Warehouse(spark, folder).csv_records, TableSet(spark, target)
     landed = land_records(records, list(WAREHOUSE_TABLES), tables.new_artifact("landed_records"))
-    return _refresh(tables, {one.table: one.read(spark) for one in landed})
+    typed = side_by_side(spark, [partial(one.read, spark) for one in landed])
+    return _refresh(tables, dict(zip(WAREHOUSE_TABLES, typed)))
 
 
 def refresh_from_csv_files(
@@ -83,22 +84,26 @@ def _refresh(tables: TableSet, typed: Mapping[str, DataFrame]) -> DataFrame:
         own = judged.where((F.col("target_table") == name) & (verdict == "sound"))
         return conform(own.select(f"{name}.*"), name)
 
-    results = {name: sound(name) for name in WAREHOUSE_TABLES}
-    employees = {"dim_employee": results["dim_employee"]}
-    rounded = judged.where(verdict == "rounded")
-    results |= {
-        "fact_employment": by_month(results["fact_employment"]),
-        QUARANTINE: _rejected(judged),
-        ROUNDED_RECORDS: rounded.select("target_table", "records", "csv_text"),
-        UNRESOLVED_REFERENCES: keys.dangling_references(employees, results.get),
-    }
-    side_by_side(tables.spark, [partial(tables.replace, *result) for result in results.items()])
+    def result(name: str) -> DataFrame:
+        if name == QUARANTINE:
+            return _rejected(judged)
+        if name == ROUNDED_RECORDS:
+            return judged.where(verdict == "rounded").select("target_table", "records", "csv_text")
+        if name == UNRESOLVED_REFERENCES:
+            return keys.dangling_references({"dim_employee": sound("dim_employee")}, sound)
+        return by_month(sound(name)) if name == "fact_employment" else sound(name)
+
+    def store(name: str) -> tuple[str, DataFrame]:
+        return name, tables.replace(name, result(name))
+
+    names = [*WAREHOUSE_TABLES, QUARANTINE, ROUNDED_RECORDS, UNRESOLVED_REFERENCES]
+    written = dict(side_by_side(tables.spark, [partial(store, name) for name in names]))
     # What other jobs remember about the tables that were replaced no longer holds.
     tables.forget(DERIVED_EXITS)
     tables.forget(EARLY_SNAPSHOTS)
     tables.notes.pop(PROGRESS, None)
     tables.publish()
-    return _load_counts(tables, judged.where(verdict != "rounded"))
+    return _load_counts(written, judged.where(verdict != "rounded"))
 
 
 def _distinct_records(typed: Mapping[str, DataFrame]) -> DataFrame:
@@ -169,18 +174,18 @@ def _rejected(judged: DataFrame) -> DataFrame:
     )
 
 
-def _load_counts(tables: TableSet, records: DataFrame) -> DataFrame:
+def _load_counts(written: Mapping[str, DataFrame], records: DataFrame) -> DataFrame:
     """Count what was read, what the tables now hold and what the quarantine holds, separately."""
     tallies = [
-        tables.read(QUARANTINE).select("target_table", "reason", "records"),
+        written[QUARANTINE].select("target_table", "reason", "records"),
         records.select("target_table", F.lit("records"), "records"),
-        *[tables.read(n).select(F.lit(n), F.lit("loaded"), F.lit(1)) for n in WAREHOUSE_TABLES],
+        *[written[n].select(F.lit(n), F.lit("loaded"), F.lit(1)) for n in WAREHOUSE_TABLES],
     ]
     reason, amount = F.col("reason"), F.col("records")
     counts = [
         F.sum(F.when(reason == name, amount).otherwise(0)).alias(name)
         for name in ("records", "loaded", *REJECTIONS)
     ]
-    none_yet = tables.spark.tvf.explode(F.lit(list(WAREHOUSE_TABLES)))
+    none_yet = records.sparkSession.tvf.explode(F.lit(list(WAREHOUSE_TABLES)))
     tallies.append(none_yet.select("col", F.lit("records"), F.lit(0)))
     return reduce(DataFrame.union, tallies).groupBy("target_table").agg(*counts)

@@ -168,10 +168,11 @@ def _typed(texts: DataFrame, table: str) -> DataFrame:
     decimals = [f for f in converted if isinstance(f.dataType, DecimalType)]
     roundings = [loses_places(F.col(f.name), f.dataType) for f in decimals]
     is_malformed = reduce(or_, misfits, F.col("is_malformed"))
-    return texts.withColumns(values).select(
+    checked = texts.withColumns(values).withColumn("is_malformed", is_malformed)
+    return checked.select(
         *[F.col(f"_{f.name}").alias(f.name, metadata=f.metadata) for f in SCHEMAS[table]],
-        is_malformed.alias("is_malformed"),
-        (~is_malformed & reduce(or_, roundings, F.lit(False))).alias("is_rounded"),
+        "is_malformed",
+        (~F.col("is_malformed") & reduce(or_, roundings, F.lit(False))).alias("is_rounded"),
         sum(lost_dates, F.lit(0)).alias("bad_dates"),
         *[name for name in texts.columns if name not in (*SCHEMAS[table].names, "is_malformed")],
     )
