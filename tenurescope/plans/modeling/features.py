@@ -162,8 +162,9 @@ def feature_matrix(
     Categories are numbered in code point order, overtime is capped at its 99th percentile, and
     gaps are filled. What was fitted for that is saved in `target`.
     """
-    extract = training_rows(Warehouse(spark, folder), report_date)
-    preparation, tables = _fit_on_few_columns(extract), TableSet(spark, target)
+    needed = [*ROW_KEY, *NUMERIC_DEFAULTS, *CATEGORIES, "attrition_flag"]
+    extract = materialize(training_rows(Warehouse(spark, folder), report_date).select(needed))
+    preparation, tables = Preparation.fit(extract), TableSet(spark, target)
     if "forest" in tables:
         raise ValueError(f"{tables.folder} holds a model, which needs its own preparation.")
     preparation.save(tables)
@@ -185,16 +186,12 @@ def serving_features(
     if model_folder:
         preparation = Preparation.load(TableSet(spark, model_folder))
     else:
-        preparation = _fit_on_few_columns(training_rows(wh, report_date))
+        fitted_on = [*CATEGORIES, "overtime_hours", "pay_band_position"]
+        preparation = Preparation.fit(materialize(training_rows(wh, report_date).select(fitted_on)))
     newest = profiles.with_pay_features(profiles.latest_paid_snapshots(wh, wh.fact), report_date)
     return preparation.apply(newest).select("employee_id", "employment_sk", "prepared.*")
 
 
-def _fit_on_few_columns(extract: DataFrame) -> Preparation:
-    fitted_on = extract.select(*CATEGORIES, "overtime_hours", "pay_band_position")
-    return Preparation.fit(materialize(fitted_on))
-
-
 def _category(name: str) -> Column:
     return F.coalesce(name, F.lit(NULL_CATEGORY))
 
