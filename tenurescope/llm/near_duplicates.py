@@ -8,7 +8,7 @@ never listed:
 2. Each member of a bucket is compared with its leader only. That joins most near copies.
 3. A bucket is finished when its other members are all in one part. In the open buckets, a node
    that has too few shingles in common with all other parts together cannot link to any of them.
-   That clears the large buckets that shared boilerplate makes.
+   That clears the large buckets that shared boilerplate makes, and the strays of large families.
 4. What is left is compared in tiles of bounded size, which return only links that join parts.
 """
 
@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 def _group(texts: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame:
     sketches = materialize(sketch_documents(texts, settings, ["n_shingles", "set_key", "bands"]))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    nodes = linkable.groupBy("set_key").agg(
+    nodes = linkable.groupBy("set_key", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.count("*").alias("n")
     )
     copies = lookup_join(linkable, nodes.where("n > 1").select("set_key", "node"), "set_key")
@@ -79,15 +79,16 @@ def _group(texts: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each `node` of every `bucket` that has several, with the bucket's `leader`.
+    """Each `node` of every `bucket` that has several, with its `leader` and `smallest` set.
 
     The leader is the member with most company over all its buckets. In a family of near copies
     that is the most typical text, which most of the others resemble.
     """
-    seats = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = lookup_join(seats, seats.groupBy("bucket").count().where("count > 1"), "bucket")
-    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    ranked = materialize(shared.select("bucket", "node", company))
+    seats = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    sizes = seats.groupBy("bucket").agg(F.count("*"), F.min("n_shingles"))
+    shared = lookup_join(seats, sizes.toDF("bucket", "n", "smallest").where("n > 1"), "bucket")
+    company = F.sum("n").over(Window.partitionBy("node")).alias("company")
+    ranked = materialize(shared.select("bucket", "node", "smallest", company))
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("leader"))
     return lookup_join(ranked.drop("company"), leaders, "bucket")
 
@@ -124,18 +125,27 @@ def _open_nodes(followers: DataFrame, parts: DataFrame) -> DataFrame:
     nodes = (
         lookup_join(seats, unfinished, "bucket")
         .groupBy("node", "part")
-        .agg(F.max("leader").node.alias("leader"), F.collect_set("bucket").alias("buckets"))
+        .agg(
+            F.max("leader").node.alias("leader"),
+            F.min("smallest").alias("smallest"),
+            F.collect_set("bucket").alias("buckets"),
+        )
     )
     return with_part(nodes, "leader", "cell").drop("leader")
 
 
 def _able_to_cross(nodes: DataFrame, settings: MinHash) -> DataFrame:
-    """The nodes with enough shingles that also occur in other parts to link to one of them."""
+    """The nodes with enough shingles that also occur in other parts to link to one of them.
+
+    At best, a partner has all of those, and is no larger than the smallest set of their buckets.
+    """
     held = nodes.select("node", "part", F.explode("shingles").alias("shingle"))
     crosses = (F.min("part") != F.max("part")).alias("crosses")
     crossing = held.groupBy("shingle").agg(crosses).where("crosses")
     counts = lookup_join(held, crossing, "shingle").groupBy("node").count()
-    return nodes.join(counts, "node").where(settings.is_reached(F.col("count"), nodes.n_shingles))
+    common = F.col("count")
+    least_union = F.col("n_shingles") + F.greatest("smallest", common) - common
+    return nodes.join(counts, "node").where(settings.is_reached(common, least_union))
 
 
 def _tile_links(nodes: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame:

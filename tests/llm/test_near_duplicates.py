@@ -77,10 +77,11 @@ def test_families_chains_and_boilerplate_group_as_all_pairs_would(spark, tile_sh
     assert rows_of(groups) == groups_by_brute_force(texts)
 
 
-def test_large_families_and_shared_boilerplate_never_reach_the_tiles(spark):
+def test_large_families_their_strays_and_boilerplate_never_reach_the_tiles(spark):
     draw, base, banner = random.Random(3), prose(1, 200), prose(2, 100)
     texts = [edited(base, 1, draw) for _ in range(1000)] + [prose(4, 50)] * 1000
     texts += [banner + prose(n, 40) for n in range(100, 1100)]
+    texts += [base[:170] + prose(n, 30) for n in range(2000, 2100)]
     tile_links = near_duplicates._tile_links
 
     def with_nothing_to_do(nodes, *settings):
@@ -89,7 +90,7 @@ def test_large_families_and_shared_boilerplate_never_reach_the_tiles(spark):
 
     with mock.patch.object(near_duplicates, "_tile_links", with_nothing_to_do):
         groups = near_duplicate_groups(documents(spark, enumerate(map(text_of, texts))))
-    assert groups.where("kept").count() == 1002
+    assert groups.where("kept").count() == 1102
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
