@@ -168,7 +168,7 @@ def _candidates(rows: pa.Table, repeated: pa.Table, width: int, sketch: CountMin
     more_starts = lists_from(np.delete(starts, firsts), firsts - np.arange(len(firsts)))
     beaten = np.ones(len(firsts), bool)
     beaten[run_starts(high[firsts], low[firsts])] = False
-    return pa.table(
+    candidates = pa.table(
         {
             "block": pa.repeat(rows["block"][0], len(firsts)),
             "doc_id": ids[firsts],
@@ -179,6 +179,8 @@ def _candidates(rows: pa.Table, repeated: pa.Table, width: int, sketch: CountMin
             "beaten": beaten,
         }
     )
+    # In text order, neighbours share their id, which makes the shuffle compress better.
+    return candidates.sort_by("start")
 
 
 def _cut(rows: pa.Table, windows: pa.Table, width: int) -> pa.Table:
