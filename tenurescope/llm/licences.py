@@ -19,7 +19,9 @@ _SPELLINGS = {"licence": "license"}
 # What ends a paragraph, a line and a sentence.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
 
-_COMPILED = "array<struct<licence: string, bigrams: array<string>, fewest: int, most: int>>"
+_COMPILED = (
+    "array<struct<licence: string, bigrams: array<string>, n_words: int, fewest: int, most: int>>"
+)
 
 
 def scan_licences(
@@ -29,13 +31,17 @@ def scan_licences(
 
     The whole text and each of its paragraphs, lines and sentences is normalised and compared
     with the templates. A passage matches the template with the highest Dice coefficient, if that
-    reaches `threshold`. Added are the sorted `licences` of all matches, and the best match's
-    `licence`, `dice` and `passage`, which are null if there is none. Ties go to the longer
-    template, and then to the first identifier.
+    reaches `threshold`. A wording that runs on into other text is found too: a template is also
+    compared with every run of its own length that begins with one of its bigrams. Of overlapping
+    runs only the better counts, and it is reported in normal form.
 
-    Two bounds save work and lose no match. A template is tried only on passages whose number of
-    bigrams allows the threshold. And a text is cut into passages only if it has one of the
-    bigrams that no match can do without.
+    Added are the sorted `licences` of all matches, and the best match's `licence`, `dice` and
+    `passage`, which are null if there is none. Ties go to the longer template, then to the first
+    identifier, and then to a passage rather than a run.
+
+    Three bounds save work and lose no match. A template is tried only on passages whose number of
+    bigrams allows the threshold, and on runs only if the text has enough of its bigrams. And a
+    text is cut up only if it has one of the bigrams that no match can do without.
 
     Every row is scanned alone and whole, with no shuffle, so repeated rows get equal results and
     an empty table stays empty. Null, empty and one-word texts match nothing. Other columns pass
@@ -46,16 +52,18 @@ def scan_licences(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     passages = F.concat(F.array(text), *[F.split(text, end) for end in _PASSAGE_ENDS])
     matches = F.transform(F.array_distinct(passages), lambda one: _match(one, table, threshold))
-    has_cue = F.arrays_overlap(_bigrams(text), constant(cues, "array<string>"))
-    ranked = F.when(has_cue, F.sort_array(F.array_compact(matches))).otherwise(F.array())
+    run_matches = let(_words(text), lambda words: _match_runs(words, table, threshold))
+    found = F.concat(F.array_compact(matches), run_matches)
+    has_cue = F.arrays_overlap(let(_words(text), _bigrams), constant(cues, "array<string>"))
+    ranked = F.when(has_cue, F.sort_array(found)).otherwise(F.array())
     # Coming from a generator, the matches are not computed again for a later filter.
     scanned = docs.select(whole_row(), F.explode(F.array(ranked)).alias("matches"))
     best = F.get("matches", 0)
     added = {
-        "licence": best.licence,
-        "dice": -best.minus_dice,
+        "licence": best.fit.licence,
+        "dice": -best.fit.minus_dice,
         "passage": best.passage,
-        "licences": F.sort_array(F.array_distinct("matches.licence")),
+        "licences": F.sort_array(F.array_distinct("matches.fit.licence")),
     }
     return unpack_row(scanned.withColumns(added), *added)
 
@@ -74,43 +82,110 @@ def _compile(templates: Sequence[Template], threshold: Fraction) -> tuple[list[d
         text = text.lower()
         for variant, spelling in _SPELLINGS.items():
             text = text.replace(variant, spelling)
-        bigrams = sorted({" ".join(pair) for pair in pairwise(regex.findall(_TOKEN, text))})
+        words = regex.findall(_TOKEN, text)
+        bigrams = sorted({" ".join(pair) for pair in pairwise(words)})
         if not bigrams:
             raise ValueError(f"A template of {licence} has fewer than two words.")
         fewest, most = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
         cues.update(sorted(bigrams, key=len)[fewest - 1 :])
-        compiled.append({"licence": licence, "bigrams": bigrams, "fewest": fewest, "most": most})
+        sizes = {"n_words": len(words), "fewest": fewest, "most": most}
+        compiled.append({"licence": licence, "bigrams": bigrams, **sizes})
     return compiled, sorted(cues)
 
 
-def _bigrams(text: Column) -> Column:
-    """Every two adjacent words of the normalised text, repeats included."""
-
-    def pairs(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.transform(seconds, lambda second, i: F.concat_ws(" ", words[i], second))
-
+def _words(text: Column) -> Column:
+    """The words of the text in normal form."""
     text = F.lower(text)
     for variant, spelling in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), pairs)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _bigrams(words: Column) -> Column:
+    """Every two adjacent words, repeats included."""
+    seconds = F.slice(words, 2, F.size(words))
+    return F.transform(seconds, lambda second, i: F.concat_ws(" ", words[i], second))
+
+
+def _fit(bigrams: Column, template: Column) -> Column:
+    """How well distinct bigrams fit a template, as a struct that sorts better fits first."""
+    common = F.size(F.array_intersect(bigrams, template.bigrams))
+    return F.struct(
+        (-2 * common / (F.size(bigrams) + F.size(template.bigrams))).alias("minus_dice"),
+        (-F.size(template.bigrams)).alias("minus_size"),
+        template.licence.alias("licence"),
+    )
+
+
+def _finding(fit: Column, passage: Column, is_run: bool) -> Column:
+    return F.struct(fit.alias("fit"), F.lit(is_run).alias("is_run"), passage.alias("passage"))
 
 
 def _match(passage: Column, templates: Column, threshold: float) -> Column:
-    """The passage's best match or null, as a struct that sorts better matches first."""
+    """The passage's best match, or null."""
 
     def best(bigrams: Column) -> Column:
-        def compare(template: Column) -> Column:
-            common = F.size(F.array_intersect(bigrams, template.bigrams))
-            return F.struct(
-                (-2 * common / (F.size(bigrams) + F.size(template.bigrams))).alias("minus_dice"),
-                (-F.size(template.bigrams)).alias("minus_size"),
-                template.licence.alias("licence"),
-                passage.alias("passage"),
-            )
-
         fitting = F.filter(templates, lambda one: F.size(bigrams).between(one.fewest, one.most))
-        compared = F.transform(fitting, compare)
-        return F.array_min(F.filter(compared, lambda one: -one.minus_dice >= threshold))
+        compared = F.transform(fitting, lambda one: _finding(_fit(bigrams, one), passage, False))
+        return F.array_min(F.filter(compared, lambda one: -one.fit.minus_dice >= threshold))
+
+    return let(F.array_distinct(let(_words(passage), _bigrams)), best)
+
+
+def _match_runs(words: Column, templates: Column, threshold: float) -> Column:
+    """The matches among the runs of words, wherever lines and sentences end."""
+
+    def quoted(run: Column) -> Column:
+        passage = F.array_join(F.slice(words, run.start + 1, run.n_words), " ")
+        return _finding(run.fit, passage, True)
+
+    runs = let(_bigrams(words), lambda bigrams: _similar_runs(bigrams, templates, threshold))
+    return F.transform(let(runs, _unbeaten_runs), quoted)
+
+
+def _similar_runs(bigrams: Column, templates: Column, threshold: float) -> Column:
+    """The `start`, `n_words` and `fit` of every run that reaches the threshold, in text order."""
+
+    def runs_like(template: Column) -> Column:
+        width = template.n_words - 1
+
+        def run(start: Column) -> Column:
+            own = F.array_distinct(F.slice(bigrams, start + 1, width))
+            fit = let(own, lambda distinct: _fit(distinct, template)).alias("fit")
+            return F.struct(start.alias("start"), template.n_words.alias("n_words"), fit)
+
+        firsts = F.slice(bigrams, 1, F.greatest(F.size(bigrams) - width + 1, F.lit(0)))
+        starts = F.transform(firsts, lambda b, i: F.when(F.array_contains(template.bigrams, b), i))
+        runs = F.transform(F.array_compact(starts), run)
+        return F.filter(runs, lambda one: -one.fit.minus_dice >= threshold)
+
+    def within_reach(known: Column) -> Column:
+        return F.filter(
+            templates, lambda one: F.size(F.array_intersect(known, one.bigrams)) >= one.fewest
+        )
+
+    candidates = let(F.array_intersect(bigrams, F.flatten(templates.bigrams)), within_reach)
+    return F.sort_array(F.flatten(F.transform(candidates, runs_like)))
+
+
+def _unbeaten_runs(runs: Column) -> Column:
+    """One pass over the runs, in which each replaces a worse one that it overlaps, or gives way.
+
+    The run in hand comes first. Of those behind it, only each licence's best is carried along.
+    """
 
-    return let(F.array_distinct(_bigrams(passage)), best)
+    def take(kept: Column, run: Column) -> Column:
+        def is_best(one: Column) -> Column:
+            rivals = F.filter(kept, lambda other: other.fit.licence == one.fit.licence)
+            ranks = F.transform(rivals, lambda rival: F.struct(rival.fit, rival.alias("run")))
+            return F.array_min(ranks).run == one
+
+        held, behind = kept[0], F.slice(kept, 2, F.size(kept))
+        is_beyond = run.start >= held.start + held.n_words
+        return (
+            F.when(is_beyond, F.concat(F.array(run), F.filter(kept, is_best)))
+            .when(run.fit < held.fit, F.concat(F.array(run), behind))
+            .otherwise(kept)
+        )
+
+    return F.aggregate(runs, F.slice(runs, 1, 1), take)

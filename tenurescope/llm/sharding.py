@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tenurescope.llm.frames import constant, offsets_by_draw, unpack_row, whole_row
 from tenurescope.settings import SEED
+from tenurescope.sources.scratch import materialize, short_lived_scratch
 
 _CHILDREN_BY_PARENT = "array<array<struct<path: string, weight: double, node: int>>>"
 
@@ -78,6 +79,38 @@ def assign_shards(
     return unpack_row(slotted, "shard", "slot")
 
 
+def shard_moves(
+    rows: DataFrame,
+    before: Sequence[Shard],
+    after: Sequence[Shard],
+    key: str = "doc_id",
+    seed: int = SEED,
+) -> DataFrame:
+    """The rows that a change of the tree moves, with their `from_shard` and `to_shard`.
+
+    Nothing is shuffled. Rows with the same key, null being one, move together, and an empty table
+    stays empty. Other columns pass through, except any named like the added ones.
+    """
+    placed = rows.select(
+        whole_row(),
+        shard_of(F.col(key), before, seed).alias("from_shard"),
+        shard_of(F.col(key), after, seed).alias("to_shard"),
+    )
+    return unpack_row(placed.where("from_shard != to_shard"), "from_shard", "to_shard")
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the rows of `assign_shards` as Parquet, in a subfolder `shard=<number>` for each.
+
+    A shard is written by many tasks, and its files in the order of their names hold its slots in
+    order. A shard without rows gets no subfolder. The folder must not exist yet.
+    """
+    with short_lived_scratch(placed.sparkSession):
+        # Once stored, tied rows cannot swap their slots when a task is run again.
+        ranges = materialize(placed).repartitionByRange("shard", "slot")
+        ranges.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+
+
 def _levels(tree: Sequence[Shard]) -> list[list[list[dict]]]:
     """For each level, the children of every node of the level above, by that node's number."""
     if len({shard.number for shard in tree}) < len(tree):

@@ -12,7 +12,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from datetime import date
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenurescope.llm.frames import shuffle_partitions
 from tenurescope.operators.joins import lookup_join
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources import files
@@ -106,6 +107,29 @@ def read_archives(index: DataFrame) -> DataFrame:
     return archives.repartition(max(archives.count(), 1)).mapInArrow(read, _RECORDS)
 
 
+def fetch_records(entries: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
+    """Like `read_archives`, but only the records of the given index rows, each from its offset.
+
+    Nothing else of a file is read but its dictionary. Files are dealt to the tasks in ranges of
+    `range_bytes`, so a large one is shared. A repeated entry gives its record again, and one
+    without a `file`, `offset` or `length` gives none. Other columns are ignored.
+    """
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (entry for batch in batches for entry in batch.to_pylist())
+        for file, own in groupby(wanted, lambda entry: entry["file"]):
+            yield from _batches(_fetch(file, own), _RECORDS)
+
+    # Entries are tiny beside their records, so their size must not decide the number of tasks.
+    return (
+        entries.select("file", "offset", "length")
+        .dropna()
+        .repartition(shuffle_partitions(entries), "file", F.floor(F.col("offset") / range_bytes))
+        .sortWithinPartitions("file", "offset")
+        .mapInArrow(fetch, _RECORDS)
+    )
+
+
 def _with_originals(captures: DataFrame, least_bytes: int) -> DataFrame:
     """Give each capture that repeats the payload of a smaller id that one, as `original`."""
     keyed = captures.withColumn("digest", F.sha2("payload", 256))
@@ -214,27 +238,46 @@ def _read(file: str, end: int) -> Iterator[dict]:
     if (system.get_file_info(path).size or 0) < end:
         raise ValueError(f"{file} is missing or cut short.")
     with system.open_input_stream(path, compression=None) as raw:
-        magic, size = struct.unpack("<II", raw.read(8))
-        if magic != DICTIONARY_FRAME:
-            raise ValueError(f"{file} does not begin with a dictionary frame.")
-        decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(raw.read(size)))
-        plain = io.BufferedReader(decompressor.stream_reader(raw, read_across_frames=True))
-        for fields, block in _parse(plain, file):
-            if (kind := fields["WARC-Type"]) not in ("response", "revisit"):
-                continue
-            digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-            payload = block.partition(_BLANK_LINE)[2] if kind == "response" else None
-            if payload is not None and _digest(payload) != digest:
-                raise ValueError(f"A payload in {file} does not match its digest.")
-            yield {
-                "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-                "url": fields["WARC-Target-URI"],
-                "record_type": kind,
-                "record_id": fields["WARC-Record-ID"],
-                "refers_to": fields.get("WARC-Refers-To"),
-                "payload_digest": digest,
-                "payload": payload,
-            }
+        plain = _decompressor(raw, file).stream_reader(raw, read_across_frames=True)
+        yield from _pages(io.BufferedReader(plain), file)
+
+
+def _fetch(file: str, entries: Iterator[dict]) -> Iterator[dict]:
+    system, path = _locate(file)
+    with system.open_input_file(path) as raw:
+        decompressor = _decompressor(raw, file)
+        for entry in entries:
+            if raw.size() < entry["offset"] + entry["length"]:
+                raise ValueError(f"{file} is cut short.")
+            frame = raw.read_at(entry["length"], entry["offset"])
+            yield from _pages(io.BytesIO(decompressor.decompress(frame)), file)
+
+
+def _decompressor(raw: BinaryIO, file: str) -> zstandard.ZstdDecompressor:
+    """Take the leading dictionary frame off a file that was just opened."""
+    magic, size = struct.unpack("<II", raw.read(8))
+    if magic != DICTIONARY_FRAME:
+        raise ValueError(f"{file} does not begin with a dictionary frame.")
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(raw.read(size)))
+
+
+def _pages(plain: BinaryIO, file: str) -> Iterator[dict]:
+    for fields, block in _parse(plain, file):
+        if (kind := fields["WARC-Type"]) not in ("response", "revisit"):
+            continue
+        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+        payload = block.partition(_BLANK_LINE)[2] if kind == "response" else None
+        if payload is not None and _digest(payload) != digest:
+            raise ValueError(f"A payload in {file} does not match its digest.")
+        yield {
+            "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
+            "url": fields["WARC-Target-URI"],
+            "record_type": kind,
+            "record_id": fields["WARC-Record-ID"],
+            "refers_to": fields.get("WARC-Refers-To"),
+            "payload_digest": digest,
+            "payload": payload,
+        }
 
 
 def _parse(stream: BinaryIO, file: str) -> Iterator[tuple[dict, bytes]]:

@@ -1,7 +1,8 @@
-"""Licence scans, against comparing every passage with every template."""
+"""Licence scans, against comparing every passage and run with every template."""
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -15,16 +16,24 @@ from tests.support import plan_of, rows_of, tuples
 
 def bigrams(text):
     normal = text.lower().replace("licence", "license")
-    return set(pairwise(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", normal)))
+    return list(pairwise(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", normal)))
+
+
+def runs(ours, theirs):
+    every = (ours[n : n + len(theirs)] for n in range(len(ours) - len(theirs) + 1))
+    return [set(run) for run in every if run[0] in theirs]
 
 
 def best_by_brute_force(text, templates, threshold):
     cuts = [re.split(end, text) for end in (r"\n[^\w\n]*\n", "\n", r"[.!?]\s")]
-    matches = [
-        (-2 * len(ours & theirs) / (len(ours) + len(theirs)), -len(theirs), licence)
-        for ours in map(bigrams, {text}.union(*cuts))
-        for licence, theirs in templates
-    ]
+    passages = [set(bigrams(passage)) for passage in {text}.union(*cuts)]
+    whole, matches = bigrams(text), []
+    for licence, wording in templates:
+        theirs = set(wording)
+        matches += [
+            (-2 * len(ours & theirs) / (len(ours) + len(theirs)), -len(theirs), licence)
+            for ours in passages + runs(whole, wording)
+        ]
     minus_dice, _, licence = min(matches)
     return (licence, -minus_dice) if -minus_dice >= threshold else (None, None)
 
@@ -44,6 +53,22 @@ def test_notices_headers_and_full_texts_are_told_apart(spark):
     assert rows_of(scanned.select("text", "licences")) == sorted(texts)
 
 
+def test_every_wording_is_found_when_wrapped_and_run_into_other_text(spark):
+    before, after = text_of(prose(1, 300)), text_of(prose(2, 300))
+    texts = [textwrap.fill(f"{before} {text.strip()[:-1]} {after}", 30) for _, text in TEMPLATES]
+    scanned = scan_licences(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert tuples(scanned.select("licences", "dice")) == [([key], 1.0) for key, _ in TEMPLATES]
+
+
+def test_runs_side_by_side_all_count_however_many_they_are(spark):
+    notices = "released under the MIT licence this work is licensed under CC BY-NC 4.0 "
+    padding = text_of(prose(1, 50))
+    text = f"{padding} {notices * 3000} all rights reserved {padding}"
+    found = scan_licences(documents(spark, [(1, text)])).first()
+    assert found.licences == ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved", "MIT"]
+    assert found.passage == "this work is licensed under cc by nc 4.0"
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     # The wordings are damaged on purpose, so that many fall close to the threshold.

@@ -2,12 +2,21 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tenurescope.llm.queries import shard_placement
-from tenurescope.llm.sharding import Shard, assign_shards, regular_tree, shard_of
+from tenurescope.llm.sharding import (
+    Shard,
+    assign_shards,
+    regular_tree,
+    shard_moves,
+    shard_of,
+    write_shards,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, write_corpus
 from tests.support import configured, plan_of, rows_of, tuples
 
@@ -52,6 +61,30 @@ def test_rows_move_only_into_a_subtree_that_got_heavier(spark):
         assert parting is None or new // parting == 0
 
 
+def test_the_moves_are_the_rows_whose_shard_changes(spark):
+    trees = regular_tree(8), regular_tree(10)
+    moves = shard_moves(with_clashing_columns(spark.range(KEYS)), *trees, key="id")
+    both = enumerate(placements(spark, *trees))
+    expected = [(key, old, new, "mine") for key, (old, new) in both if old != new]
+    assert rows_of(moves.select("id", "from_shard", "to_shard", "row")) == expected
+    assert "Exchange" not in plan_of(moves)
+    assert tuples(shard_moves(documents(spark, []), *trees)) == []
+
+
+def test_a_shard_s_files_hold_its_rows_in_the_order_of_their_slots(spark, target):
+    rows = [(None if n % 3 == 0 else n, f"text {n}") for n in range(3000)]
+    placed = assign_shards(documents(spark, rows), regular_tree(2))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, target)
+    for shard in range(2):
+        paths = sorted(Path(target, f"shard={shard}").glob("*.parquet"))
+        slots = [slot for path in paths for slot in pq.read_table(path)["slot"].to_pylist()]
+        assert len(paths) > 1 and slots == list(range(len(slots)))
+    with pytest.raises(Exception, match="already exists"):
+        write_shards(placed, target)
+    assert rows_of(spark.read.parquet(target).drop("slot")) == rows_of(placed.drop("slot"))
+
+
 def test_one_shard_is_numbered_by_many_tasks_and_alike_on_any_number(spark):
     def placed(partitions):
         fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from tenurescope.llm.warc import read_archives, write_archives
+from tenurescope.llm.warc import fetch_records, read_archives, write_archives
 from tests.llm.corpora import TABLES, documents, prose, text_of, with_clashing_columns
 from tests.support import rows_of, tuples
 
@@ -77,6 +78,31 @@ def test_a_stray_file_is_ignored_and_a_damaged_one_fails(spark, target):
             read_archives(index).collect()
 
 
+def test_many_tasks_fetch_from_one_file_what_a_stream_of_it_gives(spark, target):
+    rows = [(n, f"http://shop.invalid/{n}", FRAME % text_of(prose(n % 90, 20))) for n in range(99)]
+    index = write_archives(pages(spark, rows), target)
+    one_file = index.where(F.col("file") == index.first().file)
+    fetched = fetch_records(one_file, range_bytes=500)
+    assert rows_of(fetched) == rows_of(read_archives(one_file))
+    assert len(set(tuples(fetched.select(F.spark_partition_id())))) > 3
+
+
+def test_a_fetch_reads_only_the_records_asked_for(spark, target):
+    index = write_archives(pages(spark, [(n, "a", FRAME % n) for n in range(30)]), target)
+    last = index.orderBy(F.desc("offset")).first()
+    spoilt = index.where(F.col("file") == last.file).orderBy("offset").first()
+    # The file's first record is overwritten on purpose.
+    with local(last.file).open("r+b") as archive:
+        archive.seek(spoilt.offset)
+        archive.write(bytes(spoilt.length))
+    asked = spark.createDataFrame([last, last, [None] * len(last)], index.schema)
+    expected = (last.page_id, (FRAME % last.page_id).encode())
+    assert tuples(fetch_records(asked).select("page_id", "payload")) == [expected] * 2
+    with pytest.raises(Exception, match="ZstdError"):
+        fetch_records(index).collect()
+
+
 def test_no_pages_give_no_archive(spark, target):
-    assert tuples(read_archives(write_archives(pages(spark, []), target))) == []
+    index = write_archives(pages(spark, []), target)
+    assert tuples(read_archives(index)) == tuples(fetch_records(index)) == []
     assert not list(Path(target).glob("*.zst"))
