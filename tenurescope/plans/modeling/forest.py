@@ -19,6 +19,9 @@ _ROWS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
 # Tells MLlib that there are two classes, even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# In this order an employee's months follow each other. They take much the same way down each tree,
+# so its nodes are still in the processor's cache for the next row.
+_ALIKE_TOGETHER = ("prepared.pay_band_position", "prepared.commute_distance_km", "prepared")
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,8 @@ class ExitModel:
     ) -> DataFrame:
         """Add the probability to rows with the extract's columns, and if asked their features."""
         kept = [*rows.columns, "prepared"] if keep_prepared else rows.columns
-        vectors = self.preparation.apply(rows).select(*kept, _feature_vector())
+        prepared = self.preparation.apply(rows).sortWithinPartitions(*_ALIKE_TOGETHER)
+        vectors = prepared.select(*kept, _feature_vector())
         probability = vector_to_array(F.col("probability"))[1]
         return self.forest.transform(vectors).select(*kept, probability.alias(name))
 
