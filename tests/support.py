@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,16 @@ from tenurescope.sources.table_set import TableSet
 
 definitions = cache(sql_definitions)
 
+# Spark's defaults, with the sizes scaled down to the test's rows and no forced skew handling.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def _coerce(value, kind):
     if value is None:
@@ -144,6 +155,12 @@ def assert_matches_definition(result, name, folder):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def largest_share(rows):
+    """The part of the rows that the busiest task of the last stage returns."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+    return tasks.value_counts(normalize=True).max()
+
+
 def plan_of(rows, mode="simple"):
     """The text that `explain` prints."""
     with redirect_stdout(io.StringIO()) as text:

@@ -14,17 +14,7 @@ from tenurescope.operators.star import star_join
 from tenurescope.plans.reporting import attrition, views
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.warehouse import Warehouse
-from tests.support import configured, plan_of, rows_of
-
-# Spark's defaults, with the sizes scaled down to the test's rows and no forced skew handling.
-SCALED_DOWN = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from tests.support import SCALED_DOWN, configured, largest_share, plan_of, rows_of
 
 
 @pytest.fixture
@@ -35,11 +25,6 @@ def skewed(spark):
         yield spark.range(60_000, numPartitions=12).withColumn("key", key)
 
 
-def largest_share(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
-    return tasks.value_counts(normalize=True).max()
-
-
 def test_a_hot_key_is_split_when_joined_to_a_derived_lookup(skewed):
     lookup = skewed.groupBy("key").count()
     assert largest_share(skewed.join(lookup, "key")) > 1 / 3
