@@ -30,8 +30,13 @@ _SHARED_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result to a folder or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one of the workforce jobs."""
+    run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and write its result or show its first rows."""
+    options = vars(parser.parse_args(arguments))
     job, output, as_csv, rows = (options.pop(name) for name in ("job", "output", "csv", "show"))
     spark = start_session()
     with short_lived_scratch(spark):
@@ -45,15 +50,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of the workforce jobs."""
+    return parser_for(all_jobs(), "tenurescope", "Workforce attrition analytics on Apache Spark.")
+
+
+def parser_for(jobs: Mapping[str, Job], program: str, purpose: str) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
-        prog="tenurescope",
-        description="Workforce attrition analytics on Apache Spark.",
+        prog=program,
+        description=purpose,
         epilog="@FILE stands for the arguments in FILE, one per line. Use it for passwords.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,15 +18,19 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs |= {
-                name: value
-                for name, value in vars(module).items()
-                if _is_job(value) and value.__module__ == found.name
-            }
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if _is_job(value) and value.__module__ == module.__name__
+    }
+
+
 def _is_job(value: object) -> bool:
     if not inspect.isfunction(value) or value.__name__.startswith("_"):
         return False
