@@ -1,14 +1,14 @@
 """Temperature mixing: flatten the shares of the sources, and draw each to its token budget."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenurescope.llm.frames import offsets_by_draw, unpack_row, whole_row, words_of
+from tenurescope.llm.frames import ROW, offsets_by_draw, unpack_row, whole_row, words_of
 from tenurescope.operators.joins import lookup_join
 from tenurescope.settings import SEED
 from tenurescope.sources.scratch import materialize
@@ -39,7 +39,10 @@ class Mixture:
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
+    docs: DataFrame,
+    mixture: Mixture = Mixture(),
+    tokens: Column | None = None,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each time that a document is drawn into the mix.
 
@@ -51,20 +54,17 @@ def mix_sources(
 
     Tokens are the words of `text`, unless `tokens` counts them. Rows without any, such as null
     and empty texts, are never drawn, and an empty table gives an empty mix. Null is a source of
-    its own. Repeated rows and rows with a null `doc_id` are documents like any other. Other
-    columns pass through, except any named like the added ones.
+    its own. Repeated rows and rows with a null `doc_id` are documents like any other. Rows equal
+    in id and size share a block, unless they differ in the `ties` columns. Other columns pass
+    through, except any named like the added ones.
     """
     size = (F.size(words_of("text")) if tokens is None else tokens).cast("long")
     # Coming from a generator, the count is not computed a second time for the filter.
     counted = docs.select(
         whole_row(), "doc_id", "source", F.explode(F.array(size)).alias("n_tokens")
     ).where(F.col("n_tokens") > 0)
-    keyed = counted.withColumns(
-        {
-            "source": F.struct("source"),
-            "draw": F.xxhash64(F.lit(mixture.seed), "doc_id", "n_tokens"),
-        }
-    )
+    draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "n_tokens", *[F.col(ROW)[tie] for tie in ties])
+    keyed = counted.withColumns({"source": F.struct("source"), "draw": draw})
     sizes = materialize(keyed.select("source", "draw", "n_tokens"))
     budgets = materialize(_budgets(sizes, mixture))
 
