@@ -45,16 +45,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A row comes back once for each time it is drawn. Rows without words go; null is a source.
     """
-    drawn = mix_sources(docs.select(whole_row(), "doc_id", "source", "text"), TRAINING_MIX)
-    return unpack_row(drawn)
+    packed = docs.select(whole_row(), "doc_id", "source", "text")
+    return unpack_row(mix_sources(packed, TRAINING_MIX, ties=["text"]))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a `shard` and a `slot` of its own, in place of any columns so named.
 
-    Rows with the same id, or with none, share a shard.
+    Rows with the same id, or with none, share a shard, over which their texts scatter them.
     """
-    return assign_shards(docs, regular_tree(SHARDS))
+    return assign_shards(docs, regular_tree(SHARDS), ties=["text"])
 
 
 STAGES = [
