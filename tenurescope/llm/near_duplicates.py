@@ -45,10 +45,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows of the documents that `near_duplicate_groups` keeps, with all their columns.
 
-    Of rows that are equal in both `doc_id` and `text`, one stays.
+    Of rows that are equal in both `doc_id` and `text`, one stays. Only the texts of ids that occur
+    more than once are compared for that, by many tasks even if they all lack an id.
     """
-    dropped = near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    verdicts = near_duplicate_groups(docs, settings).groupBy("doc_id", "kept").count()
+    marked = materialize(verdicts.toDF("id", "kept", "n").where("NOT kept OR n > 1"))
+    same_id = docs["doc_id"].eqNullSafe(marked["id"])
+    repeated = docs.join(marked.where("kept"), same_id, "semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same_id, "anti").union(repeated)
 
 
 def _group(texts: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tenurescope.llm.queries import read_table
 from tests.llm.corpora import ODD_TEXTS, prose, text_of, with_clashing_columns, write_corpus
-from tests.support import rows_of, tuples
+from tests.support import SCALED_DOWN, configured, largest_share, rows_of, tuples
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -49,5 +51,16 @@ def test_every_stage_takes_rows_without_words(spark, tmp_path):
     assert counts == [0, 3, 3, 0, 3]
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "mixing", "sharding"])
+def test_a_third_of_the_rows_without_an_id_make_no_hot_task(spark, tmp_path, name):
+    # These rows also share their source and their length, so only their texts tell them apart.
+    keys = [(None, "hot") if n % 3 == 0 else (n, f"source {n % 4}") for n in range(4500)]
+    rows = [(key, text_of(prose(n, 400)), "en", source) for n, (key, source) in enumerate(keys)]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, text_of(prose(1, 40)))])
+    docs = read_table(spark, folder, "documents").repartition(12)
+    with configured(spark, SCALED_DOWN | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        assert largest_share(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)) < 0.2
+
+
 def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(spark, tmp_path))) == []
