@@ -84,7 +84,7 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(encoded).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(described, regular_tree(SHARDS))
+    placed = assign_shards(materialize(described), regular_tree(SHARDS), ties=["text_crc32"])
     return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), regular_tree(SHARDS + 1)))
 
 
