@@ -1,6 +1,7 @@
 """DataFrame and column helpers that the corpus operators share."""
 
 import json
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,19 +9,45 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A term is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lowered.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 ROW = "row"
 
+# Parquet would otherwise gather a hundred rows, of whatever size, before it looks at their size.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": "false",
+}
+
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, unchanged. Null has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def terms_of(text: Column) -> Column:
+    """The terms of a text, in order."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+
+
+def plain_text() -> Column:
+    """The column `text` as a string, in which null has become empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` as a long and `text` as a string, in which null has become empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    """Just `doc_id` as a long, and the `plain_text`."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text().alias("text"))
+
+
+def store_large_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows of megabytes each into a new folder, such that tasks hold only a few at a time."""
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def whole_row() -> Column:

@@ -9,6 +9,8 @@ import xxhash
 
 # Maps the bytes of A-Z to a-z and leaves all others alone.
 ASCII_LOWER = bytes(range(256)).lower()
+# Does the same, and turns every other ASCII character but the digits into a space.
+TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in ASCII_LOWER)
 
 # Odd multipliers with well-mixed bits, from the SplitMix64 generator.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -65,6 +67,28 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The `sizes[i]` whole numbers from each `starts[i]` on, one range after another."""
+    return np.arange(sizes.sum()) + (starts - (sizes.cumsum() - sizes)).repeat(sizes)
+
+
+def single_row(**values: object) -> pa.RecordBatch:
+    """One row of the given values, in which an array becomes a list."""
+
+    def cell(value: object) -> pa.Array:
+        if isinstance(value, np.ndarray | pa.Array):
+            return pa.ListArray.from_arrays([0, len(value)], value)
+        return pa.array([value])
+
+    return pa.record_batch({name: cell(value) for name, value in values.items()})
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows one by one, with their lists still in Arrow's memory."""
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
 def lists_from(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     """The values cut into lists that begin at `starts`."""
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)

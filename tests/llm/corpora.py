@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -14,12 +15,14 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row block draw key node kept n_words hits score shard slot segment start weight text_hash "
-    "matches licence verdict payload digest n_turns _group _slice a.b"
+    "matches licence verdict payload digest n_turns _group _slice a.b group kind vector scope "
+    "copies symbols number term terms rank floor"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\u00a0b\u2003c\x1cd\x85e", "🙂 É\0x", "\n\n"]
@@ -44,6 +47,21 @@ def with_clashing_columns(rows):
     return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING_NAMES])
 
 
+def least_reachable(nodes, links):
+    """The least node that each node reaches, by a search of the graph."""
+    neighbours, least = defaultdict(set), {}
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    for root in sorted(nodes):
+        waiting = [root]
+        while waiting:
+            if (node := waiting.pop()) not in least:
+                least[node] = root
+                waiting += neighbours[node]
+    return least
+
+
 def write_corpus(spark, folder, **tables):
     """Write the corpus tables; those not given are empty. Returns the folder."""
     for name, schema in TABLES.items():

@@ -1,7 +1,6 @@
 """Near-duplicate groups and connected components, against all pairs and a search of the graph."""
 
 import random
-from collections import defaultdict
 from itertools import combinations
 from unittest import mock
 
@@ -12,24 +11,10 @@ from tenurescope.llm import near_duplicates
 from tenurescope.llm.components import connected_components
 from tenurescope.llm.minhash import MinHash, sketch_documents
 from tenurescope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import documents, prose, text_of, with_clashing_columns
+from tests.llm.corpora import documents, least_reachable, prose, text_of, with_clashing_columns
 from tests.support import rows_of, tuples
 
 
-def least_reachable(nodes, links):
-    neighbours, least = defaultdict(set), {}
-    for a, b in links:
-        neighbours[a].add(b)
-        neighbours[b].add(a)
-    for root in sorted(nodes):
-        waiting = [root]
-        while waiting:
-            if (node := waiting.pop()) not in least:
-                least[node] = root
-                waiting += neighbours[node]
-    return least
-
-
 def groups_by_brute_force(texts):
     sets = [{tuple(words[n : n + 5]) for n in range(len(words) - 4)} for words in texts]
     pairs = combinations(enumerate(sets), 2)
