@@ -1,12 +1,14 @@
 """The corpus operators, each applied to its whole table in a folder.
 
-The folder holds `<table>.parquet` for `documents` (doc_id, text, source), `benchmark` (item_id,
-text), `labels` (doc_id, toxic), `pages` (page_id, url, html) and `conversations`.
+The folder holds `<table>.parquet` for `documents` (doc_id, text, lang, source), `benchmark`
+(item_id, text), `labels` (doc_id, toxic), `pages` (page_id, url, html), `embeddings` (vec_id,
+embedding, label) and `conversations`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenurescope.llm.collocations import best_collocations, mine_collocations
 from tenurescope.llm.contamination import measure_contamination
 from tenurescope.llm.frames import id_and_text, words_of
 from tenurescope.llm.lexicon_fitting import fit_lexicon
@@ -16,7 +18,9 @@ from tenurescope.llm.mixing import Mixture, mix_sources
 from tenurescope.llm.near_duplicates import near_duplicate_groups
 from tenurescope.llm.postings import PostingsIndex
 from tenurescope.llm.quality import BASE_RULES, judge_quality
+from tenurescope.llm.ranked_search import RankedIndex
 from tenurescope.llm.sharding import assign_shards, regular_tree, shard_of
+from tenurescope.llm.similar_vectors import similar_vector_groups
 from tenurescope.llm.substrings import remove_repeated_passages
 from tenurescope.llm.toxicity import score_toxicity
 from tenurescope.llm.warc import read_archives, write_archives
@@ -137,5 +141,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str, per_language: int = 2000) -> DataFrame:
+    """Each language's most cohesive phrases of two or three words that occur ten times or more."""
+    return best_collocations(mine_collocations(_documents(spark, folder)), per_language)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group, among those of its label at a cosine of 0.98 or more."""
+    return similar_vector_groups(spread(read_table(spark, folder, "embeddings")))
+
+
+def benchmark_search(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 in whole numbers."""
+    index = RankedIndex.build(_documents(spark, folder), target or new_folder(spark, "ranked"))
+    return index.search(read_table(spark, folder, "benchmark"))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))

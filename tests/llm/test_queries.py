@@ -12,12 +12,15 @@ DEFINED = [
     queries.quality_verdicts,
     queries.benchmark_overlap,
     queries.near_duplicate_components,
+    queries.phrase_collocations,
+    queries.benchmark_search,
 ]
 OTHERS = [
     queries.shard_placement,
     queries.temperature_mix,
     queries.licence_findings,
     queries.toxicity_scores,
+    queries.embedding_components,
 ]
 
 
@@ -30,6 +33,7 @@ def corpora(spark, sample, tmp_path_factory):
         tmp_path_factory.mktemp("odd"),
         documents=list(enumerate(texts, -3)),
         pages=[(key, None, text) for key, text in enumerate(texts)],
+        embeddings=[(1, None, 1), (2, [0.0], 1), (3, [1.0], None)],
         benchmark=[(9, text_of(passage[:20])), (10, "THE"), (11, None), (12, "🙂")],
     )
     empty = write_corpus(spark, tmp_path_factory.mktemp("empty"))
