@@ -86,12 +86,18 @@ def link_tile(tile: pa.Table, settings: MinHash) -> pa.Table:
 
 
 def _shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
-    """Each text's sorted shingle hashes. A text of fewer words than a shingle is its only one."""
+    """Each text's sorted shingle hashes. A text of fewer words than a shingle is its only one.
+
+    Such a one is hashed with its length, as hashes are distinct only among runs of one width.
+    """
     hashes = words.hashes()[0]
     shingles = window_hashes(hashes, width)
     for start, count in zip(words.offsets.tolist(), words.counts.tolist()):
-        if count < width:
-            yield window_hashes(hashes[start : start + count], count)
+        if not count:
+            yield hashes[:0]
+        elif count < width:
+            ended = np.append(hashes[start : start + count], np.uint64(count))
+            yield window_hashes(ended, count + 1)
         else:
             ranked = np.sort(shingles[start : start + count - width + 1])
             yield ranked[run_starts(ranked)]
