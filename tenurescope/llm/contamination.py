@@ -1,12 +1,10 @@
 """Finding benchmark text in training documents, through their positional inverted index."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenurescope.llm.frames import let
-from tenurescope.llm.postings import TERM, PostingsIndex
+from tenurescope.llm.frames import let, plain_text, terms_of
+from tenurescope.llm.postings import PostingsIndex
 from tenurescope.sources.scratch import outcome_of, working_folder
 
 
@@ -17,9 +15,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = 13) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - window + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.slice(terms, start, window))
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    runs = let(F.regexp_extract_all(lowered, F.lit(TERM), 0), windows)
+    runs = let(terms_of(plain_text()), windows)
     return benchmark.select("item_id", F.explode(runs).alias("terms")).distinct()
 
 

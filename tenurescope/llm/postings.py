@@ -6,6 +6,7 @@ posting list longer than a segment, and every match can be found within one segm
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,16 @@ from pyspark.sql import functions as F
 
 from tenurescope.llm.frames import id_and_text
 from tenurescope.llm.words import (
-    ASCII_LOWER,
+    TERM_BYTES,
     Words,
     bounded_slices,
     lists_from,
     run_starts,
     text_chunks,
 )
-from tenurescope.operators.joins import BROADCAST_ROWS, lookup_join
+from tenurescope.operators.joins import lookup_join
 from tenurescope.sources.scratch import materialize
 
-# A term is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lowered.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in ASCII_LOWER)
-
 # A posting holds a document's row in its segment in the high 32 bits and a position in the low.
 _POSITION = 2**32 - 1
 
@@ -37,8 +34,12 @@ _STORED = (
     "segment long, term string, frequency int, postings array<long>, "
     "documents array<struct<doc_id: long, text_hash: long, n_words: long>>"
 )
+_MATCHES = "phrase long, segment long, row int, start long, end long, exact boolean"
 _CANDIDATES_AT_ONCE = 1 << 20
 
+# The most that the sought terms may weigh to be broadcast, and what one weighs besides its text.
+_BROADCAST_BYTES, _TERM_OVERHEAD = 64 << 20, 48
+
 
 @dataclass(frozen=True)
 class PostingsIndex:
@@ -74,44 +75,49 @@ class PostingsIndex:
         """Where the `terms` of each phrase occur in order, with at most `slop` words among them.
 
         Returns the phrase's other columns, then the `segment` and `row` of `documents`, the
-        positions `start` and `end` (exclusive), and whether the match is `exact`. Of a phrase's
-        matches that begin at one word, the shortest is given. A phrase goes only to the segments
-        that hold its rarest term, and a task takes about `block_phrases` phrases at most.
+        positions `start` and `end` (exclusive), and whether the match is `exact`. These replace
+        any columns so named. Of a phrase's matches that begin at one word, the shortest is given.
+        A repeated phrase gets its matches again; one without terms, or with a null one, has none.
+
+        The lists of the sought terms move once, however many phrases there are. A phrase goes only
+        to the segments that hold its rarest term, and there they stream past the lists, at most
+        `block_phrases` at a time.
         """
-        labels = [field for field in phrases.schema if field.name != "terms"]
-        phrases = materialize(phrases.where(F.size("terms") > 0))
-        blocks = phrases.count() // block_phrases + 1
-        phrases = phrases.withColumn("block", F.pmod(F.xxhash64("terms"), F.lit(blocks)))
-        uses = phrases.withColumn("term", F.explode(F.array_distinct("terms")))
-        wanted = materialize(uses.select("term", "block").distinct())
-        if wanted.count() <= BROADCAST_ROWS:
+        number = F.monotonically_increasing_id().alias("phrase")
+        packed = phrases.select(number, "terms", F.struct("*").alias("given"))
+        sought = materialize(packed.where(F.size("terms") > 0))
+        uses = sought.select("phrase", F.explode(F.array_distinct("terms")).alias("term"))
+        wanted = materialize(uses.select("term").distinct())
+        weight = wanted.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD)).first()[0] or 0
+        if weight <= _BROADCAST_BYTES:
             wanted = F.broadcast(wanted)
         lists = self.stored.join(wanted, "term")
 
-        present = materialize(lists.select("term", "block", "segment", "frequency"))
-        totals = present.groupBy("term", "block").agg(F.sum("frequency").alias("total"))
+        present = materialize(lists.select("term", "segment", "frequency"))
+        totals = present.groupBy("term").agg(F.sum("frequency").alias("total"))
         rarest = (
-            lookup_join(uses, totals, ["term", "block"], "left")
-            .groupBy(*phrases.columns)
+            lookup_join(uses, totals, "term", "left")
+            .groupBy("phrase")
             .agg(F.min(F.struct("total", "term")).term.alias("term"))
+            .join(sought.drop("given"), "phrase")
         )
-        asked = lookup_join(present, rarest, ["term", "block"]).drop("term", "frequency")
-        names = [field.name for field in labels]
-        schema = [f"{field.name} {field.dataType.simpleString()}" for field in labels]
-        return (
-            lists.select("segment", "block", "term", "postings")
-            .groupBy("segment", "block")
-            .cogroup(asked.groupBy("segment", "block"))
-            .applyInArrow(
-                lambda postings, sought: _search_segment(postings, sought, names, slop),
-                ", ".join([*schema, "segment long, row int, start long, end long, exact boolean"]),
-            )
+        asked = lookup_join(present, rarest, "term").select("segment", "phrase", "terms")
+        matches = (
+            lists.select("segment", "term", "postings")
+            .unionByName(asked, allowMissingColumns=True)
+            .repartition("segment")
+            .sortWithinPartitions("segment", F.col("phrase").isNotNull())
+            .mapInArrow(lambda batches: _search_segments(batches, slop, block_phrases), _MATCHES)
         )
+        added = matches.columns[1:]
+        labels = [name for name in phrases.columns if name.lower() not in ("terms", *added)]
+        labelled = matches.join(sought.drop("terms"), "phrase")
+        return labelled.select(*[F.col("given")[name].alias(name) for name in labels], *added)
 
 
 def _index_segment(segment: int, chunk: pa.Table) -> pa.Table:
     """A row for each term of the chunk's texts, in term order, and one that lists its documents."""
-    words = Words(chunk["text"], _TERM_BYTES)
+    words = Words(chunk["text"], TERM_BYTES)
     coded = words.tokens.dictionary_encode()
     by_term = coded.indices.to_numpy().astype(np.int64) << 32 | np.arange(len(coded))
     by_term.sort()
@@ -140,6 +146,7 @@ class _SegmentLists:
     """
 
     def __init__(self, postings: pa.ListArray, margin: int):
+        self.margin = margin
         values = postings.flatten().to_numpy()
         rows, positions = values >> 32, values & _POSITION
         extents = np.zeros(rows.max() + 1, np.int64)
@@ -182,12 +189,36 @@ class _SegmentLists:
         return found[is_match], starts[is_match], ends[is_match]
 
 
-def _search_segment(postings: pa.Table, sought: pa.Table, labels: list[str], slop: int) -> pa.Table:
-    """Intersect one segment's lists for the phrases sought there, in batches of bounded work."""
-    terms = sought["terms"].combine_chunks()
-    lengths = terms.value_lengths().to_numpy()
-    numbers = pc.index_in(terms.flatten(), postings["term"]).fill_null(-1).to_numpy()
-    lists = _SegmentLists(postings["postings"].combine_chunks(), lengths.max(initial=0) + slop)
+def _search_segments(
+    batches: Iterator[pa.RecordBatch], slop: int, block_phrases: int
+) -> Iterator[pa.RecordBatch]:
+    """Hold each segment's lists, which come first, while its phrases go by in blocks."""
+
+    def unmixed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_phrase = batch["phrase"].is_valid().to_numpy(zero_copy_only=False)
+        cuts = [*run_starts(batch["segment"].to_numpy(), is_phrase), len(batch)]
+        return (batch[start:end] for start, end in pairwise(cuts))
+
+    def role(piece: pa.RecordBatch) -> tuple[int, bool]:
+        return piece["segment"][0].as_py(), piece["phrase"][0].is_valid
+
+    for (_, are_phrases), run in groupby(chain.from_iterable(map(unmixed, batches)), role):
+        if not are_phrases:
+            held, lists = pa.Table.from_batches(run), None
+            continue
+        for block in (one for piece in run for one in pa.table(piece).to_batches(block_phrases)):
+            margin = pc.max(block["terms"].value_lengths()).as_py() + slop
+            if lists is None or lists.margin < margin:
+                lists = _SegmentLists(held["postings"].combine_chunks(), margin)
+            yield _search_block(lists, held["term"], block, slop)
+
+
+def _search_block(
+    lists: _SegmentLists, listed: pa.ChunkedArray, sought: pa.RecordBatch, slop: int
+) -> pa.RecordBatch:
+    """Intersect the lists of the `listed` terms for some phrases, in batches of bounded work."""
+    lengths = sought["terms"].value_lengths().to_numpy()
+    numbers = pc.index_in(sought["terms"].flatten(), listed).fill_null(-1).to_numpy()
     matches = [np.empty((3, 0), np.int64)]
     for length in np.unique(lengths):
         chosen = np.flatnonzero(lengths == length)
@@ -200,9 +231,9 @@ def _search_segment(postings: pa.Table, sought: pa.Table, labels: list[str], slo
             matches.append([chosen[batch][found], starts, ends + 1])
     found, starts, ends = np.concatenate(matches, axis=1)
     rows = lists.row_starts.searchsorted(starts, side="right") - 1
-    return pa.table(
+    return pa.record_batch(
         {
-            **{name: sought[name].take(found) for name in [*labels, "segment"]},
+            **{name: sought[name].take(found) for name in ("phrase", "segment")},
             "row": rows.astype(np.int32),
             "start": starts - lists.row_starts[rows],
             "end": ends - lists.row_starts[rows],

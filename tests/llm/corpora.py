@@ -43,8 +43,9 @@ def documents(spark, rows, schema=DOCUMENTS):
     return frame(spark, schema, list(rows)).repartition(3)
 
 
-def with_clashing_columns(rows):
-    return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING_NAMES])
+def with_clashing_columns(rows, *but):
+    names = [name for name in CLASHING_NAMES if name not in but]
+    return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in names])
 
 
 def least_reachable(nodes, links):

@@ -1,12 +1,23 @@
 """The positional index and decontamination, against scanning every text for every phrase."""
 
+import hashlib
 import random
+from unittest import mock
 
 import pytest
 
 from tenurescope.llm.contamination import drop_contaminated, measure_contamination
 from tenurescope.llm.postings import PostingsIndex
-from tests.llm.corpora import ODD_TEXTS, TABLES, documents, prose, text_of, with_clashing_columns
+from tenurescope.llm.queries import benchmark_overlap
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    TABLES,
+    documents,
+    prose,
+    text_of,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import in_order, rows_of, tuples
 
 
@@ -45,6 +56,50 @@ def test_phrase_and_proximity_matches(spark, target, slop, block_phrases):
     assert rows_of(found.select("doc_id", "number", "start", "end", "exact")) == expected
 
 
+def test_lists_move_once_however_many_blocks_the_phrases_make(spark, target):
+    texts = [prose(n, 60) for n in range(40)]
+    index = PostingsIndex.build(documents(spark, enumerate(map(text_of, texts))), target, 3000)
+    phrases = [(words[n : n + 5],) for words in texts for n in range(0, 32, 4)]
+    sought = with_clashing_columns(documents(spark, phrases, "terms array<string>"), "terms")
+    map_in_arrow, moved = type(sought).mapInArrow, []
+
+    def counting(rows, *arguments):
+        moved.append(rows.selectExpr("sum(size(postings))").first()[0])
+        return map_in_arrow(rows, *arguments)
+
+    with mock.patch.object(type(sought), "mapInArrow", counting):
+        whole, in_blocks = (index.search(sought, 0, len(phrases) // n) for n in (1, 16))
+    assert moved[0] == moved[1] <= 40 * 60
+    assert rows_of(whole) == rows_of(in_blocks)
+    assert whole.where("block = 'mine' AND term = 'mine' AND end - start = 5").count() == 320
+
+
+def test_the_query_equals_a_scan_of_every_text_for_every_window(spark, tmp_path):
+    draw = random.Random(5)
+    items = {key: prose(key, draw.choice([2, 13, 30])) for key in (2, 9, 10, 11, 100)}
+    pieces = [item[n : n + size] for item in items.values() for n in (0, 5) for size in (12, 20)]
+    texts = [sum(draw.choices([*pieces, prose(0, 90)], k=n % 6), []) for n in range(80)]
+    expected = []
+    for number, words in enumerate(texts):
+        found = [
+            (str(key), range(start, start + len(window)))
+            for key, item in items.items()
+            for window in (item[n : n + 13] for n in range(max(len(item) - 12, 1)))
+            for start in range(len(words))
+            if words[start : start + len(window)] == window
+        ]
+        keys, hit = sorted({key for key, _ in found}), len({n for _, span in found for n in span})
+        digest = hashlib.sha256(",".join(keys).encode()).hexdigest()
+        expected.append((number, len(words), hit, len(keys), digest, 20 * hit >= len(words) > 0))
+    folder = write_corpus(
+        spark,
+        tmp_path,
+        documents=list(enumerate(map(text_of, texts))),
+        benchmark=[(key, text_of(item)) for key, item in items.items()],
+    )
+    assert rows_of(benchmark_overlap(spark, folder).drop("n_near_items")) == expected
+
+
 def test_hits_are_counted_once_and_judged_at_one_word_in_twenty(spark, target):
     item, short = prose(1, 20), prose(2, 3)
     rows = [
