@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # A term is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lowered.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_LOWERED_TERM = r"[0-9a-z\x80-\x{10FFFF}]+"
 
 ROW = "row"
 
@@ -31,7 +31,7 @@ def words_of(text: Column | str) -> Column:
 def terms_of(text: Column) -> Column:
     """The terms of a text, in order."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+    return F.regexp_extract_all(lowered, F.lit(_LOWERED_TERM), 0)
 
 
 def plain_text() -> Column:

@@ -20,7 +20,8 @@ SHARD = (
 )
 
 BLOCK_POSTINGS = 64
-# Rows are searched in windows that grow fourfold, up to so many pairs of a row and a list.
+# Rows are searched in windows of up to so many pairs of a row and a list. Without a score to beat,
+# the first window is small and each next one four times as wide.
 _FIRST_WINDOW, _PAIRS_AT_ONCE = 256, 1 << 20
 
 
@@ -125,7 +126,7 @@ class ShardSearch:
         bounds = weights * self._list_maxima[lists]
         order = bounds.argsort()
         lists, weights, together = lists[order], weights[order], bounds[order].cumsum()
-        heap, start, width = [], 0, _FIRST_WINDOW
+        heap, start, width = [], 0, _FIRST_WINDOW if floor == 1 else _PAIRS_AT_ONCE
         while start < len(self._dampings):
             needed = heap[0][0] + 1 if len(heap) == k else floor
             split = together.searchsorted(needed)
@@ -147,7 +148,7 @@ class ShardSearch:
         firsts = self._last_keys.searchsorted(lists << 32 | start)
         n_blocks = self._first_keys.searchsorted(lists << 32 | start + width) - firsts
         blocks = ranges(firsts, n_blocks)
-        rows, gains = self._read(blocks)
+        _, rows, gains = self._read(blocks)
         gains *= weights.repeat(n_blocks).repeat(self._counts[blocks])
         inside, scores = (rows >= start) & (rows < start + width), np.zeros(width, np.int64)
         np.add.at(scores, rows[inside] - start, gains[inside])
@@ -163,31 +164,33 @@ class ShardSearch:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that the non-essential lists lift to the `needed` score, and their scores.
 
-        The weightiest list comes first. A block is decompressed only for a candidate that the
-        maxima of its remaining blocks could still carry that far.
+        The weightiest list comes first, then the next two, and so on. A block is decompressed only
+        for a candidate that the maxima of its remaining blocks could still carry that far.
         """
         keys = lists[:, None] << 32 | rows
         blocks = self._last_keys.searchsorted(keys)
         bounds = (self._first_keys[blocks] <= keys) * self._maxima[blocks] * weights[:, None]
-        remaining, alive = bounds.cumsum(axis=0), np.arange(len(rows))
-        for n in reversed(range(len(lists))):
-            alive = alive[scores[alive] + remaining[n, alive] >= needed]
+        remaining, alive, unread = bounds.cumsum(axis=0), np.arange(len(rows)), len(lists)
+        while unread:
+            alive = alive[scores[alive] + remaining[unread - 1, alive] >= needed]
             if not len(alive):
                 break
-            if len(covered := alive[bounds[n, alive] > 0]):
-                wanted = blocks[n, covered]
-                held, gains = self._read(wanted[run_starts(wanted)])
-                places = held.searchsorted(rows[covered])
-                scores[covered] += (held[places] == rows[covered]) * gains[places] * weights[n]
+            first = max(2 * unread - len(lists) - 1, 0)
+            own, covered = np.nonzero(bounds[first:unread, alive])
+            own, covered, unread = own + first, alive[covered], first
+            wanted, sought = np.sort(blocks[own, covered]), keys[own, covered]
+            held, _, gains = self._read(wanted[run_starts(wanted)])
+            places = held.searchsorted(sought)
+            np.add.at(scores, covered, (held[places] == sought) * gains[places] * weights[own])
         alive = alive[scores[alive] >= needed]
         return rows[alive], scores[alive]
 
-    def _read(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and impacts of the blocks' postings."""
+    def _read(self, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The keys, rows and impacts of the blocks' postings."""
         self.decompressed += len(blocks)
         code = self._code[ranges(self._offsets[blocks], self._sizes[blocks])]
         gaps, frequencies = decompress(code).reshape(-1, 2).T
         counts, steps = self._counts[blocks], gaps.cumsum()
-        origins = (self._first_keys[blocks] & 2**32 - 1) - steps[counts.cumsum() - counts]
-        rows = steps + origins.repeat(counts)
-        return rows, impacts(frequencies, self._dampings[rows])
+        keys = steps + (self._first_keys[blocks] - steps[counts.cumsum() - counts]).repeat(counts)
+        rows = keys & 2**32 - 1
+        return keys, rows, impacts(frequencies, self._dampings[rows])

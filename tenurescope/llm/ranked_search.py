@@ -16,9 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurescope.llm.frames import TERM, id_and_text, plain_text, store_large_rows, terms_of
+from tenurescope.llm.frames import id_and_text, plain_text, store_large_rows, terms_of
 from tenurescope.llm.max_score import SHARD, Bm25, ShardSearch, index_shard
-from tenurescope.llm.words import each_row, single_row, text_chunks
+from tenurescope.llm.words import TERM_BYTES, each_row, single_row, text_chunks
 from tenurescope.operators.joins import lookup_join
 from tenurescope.operators.ranking import top_per_group
 from tenurescope.sources.scratch import materialize, outcome_of
@@ -43,7 +43,7 @@ class RankedIndex:
         row is one, whether its `doc_id` is repeated or null. Other columns are ignored.
         """
         texts = id_and_text(docs)
-        lengths = texts.select(F.regexp_count("text", F.lit(TERM)).alias("n"))
+        lengths = texts.select(F.col("text").cast("binary")).mapInArrow(_count_terms, "n long")
         n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,6 +117,12 @@ class RankedIndex:
         )
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [len(text.as_py().translate(TERM_BYTES).split()) for text in batch["text"]]
+        yield pa.record_batch({"n": pa.array(counts, pa.int64())})
+
+
 def _heaps(shards: DataFrame, batch: DataFrame, k: int) -> DataFrame:
     """Each shard's `k` best documents for every query of a batch, from the query's `floor` on."""
     table = batch.select("item_id", "terms", "weights", "floor").toArrow()

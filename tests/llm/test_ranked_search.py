@@ -29,13 +29,16 @@ def by_brute_force(docs, items, k, bm25=Bm25()):
     for item, text in items:
         asked[item].update(terms(text))
 
-    def gain(term, bag):
-        weight = math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
-        norm = 100 - bm25.b + bm25.b * bag.total() * len(bags) // total
-        return weight * (10**9 * bag[term] // (1000 * bag[term] + bm25.k1 * norm))
+    def weight(term):
+        return math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+
+    def score(bag, wanted):
+        norm = bm25.k1 * (100 - bm25.b + bm25.b * bag.total() * len(bags) // total)
+        shared = wanted & bag.keys()
+        return sum(weight(t) * (10**9 * bag[t] // (1000 * bag[t] + norm)) for t in shared)
 
     for item, wanted in asked.items():
-        scored = [(key, sum(gain(term, bag) for term in wanted & bag.keys())) for key, bag in bags]
+        scored = [(key, score(bag, wanted)) for key, bag in bags]
         scored.sort(key=lambda one: (-one[1], one[0] is None, one[0] or 0))
         yield from ((item, rank, *one) for rank, one in enumerate(scored[:k], 1) if one[1])
 
