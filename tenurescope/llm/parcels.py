@@ -6,6 +6,7 @@ a task has records, packing by group leaves one record in each row. So a task ad
 default, one such shuffle reaches a million groups, and two a billion.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ from tenurescope.llm.words import run_starts
 PARCELS = "address long, records binary"
 FAN_OUT = 1024
 
+# Takes records that are under way and the span of their range, and returns those to pass on.
+Relay = Callable[[np.ndarray, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Route:
@@ -43,10 +47,13 @@ class Route:
         """A task's records as at most `fan_out` rows of `PARCELS`."""
         return _parcels(np.stack([field.astype(np.uint32) for field in fields]), self.spans[0])
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Packed rows, grouped by an `address` that is the group of all their records."""
+    def deliver(self, parcels: DataFrame, relay: Relay = lambda records, _: records) -> GroupedData:
+        """Packed rows, grouped by an `address` that is the group of all their records.
+
+        Wherever they are repacked, `relay` may thin out what would otherwise crowd one group.
+        """
         for span in self.spans[:-1]:
-            parcels = self._repack(parcels, span)
+            parcels = self._repack(parcels, span, relay)
         return parcels.groupBy("address")
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
@@ -54,12 +61,13 @@ class Route:
         contents = [b"", *parcels["records"].to_pylist()]
         return np.hstack([np.frombuffer(one, "u4").reshape(self.fields, -1) for one in contents])
 
-    def _repack(self, parcels: DataFrame, span: int) -> DataFrame:
+    def _repack(self, parcels: DataFrame, span: int, relay: Relay) -> DataFrame:
+        def repack(some: pa.Table) -> pa.Table:
+            return _parcels(relay(self.unpack(some), span), span // self.fan_out)
+
         # A range is shared by as many tasks as it has groups, so each takes about one group's load.
-        share = F.pmod(F.xxhash64("records"), F.lit(span))
-        shares = parcels.withColumn("share", share).groupBy("address", "share")
-        narrower = span // self.fan_out
-        return shares.applyInArrow(lambda some: _parcels(self.unpack(some), narrower), PARCELS)
+        shared = parcels.withColumn("share", F.pmod(F.xxhash64("records"), F.lit(span)))
+        return shared.groupBy("address", "share").applyInArrow(repack, PARCELS)
 
 
 def _parcels(records: np.ndarray, span: int) -> pa.Table:

@@ -5,7 +5,8 @@ sketches are merged. A count-min sketch never counts too low, so a window that i
 is unique. Only the others are grouped exactly, by a 96-bit fingerprint.
 
 A sketch of fixed size would fill up on a large corpus. This one grows with the corpus and is cut
-into shards, each merged and consulted by one task, so it is never collected or broadcast.
+into shards, each merged and consulted by one task, so it is never collected or broadcast. Probes
+travel there and back in parcels, which stay packed however many blocks and shards there are.
 """
 
 import math
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurescope.llm.frames import id_and_text, shuffle_partitions
-from tenurescope.llm.words import Words, lists_from, run_starts, window_hashes
+from tenurescope.llm.parcels import FAN_OUT, PARCELS, Route
+from tenurescope.llm.words import Words, lists_from, ranges, run_starts, window_hashes
 
 # A probe's low bits pick one of a line's 32 counters in each of 3 rows; its high bits, the line.
 _DEPTH, _COLUMN_BITS, _MOST_LINE_BITS = 3, 5, 17
@@ -28,7 +30,7 @@ _WINDOWS_PER_LINE, _BYTES_PER_WORD, _BYTES_PER_ROW = 8, 6, 32
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _CANDIDATES = (
-    "block int, doc_id long, high long, low int, start int, more_starts array<int>, beaten boolean"
+    "block long, doc_id long, high long, low int, start int, more_starts array<int>, beaten boolean"
 )
 _RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<array<long>>"
 
@@ -64,14 +66,19 @@ class CountMin:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = 4 << 20, sketch: CountMin | None = None
+    docs: DataFrame,
+    window: int = 50,
+    block_bytes: int = 4 << 20,
+    sketch: CountMin | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from each `text` every run of `window` words that a smaller `doc_id` also has.
 
     Returns one row per input row: `doc_id`, the remaining `text` with its own white space,
     `n_words`, `n_removed`, and the removed `spans` as [first word, word after the last] from 0.
     Windows are judged on the input, and repeats within one document stay. The `sketch` is sized
-    from the corpus unless given; it changes the cost and never the result.
+    from the corpus unless given. Neither it nor `fan_out`, about the most blocks whose copies of
+    one window meet in a task, ever changes the result.
 
     A null text comes back empty, and one shorter than a window is left alone. A long text is
     processed whole. Rows that share an id remove nothing from each other. A row without an id
@@ -82,26 +89,19 @@ def remove_repeated_passages(
     tasks = shuffle_partitions(docs)
     sketch = sketch or CountMin.sized_for(size // _BYTES_PER_WORD, tasks)
     n_blocks = max(2 * tasks, math.ceil(size / block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     # All three passes read this one shuffle of the texts.
     blocks = texts.withColumn("block", block).groupBy("block")
 
-    sparse_sketch = "block int, shard int, probes array<int>"
-    repeated = (
-        blocks.applyInArrow(lambda rows: _sketch_block(rows, window, sketch), sparse_sketch)
-        .groupBy("shard")
-        .applyInArrow(_keep_repeated, sparse_sketch)
+    out, back = Route(sketch.shards, 4, fan_out), Route(n_blocks, 3, fan_out)
+    sketches = blocks.applyInArrow(lambda rows: _sketch_block(rows, window, sketch, out), PARCELS)
+    repeated = out.deliver(sketches, _divert_common).applyInArrow(
+        lambda parcels: _keep_repeated(out.unpack(parcels), back), PARCELS
     )
-    candidates = blocks.cogroup(repeated.groupBy("block")).applyInArrow(
-        lambda rows, probes: _candidates(rows, probes, window, sketch), _CANDIDATES
-    )
-    # Only a block's first holder of a window competes, so a very common window makes no hot group.
-    rivals = Window.partitionBy("high", "low", F.when(F.col("beaten"), F.col("doc_id")))
-    removed = (
-        candidates.withColumn("first_id", F.min("doc_id").over(rivals))
-        .where(F.col("beaten") | (F.col("doc_id") > F.col("first_id")))
-        .select("block", "start", "more_starts")
+    candidates = blocks.cogroup(back.deliver(repeated)).applyInArrow(
+        lambda rows, parcels: _candidates(rows, back.unpack(parcels), window, sketch), _CANDIDATES
     )
+    removed = _knock_out(candidates, back).where("beaten").select("block", "start", "more_starts")
     return blocks.cogroup(removed.groupBy("block")).applyInArrow(
         lambda rows, windows: _cut(rows, windows, window), _RESULT
     )
@@ -121,8 +121,11 @@ def _windows(rows: pa.Table, width: int, lanes: int) -> tuple[np.ndarray, ...]:
     return starts, rows["doc_id"].to_numpy()[words.rows[starts]], *hashes
 
 
-def _sketch_block(rows: pa.Table, width: int, sketch: CountMin) -> pa.Table:
-    """The block's sketch in sparse form: each probe once, or twice if documents share it."""
+def _sketch_block(rows: pa.Table, width: int, sketch: CountMin, route: Route) -> pa.Table:
+    """The block's sketch in sparse form: each probe once, or twice if documents share it.
+
+    A record names the shard that it goes to, its block, its own shard and its probe.
+    """
     _, ids, hashes = _windows(rows, width, lanes=1)
     addresses = sketch.addresses(hashes)
     order = addresses.argsort()
@@ -130,36 +133,48 @@ def _sketch_block(rows: pa.Table, width: int, sketch: CountMin) -> pa.Table:
     firsts = run_starts(addresses)
     is_shared = np.minimum.reduceat(ids, firsts) != np.maximum.reduceat(ids, firsts)
     counted = addresses[firsts].repeat(1 + is_shared)
-    cuts = run_starts(counted >> 32)
-    return pa.table(
-        {
-            "block": pa.repeat(rows["block"][0], len(cuts)),
-            "shard": (counted[cuts] >> 32).astype(np.int32),
-            "probes": lists_from(counted.astype(np.int32), cuts),
-        }
-    )
+    shards, block = counted >> 32, np.full(len(counted), rows["block"][0].as_py())
+    return route.pack(shards, block, shards, counted)
 
 
-def _probes(sketches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All probes of some sparse sketches, and the row that each is from."""
-    lists = sketches["probes"].combine_chunks()
-    return lists.flatten().to_numpy().view(np.uint32), pc.list_parent_indices(lists).to_numpy()
+def _divert_common(records: np.ndarray, span: int) -> np.ndarray:
+    """Let two copies of a common probe go on, and send its others to another shard of the range.
 
+    Two are enough for either shard to find it repeated, so none has to take one from every block.
+    """
+    records = records.take(np.lexsort(records[[2, 1, 3, 0]]), axis=1)
+    shards, blocks, _, probes = records
+    firsts = run_starts(shards, probes)
+    copies = np.diff(firsts, append=len(probes))
+    thirds, surplus = firsts[copies >= 4] + 2, copies[copies >= 4] - 2
+    elsewhere = shards[thirds] // span * span + blocks[thirds] % span
+    shards[ranges(thirds, surplus)] = elsewhere.repeat(surplus)
+    return records
+
+
+def _keep_repeated(records: np.ndarray, back: Route) -> pa.Table:
+    """Merge one shard of all blocks' sketches, and return to each the probes estimated above 1."""
+    return back.pack(*records[1:, CountMin.estimates(records[3]) > 1])
 
-def _keep_repeated(sketches: pa.Table) -> pa.Table:
-    """Merge one shard of all blocks' sketches, and leave each the probes estimated above 1."""
-    probes, senders = _probes(sketches)
-    repeated = CountMin.estimates(probes) > 1
-    cuts = senders[repeated].searchsorted(np.arange(len(sketches)))
-    kept = lists_from(probes[repeated].view(np.int32), cuts)
-    return sketches.select(["block", "shard"]).append_column("probes", kept)
+
+def _knock_out(candidates: DataFrame, route: Route) -> DataFrame:
+    """Mark as `beaten` every holder of a window but its first, in a tournament among the blocks.
+
+    Only the winners so far meet, at most `fan_out` of them, so a common window makes no hot group.
+    """
+    beaten = F.col("beaten")
+    for span in reversed(route.spans):
+        arena = F.expr(f"if(beaten, -1 - block, block div {span * route.fan_out})")
+        rivals = Window.partitionBy("high", "low", arena)
+        is_later = F.col("doc_id") > F.min("doc_id").over(rivals)
+        candidates = candidates.withColumn("beaten", beaten | is_later)
+    return candidates
 
 
-def _candidates(rows: pa.Table, repeated: pa.Table, width: int, sketch: CountMin) -> pa.Table:
+def _candidates(rows: pa.Table, repeated: np.ndarray, width: int, sketch: CountMin) -> pa.Table:
     """Each id's windows that may be repeats; `beaten` if a smaller id here has the same."""
     windows = _windows(rows, width, lanes=2)
-    probes, senders = _probes(repeated)
-    suspects = repeated["shard"].to_numpy().astype(np.uint64)[senders] << 32 | probes
+    suspects = repeated[1].astype(np.uint64) << 32 | repeated[2]
     chosen = np.flatnonzero(pc.is_in(sketch.addresses(windows[2]), pa.array(suspects)))
     chosen = chosen[np.lexsort([lane[chosen] for lane in windows[2:]])]
     starts, ids, high, low = (column[chosen] for column in windows)

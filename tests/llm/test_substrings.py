@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tenurescope.llm.parcels import Route
 from tenurescope.llm.substrings import CountMin, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashing_columns
 from tests.support import in_order, rows_of, tuples
@@ -55,6 +58,25 @@ def test_even_a_sketch_that_is_far_too_small_changes_nothing(spark, sketch):
     assert_exact(documents(spark, rows), rows, 9, sketch=sketch, block_bytes=500)
 
 
+def test_a_passage_of_every_block_crowds_no_shard_when_probes_are_relayed(spark):
+    passage, deliver, loads = prose(0, 9), Route.deliver, []
+    rows = [(n, text_of(passage, prose(n % 250 + 1, 9 * (n % 9 == 0)))) for n in range(600)]
+
+    def load(parcels):
+        return pa.table({"n": [sum(len(one) // 16 for one in parcels["records"].to_pylist())]})
+
+    def weighing(route, *arguments):
+        delivered = deliver(route, *arguments)
+        if not loads:
+            loads.extend(n for (n,) in tuples(delivered.applyInArrow(load, "n long")))
+        return delivered
+
+    with mock.patch.object(Route, "deliver", weighing):
+        options = {"block_bytes": 200, "sketch": CountMin(256, 2), "fan_out": 16}
+        assert_exact(documents(spark, rows), rows, 9, **options)
+    assert sum(loads) > 600 and max(loads) < 200
+
+
 def test_odd_rows(spark):
     long, shared = text_of(prose(3, 120_000)), text_of(prose(4, 8))
     rows = [*enumerate(ODD_TEXTS * 2), (20, long), (21, f"x {long}"), (22, "la " * 50_000)]
