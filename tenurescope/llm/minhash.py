@@ -7,7 +7,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
@@ -56,9 +55,14 @@ class MinHash:
         expected = self.bands * self.band_rows * self.threshold
         return math.floor(expected - 6 * math.sqrt(expected * (1 - self.threshold)))
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold's numerator and denominator."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def is_reached(self, common: Counts, union: Counts) -> Counts:
         """Whether `common` out of `union` reaches the threshold, worked out in whole numbers."""
-        top, bottom = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        top, bottom = self.ratio
         return common * bottom >= union * top
 
 
@@ -77,14 +81,6 @@ def sketch_documents(texts: DataFrame, settings: MinHash, columns: Sequence[str]
     return texts.mapInArrow(sketch, ", ".join(f"{name} {_SKETCH_TYPES[name]}" for name in names))
 
 
-def link_tile(tile: pa.Table, settings: MinHash) -> pa.Table:
-    """Links between the `part`s of a tile's two sides: only as many as it takes to join them."""
-    left, right = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
-    links = list(_spanning_links(left, right, settings)) if len(left) and len(right) else []
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
-
-
 def _shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     """Each text's sorted shingle hashes. A text of fewer words than a shingle is its only one.
 
@@ -130,34 +126,3 @@ def _sketch_chunk(chunk: pa.Table, settings: MinHash) -> pa.Table:
             "bands": lists_from(bands.view(np.int64), rows * settings.bands),
         }
     )
-
-
-def _agreements(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """For each left and right list, in how many places they hold the same value."""
-    sides = [pc.list_flatten(side).to_numpy().reshape(len(side), -1) for side in (left, right)]
-    counts = np.zeros((len(left), len(right)), np.uint16)
-    for ours, theirs in zip(sides[0].T.copy(), sides[1].T.copy()):
-        counts += ours[:, None] == theirs
-    return counts
-
-
-def _spanning_links(left: pa.Table, right: pa.Table, settings: MinHash) -> Iterator[tuple]:
-    candidates = _agreements(left["bands"], right["bands"]) > 0
-    candidates &= _agreements(left["signature"], right["signature"]) >= settings.least_agreement
-
-    both = pa.concat_tables([left, right])
-    coded = both["shingles"].combine_chunks().flatten().dictionary_encode()
-    codes, sizes = coded.indices.to_numpy(), both["n_shingles"].to_numpy()
-    starts, parts, split = sizes.cumsum() - sizes, both["part"].to_numpy().copy(), len(left)
-    their_codes, their_starts = codes[starts[split] :], starts[split:] - starts[split]
-    for row in range(split):
-        open_pairs = candidates[row] & (parts[split:] != parts[row])
-        if not open_pairs.any():
-            continue
-        is_held = np.zeros(len(coded.dictionary), bool)
-        is_held[codes[starts[row] : starts[row + 1]]] = True
-        common = np.add.reduceat(is_held[their_codes], their_starts, dtype=np.int64)
-        is_similar = settings.is_reached(common, sizes[row] + sizes[split:] - common)
-        reached = np.unique(parts[split:][open_pairs & is_similar])
-        yield from ((parts[row], part) for part in reached)
-        parts[np.isin(parts, reached)] = parts[row]

@@ -1,15 +1,13 @@
 """Groups of near-duplicate documents, by MinHash banding and connected components.
 
 Two documents are linked if they share a band, their signatures agree, and their full shingle sets
-reach the threshold. The groups are exactly those of all such links, but the pairs of a bucket are
-never listed:
+reach the threshold. No such link is lost, and none below the threshold is made, but the pairs of
+a bucket are never listed:
 
 1. Documents with equal sets become one node.
 2. Each member of a bucket is compared with its leader only. That joins most near copies.
-3. A bucket is finished when its other members are all in one part. In the open buckets, a node
-   that has too few shingles in common with all other parts together cannot link to any of them.
-   That clears the large buckets that shared boilerplate makes, and the strays of large families.
-4. What is left is compared in tiles of bounded size, which return only links that join parts.
+3. A bucket is finished when its other members are all in one part. The open ones are settled
+   exactly by `open_buckets`, through their nodes' rarest shingles.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,15 +15,11 @@ from pyspark.sql import functions as F
 
 from tenurescope.llm.components import connected_components
 from tenurescope.llm.frames import id_and_text
-from tenurescope.llm.minhash import MinHash, link_tile, sketch_documents
+from tenurescope.llm.minhash import MinHash, sketch_documents
+from tenurescope.llm.open_buckets import remaining_links
 from tenurescope.operators.joins import lookup_join
 from tenurescope.sources.scratch import materialize, outcome_of
 
-_FULL_SKETCH = ["n_shingles", "shingles", "signature", "bands"]
-
-# What a node weighs in a tile besides its shingles, which bounds the number of nodes too.
-_NODE_WEIGHT = 256
-
 
 def near_duplicate_groups(
     docs: DataFrame, settings: MinHash = MinHash(), tile_shingles: int = 150_000
@@ -65,13 +59,13 @@ def _group(texts: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame
 
     members = materialize(_shared_buckets(nodes))
     wanted = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "semi")
-    sets = sketch_documents(wanted.distinct(), settings, _FULL_SKETCH)
+    sets = sketch_documents(wanted.distinct(), settings, ["n_shingles", "shingles", "signature"])
     sets = materialize(sets.withColumnRenamed("doc_id", "node"))
 
     followers = members.where(F.col("node") != F.col("leader.node"))
     parts = connected_components(_leader_links(followers, sets, settings))
-    undecided = materialize(_open_nodes(followers, parts).join(sets, "node"))
-    further = _tile_links(materialize(_able_to_cross(undecided, settings)), settings, tile_shingles)
+    undecided = _open_nodes(followers, parts).join(sets.drop("signature"), "node")
+    further = remaining_links(undecided, settings, tile_shingles)
     groups = connected_components(parts.union(further).union(copies.select("doc_id", "node")))
 
     return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
@@ -114,72 +108,13 @@ def _leader_links(followers: DataFrame, sets: DataFrame, settings: MinHash) -> D
 
 
 def _open_nodes(followers: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each `node` of an unfinished bucket: its `part`, those `buckets`, and its `cell`.
-
-    A node's cell is the part of its foremost leader, so a bucket spans very few cells.
-    """
-
-    def with_part(rows: DataFrame, of: str, name: str) -> DataFrame:
-        joined = rows.join(parts.toDF(of, name), of, "left")
-        return joined.withColumn(name, F.coalesce(name, of))
-
-    seats = with_part(followers, "node", "part")
+    """Each `node` of an unfinished bucket: its `part`, and their `leaders` and `smallest` set."""
+    part = F.coalesce("component", "node")
+    seats = followers.join(parts, "node", "left").withColumn("part", part)
     is_open = (F.min("part") != F.max("part")).alias("is_open")
     unfinished = seats.groupBy("bucket").agg(is_open).where("is_open")
-    nodes = (
+    return (
         lookup_join(seats, unfinished, "bucket")
         .groupBy("node", "part")
-        .agg(
-            F.max("leader").node.alias("leader"),
-            F.min("smallest").alias("smallest"),
-            F.collect_set("bucket").alias("buckets"),
-        )
-    )
-    return with_part(nodes, "leader", "cell").drop("leader")
-
-
-def _able_to_cross(nodes: DataFrame, settings: MinHash) -> DataFrame:
-    """The nodes with enough shingles that also occur in other parts to link to one of them.
-
-    At best, a partner has all of those, and is no larger than the smallest set of their buckets.
-    """
-    held = nodes.select("node", "part", F.explode("shingles").alias("shingle"))
-    crosses = (F.min("part") != F.max("part")).alias("crosses")
-    crossing = held.groupBy("shingle").agg(crosses).where("crosses")
-    counts = lookup_join(held, crossing, "shingle").groupBy("node").count()
-    common = F.col("count")
-    least_union = F.col("n_shingles") + F.greatest("smallest", common) - common
-    return nodes.join(counts, "node").where(settings.is_reached(common, least_union))
-
-
-def _tile_links(nodes: DataFrame, settings: MinHash, tile_shingles: int) -> DataFrame:
-    """Links between parts, from a meeting of every two cells that share a bucket.
-
-    A cell also meets itself: its nodes that are not yet in its part face all of its nodes. Each
-    side of a meeting is cut into strips of bounded weight, and a tile is a strip of either side.
-    """
-    seats = nodes.select("node", "cell", F.explode("buckets").alias("bucket"))
-    cells = seats.select("bucket", F.col("cell").alias("other")).distinct()
-    visits = lookup_join(seats, cells, "bucket").select("node", "other").distinct()
-    cell, other, is_left = F.col("cell"), F.col("other"), F.col("is_left")
-    on_both_sides = (cell == other) & (F.col("part") != cell)
-    sides = F.when(on_both_sides, F.lit([True, False])).otherwise(F.array(cell < other))
-    meeting = {"low": F.least(cell, other), "high": F.greatest(cell, other)}
-    guests = nodes.join(visits, "node").withColumns(meeting).withColumn("is_left", F.explode(sides))
-
-    share = (F.col("n_shingles") + _NODE_WEIGHT) / tile_shingles
-    strips = guests.groupBy(*meeting).agg(
-        F.ceil(F.sum(F.when(is_left, F.least(share, F.lit(1))))).alias("lefts"),
-        F.ceil(F.sum(F.when(~is_left, F.least(share, F.lit(1))))).alias("rights"),
-    )
-    own = F.pmod(F.xxhash64("node"), F.expr("if(is_left, lefts, rights)"))
-    faced = F.sequence(F.lit(0), F.expr("if(is_left, rights, lefts)") - 1)
-    return (
-        lookup_join(guests, materialize(strips.dropna()), list(meeting))
-        .withColumn("faced", F.explode(faced))
-        .withColumn("left_strip", F.when(is_left, own).otherwise(F.col("faced")))
-        .withColumn("right_strip", F.when(is_left, F.col("faced")).otherwise(own))
-        .select(*meeting, "left_strip", "right_strip", "is_left", "part", *_FULL_SKETCH)
-        .groupBy(*meeting, "left_strip", "right_strip")
-        .applyInArrow(lambda tile: link_tile(tile, settings), "a long, b long")
+        .agg(F.collect_set("leader.node").alias("leaders"), F.min("smallest").alias("smallest"))
     )

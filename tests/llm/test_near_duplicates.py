@@ -1,24 +1,35 @@
 """Near-duplicate groups and connected components, against all pairs and a search of the graph."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from unittest import mock
 
 import numpy as np
 import pytest
 
-from tenurescope.llm import near_duplicates
+from tenurescope.llm import open_buckets
 from tenurescope.llm.components import connected_components
 from tenurescope.llm.minhash import MinHash, sketch_documents
 from tenurescope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import documents, least_reachable, prose, text_of, with_clashing_columns
+from tenurescope.llm.queries import near_duplicate_components
+from tests.llm.corpora import (
+    documents,
+    least_reachable,
+    prose,
+    text_of,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import rows_of, tuples
 
 
-def groups_by_brute_force(texts):
-    sets = [{tuple(words[n : n + 5]) for n in range(len(words) - 4)} for words in texts]
+def groups_by_brute_force(texts, width=5):
+    def shingles(words):
+        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()}
+
+    sets = list(map(shingles, texts))
     pairs = combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 9 * len(x & y) >= 4 * (len(x) + len(y))]
     least = least_reachable(range(len(texts)), links)
     return [(key, len(own), least[key], least[key] == key) for key, own in enumerate(sets)]
 
@@ -30,6 +41,15 @@ def edited(words, edits, draw):
     return words
 
 
+def filled_in(n_pages, n_values):
+    """Pages of one 200-word template, whose eight fields each take one of so many values."""
+    draw, template = random.Random(n_values), prose(1, 200)
+    return [
+        [f"v{draw.randrange(n_values)}" if n % 25 == 12 else one for n, one in enumerate(template)]
+        for _ in range(n_pages)
+    ]
+
+
 def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     draw = random.Random(1)
     chain = draw.sample(range(300), 300)
@@ -67,17 +87,35 @@ def test_large_families_their_strays_and_boilerplate_never_reach_the_tiles(spark
     texts = [edited(base, 1, draw) for _ in range(1000)] + [prose(4, 50)] * 1000
     texts += [banner + prose(n, 40) for n in range(100, 1100)]
     texts += [base[:170] + prose(n, 30) for n in range(2000, 2100)]
-    tile_links = near_duplicates._tile_links
-
-    def with_nothing_to_do(nodes, *settings):
-        assert nodes.isEmpty()
-        return tile_links(nodes, *settings)
-
-    with mock.patch.object(near_duplicates, "_tile_links", with_nothing_to_do):
+    with mock.patch.object(open_buckets, "_cheapest_seats", side_effect=AssertionError):
         groups = near_duplicate_groups(documents(spark, enumerate(map(text_of, texts))))
     assert groups.where("kept").count() == 1102
 
 
+def test_the_query_equals_all_pairs_on_every_short_text_of_three_words(spark, tmp_path):
+    texts = [list(words) for length in range(7) for words in product("abc", repeat=length)]
+    folder = write_corpus(spark, tmp_path, documents=list(enumerate(map(text_of, texts))))
+    assert rows_of(near_duplicate_components(spark, folder)) == groups_by_brute_force(texts, 4)
+
+
+def test_pages_of_one_template_group_exactly_and_cost_in_proportion_to_their_number(spark):
+    by_tile, moved = open_buckets.by_tile, []
+
+    def counting(dealt):
+        moved[-1] += dealt.count()
+        return by_tile(dealt)
+
+    for n_pages in (4000, 1000):
+        moved.append(0)
+        texts = filled_in(n_pages, 40)
+        with mock.patch.object(open_buckets, "by_tile", counting):
+            docs = documents(spark, enumerate(map(text_of, texts)))
+            groups = near_duplicate_groups(docs, MinHash(shingle_words=4))
+    assert rows_of(groups) == groups_by_brute_force(texts, 4)
+    assert 100 < groups.where("NOT kept").count() < 900
+    assert 0 < moved[0] <= 4.5 * moved[1]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second = prose(1, 104), prose(2, 104)
     texts = [first, first[:84], second, second[:83]]
