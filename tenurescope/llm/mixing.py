@@ -21,7 +21,9 @@ class Mixture:
     """What the mix should be like.
 
     `entropy` is the least entropy of the source weights, from 0 (any) to 1 (equal weights).
-    `max_repeats` is how often a source may be gone through; it wins where the two disagree.
+    `flattening` sets a target relative to the corpus: the least share of the way from its own
+    entropy to that of equal weights. `max_repeats` is how often a source may be gone through; it
+    wins over both.
     `budget` is the size of the mix as a multiple of the corpus's tokens.
     """
 
@@ -30,10 +32,11 @@ class Mixture:
     budget: float = 1.0
     block_tokens: int = 65_536
     seed: int = SEED
+    flattening: float = 0.0
 
     def __post_init__(self):
-        if not 0 <= self.entropy <= 1:
-            raise ValueError("The entropy must lie between 0 and 1.")
+        if not (0 <= self.entropy <= 1 and 0 <= self.flattening <= 1):
+            raise ValueError("The entropy and the flattening must lie between 0 and 1.")
         if not 0 < self.budget <= self.max_repeats:
             raise ValueError("The budget must be positive and reachable within max_repeats.")
 
@@ -55,8 +58,9 @@ def mix_sources(
     Tokens are the words of `text`, unless `tokens` counts them. Rows without any, such as null
     and empty texts, are never drawn, and an empty table gives an empty mix. Null is a source of
     its own. Repeated rows and rows with a null `doc_id` are documents like any other. Rows equal
-    in id and size share a block, unless they differ in the `ties` columns. Other columns pass
-    through, except any named like the added ones.
+    in id and size share a block, unless they differ in the `ties` columns. Rows equal in those
+    too are interchangeable: if the budget ends among them, any may be the ones drawn. Other
+    columns pass through, except any named like the added ones.
     """
     size = (F.size(words_of("text")) if tokens is None else tokens).cast("long")
     # Coming from a generator, the count is not computed a second time for the filter.
@@ -94,10 +98,14 @@ def solve_exponent(sizes: np.ndarray, sources: np.ndarray, mixture: Mixture) ->
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sources @ sizes**exponent)
 
+    def entropy(exponent: float) -> float:
+        return -sources @ (weights(exponent) * np.log(weights(exponent)))
+
+    own, even = entropy(1), math.log(sources.sum())
+    target = max(mixture.entropy * even, own + mixture.flattening * (even - own))
+
     def too_uneven(exponent: float) -> bool:
-        shares = weights(exponent)
-        entropy = -sources @ (shares * np.log(shares))
-        return entropy < mixture.entropy * math.log(sources.sum()) - 1e-12
+        return entropy(exponent) < target - 1e-12
 
     def within_repeats(exponent: float) -> bool:
         repeats = mixture.budget * (sources @ sizes) * weights(exponent) / sizes

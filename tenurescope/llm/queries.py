@@ -19,7 +19,7 @@ from tenurescope.llm.near_duplicates import near_duplicate_groups
 from tenurescope.llm.postings import PostingsIndex
 from tenurescope.llm.quality import BASE_RULES, judge_quality
 from tenurescope.llm.ranked_search import RankedIndex
-from tenurescope.llm.sharding import assign_shards, regular_tree, shard_of
+from tenurescope.llm.sharding import assign_shards, regular_tree, shard_of, with_new_region
 from tenurescope.llm.similar_vectors import similar_vector_groups
 from tenurescope.llm.substrings import remove_repeated_passages
 from tenurescope.llm.toxicity import score_toxicity
@@ -29,7 +29,7 @@ from tenurescope.sources.scratch import materialize, new_folder, spread
 
 SHARDS = 8
 TOXIC_FROM = 0.7
-TRAINING_MIX = Mixture(entropy=0.99, max_repeats=2, budget=0.8)
+TRAINING_MIX = Mixture(entropy=0, flattening=0.75, max_repeats=2)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,12 +88,13 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(encoded).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(materialize(described), regular_tree(SHARDS), ties=["text_crc32"])
-    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), regular_tree(SHARDS + 1)))
+    tree = regular_tree(SHARDS)
+    placed = assign_shards(materialize(described), tree, ties=["text_crc32"])
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), with_new_region(tree)))
 
 
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every draw of a mix of four fifths of the corpus's words, its sources' shares flattened."""
+    """Every draw of a mix of as many words as the corpus has, its sources' shares flattened."""
     n_tokens = F.size(words_of("text")).alias("n_tokens")
     counted = materialize(_documents(spark, folder).select("doc_id", "source", n_tokens))
     return mix_sources(counted, TRAINING_MIX, tokens=F.col("n_tokens"))

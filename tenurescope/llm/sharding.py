@@ -11,8 +11,9 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurescope.llm.frames import constant, offsets_by_draw, unpack_row, whole_row
@@ -41,6 +42,22 @@ def regular_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int =
     ]
 
 
+def with_new_region(tree: Sequence[Shard]) -> list[Shard]:
+    """The tree and one more shard, in a region of its own, so that rows move only into that one."""
+    regions, racks = {shard.region for shard in tree}, {shard.rack for shard in tree}
+    region = next(name for n in count(len(regions)) if (name := f"region-{n}") not in regions)
+    return [*tree, Shard(max(shard.number for shard in tree) + 1, region, f"rack-{len(racks)}")]
+
+
+def copy_draw(*identity: str) -> Column:
+    """A hash of the columns that differs even between rows equal in them, for use as a tie.
+
+    It costs a shuffle, in which each set of equal rows is numbered by one task.
+    """
+    same = F.xxhash64(*identity)
+    return F.xxhash64(same, F.row_number().over(Window.partitionBy(same).orderBy(F.lit(0))))
+
+
 def shard_of(key: Column, tree: Sequence[Shard], seed: int = SEED) -> Column:
     """The number of the shard that a key descends to. Only the key, tree and seed decide."""
     key_hash = F.xxhash64(F.lit(seed), key.cast("string"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenurescope.llm.mixing import Mixture, mix_sources, solve_exponent
+from tenurescope.llm.queries import read_table, temperature_mix
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.support import configured, rows_of, tuples
 
@@ -63,6 +65,30 @@ def test_each_source_is_one_stream_of_permuted_blocks_cut_at_its_budget(uneven):
         assert len(set(orders)) == len(orders) == {"web": 1, "news": 3, None: 4}[source]
 
 
+def test_the_query_flattens_the_shares_of_a_nearly_even_corpus_and_keeps_its_size(spark, sample):
+    def entropy(sizes):
+        shares = np.array(list(sizes)) / sum(sizes)
+        return -shares @ np.log(shares)
+
+    supplies, realised, longest = Counter(), Counter(), Counter()
+    for doc in read_table(spark, sample(0.01), "documents").collect():
+        supplies[doc.source] += len(doc.text.split())
+        longest[doc.source] = max(longest[doc.source], len(doc.text.split()))
+    drawn = temperature_mix(spark, sample(0.01)).collect()
+    for row in drawn:
+        realised[row.source] += row.n_tokens
+
+    own, even = entropy(supplies.values()), math.log(len(supplies))
+    tried = {n / 1000: [size ** (n / 1000) for size in supplies.values()] for n in range(1001)}
+    exponent = max(n for n, powers in tried.items() if entropy(powers) >= (own + 3 * even) / 4)
+    assert 0 < exponent < 1 and drawn[0].exponent == pytest.approx(exponent, abs=0.001)
+    powers = {source: size ** drawn[0].exponent for source, size in supplies.items()}
+    for source, power in powers.items():
+        budget = round(supplies.total() * power / sum(powers.values()))
+        assert budget <= realised[source] < budget + longest[source]
+    assert entropy(realised.values()) > (own + even) / 2
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, uneven):
     def drawn(rows, seed):
         return rows_of(mix_sources(rows, Mixture(block_tokens=200, seed=seed), F.col("length")))

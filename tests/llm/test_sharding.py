@@ -1,11 +1,14 @@
 """The weighted hash tree: shares, movement and slots."""
 
+import math
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tenurescope.llm.queries import shard_placement
@@ -15,6 +18,7 @@ from tenurescope.llm.sharding import (
     regular_tree,
     shard_moves,
     shard_of,
+    with_new_region,
     write_shards,
 )
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, write_corpus
@@ -122,3 +126,36 @@ def test_the_placement_describes_whole_texts_without_python(spark, tmp_path):
 def test_an_impossible_tree_is_refused(spark, tree):
     with pytest.raises(ValueError):
         shard_of(F.lit(1), tree)
+
+
+@pytest.mark.parametrize("shards", [1, 6, 7])
+def test_a_shard_in_a_new_region_takes_rows_only_into_itself_whatever_the_tree(spark, shards):
+    tree = regular_tree(shards)
+    moves = placements(spark, tree, with_new_region(tree))
+    assert {after for before, after in moves if before != after} == {shards}
+
+
+def test_the_query_equals_a_descent_in_plain_python(spark, tmp_path):
+    def hashed(*values):
+        state = 42
+        for value in values:
+            state = xxhash.xxh64_intdigest(value, state)
+        return state
+
+    def descend(key, tree):
+        key_hash = hashed((42).to_bytes(4, "little"), str(key).encode()).to_bytes(8, "little")
+        paths = [(shard.region, shard.rack, str(shard.number)) for shard in tree]
+        for depth in (1, 2, 3):
+            weights = Counter(path[:depth] for path in paths)
+            draws = {one: hashed(key_hash, "/".join(one).encode()) / 2**64 for one in weights}
+            winner = min(weights, key=lambda one: -math.log(draws[one]) / weights[one])
+            paths = [path for path in paths if path[:depth] == winner]
+        return int(paths[0][2])
+
+    rows = list(enumerate(ODD_TEXTS * 40, -9))
+    placed = shard_placement(spark, write_corpus(spark, tmp_path, documents=rows))
+    encoded = [(key, (text or "").encode()) for key, text in rows]
+    assert rows_of(placed.drop("law", "slot")) == [
+        (key, len(text) + 1, zlib.crc32(text), *[descend(key, regular_tree(n)) for n in (8, 9)])
+        for key, text in encoded
+    ]
