@@ -15,12 +15,15 @@ from tenurescope.llm.mixing import mix_sources
 from tenurescope.llm.near_duplicates import drop_near_duplicates
 from tenurescope.llm.quality import judge_quality
 from tenurescope.llm.queries import SHARDS, TRAINING_MIX, read_table
-from tenurescope.llm.sharding import assign_shards, regular_tree
+from tenurescope.llm.sharding import assign_shards, copy_draw, regular_tree
 from tenurescope.sources.scratch import outcome_of, spread
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that break a quality rule, as null and empty texts do. Length is no fault."""
+    """Drop the rows that break a quality rule, as null and empty texts do.
+
+    Length is no fault, and a long text is judged whole. Repeated rows all stay or all go.
+    """
     return unpack_row(judge_quality(docs.select(whole_row(), "text")).where("kept"))
 
 
@@ -28,6 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are at least 0.8 similar.
 
     A repeated row stays once. Rows without an id or without words are in no group, and stay.
+    Long texts are compared whole.
     """
     return drop_near_duplicates(docs)
 
@@ -35,15 +39,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows with at least 5% of their words in 13-word runs of the folder's benchmark.
 
-    Each row is judged by its own text, whatever its id. Rows without words stay.
+    Each row is judged by its own whole text, whatever its id or length. Rows without words stay.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, at most twice, to four fifths of the words.
+    """Thin out large sources and repeat small ones, at most twice, keeping the number of words.
 
-    A row comes back once for each time it is drawn. Rows without words go; null is a source.
+    A row comes back once for each time it is drawn, and whole, however long. Repeated rows are
+    each drawn like any other. Rows without words go; null is a source.
     """
     packed = docs.select(whole_row(), "doc_id", "source", "text")
     return unpack_row(mix_sources(packed, TRAINING_MIX, ties=["text"]))
@@ -52,9 +57,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a `shard` and a `slot` of its own, in place of any columns so named.
 
-    Rows with the same id, or with none, share a shard, over which their texts scatter them.
+    Rows with the same id, or with none, share a shard and are scattered over it, so a document
+    that was drawn twice is not seen twice in a row. Texts pass whole, null and long ones too.
     """
-    return assign_shards(docs, regular_tree(SHARDS), ties=["text"])
+    packed = docs.select(whole_row(), "doc_id", copy_draw("doc_id", "text").alias("copy"))
+    return unpack_row(assign_shards(packed, regular_tree(SHARDS), ties=["copy"]), "shard", "slot")
 
 
 STAGES = [

@@ -38,6 +38,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert rows_of(at_once.select(placed)) == rows_of(docs.select(placed))
 
 
+def test_a_document_drawn_twice_gets_slots_far_apart(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, documents=[(n, "same") for n in range(2000)] * 2)
+    placed = corpus_pipeline.shard(spark, read_table(spark, folder, "documents"), folder)
+    slots = rows_of(placed.select("doc_id", "slot"))
+    gaps = sorted(second - first for (_, first), (_, second) in zip(slots[::2], slots[1::2]))
+    assert gaps[len(gaps) // 20] > 1 and gaps[len(gaps) // 2] > 100
+
+
 def test_a_very_long_document_passes_whole(spark, tmp_path):
     text = text_of(prose(1, 150_000))
     folder = write_corpus(spark, tmp_path, documents=[(1, text)], benchmark=[(1, "absent")])
