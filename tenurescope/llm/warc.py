@@ -19,10 +19,10 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurescope.llm.frames import shuffle_partitions
+from tenurescope.llm.frames import constant, shuffle_partitions
 from tenurescope.operators.joins import lookup_join
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources import files
@@ -32,7 +32,9 @@ from tenurescope.sources.scratch import materialize
 DICTIONARY_FRAME = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_DICTIONARY_BYTES, _LEAST_SAMPLES, _LARGEST_SAMPLE_BYTES = 64 << 10, 64, 64 << 10
+_DICTIONARY_BYTES, _LEAST_SAMPLES = 64 << 10, 64
+# The dictionary's sample has room for at least so many pages, however large they are.
+_LEAST_PAGES = 16
 _RECORDS_PER_BATCH = 128
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -52,15 +54,20 @@ def write_archives(
     file_bytes: int = 1 << 30,
     sample_records: int = 1000,
     level: int = 3,
+    sample_bytes: int = 16 << 20,
+    filesystem: fs.FileSystem | None = None,
 ) -> DataFrame:
     """Archive each row's `html` as UTF-8, and return the index that is stored in `<folder>/index`.
 
     The index gives each record's `page_id`, `record_type`, `file`, `offset` and `length`. Of equal
     payloads of at least `revisit_from_bytes`, the smallest `page_id` is a response and the others
-    are revisits of it. The dictionary is trained on at most `sample_records` of the records.
+    are revisits of it. The dictionary is trained on records of any size, up to `sample_records`
+    and `sample_bytes` of them.
 
     Every task streams its pages into files of its own. Only the files that the index names count;
-    a lost task may leave others. The folder must be on a file system that Arrow can open.
+    a lost task may leave others. Tasks reach the folder through Arrow. Where its URI is not enough
+    for that, pass a `filesystem` whose root is the folder, such as a `SubTreeFileSystem`. If Arrow
+    does not see the folder that Spark does, the call fails before any page is read.
 
     Every row gets a record, whatever its size. A null `html` is empty and a null `url` is
     `about:blank`; spaces and control characters in a URL are percent-encoded. Rows that tie for
@@ -68,15 +75,14 @@ def write_archives(
     columns are ignored, and an empty table gives an empty index and no archive.
     """
     spark = pages.sparkSession
-    system, location = files.locate(spark, folder)
-    folder = system.makeQualified(location).toString()
+    folder = _open_folder(spark, folder, filesystem)
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
     )
     moment = f"{captured_on:%Y-%m-%d}T00:00:00Z"
-    dictionary = _train_dictionary(captures, sample_records, moment)
+    dictionary = _train_dictionary(captures, sample_records, sample_bytes, moment)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small = (pa.table(batch).to_batches(_RECORDS_PER_BATCH) for batch in batches)
@@ -84,30 +90,33 @@ def write_archives(
         for first in waiting:
             file = f"{folder}/{uuid.uuid4().hex}.warc.zst"
             queue = chain([first], waiting)
-            yield from _batches(_write(file, queue, dictionary, level, moment, file_bytes), _INDEX)
+            written = _write(file, filesystem, queue, dictionary, level, moment, file_bytes)
+            yield from _batches(written, _INDEX)
 
     linked = _with_originals(captures, revisit_from_bytes)
     linked.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def read_archives(index: DataFrame) -> DataFrame:
+def read_archives(index: DataFrame, filesystem: fs.FileSystem | None = None) -> DataFrame:
     """The responses and revisits of every `file` that the index names, each file read as a stream.
 
     A revisit has no `payload`, and `refers_to` the `record_id` of its response. A record that is
-    cut short or does not match its digest is an error.
+    cut short or does not match its digest is an error. `filesystem` is as for `write_archives`.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.to_pylist():
-                yield from _batches(_read(**archive), _RECORDS)
+                yield from _batches(_read(**archive, filesystem=filesystem), _RECORDS)
 
     archives = index.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("end"))
     return archives.repartition(max(archives.count(), 1)).mapInArrow(read, _RECORDS)
 
 
-def fetch_records(entries: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
+def fetch_records(
+    entries: DataFrame, range_bytes: int = 16 << 20, filesystem: fs.FileSystem | None = None
+) -> DataFrame:
     """Like `read_archives`, but only the records of the given index rows, each from its offset.
 
     Nothing else of a file is read but its dictionary. Files are dealt to the tasks in ranges of
@@ -118,7 +127,7 @@ def fetch_records(entries: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (entry for batch in batches for entry in batch.to_pylist())
         for file, own in groupby(wanted, lambda entry: entry["file"]):
-            yield from _batches(_fetch(file, own), _RECORDS)
+            yield from _batches(_fetch(file, own, filesystem), _RECORDS)
 
     # Entries are tiny beside their records, so their size must not decide the number of tasks.
     return (
@@ -144,13 +153,40 @@ def _with_originals(captures: DataFrame, least_bytes: int) -> DataFrame:
     return joined.select(*captures.columns, original)
 
 
-def _train_dictionary(captures: DataFrame, most: int, moment: str) -> bytes:
-    """A dictionary from up to `most` whole records of moderate size, chosen evenly by hash."""
-    stride = captures.count() // most + 1
-    is_chosen = F.pmod(F.xxhash64("page_id", "url"), F.lit(stride)) == 0
-    chosen = captures.where(is_chosen & (F.length("payload") <= _LARGEST_SAMPLE_BYTES))
+def _open_folder(spark: SparkSession, folder: str, filesystem: fs.FileSystem | None) -> str:
+    """The folder's URI past any mounts, once Arrow has seen a file that Spark made there."""
+    name = f"_probe-{uuid.uuid4().hex}"
+    system, probe = files.locate(spark, f"{folder}/{name}")
+    system.create(probe, False).close()
+    advice = f"Arrow does not reach {folder}. Pass a filesystem whose root is that folder."
+    try:
+        resolved = system.resolvePath(probe).getParent().toString()
+        arrow_system, path = _locate(f"{resolved}/{name}", filesystem)
+        is_seen = arrow_system.get_file_info(path).is_file
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(advice) from error
+    finally:
+        system.delete(probe, False)
+    if not is_seen:
+        raise ValueError(advice)
+    return resolved
+
+
+def _train_dictionary(captures: DataFrame, most: int, most_bytes: int, moment: str) -> bytes:
+    """A dictionary from distinct records, taken in the order of a hash until a bound is reached."""
+    room = most_bytes // _LEAST_PAGES
+    offered = captures.withColumn("draw", F.xxhash64("page_id", "url", "payload")).withColumns(
+        {name: F.substring(name, 1, room) for name in ("url", "payload")}
+    )
+    size = (F.length("payload") + F.octet_length("url")).alias("size")
+    sizes = materialize(offered.select("draw", size).distinct())
+    # The filter thins the records first, so that no task has to merge every partition's first ones.
+    thinned = sizes.where(F.pmod("draw", F.lit(sizes.count() + 1)) <= 2 * most + _LEAST_SAMPLES)
+    first = thinned.orderBy("draw").limit(most).toArrow()
+    chosen = first["draw"].filter(first["size"].to_numpy().cumsum() <= most_bytes).to_pylist()
+    sample = offered.where(F.array_contains(constant(chosen, "array<long>"), F.col("draw")))
     blank = {"page_id": None, "url": "about:blank", "payload": b""}
-    pages = [blank, *chosen.limit(most).toArrow().to_pylist()]
+    pages = sample.dropDuplicates(["draw"]).toArrow().to_pylist() or [blank]
     samples = sorted(_page_record(page, moment) for page in pages)
     # Training refuses a handful of samples, so those of a tiny table are repeated.
     samples *= math.ceil(_LEAST_SAMPLES / len(samples))
@@ -199,18 +235,26 @@ def _page_record(page: dict, moment: str) -> bytes:
     return _record(fields, head % len(payload) + _BLANK_LINE + (b"" if original else payload))
 
 
-def _locate(file: str) -> tuple[fs.FileSystem, str]:
+def _locate(file: str, filesystem: fs.FileSystem | None) -> tuple[fs.FileSystem, str]:
+    if filesystem is not None:
+        return filesystem, file.rpartition("/")[2]
     return fs.FileSystem.from_uri(quote(file, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def _write(
-    file: str, pages: Iterator[dict], dictionary: bytes, level: int, moment: str, limit: int
+    file: str,
+    filesystem: fs.FileSystem | None,
+    pages: Iterator[dict],
+    dictionary: bytes,
+    level: int,
+    moment: str,
+    limit: int,
 ) -> Iterator[dict]:
     """Take pages into one file until it is full, and yield their index entries."""
     compressor = zstandard.ZstdCompressor(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
     )
-    system, path = _locate(file)
+    system, path = _locate(file, filesystem)
     about = {
         "WARC-Type": "warcinfo",
         "WARC-Record-ID": _record_id(file),
@@ -233,8 +277,8 @@ def _write(
                 return
 
 
-def _read(file: str, end: int) -> Iterator[dict]:
-    system, path = _locate(file)
+def _read(file: str, end: int, filesystem: fs.FileSystem | None) -> Iterator[dict]:
+    system, path = _locate(file, filesystem)
     if (system.get_file_info(path).size or 0) < end:
         raise ValueError(f"{file} is missing or cut short.")
     with system.open_input_stream(path, compression=None) as raw:
@@ -242,8 +286,8 @@ def _read(file: str, end: int) -> Iterator[dict]:
         yield from _pages(io.BufferedReader(plain), file)
 
 
-def _fetch(file: str, entries: Iterator[dict]) -> Iterator[dict]:
-    system, path = _locate(file)
+def _fetch(file: str, entries: Iterator[dict], filesystem: fs.FileSystem | None) -> Iterator[dict]:
+    system, path = _locate(file, filesystem)
     with system.open_input_file(path) as raw:
         decompressor = _decompressor(raw, file)
         for entry in entries:

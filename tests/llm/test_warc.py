@@ -1,14 +1,18 @@
 """Web archives, read back by the library and by plain Zstandard. The pages are made up."""
 
+import base64
+import hashlib
 import struct
 from pathlib import Path
 
 import pytest
 import zstandard
+from pyarrow import fs
 from pyspark.sql import functions as F
 
+from tenurescope.llm.queries import web_archive_round_trip
 from tenurescope.llm.warc import fetch_records, read_archives, write_archives
-from tests.llm.corpora import TABLES, documents, prose, text_of, with_clashing_columns
+from tests.llm.corpora import TABLES, documents, prose, text_of, with_clashing_columns, write_corpus
 from tests.support import rows_of, tuples
 
 FRAME = "<html><head><title>Shop</title></head><nav>" + text_of(prose(0, 150)) + "</nav>%s</html>"
@@ -106,3 +110,44 @@ def test_no_pages_give_no_archive(spark, target):
     index = write_archives(pages(spark, []), target)
     assert tuples(read_archives(index)) == tuples(fetch_records(index)) == []
     assert not list(Path(target).glob("*.zst"))
+
+
+def test_large_pages_get_a_dictionary_of_their_own_records(spark, target):
+    frame = text_of(prose(0, 3000)) * 4
+    rows = [(n, f"http://shop.invalid/{n}", frame + text_of(prose(n, 20))) for n in range(1, 101)]
+    index = write_archives(pages(spark, rows), target, sample_bytes=2 << 20)
+    assert len(frame) > 70_000
+    assert index.agg(F.max("length")).first()[0] < len(zstandard.compress(frame.encode())) / 5
+
+
+def test_the_callers_file_system_is_used_and_a_wrong_one_fails_at_once(spark, tmp_path):
+    def rooted_at(name):
+        return fs.SubTreeFileSystem(f"{tmp_path}/{name}", fs.LocalFileSystem())
+
+    one = pages(spark, [(1, "a", "text")])
+    index = write_archives(one, f"{tmp_path}/here", filesystem=rooted_at("here"))
+    remote = index.withColumn("file", F.regexp_replace("file", "^file:", "unknown://host"))
+    assert read_archives(remote, rooted_at("here")).first().payload == b"text"
+    assert fetch_records(remote, filesystem=rooted_at("here")).first().payload == b"text"
+    with pytest.raises(ValueError, match="Arrow does not reach"):
+        write_archives(one, f"{tmp_path}/there", filesystem=rooted_at("here"))
+    assert not list((tmp_path / "there").iterdir())
+
+
+def test_a_mounted_folder_is_resolved(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./crawl", tmp_path.as_uri())
+    index = write_archives(pages(spark, [(1, "a", "text")]), "viewfs://test/crawl/archives")
+    assert read_archives(index).first().payload == b"text"
+
+
+def test_the_query_equals_a_dictionary_of_payloads(spark, tmp_path):
+    rows = [(n, None, [None, "", "é", f"page {n % 11}"][n % 4]) for n in range(60)]
+    first, expected = {}, []
+    for key, _, html in rows:
+        payload = (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        role = ("revisit", first[payload]) if payload in first else ("response", None)
+        first.setdefault(payload, key)
+        expected.append((key, len(payload), digest, *role))
+    folder = write_corpus(spark, tmp_path, pages=rows)
+    assert rows_of(web_archive_round_trip(spark, folder)) == expected
