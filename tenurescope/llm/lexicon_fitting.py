@@ -24,21 +24,18 @@ _STEPS, _PENALTY = 600, 0.02
 
 
 def fit_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = Lexicon(),
-    max_examples: int = 30_000,
-    max_entries: int = 500,
+    docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = 30_000
 ) -> Lexicon:
     """Extend the lexicon `start` from the documents whose `doc_id` has a 0 or 1 `toxic` label.
 
     At most `max_examples` labels are used, chosen by a hash of the id. Spark counts the words and
-    word stems of their texts, and proposes the `max_entries` that lean most towards toxic ones.
+    word stems of their texts, and proposes every one that leans clearly towards toxic texts.
     A sparse logistic regression on the hits, in which both classes count alike, then weighs them
     and drops those that add nothing.
 
     Null ids and labels are left out. Equal texts count once, and as toxic if any label says so.
-    Without examples of both classes, `start` is returned as it is.
+    A null text is an empty one, which is an example without hits, and a long one is taken whole.
+    Other columns are ignored. Without examples of both classes, `start` is returned as it is.
     """
     toxic = F.col("toxic").cast("int")
     known = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
@@ -53,7 +50,7 @@ def fit_lexicon(
     if not n_toxic or not n_clean:
         return start
 
-    proposed = _leaning_entries(examples, n_toxic, n_clean, max_entries)
+    proposed = _leaning_entries(examples, n_toxic, n_clean)
     trial = replace(start, weights=dict.fromkeys(proposed, 0.0) | dict(start.weights))
     matched = score_toxicity(examples, trial).select("toxic", "n_words", "hits")
     return _weigh(trial, sorted(zip(*matched.toArrow().to_pydict().values())))
@@ -79,7 +76,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _leaning_entries(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> list[str]:
+def _leaning_entries(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     counts = (
         examples.mapInArrow(_count_entries, "entry string, texts long, toxic long")
         .groupBy("entry")
@@ -88,8 +85,7 @@ def _leaning_entries(examples: DataFrame, n_toxic: int, n_clean: int, most: int)
     toxic = F.col("toxic")
     lift = (toxic / n_toxic) / ((F.col("texts") - toxic + 1) / (n_clean + 1))
     leaning = counts.where((toxic >= _LEAST_TEXTS) & (lift >= _LEAST_LIFT))
-    best = leaning.orderBy(F.desc(toxic * F.log(lift)), "entry").limit(most)
-    return [row.entry for row in best.collect()]
+    return sorted(leaning.select("entry").toArrow()["entry"].to_pylist())
 
 
 def _distinct_hits(trial: Lexicon, examples: list[tuple]) -> dict[str, list[tuple[int, float]]]:

@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import filterfalse, product
 
 import ahocorasick
 import pyarrow as pa
@@ -21,8 +22,8 @@ HOMOGLYPHS = {
 }
 # The soft hyphen and the zero-width characters, which can hide inside a word.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-# Digits and signs, and the letters that they are written for.
-SUBSTITUTIONS = dict(zip("0134578@$!", "oieastbasi"))
+# Digits and signs, and the letters that they are written for. A capital I stands for i or l.
+SUBSTITUTIONS = dict(zip("0134578@$!", "oIeastbasI"))
 
 # Common English insults to start from: plain ones, and ones that also have harmless uses.
 SEED_WEIGHTS = {
@@ -47,8 +48,9 @@ EXCEPTIONS = (
 _LOOKALIKES = HOMOGLYPHS | dict.fromkeys(INVISIBLE, "")
 _LOOKALIKE = re.compile(f"[{''.join(_LOOKALIKES)}]")
 _LETTERS = str.maketrans(SUBSTITUTIONS)
-_SIGNS = re.compile(r"[0-9@$!]+")
-_WORD = re.compile(r"[^\W_]+")
+_SIGNS = "0123456789@$!"
+# Letters and digits, with any @ and $ around them and any ! among them.
+_WORD = re.compile(r"(?<![@$])[@$]*+\w[\w@$]*+(?:!++[\w@$]++)*")
 
 # Added to every length, so that one word does not decide the score of a tiny text.
 _LENGTH_PRIOR = 20
@@ -67,14 +69,24 @@ class Lexicon:
     bias: float = -3.0
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text in lower case, with look-alike letters, digits and signs undone.
+def readings(text: str) -> list[list[str]]:
+    """The ways to read a text's words, in lower case and with look-alike characters undone.
 
+    A digit or sign inside a word stands for a letter. At its edge it may, as in `$tupid`, or may
+    not, as in `@idiot`: in the first reading one or two do, and the others try the rest.
     Accents stay, since they tell words apart. So do numbers that touch no letter.
     """
     text = unicodedata.normalize("NFKC", text)
     text = _LOOKALIKE.sub(lambda found: _LOOKALIKES[found[0]], text)
-    return _WORD.findall(_SIGNS.sub(_as_letters, text).lower())
+    words = _WORD.findall(text.lower().replace("_", " "))
+    disguised = list(set(filterfalse(str.isalpha, words)))
+    choices = dict.fromkeys(zip(*map(_spellings, disguised)))
+    return [list(map(dict(zip(disguised, one)).get, words, words)) for one in choices] or [words]
+
+
+def folded_words(text: str) -> list[str]:
+    """The first of a text's `readings`, with i for every sign that may stand for i or l."""
+    return list(map(str.lower, readings(text)[0]))
 
 
 def length_scale(n_words: int) -> float:
@@ -83,7 +95,11 @@ def length_scale(n_words: int) -> float:
 
 
 class Matcher:
-    """Finds all entries and exceptions of a lexicon in one pass over a text."""
+    """Finds all entries and exceptions of a lexicon in one pass over each reading of a text.
+
+    The automaton does not tell i from l, so that a sign for either matches both. What it finds is
+    then checked against the letters that are certain.
+    """
 
     def __init__(self, lexicon: Lexicon):
         self._automaton = ahocorasick.Automaton()
@@ -93,23 +109,32 @@ class Matcher:
             self._add(phrase, None)
         self._automaton.make_automaton()
 
-    def hits(self, words: Sequence[str]) -> Counter:
-        """How often each entry occurs in folded words, outside the exception phrases."""
-        found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        spans = [(end - size, entry is not None, end, entry) for end, (size, entry) in found]
+    def hits(self, *readings: Sequence[str]) -> Counter:
+        """At how many places each entry occurs in any reading, outside the exception phrases."""
         counts, excused_until = Counter(), -1
-        for _, is_hit, end, entry in sorted(spans):
+        for _, is_hit, end, entry in sorted({s for words in readings for s in self._spans(words)}):
             if not is_hit:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 counts[entry] += 1
         return counts
 
+    def _spans(self, words: Sequence[str]) -> Iterator[tuple[int, bool, int, str | None]]:
+        """Each match's first word, whether it is an entry, the word after it, and the entry."""
+        text, n_words, counted_to = f" {' '.join(words)} ", 0, 0
+        for end, patterns in self._automaton.iter(_outline(text)) if len(self._automaton) else ():
+            n_words, counted_to = n_words + text.count(" ", counted_to, end), end
+            for pattern, entry in patterns:
+                found = text[end + 1 - len(pattern) : end + 1]
+                if found == pattern or all(a in (b, "I") for a, b in zip(found, pattern)):
+                    yield n_words - len(pattern.split()), entry is not None, n_words, entry
+
     def _add(self, phrase: str, entry: str | None) -> None:
         # Spaces in the pattern tie it to word boundaries.
         if words := folded_words(phrase):
             pattern = f" {' '.join(words)}" + ("" if phrase.endswith("*") else " ")
-            self._automaton.add_word(pattern, (len(pattern), entry))
+            alike = self._automaton.get(_outline(pattern), [])
+            self._automaton.add_word(_outline(pattern), [*alike, (pattern, entry)])
 
 
 def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
@@ -117,8 +142,8 @@ def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
     fields = {"score": pa.float64(), "n_words": pa.int64(), "hits": pa.map_(pa.utf8(), pa.int64())}
 
     def judge(matcher: Matcher, encoded: bytes | None) -> tuple:
-        words = folded_words((encoded or b"").decode(errors="replace"))
-        hits = sorted(matcher.hits(words).items())
+        words, *others = readings((encoded or b"").decode(errors="replace"))
+        hits = sorted(matcher.hits(words, *others).items())
         load = sum(lexicon.weights[entry] * count for entry, count in hits)
         log_odds = lexicon.bias + load / length_scale(len(words))
         return (1 + math.tanh(log_odds / 2)) / 2, len(words), hits
@@ -144,11 +169,22 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     return unpack_row(judged.select(ROW, "verdict.*"), "score", "n_words", "hits")
 
 
-def _as_letters(signs: re.Match) -> str:
-    """Signs inside a word stand for letters. At its edge, one or two do, but for `!`."""
-    text, (start, end) = signs.string, signs.span()
-    letters_beside = text[max(start - 1, 0) : start].isalpha() + text[end : end + 1].isalpha()
-    if letters_beside == 2:
-        return signs[0].translate(_LETTERS)
-    at_edge = signs[0].replace("!", " ")
-    return at_edge.translate(_LETTERS) if letters_beside and len(at_edge.strip()) <= 2 else at_edge
+def _outline(text: str) -> str:
+    return text.replace("l", "i").replace("I", "i")
+
+
+def _spellings(word: str) -> list[str]:
+    """Nine ways to read a word with digits or signs: three for those at either edge."""
+    core = word.strip(_SIGNS)
+    if not core:
+        return [word.strip("@$!")] * 9
+    lead, _, trail = word.partition(core)
+
+    def edges(whole: str, nearest: str) -> tuple[str, str, str]:
+        letters = whole.translate(_LETTERS)
+        if len(whole) > 2:
+            return whole, letters, ""
+        return letters, nearest.translate(_LETTERS), ""
+
+    ways = product(edges(lead, lead[-1:]), [core.translate(_LETTERS)], edges(trail, trail[:1]))
+    return list(map("".join, ways))

@@ -4,12 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from tenurescope.llm import lexicon_fitting, queries
 from tenurescope.llm.lexicon_fitting import fit_lexicon
 from tenurescope.llm.queries import read_table, toxicity_scores
-from tenurescope.llm.toxicity import Lexicon, Matcher, folded_words, score_toxicity
+from tenurescope.llm.toxicity import Lexicon, Matcher, folded_words, readings, score_toxicity
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -35,6 +37,22 @@ def test_numbers_and_accents_are_no_disguise():
     assert folded_words("455 cafés, $5, flight2024") == ["455", "cafés", "5", "flight2024"]
 
 
+@pytest.mark.parametrize(
+    ("text", "hits"),
+    [
+        ("1oser", {"loser": 1}),
+        ("assho1e, a$$ho!e", {"asshole*": 2}),
+        ("ki11 yourse1f or k111 yourself", {"kill yourself": 2}),
+        ("@idiot 1diot idiot", {"idiot*": 3}),
+        ("@1oser $tupid1 jerk123", {"loser": 1, "stupid": 1, "jerk": 1}),
+        ("ioser ldlot closer", {}),
+        ("@idiot proof", {}),
+    ],
+)
+def test_signs_are_read_both_ways_and_letters_only_one(text, hits):
+    assert Matcher(Lexicon()).hits(*readings(text)) == hits
+
+
 def test_the_automaton_finds_what_a_scan_of_every_position_does():
     entries, exception = ["a", "ab", "ab*", "a b", "b a*", "b b b"], ["a", "b", "b"]
     matcher = Matcher(Lexicon(dict.fromkeys(entries, 1.0), [" ".join(exception)]))
@@ -78,6 +96,28 @@ def test_a_fitted_stem_catches_endings_that_it_never_saw(spark):
     assert [row.score >= 0.7 for row in scored.collect()] == [True, False]
 
 
+def test_every_entry_that_leans_reaches_the_fit_among_odd_rows(spark):
+    slurs = [chr(0x4E00 + n) for n in range(900)]
+    texts = [text_of(slurs, prose(n, 5)) for n in range(3)]
+    texts += [*ODD_TEXTS, text_of(prose(9, 30_000)), *(text_of(prose(n, 9)) for n in range(10, 30))]
+    labels = documents(spark, [(n, int(n < 3)) for n in range(len(texts))], LABELS)
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    with mock.patch.object(lexicon_fitting, "_weigh", wraps=lexicon_fitting._weigh) as weigh:
+        fitted = fit_lexicon(docs, with_clashing_columns(labels))
+    assert set(slurs) <= set(weigh.call_args[0][0].weights) and set(slurs) & set(fitted.weights)
+
+
+def test_the_query_equals_counting_words_in_plain_python(spark, tmp_path):
+    draw, lexicon = random.Random(2), Lexicon({"bad": 9.0, "vile*": 4.0}, [], bias=-2.0)
+    texts = [draw.choices(["bad", "badge", "vilest", "fine"], k=n % 30) for n in range(90)]
+    folder = write_corpus(spark, tmp_path, documents=list(enumerate(map(text_of, texts))))
+    with mock.patch.object(queries, "fit_lexicon", return_value=lexicon):
+        scored = rows_of(toxicity_scores(spark, folder))
+    loads = [(9 * t.count("bad") + 4 * t.count("vilest")) / math.sqrt(len(t) + 20) for t in texts]
+    scores = [1 / (1 + math.exp(2 - load)) for load in loads]
+    assert [row[2:] for row in scored] == [(pytest.approx(one), one >= 0.7) for one in scores]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, None)]])
 def test_without_both_classes_nothing_is_learned(spark, labels):
     docs = documents(spark, [(1, "a"), (2, None)])
