@@ -1,37 +1,66 @@
 """The wordings that licence scans compare with, by SPDX identifier."""
 
+from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 
 class Template(NamedTuple):
-    """One wording of a licence or of a notice that grants it."""
+    """One wording of a licence or of a notice that grants it.
+
+    A match must have every bigram of the `marks`, the phrases that tell a licence from its siblings
+    and other versions. A wording that `runs_on` is also sought in the middle of other text.
+    """
 
     licence: str
     text: str
+    marks: tuple[str, ...] = ()
+    runs_on: bool = True
 
 
-# How one-sentence notices begin, and how they name each licence.
-_LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
-_NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC0-1.0": "CC0 1.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "ISC": "the ISC License",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
+# The long licences whose published texts lie in `licence_texts`, and their titles there.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0-Perl": 'The "Artistic License" Preamble',
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
+# The families of licences: the stem of their identifiers, their name, and their versions.
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+_FAMILIES = (
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    ("Apache", "Apache License", ("1.0", "1.1", "2.0")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("BSL", "Boost Software License", ("1.0",)),
+    ("CC-BY", "Creative Commons Attribution", _CC_VERSIONS),
+    ("CC-BY-NC", "Creative Commons Attribution-NonCommercial", _CC_VERSIONS),
+    ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", ("4.0",)),
+    ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivs", _CC_VERSIONS),
+    ("CC-BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike", _CC_VERSIONS),
+    ("CC-BY-ND", "Creative Commons Attribution-NoDerivatives", ("4.0",)),
+    ("CC-BY-ND", "Creative Commons Attribution-NoDerivs", _CC_VERSIONS),
+    ("CC-BY-SA", "Creative Commons Attribution-ShareAlike", _CC_VERSIONS),
+    ("CC0", "Creative Commons Zero", ("1.0",)),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+)
+
 # The published texts of short licences, and the standard file headers of long ones.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -87,21 +116,115 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
-FULL_TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License", version=3),
-    "Apache-2.0": _APACHE_HEADER,
-    "GPL-2.0": _GNU_HEADER.format(name="GNU General Public License", version=2),
-    "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License", version=3),
-    "ISC": _ISC,
-    "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version=3),
-    "MIT": _MIT,
-    "MPL-2.0": _MOZILLA_HEADER,
-}
-
-# A full text's first paragraph is its grant, which identifies it inside a longer document.
-TEMPLATES = (
-    *(Template(key, text) for key, text in FULL_TEXTS.items()),
-    *(Template(key, text.partition("\n\n")[0]) for key, text in FULL_TEXTS.items()),
-    *(Template(key, f"{lead} {name}.") for key, name in _NAMES.items() for lead in _LEAD_INS),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+_OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the {name} Version {version} (the "License"); you may not
+use this file except in compliance with the License. You may obtain a copy of the License at
+https://www.mozilla.org/MPL/
+"""
+_DOCUMENTATION_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the {name},
+Version {version} or any later version published by the Free Software Foundation; with no Invariant
+Sections, no Front-Cover Texts, and no Back-Cover Texts.
+"""
+_BSD_GRANT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+"""
+_BSD_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization.
+"""
+_BSD_ENDORSEMENT = """
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_SHORT_LICENCES = (
+    Template("BSD-2-Clause", _BSD_GRANT + _BSD_DISCLAIMER, ("in binary form",)),
+    Template("BSD-3-Clause", f"{_BSD_GRANT}3.{_BSD_ENDORSEMENT}{_BSD_DISCLAIMER}", ("to endorse",)),
+    Template(
+        "BSD-4-Clause",
+        f"{_BSD_GRANT}3.{_BSD_ADVERTISING}4.{_BSD_ENDORSEMENT}{_BSD_DISCLAIMER}",
+        ("advertising materials",),
+    ),
+    Template("ISC", _ISC, ("with or without fee", "permission notice appear")),
+    Template("MIT", _MIT, ("free of charge", "following conditions")),
 )
+
+# What may stand between a verb such as "licensed" or "released" and the name of a licence.
+_LEAD_INS = ("under", "under a", "under the", "under the terms of the")
+
+
+def published_text(licence: str) -> str:
+    """The whole text of one of the licences in `TITLES`."""
+    return (resources.files(__package__) / "licence_texts" / f"{licence}.txt").read_text("utf-8")
+
+
+def _headers(stem: str, name: str, version: str) -> Iterator[Template]:
+    """The notice that the publisher of a licence asks its users to give, where there is one."""
+    key, named = f"{stem}-{version}", (f"{name} {version}",)
+    if stem.endswith("GPL"):
+        text = _GNU_HEADER.format(name=name, version=version)
+        yield Template(key, text, (name, f"either version {version}"))
+        yield Template(key, text.replace("either ", ""), (name, f"Foundation, version {version}"))
+    elif stem == "GFDL":
+        yield Template(key, _DOCUMENTATION_HEADER.format(name=name, version=version), named)
+    elif stem == "MPL":
+        text = _MOZILLA_HEADER if version == "2.0" else _OLD_MOZILLA_HEADER
+        yield Template(key, text.format(name=name, version=version), named)
+    elif key == "Apache-2.0":
+        yield Template(key, _APACHE_HEADER, named)
+    elif stem.startswith("CC"):
+        path = "publicdomain/zero" if stem == "CC0" else f"licenses/{stem.removeprefix('CC-')}"
+        link = f"creativecommons.org/{path.lower()}/{version}/"
+        yield Template(key, link, (link,))
+        yield Template(key, f"This work is licensed under {key}.", (key,))
+        yield Template(key, f"This work is licensed under a {name} {version} License.", named)
+
+
+def _statements(key: str, *names: str) -> Iterator[Template]:
+    """The short ways to state a licence: its tag, a line that names it, and a grant by name."""
+    for tag, runs_on in ((f"SPDX-License-Identifier: {key}", True), (f"License: {key}", False)):
+        yield Template(key, tag, (tag,), runs_on)
+    yield Template(key, f"Licensed under {key}", (f"under {key}",))
+    for name in names:
+        yield Template(key, name, (name,), runs_on=False)
+        yield from (Template(key, f"{lead} {name}", (name,)) for lead in _LEAD_INS)
+
+
+def _templates() -> Iterator[Template]:
+    for key, title in TITLES.items():
+        yield Template(key, published_text(key), (title,), runs_on=False)
+        yield Template(key, title, (title,))
+    notices = list(_SHORT_LICENCES)
+    for key, *_ in _SHORT_LICENCES:
+        yield from _statements(key, f"{key} License")
+    for stem, name, versions in _FAMILIES:
+        for version in versions:
+            key, long_name = f"{stem}-{version}", f"{name} {version}"
+            notices += _headers(stem, name, version)
+            yield from _statements(key, key, long_name, *[f"GNU {key}"] * name.startswith("GNU"))
+    # A notice's first paragraph is its grant, which is often given alone. That of one BSD licence
+    # would be found in the next, though.
+    for notice in notices:
+        yield notice
+        if not notice.licence.startswith("BSD"):
+            yield notice._replace(text=notice.text.partition("\n\n")[0])
+    yield Template(RESERVED, "All rights reserved.")
+
+
+TEMPLATES = tuple(dict.fromkeys(_templates()))

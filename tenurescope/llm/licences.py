@@ -3,25 +3,35 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial, reduce
 from itertools import pairwise
 
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenurescope.llm.frames import constant, let, unpack_row, whole_row
-from tenurescope.llm.licence_templates import TEMPLATES, Template
+from tenurescope.llm.frames import constant, let, plain_text, unpack_row, whole_row
+from tenurescope.llm.licence_templates import RESERVED, TEMPLATES, Template
 
-# Normal form: lower case, one spelling, and only runs of letters or numbers such as 2.0.
-_TOKEN = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
-_SPELLINGS = {"licence": "license"}
+# Normal form: lower case, one spelling, and only runs of letters or numbers such as 2.1. So that
+# "Version 2.0", "v. 2" and "GPLv2" agree, a final ".0" and the words for "version" are left out.
+_TOKEN = r"\p{L}+|[0-9]+(?:\.[0-9]+){0,2}"
+_SPELLINGS = {"licence": "license", "gplv": "gpl "}
+_POINT_ZERO = r"\.0(?!\.?[0-9])"
+_FILLERS = ("version", "v")
+
+# An operand of an SPDX expression that another follows, which is given a tag of its own.
+_OPERAND = r"((?:spdx-license-identifier:|\G(?!\A))[ (]*[\w.+-]+(?: with [\w.-]+)?\)*) (?:and|or) "
 
 # What ends a paragraph, a line and a sentence.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
 
-_COMPILED = (
-    "array<struct<licence: string, bigrams: array<string>, n_words: int, fewest: int, most: int>>"
-)
+_COMPILED = """array<struct<
+    licence: string, number: int, bigrams: array<string>, marks: array<string>, cues: array<string>,
+    n_words: int, fewest: int, most: int, runs_on: boolean, quoted_by: array<int>>>"""
+
+# Only a template of so many words can account for matches of others within it.
+_QUOTING_WORDS = 20
 
 
 def scan_licences(
@@ -30,32 +40,41 @@ def scan_licences(
     """Add the licences that each `text` states.
 
     The whole text and each of its paragraphs, lines and sentences is normalised and compared
-    with the templates. A passage matches the template with the highest Dice coefficient, if that
-    reaches `threshold`. A wording that runs on into other text is found too: a template is also
-    compared with every run of its own length that begins with one of its bigrams. Of overlapping
-    runs only the better counts, and it is reported in normal form.
+    with the templates whose marks it has, so an unknown version never passes for a known one. A
+    passage matches the one with the highest Dice coefficient, if that reaches `threshold`; ties go
+    to the longer template and then to the first identifier. A wording that runs on into other text
+    is found too: it is also compared with every run of its own length that begins with one of its
+    bigrams. Of overlapping runs only the better counts, and it is reported in normal form. What
+    the text of a matched licence itself says of other licences does not count.
 
     Added are the sorted `licences` of all matches, and the best match's `licence`, `dice` and
-    `passage`, which are null if there is none. Ties go to the longer template, then to the first
-    identifier, and then to a passage rather than a run.
+    `passage`, which are null if there is none. The best is a grant rather than a reservation of
+    rights, then that with the most bigrams in common, and then a passage rather than a run.
 
-    Three bounds save work and lose no match. A template is tried only on passages whose number of
-    bigrams allows the threshold, and on runs only if the text has enough of its bigrams. And a
-    text is cut up only if it has one of the bigrams that no match can do without.
+    Three bounds save work and lose no match. A text is cut up only if it has one of the bigrams
+    that no match can do without. A template is tried only if the text has enough of its bigrams,
+    and only on passages whose number of bigrams allows the threshold.
 
     Every row is scanned alone and whole, with no shuffle, so repeated rows get equal results and
     an empty table stays empty. Null, empty and one-word texts match nothing. Other columns pass
     through, nulls included, except that an added column replaces one of the same name.
     """
-    compiled, cues = _compile(templates, Fraction(threshold).limit_denominator())
-    table = constant(compiled, _COMPILED)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    compiled = _compile(templates, Fraction(threshold).limit_denominator())
+    cues = constant(sorted({cue for one in compiled for cue in one["cues"]}), "array<string>")
+    text = plain_text()
     passages = F.concat(F.array(text), *[F.split(text, end) for end in _PASSAGE_ENDS])
-    matches = F.transform(F.array_distinct(passages), lambda one: _match(one, table, threshold))
-    run_matches = let(_words(text), lambda words: _match_runs(words, table, threshold))
-    found = F.concat(F.array_compact(matches), run_matches)
-    has_cue = F.arrays_overlap(let(_words(text), _bigrams), constant(cues, "array<string>"))
-    ranked = F.when(has_cue, F.sort_array(found)).otherwise(F.array())
+
+    def findings(words: Column, bigrams: Column) -> Column:
+        def compare(table: Column) -> Column:
+            cut = F.transform(F.array_distinct(passages), lambda one: _match(one, table, threshold))
+            found = F.concat(F.array_compact(cut), _match_runs(words, bigrams, table, threshold))
+            return F.when(F.size(table) > 0, let(found, _unquoted))
+
+        reachable = _within_reach(bigrams, cues, constant(compiled, _COMPILED))
+        return F.when(F.arrays_overlap(bigrams, cues), let(reachable, compare))
+
+    found = let(_words(text), lambda words: let(_bigrams(words), partial(findings, words)))
+    ranked = F.coalesce(F.sort_array(found), F.array())
     # Coming from a generator, the matches are not computed again for a later filter.
     scanned = docs.select(whole_row(), F.explode(F.array(ranked)).alias("matches"))
     best = F.get("matches", 0)
@@ -68,29 +87,66 @@ def scan_licences(
     return unpack_row(scanned.withColumns(added), *added)
 
 
-def _compile(templates: Sequence[Template], threshold: Fraction) -> tuple[list[dict], list[str]]:
-    """Each template's bigrams and size bounds, and the cues: bigrams of which any match has one.
+def _compile(templates: Sequence[Template], threshold: Fraction) -> list[dict]:
+    """Each template's bigrams and size bounds, and its cues: bigrams of which any match has one.
 
-    With t the threshold, a match shares at least t / (2 - t) of a template's bigrams. So it holds
-    one of any more than the rest, and the longest are taken as the rarest.
+    Any bigram of a mark is a cue. Else, with t the threshold, a match shares at least t / (2 - t)
+    of the bigrams, so it holds one of any more than the rest. The longest are taken as the rarest.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     ratio = threshold / (2 - threshold)
-    compiled, cues = [], set()
-    for licence, text in templates:
-        text = text.lower()
-        for variant, spelling in _SPELLINGS.items():
-            text = text.replace(variant, spelling)
-        words = regex.findall(_TOKEN, text)
-        bigrams = sorted({" ".join(pair) for pair in pairwise(words)})
+    forms = [_normal_form(template.text) for template in templates]
+    # Wordings with the same marks, such as a whole text and its title, stand for each other.
+    numbers = {(one.licence, one.marks): number for number, one in enumerate(templates)}
+    long_ones = [
+        (numbers[one.licence, one.marks], one.licence, form, set(_bigrams_by_length([form])))
+        for one, form in zip(templates, forms)
+        if len(form.split()) >= _QUOTING_WORDS
+    ]
+    compiled = []
+    for template, form in zip(templates, forms):
+        phrases = [_normal_form(mark) for mark in template.marks]
+        bigrams, marks = _bigrams_by_length([form]), _bigrams_by_length(phrases)
         if not bigrams:
-            raise ValueError(f"A template of {licence} has fewer than two words.")
-        fewest, most = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
-        cues.update(sorted(bigrams, key=len)[fewest - 1 :])
-        sizes = {"n_words": len(words), "fewest": fewest, "most": most}
-        compiled.append({"licence": licence, "bigrams": bigrams, **sizes})
-    return compiled, sorted(cues)
+            raise ValueError(f"A template of {template.licence} has fewer than two words.")
+        fewest = math.ceil(len(bigrams) * ratio)
+        quoting = [
+            other
+            for other, licence, wording, theirs in long_ones
+            if licence != template.licence and len(theirs) > len(bigrams)
+            if all(phrase in wording for phrase in phrases)
+            if len(theirs.intersection(bigrams)) >= fewest
+        ]
+        compiled.append(
+            {
+                "licence": template.licence,
+                "number": numbers[template.licence, template.marks],
+                "bigrams": bigrams,
+                "marks": marks,
+                "cues": marks[-1:] or bigrams[fewest - 1 :],
+                "n_words": len(form.split()),
+                "fewest": fewest,
+                "most": math.floor(len(bigrams) / ratio),
+                "runs_on": template.runs_on,
+                "quoted_by": quoting,
+            }
+        )
+    return compiled
+
+
+def _normal_form(text: str) -> str:
+    """What `_words` makes of a template's text, with a space on both sides of every word."""
+    text = text.lower()
+    for variant, spelling in _SPELLINGS.items():
+        text = text.replace(variant, spelling)
+    words = regex.findall(_TOKEN, regex.sub(_POINT_ZERO, " ", text))
+    return f" {' '.join(word for word in words if word not in _FILLERS)} "
+
+
+def _bigrams_by_length(forms: Sequence[str]) -> list[str]:
+    distinct = {" ".join(pair) for form in forms for pair in pairwise(form.split())}
+    return sorted(distinct, key=lambda bigram: (len(bigram), bigram))
 
 
 def _words(text: Column) -> Column:
@@ -98,7 +154,13 @@ def _words(text: Column) -> Column:
     text = F.lower(text)
     for variant, spelling in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+    def tag_operands(spelt: Column) -> Column:
+        tagged = F.regexp_replace(spelt, _OPERAND, "$1 spdx-license-identifier: ")
+        return F.when(spelt.contains("spdx-"), tagged).otherwise(spelt)
+
+    plain = F.regexp_replace(let(text, tag_operands), _POINT_ZERO, " ")
+    return reduce(F.array_remove, _FILLERS, F.regexp_extract_all(plain, F.lit(_TOKEN), 0))
 
 
 def _bigrams(words: Column) -> Column:
@@ -107,18 +169,53 @@ def _bigrams(words: Column) -> Column:
     return F.transform(seconds, lambda second, i: F.concat_ws(" ", words[i], second))
 
 
+def _has_marks(bigrams: Column, template: Column) -> Column:
+    return F.forall(template.marks, lambda mark: F.array_contains(bigrams, mark))
+
+
+def _within_reach(bigrams: Column, cues: Column, templates: Column) -> Column:
+    """The templates of which a text has a cue, all marks and enough bigrams."""
+
+    def is_reached(present: Column, one: Column) -> Column:
+        has_enough = F.size(F.array_intersect(bigrams, one.bigrams)) >= one.fewest
+        return F.arrays_overlap(one.cues, present) & _has_marks(bigrams, one) & has_enough
+
+    present = F.array_intersect(bigrams, cues)
+    return let(present, lambda own: F.filter(templates, lambda one: is_reached(own, one)))
+
+
 def _fit(bigrams: Column, template: Column) -> Column:
     """How well distinct bigrams fit a template, as a struct that sorts better fits first."""
+
+    def described(common: Column) -> Column:
+        return F.struct(
+            (-2 * common / (F.size(bigrams) + F.size(template.bigrams))).alias("minus_dice"),
+            (-F.size(template.bigrams)).alias("minus_size"),
+            *[template[name].alias(name) for name in ("licence", "number", "quoted_by")],
+            common.alias("common"),
+        )
+
     common = F.size(F.array_intersect(bigrams, template.bigrams))
+    return let(F.when(_has_marks(bigrams, template), common).otherwise(0), described)
+
+
+def _finding(fit: Column, passage: Column, is_run: bool) -> Column:
+    """A match, as a struct that sorts the best of a text first."""
     return F.struct(
-        (-2 * common / (F.size(bigrams) + F.size(template.bigrams))).alias("minus_dice"),
-        (-F.size(template.bigrams)).alias("minus_size"),
-        template.licence.alias("licence"),
+        (fit.licence == RESERVED).alias("grants_nothing"),
+        (-fit.common).alias("minus_common"),
+        fit.alias("fit"),
+        F.lit(is_run).alias("is_run"),
+        passage.alias("passage"),
     )
 
 
-def _finding(fit: Column, passage: Column, is_run: bool) -> Column:
-    return F.struct(fit.alias("fit"), F.lit(is_run).alias("is_run"), passage.alias("passage"))
+def _unquoted(findings: Column) -> Column:
+    """The findings but for the mentions that a matched text of another licence accounts for."""
+    return let(
+        F.array_distinct(findings.fit.number),
+        lambda found: F.filter(findings, lambda one: ~F.arrays_overlap(one.fit.quoted_by, found)),
+    )
 
 
 def _match(passage: Column, templates: Column, threshold: float) -> Column:
@@ -126,21 +223,21 @@ def _match(passage: Column, templates: Column, threshold: float) -> Column:
 
     def best(bigrams: Column) -> Column:
         fitting = F.filter(templates, lambda one: F.size(bigrams).between(one.fewest, one.most))
-        compared = F.transform(fitting, lambda one: _finding(_fit(bigrams, one), passage, False))
-        return F.array_min(F.filter(compared, lambda one: -one.fit.minus_dice >= threshold))
+        fits = F.sort_array(F.transform(fitting, lambda one: _fit(bigrams, one)))
+        enough = F.filter(F.slice(fits, 1, 1), lambda fit: -fit.minus_dice >= threshold)
+        return F.get(F.transform(enough, lambda fit: _finding(fit, passage, False)), 0)
 
     return let(F.array_distinct(let(_words(passage), _bigrams)), best)
 
 
-def _match_runs(words: Column, templates: Column, threshold: float) -> Column:
+def _match_runs(words: Column, bigrams: Column, templates: Column, threshold: float) -> Column:
     """The matches among the runs of words, wherever lines and sentences end."""
 
     def quoted(run: Column) -> Column:
         passage = F.array_join(F.slice(words, run.start + 1, run.n_words), " ")
         return _finding(run.fit, passage, True)
 
-    runs = let(_bigrams(words), lambda bigrams: _similar_runs(bigrams, templates, threshold))
-    return F.transform(let(runs, _unbeaten_runs), quoted)
+    return F.transform(let(_similar_runs(bigrams, templates, threshold), _unbeaten_runs), quoted)
 
 
 def _similar_runs(bigrams: Column, templates: Column, threshold: float) -> Column:
@@ -159,12 +256,7 @@ def _similar_runs(bigrams: Column, templates: Column, threshold: float) -> Colum
         runs = F.transform(F.array_compact(starts), run)
         return F.filter(runs, lambda one: -one.fit.minus_dice >= threshold)
 
-    def within_reach(known: Column) -> Column:
-        return F.filter(
-            templates, lambda one: F.size(F.array_intersect(known, one.bigrams)) >= one.fewest
-        )
-
-    candidates = let(F.array_intersect(bigrams, F.flatten(templates.bigrams)), within_reach)
+    candidates = F.filter(templates, lambda one: one.runs_on)
     return F.sort_array(F.flatten(F.transform(candidates, runs_like)))
 
 
@@ -177,7 +269,7 @@ def _unbeaten_runs(runs: Column) -> Column:
     def take(kept: Column, run: Column) -> Column:
         def is_best(one: Column) -> Column:
             rivals = F.filter(kept, lambda other: other.fit.licence == one.fit.licence)
-            ranks = F.transform(rivals, lambda rival: F.struct(rival.fit, rival.alias("run")))
+            ranks = F.transform(rivals, lambda r: F.struct(-r.fit.common, r.fit, r.alias("run")))
             return F.array_min(ranks).run == one
 
         held, behind = kept[0], F.slice(kept, 2, F.size(kept))

@@ -7,35 +7,103 @@ from itertools import pairwise
 
 import pytest
 
-from tenurescope.llm.licence_templates import FULL_TEXTS, TEMPLATES, Template
+from tenurescope.llm.licence_templates import RESERVED, TEMPLATES, TITLES, Template, published_text
 from tenurescope.llm.licences import scan_licences
-from tenurescope.llm.queries import read_table
+from tenurescope.llm.queries import licence_findings, read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashing_columns
 from tests.support import plan_of, rows_of, tuples
 
+RUNNING = [template for template in TEMPLATES if template.runs_on]
+FULL_TEXTS = {one.licence: one.text for one in sorted(RUNNING, key=lambda one: len(one.text))}
+
 
 def bigrams(text):
-    normal = text.lower().replace("licence", "license")
-    return list(pairwise(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", normal)))
+    normal = text.lower().replace("licence", "license").replace("gplv", "gpl ")
+    words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", normal)
+    return list(pairwise(w.removesuffix(".0") for w in words if w not in ("v", "version")))
 
 
-def runs(ours, theirs):
-    every = (ours[n : n + len(theirs)] for n in range(len(ours) - len(theirs) + 1))
-    return [set(run) for run in every if run[0] in theirs]
+def licences_of(spark, texts):
+    scanned = scan_licences(documents(spark, enumerate(texts)))
+    return [row[1:] for row in rows_of(scanned.select("doc_id", "licence", "licences"))]
 
 
 def best_by_brute_force(text, templates, threshold):
+    def fit(ours, template):
+        licence, wording, marks, _ = template
+        common = len(ours & set(wording)) * (marks <= ours)
+        return -2 * common / (len(ours) + len(set(wording))), -len(set(wording)), licence, common
+
     cuts = [re.split(end, text) for end in (r"\n[^\w\n]*\n", "\n", r"[.!?]\s")]
     passages = [set(bigrams(passage)) for passage in {text}.union(*cuts)]
-    whole, matches = bigrams(text), []
-    for licence, wording in templates:
-        theirs = set(wording)
-        matches += [
-            (-2 * len(ours & theirs) / (len(ours) + len(theirs)), -len(theirs), licence)
-            for ours in passages + runs(whole, wording)
-        ]
-    minus_dice, _, licence = min(matches)
-    return (licence, -minus_dice) if -minus_dice >= threshold else (None, None)
+    whole, unbeaten = bigrams(text), []
+    runs = [
+        (start, start + len(one[1]) + 1, fit(set(whole[start : start + len(one[1])]), one))
+        for one in templates
+        for start in range(len(whole) - len(one[1]) + 1)
+        if one[3] and whole[start] in one[1]
+    ]
+    for run in sorted(run for run in runs if -run[2][0] >= threshold):
+        if not unbeaten or run[0] >= unbeaten[-1][1]:
+            unbeaten.append(run)
+        elif run[2] < unbeaten[-1][2]:
+            unbeaten[-1] = run
+    fits = [min(fit(ours, one) for one in templates) for ours in passages]
+    matches = [one for one in fits + [run[2] for run in unbeaten] if -one[0] >= threshold]
+    if not matches:
+        return None, None, []
+    best = min(matches, key=lambda one: (one[2] == RESERVED, -one[3], one))
+    return best[2], -best[0], sorted({one[2] for one in matches})
+
+
+def test_published_texts_are_named_when_retyped_and_not_under_an_unknown_version(spark):
+    # The texts are damaged on purpose: reflowed as comments, and short of every fortieth word.
+    def retyped(text):
+        words = [word for n, word in enumerate(text.split()) if n % 40 != 39]
+        return "\n * ".join(textwrap.wrap(" ".join(words), 400))
+
+    texts = [published_text(key) for key in TITLES]
+    unknown = [re.sub(r"(?i)(version|v\.|CC0)\s+[0-9.]*[0-9]", r"\1 7.5", text) for text in texts]
+    unknown = [text for text in unknown if "7.5" in text]
+    embedded = f"{text_of(prose(1, 9000))}\n\n{published_text('LGPL-2.1')}"
+    assert licences_of(spark, [*texts, *map(retyped, texts), embedded, *unknown]) == [
+        *[(key, [key]) for key in [*TITLES, *TITLES, "LGPL-2.1"]],
+        *[(None, [])] * 12,
+    ]
+
+
+def test_tags_and_notices_as_people_write_them(spark):
+    by = "This work is licensed under a Creative Commons Attribution"
+    holder = re.compile("(?i)the copyright\\s+holders?")
+    stated = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "/* SPDX-License-Identifier: (ISC OR GPL-2.0+ OR MIT) */": ["GPL-2.0", "ISC", "MIT"],
+        f"{by}-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        f"{by}-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        f"{by} 2.5 Generic License.": ["CC-BY-2.5"],
+        "Photo by a friend, shared under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "See https://creativecommons.org/licenses/by-nd/2.0/ for the terms": ["CC-BY-ND-2.0"],
+        "The tool is available under the GPLv3, as ever.": ["GPL-3.0"],
+        "Name: tool\nLicense: BSD-3-Clause\nHome: none": ["BSD-3-Clause"],
+        **{holder.sub("Nobody", FULL_TEXTS[f"BSD-{n}-Clause"]): [f"BSD-{n}-Clause"] for n in "234"},
+        f"{by}-NonCommercial 5.0 International License.": [],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+        "Licensed under the Apache License, Version 2.0.1.": [],
+        "She studied under the MIT professor.": [],
+    }
+    reserved = "All rights reserved.\nMIT License"
+    *found, last = licences_of(spark, [*stated, reserved])
+    assert [licences for _, licences in found] == list(stated.values())
+    assert last == ("MIT", [RESERVED, "MIT"])
+
+
+def test_the_query_finds_the_licence_lines_of_the_sample(spark, sample):
+    names = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC 4.0"}
+    names |= {"GPL-3.0": "GNU General", RESERVED: "All rights reserved", "MIT": "MIT License"}
+    texts = rows_of(read_table(spark, sample(0.01), "documents").select("doc_id", "text"))
+    expected = [(key, ",".join(one for one in names if names[one] in text)) for key, text in texts]
+    assert rows_of(licence_findings(spark, sample(0.01)).select("doc_id", "licences")) == expected
 
 
 def test_notices_headers_and_full_texts_are_told_apart(spark):
@@ -55,9 +123,11 @@ def test_notices_headers_and_full_texts_are_told_apart(spark):
 
 def test_every_wording_is_found_when_wrapped_and_run_into_other_text(spark):
     before, after = text_of(prose(1, 300)), text_of(prose(2, 300))
-    texts = [textwrap.fill(f"{before} {text.strip()[:-1]} {after}", 30) for _, text in TEMPLATES]
-    scanned = scan_licences(documents(spark, enumerate(texts))).orderBy("doc_id")
-    assert tuples(scanned.select("licences", "dice")) == [([key], 1.0) for key, _ in TEMPLATES]
+    wordings = [one.text.strip(".\n") for one in RUNNING]
+    wrap = textwrap.TextWrapper(30, break_long_words=False).fill
+    texts = [wrap(f"{before} {wording} {after}") for wording in wordings]
+    scanned = rows_of(scan_licences(documents(spark, enumerate(texts))).drop("text", "passage"))
+    assert scanned == [(n, key, 1.0, [key]) for n, (key, *_) in enumerate(RUNNING)]
 
 
 def test_runs_side_by_side_all_count_however_many_they_are(spark):
@@ -66,21 +136,26 @@ def test_runs_side_by_side_all_count_however_many_they_are(spark):
     text = f"{padding} {notices * 3000} all rights reserved {padding}"
     found = scan_licences(documents(spark, [(1, text)])).first()
     assert found.licences == ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved", "MIT"]
-    assert found.passage == "this work is licensed under cc by nc 4.0"
+    assert found.passage == "this work is licensed under cc by nc 4"
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     # The wordings are damaged on purpose, so that many fall close to the threshold.
     draw, texts = random.Random(2), []
-    for _, wording in TEMPLATES * 3:
+    chosen = [one for one in TEMPLATES if len(one.text) < 2000]
+    chosen = [*draw.sample(chosen, 70), *[one for one in chosen if len(one.text) > 200][::2]]
+    for _, wording, *_ in chosen * 3:
         damage = draw.choice([0, 0.05, 0.15, 0.3])
         words = [word for word in wording.split(" ") if draw.random() >= damage]
         texts.append(" ".join(words + ["and", "some", "other", "words"][: draw.randrange(5)]))
-    scanned = scan_licences(documents(spark, enumerate(texts)), threshold=threshold)
-    templates = [(licence, bigrams(text)) for licence, text in TEMPLATES]
-    expected = [best_by_brute_force(text, templates, threshold) for text in texts]
-    assert tuples(scanned.orderBy("doc_id").select("licence", "dice")) == expected
+    scanned = scan_licences(documents(spark, enumerate(texts)), chosen, threshold)
+    templates = [
+        (licence, bigrams(text), {pair for mark in marks for pair in bigrams(mark)}, runs_on)
+        for licence, text, marks, runs_on in chosen
+    ]
+    expected = [(n, *best_by_brute_force(one, templates, threshold)) for n, one in enumerate(texts)]
+    assert rows_of(scanned.select("doc_id", "licence", "dice", "licences")) == expected
 
 
 def test_odd_rows(spark):
