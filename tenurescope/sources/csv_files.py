@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tenurescope.functions.parsing import csv_fields, empty_as_null, loses_places, parse_as
+from tenurescope.sources.csv_splits import whole_records
 from tenurescope.sources.schema import DATE, SCHEMAS, TEXT
 
 HEADER_LINE = 1
@@ -30,6 +31,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Left unset, the escape's own escape is the NUL character, which would vanish before any quote.
+_READING = {
+    **_DIALECT,
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": "_ragged_record",
+}
 # Other spellings of column names that headers may use, once case and underscores are set aside.
 _HEADER_ALIASES = {"year": "cal_year", "month": "cal_month"}
 # `monotonically_increasing_id` keeps a row's position within its task in the low 33 bits.
@@ -67,16 +74,20 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     Columns are matched by name, whatever their order, case and underscores, so `HireDate` is
     `hire_date`. A file whose header differs from the first one's fails the read.
 
-    A first pass over the lines, in parallel, checks that each is a whole record. If so, files of
-    any size are split over many tasks. If quoted text spans lines, one task reads one file, so a
-    large export of such text should come as many files. The records are the same either way.
+    Files of any size are split over many tasks, with the same records as one task would find.
+    Where every line is a whole record, which a first pass checks, they are read by lines. Where
+    quoted text spans lines, `whole_records` finds where records end. Files that are all small
+    enough for a task need neither, and are read once.
     """
     header = _reader(spark, "\n", by_line=False).csv(path).columns or SCHEMAS[table].names
     line_end = "\r\n" if header[-1].endswith("\r") else "\n"
     header = [*header[:-1], header[-1].removesuffix("\r")]
+    if not _has_large_file(spark, path):
+        return _read_files(spark, path, table, header, line_end, by_line=False)
     lines = spark.read.text(path, lineSep=line_end)
-    by_line = lines.where(~F.col("value").rlike(_WHOLE_RECORD)).count() == 0
-    return _read_files(spark, path, table, header, line_end, by_line)
+    if lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty():
+        return _read_files(spark, path, table, header, line_end, by_line=True)
+    return _parse_found(whole_records(spark, path, line_end), table, header)
 
 
 def data_records(records: DataFrame, table: str | None = None) -> DataFrame:
@@ -127,20 +138,43 @@ def comparable_name(name: str) -> str:
     return name.lower().replace("_", "")
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether any file is more than Spark gives to one task. Only their sizes are looked at."""
+    most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > most).isEmpty()
+
+
 def _reader(spark: SparkSession, line_end: str, by_line: bool) -> DataFrameReader:
     # If Spark had to detect CRLF by itself, it would also turn those in quoted text into LF.
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=not by_line, lineSep=line_end)
-    # Left unset, this is the NUL character, which would vanish before any quote.
-    return reader.option("charToEscapeQuoteEscaping", '"')
+    return spark.read.options(**_READING, header=True, multiLine=not by_line, lineSep=line_end)
+
+
+def _text_fields(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in [*header, "_ragged_record"]])
 
 
 def _read_files(
     spark: SparkSession, path: str, table: str, header: list[str], line_end: str, by_line: bool
 ) -> DataFrame:
-    texts = StructType([StructField(name, TEXT) for name in [*header, "_ragged_record"]])
-    rows = _reader(spark, line_end, by_line).csv(
-        path, texts, enforceSchema=False, columnNameOfCorruptRecord="_ragged_record"
+    rows = _reader(spark, line_end, by_line).csv(path, _text_fields(header), enforceSchema=False)
+    return _from_fields(rows, table, header)
+
+
+def _parse_found(records: DataFrame, table: str, header: list[str]) -> DataFrame:
+    """Split the text of records by Spark's own parser, and check each file's header on the way."""
+    fields = _text_fields(_match_header(header, table))
+    names = csv_fields(F.lower("csv_text"))
+    complaint = F.concat(F.lit("A CSV header does not conform to the first: "), "csv_text")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(names == F.lit([name.lower() for name in header]), False)
+        .otherwise(F.raise_error(complaint))
     )
+    parsed = F.from_csv("csv_text", fields.toDDL(), _READING)
+    return _from_fields(records.where(is_data).select(F.inline(F.array(parsed))), table, header)
+
+
+def _from_fields(rows: DataFrame, table: str, header: list[str]) -> DataFrame:
     columns = _match_header(header, table)
     records = rows.toDF(*columns, "_ragged_record").select(
         *columns,

@@ -161,6 +161,28 @@ def largest_share(rows):
     return tasks.value_counts(normalize=True).max()
 
 
+def split_at(size):
+    """Settings under which files are split at that size, and small tasks are not merged again."""
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
+def rows_scanned(rows, column):
+    """Run the query, and count the rows that came out of its scans of tables with that column."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet") and column in list(scan.schema().names())
+    )
+
+
 def plan_of(rows, mode="simple"):
     """The text that `explain` prints."""
     with redirect_stdout(io.StringIO()) as text:

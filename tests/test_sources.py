@@ -15,7 +15,16 @@ from tenurescope.sources.database import Database, private_database
 from tenurescope.sources.schema import SCHEMAS, conform
 from tenurescope.sources.table_set import MOST_WRITES, TableSet
 from tenurescope.sources.warehouse import Warehouse
-from tests.support import add_file, configured, export, frame, rows_of, tuples, write_warehouse
+from tests.support import (
+    add_file,
+    configured,
+    export,
+    frame,
+    rows_of,
+    split_at,
+    tuples,
+    write_warehouse,
+)
 
 DEPARTMENTS = SCHEMAS["dim_department"].simpleString()
 
@@ -140,7 +149,7 @@ def test_one_large_file_is_read_by_many_tasks_with_the_same_verdicts(spark, tmp_
     def read(*extra):
         path = tmp_path / f"fact-{len(extra)}.csv"
         path.write_bytes(end.join([",".join(SCHEMAS[name].names), *lines, *extra, ""]).encode())
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        with configured(spark, split_at("32k")):
             records = read_csv(spark, str(path), name)
             return records.rdd.getNumPartitions(), rows_of(records)
 
@@ -150,7 +159,7 @@ def test_one_large_file_is_read_by_many_tasks_with_the_same_verdicts(spark, tmp_
     lines[100:103] = ["100,too,few", "101,x" + "," * 15, ""]
     (tasks, rows), (tasks_if_broken, rows_if_broken) = read(), read(broken)
     assert tasks > 5 and len(rows) == 3999 and sum(row[-4] for row in rows) == 2
-    assert tasks_if_broken == 1 and rows_if_broken[:-1] == rows and rows_if_broken[-1][-1] == broken
+    assert tasks_if_broken > 3 and rows_if_broken[:-1] == rows and rows_if_broken[-1][-1] == broken
 
 
 def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
