@@ -56,8 +56,12 @@ def current_pay(wh: Warehouse) -> DataFrame:
 def paid_snapshots(wh: Warehouse, snapshots: DataFrame, pay_rows: DataFrame) -> DataFrame:
     """Snapshots with their department, store and employee, once for each of their pay rows.
 
-    Employees and pay are joined first, so the fact is shuffled by employee only once.
+    Employees and pay are joined first, so the fact is shuffled by employee only once. In a
+    bucketed warehouse it is not shuffled for them at all, provided no other join comes before.
     """
+    if wh.is_bucketed:
+        paid = snapshots.join(star_join(wh, pay_rows, "employee"), "employee_id")
+        return star_join(wh, paid, "department", "store")
     placed = star_join(wh, snapshots, "department", "store")
     return lookup_join(placed, star_join(wh, pay_rows, "employee"), "employee_id")
 
@@ -102,8 +106,8 @@ def with_pay_features_at_the_time(wh: Warehouse, dated_snapshots: DataFrame) ->
 
 def risk_profiles(wh: Warehouse, report_date: date, rules: RiskRules = STANDARD_RULES) -> DataFrame:
     """The profile of every active snapshot that has a known manager, per current pay row."""
-    managed = star_join(wh, active_rows(wh.fact), "manager")
-    return with_risk_profile(paid_snapshots(wh, managed, current_pay_rows(wh)), report_date, rules)
+    paid = paid_snapshots(wh, active_rows(wh.fact), current_pay_rows(wh))
+    return with_risk_profile(star_join(wh, paid, "manager"), report_date, rules)
 
 
 def latest_paid_snapshots(wh: Warehouse, snapshots: DataFrame) -> DataFrame:

@@ -32,6 +32,14 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session of the application with the same settings, and none of the temporary views."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenurescope.sources import files
+from tenurescope.sources import catalog, files
+from tenurescope.sources.layout import PART, write_laid_out
 from tenurescope.sources.scratch import new_folder
 
-# Rows that carry this column are laid out in one subfolder per value, so that parts of a table
-# can be read and replaced alone. Its values are plain labels such as "2025-12", never null.
-PART = "part"
+# The note with the `database`, `tables` and `views` under which the folder is known in a catalog.
+CATALOG_NOTE = "catalog"
 
 # A part that has been appended to more often than this has its small writes merged.
 MOST_WRITES = 16
@@ -55,6 +55,7 @@ class TableSet:
         text = files.read_text(spark, self._manifest(self.version)) if self.version else "{}"
         manifest = json.loads(text)
         self._entries: dict[str, dict] = manifest.get("entries", {})
+        self._published = dict(self._entries)
         self.notes: dict[str, object] = manifest.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
@@ -64,8 +65,21 @@ class TableSet:
         """The folders that hold a table's files."""
         return [f"{self.folder}/{subfolder}" for subfolder in self._entry(name)["subfolders"]]
 
+    def buckets(self, name: str) -> int:
+        """The number of buckets by employee that a table is kept in; 0 for none."""
+        return self._entries.get(name, {}).get("buckets", 0)
+
+    def describe(self, name: str) -> catalog.StoredTable:
+        """A table as a catalog needs to know it."""
+        folder = files.qualified(self.spark, self.folder)
+        subfolders = self._entry(name)["subfolders"]
+        columns = StructType([field for field in self._schema(name) if field.name != PART])
+        return catalog.StoredTable(folder, subfolders, columns, self.buckets(name))
+
     def read(self, name: str) -> DataFrame:
-        """A whole table, without its layout column."""
+        """A whole table, without its layout column, and in its buckets if it has any."""
+        if self.buckets(name):
+            return self.describe(name).read(self.spark)
         return self.read_parts(name).drop(PART)
 
     def read_parts(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
@@ -73,9 +87,9 @@ class TableSet:
         subfolders = self._entry(name)["subfolders"]
         return self._scan(name, [s for s in subfolders if parts is None or _part_of(s) in parts])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Returns them as written."""
-        return self._write(name, rows, kept=[])
+    def replace(self, name: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Make `rows` the whole table, in `buckets` if given. Returns them as written."""
+        return self._write(name, rows, [], buckets)
 
     def append(
         self, name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] | None = None
@@ -120,6 +134,10 @@ class TableSet:
         manifest = {"entries": self._entries, "notes": self.notes}
         files.create_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest))
         self.version += 1
+        if named := self.notes.get(CATALOG_NOTE):
+            changed = [n for n in named["tables"] if self._entry(n) != self._published.get(n)]
+            catalog.follow(self.spark, named["database"], {n: self.describe(n) for n in changed})
+        self._published = dict(self._entries)
 
     def superseded_folders(self) -> list[str]:
         """Writes that this version no longer uses: older versions' and those of stopped runs."""
@@ -173,21 +191,18 @@ class TableSet:
     def _new_subfolder(name: str) -> str:
         return f"{name}/write={uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, kept: list[str], buckets: int | None = None
+    ) -> DataFrame:
         subfolder = self._new_subfolder(name)
-        path = f"{self.folder}/{subfolder}"
+        path, written = f"{self.folder}/{subfolder}", [subfolder]
+        buckets = self.buckets(name) if buckets is None else buckets
+        write_laid_out(rows, path, buckets)
         if PART in rows.columns:
-            # Rebalancing merges small parts into few files and spreads a huge one over many tasks.
-            # Sorting by employee lets a lookup of one person skip most row groups.
-            order = [column for column in (PART, "employee_id") if column in rows.columns]
-            laid_out = rows.hint("rebalance", PART).sortWithinPartitions(order)
-            laid_out.write.partitionBy(PART).parquet(path)
             parts = [p for p in files.list_names(self.spark, path) if p.startswith(f"{PART}=")]
             written = [f"{subfolder}/{part}" for part in parts]
-        else:
-            rows.write.parquet(path)
-            written = [subfolder]
-        self._entries[name] = {"schema": rows.schema.jsonValue(), "subfolders": kept + written}
+        schema = rows.schema.jsonValue()
+        self._entries[name] = {"schema": schema, "subfolders": kept + written, "buckets": buckets}
         return self._scan(name, written)
 
     def _scan(self, name: str, subfolders: list[str]) -> DataFrame:

@@ -17,6 +17,9 @@ from tenurescope.sources.table_set import PART, TableSet
 # more than that whatever dangling ids it holds.
 MONTH_FOLDERS = 1021
 
+# The tables that a deployed warehouse keeps in the same buckets by employee.
+BUCKETED_TABLES = ("fact_employment", "dim_employee", "dim_compensation")
+
 
 def by_month(snapshots: DataFrame) -> DataFrame:
     """Lay fact rows out by their date id alone, so a row stays put when the calendar grows."""
@@ -73,6 +76,11 @@ class Warehouse:
             return tables.read(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._plain_path(name))
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the fact, the employees and their pay can be joined where they lie."""
+        return all((own := self._holder(name)) and own.buckets(name) for name in BUCKETED_TABLES)
+
     def snapshots_of(self, month_ids: Collection[int | None]) -> DataFrame:
         """The fact's rows of some months. Of a stored fact, only their folders are opened."""
         name, ids = "fact_employment", [key for key in month_ids if key is not None]
