@@ -15,13 +15,14 @@ from tests.support import definitions, run_sql, write_warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Python workers import the package by name, as they do on a cluster.
     roots = [str(Path(tenurescope.__file__).parents[1]), os.environ.get("PYTHONPATH")]
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, roots))
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone far from UTC, with daylight saving, exposes any dependence on the zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
