@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenurescope.operators.pruning import pruned_to
 from tenurescope.operators.ranking import dense_keys
 from tenurescope.session import side_by_side
 from tenurescope.sources.schema import primary_key
@@ -35,10 +36,11 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     """The rows whose keys are not among the stored ones.
 
     The stored table is the large side. Probing it for the new keys first lets Spark broadcast
-    those when they are few, where a plain anti join would always shuffle every stored key.
+    those when they are few, where a plain anti join would always shuffle every stored key. The
+    probe reads only the row groups that could hold such a first key.
     """
     rows, keys = materialize(rows), list(keys)
-    known = stored.select(keys).join(rows.select(keys), keys, "semi")
+    known = pruned_to(stored, rows, keys[0]).select(keys).join(rows.select(keys), keys, "semi")
     return rows.join(known, keys, "anti").select(rows.columns)
 
 

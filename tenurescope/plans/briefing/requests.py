@@ -21,6 +21,7 @@ from tenurescope.functions.requests import (
 from tenurescope.operators.joins import lookup_join
 from tenurescope.operators.merging import not_yet_in
 from tenurescope.operators.profiles import PROFILE_COLUMNS, latest_paid_snapshots, with_risk_profile
+from tenurescope.operators.pruning import pruned_to
 from tenurescope.plans.briefing.answers import with_answers
 from tenurescope.plans.briefing.exits import department_summaries, exit_digest_prompts
 from tenurescope.plans.modeling.scoring import score_stored
@@ -143,9 +144,10 @@ def understood(requests: DataFrame) -> DataFrame:
 
 
 def requested_snapshots(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """The latest paid snapshot of each requested employee. Others' rows are dropped first."""
-    wanted = requests.select("employee_id").distinct()
-    return latest_paid_snapshots(wh, lookup_join(wh.fact, wanted, "employee_id", "semi"))
+    """The latest paid snapshot of each requested employee. Few ids read little of a stored fact."""
+    wanted = materialize(requests.select("employee_id").distinct())
+    candidates = pruned_to(wh.fact, wanted, "employee_id")
+    return latest_paid_snapshots(wh, candidates.join(wanted, "employee_id", "semi"))
 
 
 def _requested_profiles(
