@@ -13,6 +13,8 @@ from tenurescope.operators.merging import stored_copy
 from tenurescope.operators.profiles import current_staff
 from tenurescope.plans.modeling.scoring import current_scores
 from tenurescope.plans.modeling.training import saved_model
+from tenurescope.plans.reporting.lasting_views import publish_with_views
+from tenurescope.plans.reporting.teams import TEAM_TOTALS, refresh_team_summaries
 from tenurescope.plans.reporting.views import register_views
 from tenurescope.plans.upkeep.month_close import exit_records, snapshot_month_close
 from tenurescope.plans.upkeep.pay import pay_history_merge
@@ -27,7 +29,7 @@ PREVIOUS_TIERS = "tiers_before_month_end"
 RISK_MOVEMENTS = "risk_movements"
 SCORE_EXPORT = "current_scores_csv"
 # The note that says which month end is under way, and how many of its updates are done.
-PROGRESS = "month_end"
+PROGRESS = "month_end_progress"
 
 _RISING_TIERS = ["Low", "Medium", "High"]
 
@@ -43,27 +45,31 @@ def month_end_run(
     """Run the month end on a stored warehouse, and show whose risk moved.
 
     It applies the feed's corrections and raises, closes the `months` and records their exits, each
-    step on the tables as the last one left them. Then it publishes the six views over the result,
-    scores current staff with the saved model, and exports the scores as `current_scores_csv`.
+    step on the tables as the last one left them. Then it names the tables and the six views in the
+    catalog, for all sessions, scores current staff with the saved model, and exports the scores as
+    `current_scores_csv`. Team summaries that the target holds are brought up to date.
 
     Returns everyone who was current before or is now, with their `previous_tier` and `risk_tier`
-    by the flags, and a `movement`: added, removed, up, down or same. A run with the same feed,
-    months and date carries on where the last one stopped, and returns the same comparison.
+    by the flags, and a `movement`: added, removed, up, down or same. The months and the date name
+    a month end, and its previous tiers are taken only once. Another run of it carries on where the
+    last one stopped, and repeats the updates only if the feed's content has changed.
     """
     given = Warehouse(spark, folder)
     tables = stored_copy(given, target, *filter(given.has, WAREHOUSE_TABLES))
-    this_run = given.fingerprint(["hr_feed"], sorted(months), report_date)
-    run, done = tables.notes.get(PROGRESS, (None, 0))
-    if run == this_run and not model_folder and "forest" in tables:
+    closed = sorted({f"{month:%Y-%m}" for month in months})
+    this_run = {"name": f"{' '.join(closed)} on {report_date}", "feed": _digest(given.feed)}
+    last_run = tables.notes.get(PROGRESS, {})
+    is_repeat = last_run.get("name") == this_run["name"]
+    if is_repeat and not model_folder and "forest" in tables:
         model_folder = tables.folder
     model = saved_model(given, model_folder, report_date)
-    if run != this_run:
+    done = last_run["updates_done"] if is_repeat and last_run["feed"] == this_run["feed"] else 0
+    if not is_repeat:
         before = current_staff(Warehouse(spark, tables.folder), report_date)
         tables.replace(PREVIOUS_TIERS, before.select("employee_id", "risk_tier"))
         if target and not model_folder:
             # A restart must score with this model, not with one fitted on the updated tables.
             model.save(tables)
-        done = 0
         _note_progress(tables, this_run, done)
 
     updates = [
@@ -83,12 +89,20 @@ def month_end_run(
     current = movements.where(F.col("movement") != "removed")
     exported = current.select("employee_id", "attrition_probability", "probability_tier")
     write_csv(exported, tables.new_artifact(SCORE_EXPORT))
-    tables.publish()
+    if TEAM_TOTALS in tables:
+        refresh_team_summaries(tables)
+    publish_with_views(tables, report_date)
     return decimals_as_doubles(movements.drop("probability_tier"))
 
 
-def _note_progress(tables: TableSet, run: str, updates_done: int) -> None:
-    tables.notes[PROGRESS] = [run, updates_done]
+def _digest(feed: DataFrame) -> str:
+    """A label of the feed's messages, whatever their files, order or repeats."""
+    hashes = feed.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")).distinct()
+    return "{}:{}".format(*hashes.agg(F.count("*"), F.bit_xor("hash")).first())
+
+
+def _note_progress(tables: TableSet, run: dict, updates_done: int) -> None:
+    tables.notes[PROGRESS] = {**run, "updates_done": updates_done}
     tables.publish()
 
 

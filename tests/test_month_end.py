@@ -6,16 +6,22 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tenurescope.plans.loading.deployment import warehouse_deployment
 from tenurescope.plans.modeling.scoring import monthly_risk_scoring
+from tenurescope.plans.reporting.lasting_views import view_queries
+from tenurescope.plans.reporting.teams import incremental_manager_hotspots, refresh_team_summaries
 from tenurescope.plans.upkeep.month_end import SCORE_EXPORT, month_end_run
+from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.schema import SCHEMAS, WAREHOUSE_TABLES
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.support import (
+    add_file,
     assert_same_rows,
     calendar,
     definitions,
+    read_rows,
     rows_of,
     stopped_before_publishing,
     tuples,
@@ -81,7 +87,11 @@ def shop(tmp_path):
     )
 
 
-def test_each_step_builds_on_the_last(spark, shop, messy_model, target):
+@pytest.mark.parametrize("is_deployed", [False, True])
+def test_each_step_builds_on_the_last(spark, shop, messy_model, target, is_deployed):
+    if is_deployed:
+        warehouse_deployment(spark, shop, target)
+        incremental_manager_hotspots(spark, shop, target)
     moved = rows_of(month_end_run(spark, shop, target, messy_model))
     assert [row[:-1] for row in moved] == [
         (1, "Low", 8, 0.8, "Low", "same"),
@@ -94,6 +104,11 @@ def test_each_step_builds_on_the_last(spark, shop, messy_model, target):
     assert tuples(Warehouse(spark, target).interviews.select("employee_id")) == [(5,)]
     trend = "SELECT headcount, exits FROM vw_monthly_attrition_by_dept ORDER BY snapshot_month"
     assert tuples(spark.sql(trend)) == [(5, 1), (4, 0), (4, 1), (4, 0)]
+    dashboard = spark.newSession()
+    for name in view_queries(REPORT_DATE):
+        assert rows_of(dashboard.table(name)) == rows_of(spark.table(name))
+    assert Warehouse(spark, target).is_bucketed == is_deployed
+    assert refresh_team_summaries(TableSet(spark, target)) != is_deployed
 
     scores = rows_of(monthly_risk_scoring(spark, target, model_folder=messy_model))
     assert {row[0]: row[-1] for row in moved} == {s[0]: s[3] for s in scores} | {4: None, 5: None}
@@ -124,3 +139,25 @@ def test_stops_and_reruns_in_place_equal_one_clean_run(spark, messy, messy_model
             month_end_run(spark, folder, folder, messy_model)
         assert Warehouse(spark, folder).fact.count() >= Warehouse(spark, messy).fact.count()
     assert outcome(folder, folder) == outcome(folder, folder) == outcome(messy, target)
+
+
+def test_a_feed_that_is_copied_again_changes_nothing_and_a_new_message_counts(
+    spark, shop, messy_model, target
+):
+    def redeliver(**changes):
+        add_file(shop, "hr_feed", [read_rows(shop, "hr_feed")[0] | changes])
+
+    with stopped_before_publishing(after=6):
+        month_end_run(spark, shop, target, messy_model)
+    redeliver()
+    first = rows_of(month_end_run(spark, shop, target, messy_model))
+    assert [row[5] for row in first] == ["same", "up", "down", "removed", "removed", "added"]
+    written = [TableSet(spark, target).locations(name) for name in WAREHOUSE_TABLES]
+    redeliver()
+    assert rows_of(month_end_run(spark, shop, target, messy_model)) == first
+    assert [TableSet(spark, target).locations(name) for name in WAREHOUSE_TABLES] == written
+
+    march = {"kind": "measures", "effective_date": "2026-03-09", "attrition_flag": None}
+    redeliver(feed_id=9, employee_id=3, overtime_hours=20, **march)
+    moved = [row[5] for row in rows_of(month_end_run(spark, shop, target, messy_model))]
+    assert moved == ["same", "up", "same", "removed", "removed", "added"]
