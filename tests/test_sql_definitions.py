@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import date
 from unittest import mock
 
 import pytest
@@ -12,9 +13,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tenurescope.jobs import all_jobs
 from tests.support import (
     assert_matches_definition,
+    assert_same_rows,
     configured,
     definitions,
     plan_of,
+    rows_of,
     run_sql,
     tuples,
 )
@@ -78,7 +81,16 @@ def test_the_result_is_that_of_the_sql(runs, name):
         assert not re.search(UNSCALABLE_STEPS, plan)
 
 
-@pytest.mark.parametrize("name", JOBS)
+def test_drift_from_a_baseline_within_the_messy_calendar_is_that_of_the_sql(spark, messy):
+    sql = definitions()["feature_drift_monitor"].replace("2025-01-01", "2025-10-01")
+    expected = rows_of(run_sql(messy, sql))
+    drift = JOBS["feature_drift_monitor"](spark, messy, baseline_end=date(2025, 10, 1))
+    assert_same_rows(rows_of(drift), expected)
+    assert {has_drifted for *_, has_drifted in expected} == {False, True}
+
+
+# The drift monitor's usual baseline ends before the messy calendar begins.
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "feature_drift_monitor"])
 def test_the_messy_warehouse_gives_the_job_something_to_find(messy, name):
     assert run_sql(messy, definitions()[name]).num_rows > 0
 
