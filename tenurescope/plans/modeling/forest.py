@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurescope.plans.modeling.features import FEATURES, Preparation
 from tenurescope.plans.modeling.splits import balanced_weight, thinned_labels
+from tenurescope.plans.modeling.stages import FeaturePreparerModel, feature_vector
 from tenurescope.settings import SEED
 from tenurescope.sources.table_set import TableSet
 
@@ -61,7 +63,7 @@ class ExitModel:
             .repartition(partitions, "employment_sk", "compensation_id")
             .sortWithinPartitions("prepared", "label")
             .select(
-                _feature_vector(),
+                feature_vector(),
                 F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
                 balanced_weight(counts).alias("weight"),
             )
@@ -81,11 +83,19 @@ class ExitModel:
         self, rows: DataFrame, name: str = "attrition_probability", keep_prepared: bool = False
     ) -> DataFrame:
         """Add the probability to rows with the extract's columns, and if asked their features."""
-        kept = [*rows.columns, "prepared"] if keep_prepared else rows.columns
         prepared = self.preparation.apply(rows).sortWithinPartitions(*_ALIKE_TOGETHER)
-        vectors = prepared.select(*kept, _feature_vector())
-        probability = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(vectors).select(*kept, probability.alias(name))
+        scored = self.score_prepared(prepared, name)
+        return scored if keep_prepared else scored.drop("prepared")
+
+    def score_prepared(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability to rows that have their features in the struct `prepared`."""
+        probability = vector_to_array(F.col("probability"))[1].alias(name)
+        scored = self.forest.transform(rows.select("*", feature_vector()))
+        return scored.select(*rows.columns, probability)
+
+    def as_pipeline(self) -> PipelineModel:
+        """The preparation and the forest as one MLlib model, which scores rows of the extract."""
+        return PipelineModel([FeaturePreparerModel(self.preparation), self.forest])
 
     def importances(self) -> DataFrame:
         """Each feature's share of the forest's decrease in impurity, ranked."""
@@ -108,7 +118,3 @@ class ExitModel:
         """The model that was saved in the tables."""
         forest = RandomForestClassificationModel.load(tables.artifact("forest"))
         return cls(Preparation.load(tables), forest)
-
-
-def _feature_vector() -> Column:
-    return array_to_vector(F.array("prepared.*")).alias("features")

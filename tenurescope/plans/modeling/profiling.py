@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions.exact import fraction, hundredths, total, whole_quotient
@@ -125,20 +125,34 @@ def approx_feature_quantiles(
     )
 
 
-def outcome_profile(rows: DataFrame) -> DataFrame:
-    """Count snapshots by outcome. Each share leaves out the rows whose flag is unknown."""
+def outcome_counts() -> list[Column]:
+    """Aggregates of snapshots by outcome. Each share leaves out the rows whose flag is unknown."""
     exited, regretted = F.count_if("attrition_flag"), F.count_if("regretted_attrition_flag")
-    return rows.agg(
+    return [
         F.count("*").alias("row_count"),
         F.count_if(~F.col("attrition_flag")).alias("stayed_rows"),
         exited.alias("exited_rows"),
         fraction(exited, F.count("attrition_flag")).alias("exit_rate"),
         regretted.alias("regretted_rows"),
         fraction(regretted, F.count("regretted_attrition_flag")).alias("regretted_share"),
-    )
+    ]
+
+
+def outcome_profile(rows: DataFrame) -> DataFrame:
+    """The `outcome_counts` of snapshots, in one row."""
+    return rows.agg(*outcome_counts())
+
+
+def nulls_per_column(rows: DataFrame) -> list[Column]:
+    """Aggregates that count each column's nulls, under its own name."""
+    return [F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
+
+
+def columns_with_nulls(counts: DataFrame) -> DataFrame:
+    """The single row of `nulls_per_column`, as a row for every column that has nulls."""
+    return counts.unpivot([], counts.columns, "frame_column", "null_count").where("null_count > 0")
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """The null count of every column that has nulls, from one scan."""
-    counts = rows.agg(*[F.count_if(F.isnull(name)).alias(name) for name in rows.columns])
-    return counts.unpivot([], rows.columns, "frame_column", "null_count").where("null_count > 0")
+    return columns_with_nulls(rows.agg(*nulls_per_column(rows)))

@@ -5,27 +5,33 @@ from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurescope.functions.cases import holds
 from tenurescope.functions.risk import TIERS, probability_tier
 from tenurescope.operators import metrics
+from tenurescope.operators.observing import ObservedWrite
 from tenurescope.operators.star import labelled_rows
 from tenurescope.plans.modeling.features import EXTRACT_TABLES, ROW_KEY, Preparation, training_rows
 from tenurescope.plans.modeling.forest import STANDARD_FOREST, ExitModel, ForestSettings
-from tenurescope.plans.modeling.profiling import missing_values, outcome_profile
+from tenurescope.plans.modeling.profiling import (
+    columns_with_nulls,
+    nulls_per_column,
+    outcome_counts,
+)
 from tenurescope.plans.modeling.splits import Holdout
-from tenurescope.session import side_by_side
+from tenurescope.session import sibling_session, side_by_side
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.csv_files import write_csv
-from tenurescope.sources.scratch import application_folder, materialize, spread
+from tenurescope.sources.scratch import application_folder, materialize, spread, working_folder
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 
 # A model ranks leavers well enough for HR to act on if its ROC-AUC is above this.
 ACCEPTABLE_ROC_AUC = 0.70
 SCORE_EXPORT = "risk_scores_csv"
+PIPELINE = "pipeline"
 
 # A model folder takes one writer at a time, so an application's threads take turns to train.
 _training_turn = threading.Lock()
@@ -41,35 +47,34 @@ def attrition_model_run(
     """Train and evaluate the forest, save it, and export a risk score for every stayer's row.
 
     The model, its reports and the CSV export replace those in `model_folder` in one step. The
-    export keeps the earlier months of people who left later. Returns the exported scores.
+    export keeps the earlier months of people who left later. The artifact `pipeline` is the whole
+    model once more, for `PipelineModel.load`. Returns the exported scores.
     """
     wh = Warehouse(spark, folder)
     with _training_turn:
         tables = TableSet(spark, model_folder or _own_model_folder(wh, report_date, settings))
-        extract = materialize(training_rows(wh, report_date))
+        observer, stored = sibling_session(spark), working_folder(spark, "extract")
+        rows = training_rows(Warehouse(observer, folder), report_date)
+        extracted = ObservedWrite(rows, outcomes=outcome_counts(), nulls=nulls_per_column(rows))
+        extracted.rows.write.parquet(stored)
+        extract = spark.read.schema(rows.schema).parquet(stored)
         model, holdout = _train(extract, settings, tables)
         predictions = tables.replace("predictions", _predict(model, holdout, extract))
-        scores = predictions.where(F.col("label") == 0).select(
-            *ROW_KEY,
-            "employee_id",
-            "attrition_probability",
-            probability_tier(F.col("attrition_probability")).alias("risk_tier"),
-        )
         tested = predictions.where(F.col("split_name") == "test")
         width = F.lit(len(extract.columns))
         reports = {
-            "extract_profile": outcome_profile(extract).withColumn("column_count", width),
-            "extract_null_counts": missing_values(extract),
+            "extract_profile": extracted.report("outcomes").withColumn("column_count", width),
+            "extract_null_counts": columns_with_nulls(extracted.report("nulls")),
             "classification_report": metrics.classification_report(tested),
             "confusion_matrix": metrics.confusion_matrix(tested),
             "roc_auc": metrics.roc_auc(tested, "attrition_probability"),
             "feature_importance": model.importances(),
-            "tier_distribution": tier_distribution(scores),
         }
-        export = partial(write_csv, scores.drop(*ROW_KEY), tables.new_artifact(SCORE_EXPORT))
-        side_by_side(spark, [export, *(partial(tables.replace, *item) for item in reports.items())])
+        writes = [partial(tables.replace, *item) for item in reports.items()]
+        writes.append(partial(model.as_pipeline().save, tables.new_artifact(PIPELINE)))
+        side_by_side(spark, [*writes, partial(_export, observer, tables)])
         tables.publish()
-    return scores
+    return _stayer_scores(predictions)
 
 
 def forest_predictions(
@@ -137,8 +142,7 @@ def feature_importance(
 
 def tier_distribution(scores: DataFrame) -> DataFrame:
     """The number of rows in each `risk_tier`, zeros included."""
-    counts = scores.agg(*[F.count_if(F.col("risk_tier") == tier).alias(tier) for tier in TIERS])
-    return counts.unpivot([], list(TIERS), "risk_tier", "row_count")
+    return _by_tier(scores.agg(*_tier_counts()))
 
 
 def saved_model(wh: Warehouse, model_folder: str | None, report_date: date) -> ExitModel:
@@ -162,6 +166,31 @@ def model_tables(wh: Warehouse, model_folder: str | None, report_date: date) ->
     return tables
 
 
+def _tier_counts() -> list[Column]:
+    return [F.count_if(F.col("risk_tier") == tier).alias(tier) for tier in TIERS]
+
+
+def _by_tier(counts: DataFrame) -> DataFrame:
+    return counts.unpivot([], list(TIERS), "risk_tier", "row_count")
+
+
+def _stayer_scores(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.col("label") == 0).select(
+        *ROW_KEY,
+        "employee_id",
+        "attrition_probability",
+        probability_tier(F.col("attrition_probability")).alias("risk_tier"),
+    )
+
+
+def _export(observer: SparkSession, tables: TableSet) -> None:
+    """Write the stored predictions' scores as CSV, and store how many of them are in each tier."""
+    scores = _stayer_scores(observer.read.parquet(*tables.locations("predictions")))
+    exported = ObservedWrite(scores.drop(*ROW_KEY), tiers=_tier_counts())
+    write_csv(exported.rows, tables.new_artifact(SCORE_EXPORT))
+    tables.replace("tier_distribution", _by_tier(exported.report("tiers")))
+
+
 def _own_model_folder(wh: Warehouse, report_date: date, settings: ForestSettings) -> str:
     state = wh.fingerprint(EXTRACT_TABLES, report_date, settings)
     return f"{application_folder(wh.spark)}/model-{state}"
