@@ -13,6 +13,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tenurescope.functions.comments import mood
 from tenurescope.functions.comments import mood
 from tenurescope.functions.risk import FLAG_LABELS
 from tenurescope.plans.briefing import employees, exits, requests
@@ -361,3 +362,16 @@ def test_odd_comments_still_get_a_theme(spark, empty, tmp_path):
     assert [key for key, *_ in rows] == [0, 1, 2, 3, 4]
     assert rows[0][1:] == rows[1][1:] and all(terms for *_, terms in rows)
     assert exit_comment_themes(spark, empty).isEmpty()
+
+
+def test_mood_words_count_only_whole_and_a_denied_grievance_is_none(spark):
+    moods = {
+        "It was time to say goodbye": 0,
+        "I handed in my badge": 0,
+        "I never had any issue with my manager": 0,
+        "I had issues with my manager": -1,
+        "The shifts were exhausting": -1,
+        "I loved the team": 1,
+    }
+    found = spark.range(1).select([mood(F.lit(clause)) for clause in moods]).first()
+    assert dict(zip(moods, found)) == moods
