@@ -1,6 +1,7 @@
 """Phrases whose words belong together, counted by double-array tries of Apriori-safe candidates.
 
-1. The texts are stored once as blocks of numbered symbols. A symbol is a word and its language.
+1. The texts are stored once as blocks of numbered symbols. A symbol is a word and its language, and
+   later passes know it by a 64-bit hash.
 2. Every run of words falls into a bucket, by hashes of the two runs one word shorter within it.
    No phrase can occur more often than its bucket is hit (Park, Chen and Yu, 1995).
 3. Starting from the frequent words, two candidates that overlap and name a full bucket make a
@@ -8,7 +9,6 @@
 4. Tries of the candidates count them exactly in each block, and Spark sums the blocks' counts.
 """
 
-import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,18 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurescope.llm.frames import plain_text, shuffle_partitions, store_large_rows
-from tenurescope.llm.parcels import PARCELS, Route
+from tenurescope.llm.tallies import SCATTER, Tally, sum_tallies
 from tenurescope.llm.tries import DoubleArrayTrie
-from tenurescope.llm.words import (
-    ASCII_LOWER,
-    Words,
-    each_row,
-    run_starts,
-    single_row,
-    text_chunks,
-)
+from tenurescope.llm.words import ASCII_LOWER, Words, each_row, single_row, text_chunks
 from tenurescope.operators.joins import lookup_join
-from tenurescope.operators.ranking import top_per_group
+from tenurescope.operators.ranking import rank_within
 from tenurescope.sources.scratch import materialize, outcome_of, working_folder
 
 UNKNOWN_LANGUAGE = "und"
@@ -43,11 +36,8 @@ _PIECE_BYTES = ASCII_LOWER.translate(bytes.maketrans(b",;:!?\n\v\f\r", b".......
 _BLOCK = "symbols array<string>, counts array<long>, codes binary"
 _COUNTS = "number long, a long"
 
-_RUNS_PER_GROUP = 2 << 20
-# What a candidate takes in a trie besides its words, and what one of several tries should weigh.
-_CANDIDATE_BYTES, _TRIE_BYTES = 64, 16 << 20
-# 2^64 over the golden ratio, the multiplier of Fibonacci hashing.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+# About what a candidate takes in a trie, and what one of several tries should weigh.
+_CANDIDATE_BYTES, _TRIE_BYTES = 64, 12 << 20
 
 
 @dataclass(frozen=True)
@@ -79,8 +69,8 @@ def mine_collocations(
     overlaps included. Cutting it in two gives parts that occur `l` and `r` times, and the exact
     score floor(1,000,000 a² / lr). The cut with the lowest score counts, the first among equals.
 
-    Tries of up to `broadcast_bytes` in all are broadcast. Beyond that, a join takes to each block
-    just the candidates in its own buckets. The counts are the same either way.
+    Tries of up to about `broadcast_bytes` in all are broadcast. Beyond that, a join takes to each
+    block just the candidates in its own buckets. The counts are the same either way.
 
     A null or empty `text` has no words, a long one is taken whole, and a null `lang` is `und`.
     Repeated rows count again. Other columns are ignored, and an empty table has no phrases.
@@ -90,16 +80,19 @@ def mine_collocations(
         blocks = _store_blocks(docs, block_bytes)
         used = blocks.select(F.inline(F.arrays_zip("symbols", "counts")))
         words = materialize(used.groupBy("symbols").agg(F.sum("counts")).toDF("symbol", "a"))
-        frequent = words.where(F.col("a") >= rules.least_count)
-        buckets = _full_buckets(blocks, words.agg(F.sum("a")).first()[0] or 0, rules)
-        candidates = _candidates(frequent, materialize(buckets), rules.most_words)
-        counts = _count(blocks, candidates, rules.most_words, broadcast_bytes)
-        phrases = candidates.join(counts.where(F.col("a") >= rules.least_count), "number")
-        scored = _score(phrases.select("symbols", "a"), frequent, rules.absorbed_percent)
-        totals = words.groupBy(_language(F.col("symbol")).alias("lang")).agg(F.sum("a").alias("n"))
-        return lookup_join(scored, totals, "lang").select(
-            "lang", "phrase", "a", "l", "r", "n", "score"
-        )
+        totals = words.groupBy(_language().alias("lang")).agg(F.sum("a").alias("n"))
+        n_words = words.agg(F.sum("a")).first()[0] or 0
+        buckets = materialize(_full_buckets(blocks, n_words, rules))
+        frequent, *levels = _candidates(words, buckets, rules)
+        candidates = reduce(DataFrame.union, levels)
+        size = candidates.count() * _CANDIDATE_BYTES
+        if size <= broadcast_bytes:
+            counts = _count_by_shared_tries(blocks, candidates, size // _TRIE_BYTES + 1, n_words)
+        else:
+            counts = _count_by_own_tries(blocks, candidates, rules.most_words)
+        scored = _score(candidates, counts.union(frequent.select("number", "a")), rules)
+        columns = ["lang", "phrase", "a", "l", "r", "n", "score"]
+        return lookup_join(scored, totals, "lang").select(columns)
 
     return outcome_of(docs.sparkSession, mine)
 
@@ -107,38 +100,31 @@ def mine_collocations(
 def best_collocations(collocations: DataFrame, per_language: int) -> DataFrame:
     """Each language's first phrases by score, then by `a`, then in byte order, with their `rank`.
 
-    A language is dealt into heats, so that only the best of each meet in one task.
+    A language is ranked by many tasks, however many of the phrases it has.
     """
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    heats = math.isqrt(collocations.count() // per_language) + 1
-    dealt = collocations.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
-    finalists = top_per_group(dealt, ["lang", "heat"], order, per_language, "rank")
-    ranked = top_per_group(finalists, ["lang"], order, per_language, "rank")
-    return ranked.select("lang", F.col("rank").cast("long"), *collocations.drop("lang").columns)
-
+    ranked = rank_within(collocations, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    best = ranked.where(F.col("rank") <= per_language)
+    return best.select("lang", "rank", *collocations.drop("lang").columns)
 
-def _language(symbol: Column) -> Column:
-    return F.split(symbol, " ", 2)[1]
 
-
-def _word_mark(symbol: Column) -> Column:
-    """A 32-bit hash of a symbol. Longer runs get theirs from `_run_marks`."""
-    return F.shiftrightunsigned(F.xxhash64(symbol), 32)
+def _language() -> Column:
+    return F.split("symbol", " ", 2)[1]
 
 
 def _run_marks(buckets: np.ndarray) -> np.ndarray:
-    return buckets * _SCATTER >> 32
+    """A 32-bit hash of the runs in each bucket. A single word's is the high half of its hash."""
+    return buckets * SCATTER >> 32
 
 
 def _store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each numbered `block`'s distinct `symbols`, their `counts` and `marks`, and its `codes`."""
+    """Each numbered `block`'s distinct `symbols`, their `counts` and `hashes`, and its `codes`."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     blocks = docs.select(plain_text().alias("text"), lang.alias("lang")).mapInArrow(
         lambda batches: map(_encode, text_chunks(batches, block_bytes)), _BLOCK
     )
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    stored = store_large_rows(numbered, working_folder(docs.sparkSession, "blocks"))
-    return stored.withColumn("marks", F.transform("symbols", _word_mark))
+    hashes = F.transform("symbols", lambda symbol: F.xxhash64(symbol))
+    numbered = blocks.withColumns({"block": F.monotonically_increasing_id(), "hashes": hashes})
+    return store_large_rows(numbered, working_folder(docs.sparkSession, "blocks"))
 
 
 def _encode(chunk: pa.Table) -> pa.RecordBatch:
@@ -164,13 +150,13 @@ def _codes(block: pa.StructScalar) -> np.ndarray:
     return np.frombuffer(block["codes"].as_buffer(), np.int32)
 
 
-def _bucket_hits(block: pa.StructScalar, most_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _bucket_hits(block: pa.StructScalar, most_words: int) -> Tally:
     """The buckets of a block's runs of words, and how often each is hit.
 
     A run's bucket is the mark of the run without its last word, then that without its first.
     """
     codes = _codes(block)
-    marks = np.append(block["marks"].values, 0).astype(np.uint64)[codes]
+    marks = (np.append(block["hashes"].values, 0).view(np.uint64) >> 32)[codes]
     is_unbroken, hit = codes >= 0, []
     for _ in range(1, most_words):
         buckets, is_unbroken = marks[:-1] << 32 | marks[1:], is_unbroken[:-1] & is_unbroken[1:]
@@ -181,86 +167,94 @@ def _bucket_hits(block: pa.StructScalar, most_words: int) -> tuple[np.ndarray, n
 
 def _full_buckets(blocks: DataFrame, n_words: int, rules: PhraseRules) -> DataFrame:
     """Each `bucket` with enough hits for a frequent phrase, and the `mark` of the runs in it."""
-    needed = math.ceil(n_words * (rules.most_words - 1) / _RUNS_PER_GROUP)
-    route = Route(max(needed, shuffle_partitions(blocks)), fields=4)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            buckets, hits = _bucket_hits(block, rules.most_words)
-            groups, enough = _run_marks(buckets) % route.groups, hits.clip(max=rules.least_count)
-            yield from route.pack(groups, buckets >> 32, buckets, enough).to_batches()
-
-    def keep_full(parcels: pa.Table) -> pa.Table:
-        _, high, low, hits = route.unpack(parcels)
-        buckets = high.astype(np.uint64) << 32 | low
-        order = buckets.argsort()
-        firsts = run_starts(buckets[order])
-        totals = np.add.reduceat(hits[order], firsts, dtype=np.int64)
-        full = buckets[order[firsts[totals >= rules.least_count]]]
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        return (_bucket_hits(block, rules.most_words) for block in each_row(batches))
+
+    def keep_full(buckets: np.ndarray, totals: np.ndarray) -> pa.Table:
+        full = buckets[totals >= rules.least_count]
         return pa.table({"bucket": full.view(np.int64), "mark": _run_marks(full).view(np.int64)})
 
-    sent = blocks.select("marks", "codes").mapInArrow(send, PARCELS)
-    return route.deliver(sent).applyInArrow(keep_full, "bucket long, mark long")
+    texts, n_runs = blocks.select("hashes", "codes"), n_words * (rules.most_words - 1)
+    return sum_tallies(texts, hits, n_runs, keep_full, "bucket long, mark long")
+
 
+def _candidates(words: DataFrame, buckets: DataFrame, rules: PhraseRules) -> Iterator[DataFrame]:
+    """For each length from one word on, every `phrase` of a `lang` that may be frequent.
+
+    Each has a unique `number`, its words' `hashes`, and the numbers of the two parts of all its
+    cuts, in order, as `firsts` and `rests`.
+    """
 
-def _candidates(words: DataFrame, buckets: DataFrame, most_words: int) -> DataFrame:
-    """The `symbols`, `bucket` and a unique `number` of every phrase that may be frequent."""
+    def numbered(level: DataFrame, length: int) -> DataFrame:
+        number = F.monotonically_increasing_id() * rules.most_words + length
+        return materialize(level.withColumn("number", number))
+
+    single = words.where(F.col("a") >= rules.least_count).select(
+        "a",
+        _language().alias("lang"),
+        F.substring_index("symbol", " ", 1).alias("phrase"),
+        F.array(F.xxhash64("symbol")).alias("hashes"),
+        F.shiftrightunsigned(F.xxhash64("symbol"), 32).alias("mark"),
+        *[F.array().cast("array<long>").alias(name) for name in ("firsts", "rests")],
+    )
+    yield (shorter := numbered(single, 1))
     halves = {
         "head_mark": F.shiftrightunsigned("bucket", 32),
         "tail_mark": F.col("bucket").bitwiseAND(2**32 - 1),
     }
-    shorter, levels = words.select(F.array("symbol"), _word_mark(F.col("symbol"))), []
-    for shared in range(most_words - 1):
-        heads, tails = shorter.toDF("head", "head_mark"), shorter.toDF("tail", "tail_mark")
-        headed = lookup_join(buckets.withColumns(halves), heads, "head_mark")
-        level = (
-            lookup_join(headed, tails, "tail_mark")
-            .where(F.slice("head", 2, shared) == F.slice("tail", 1, shared))
-            .select(F.concat(F.slice("head", 1, 1), "tail").alias("symbols"), "bucket", "mark")
+    for length in range(2, rules.most_words + 1):
+        heads = shorter.select(
+            F.col("mark").alias("head_mark"),
+            F.col("hashes").alias("head"),
+            F.substring_index("phrase", " ", 1).alias("first_word"),
+            F.array_append("firsts", F.col("number")).alias("firsts"),
+        )
+        tails = shorter.select(
+            F.col("mark").alias("tail_mark"),
+            F.col("hashes").alias("tail"),
+            *["lang", "phrase", F.array_prepend("rests", F.col("number")).alias("rests")],
         )
-        levels.append(materialize(level))
-        shorter = levels[-1].select("symbols", "mark")
-    found = reduce(DataFrame.union, levels).drop("mark")
-    return materialize(found.withColumn("number", F.monotonically_increasing_id()))
+        headed = buckets.withColumns(halves).join(heads, "head_mark")
+        overlap = F.slice("head", 2, length - 2) == F.slice("tail", 1, length - 2)
+        longer = headed.join(tails, "tail_mark").where(overlap)
+        level = longer.select(
+            *["lang", "bucket", "mark", "firsts", "rests"],
+            F.concat_ws(" ", "first_word", "phrase").alias("phrase"),
+            F.concat(F.slice("head", 1, 1), "tail").alias("hashes"),
+        )
+        yield (shorter := numbered(level, length))
 
 
-def _count(
-    blocks: DataFrame, candidates: DataFrame, most_words: int, broadcast_bytes: int
+def _count_by_shared_tries(
+    blocks: DataFrame, candidates: DataFrame, n_tries: int, n_words: int
 ) -> DataFrame:
-    """The occurrences `a` of each candidate's `number`, if it has any."""
-
-    def summed(counts: DataFrame) -> DataFrame:
-        return materialize(counts.groupBy("number").agg(F.sum("a").alias("a")))
-
-    weight = F.octet_length(F.array_join("symbols", "")) + _CANDIDATE_BYTES
-    size = candidates.agg(F.sum(weight)).first()[0] or 0
-    if size > broadcast_bytes:
-        return summed(_count_by_own_tries(blocks, candidates, most_words))
-
-    shard = F.pmod(F.xxhash64(F.col("symbols")[0]), F.lit(size // _TRIE_BYTES + 1))
-    shards = candidates.withColumn("shard", shard).groupBy("shard")
+    """The occurrences `a` of each candidate's `number`, if it has any, from broadcast tries."""
+    shard = F.pmod(F.col("hashes")[0], F.lit(n_tries)).alias("shard")
+    shards = candidates.select("number", "hashes", shard).groupBy("shard")
     built = materialize(shards.applyInArrow(_packed_trie, "trie binary"))
     context = blocks.sparkSession.sparkContext
     shared = [context.broadcast(pickle.loads(row.trie)) for row in built.toLocalIterator()]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         tries = [broadcast.value for broadcast in shared]
         totals = [np.zeros_like(numbers) for numbers, _ in tries]
         for block in each_row(batches):
             for total, (_, arrays) in zip(totals, tries):
-                total += DoubleArrayTrie(*arrays).count(block["symbols"].values, _codes(block))
+                total += DoubleArrayTrie(*arrays).count(block["hashes"].values, _codes(block))
         for total, (numbers, _) in zip(totals, tries):
-            yield from _occurring(numbers, total).to_batches()
+            yield numbers[total > 0], total[total > 0]
 
     try:
-        return summed(blocks.select("symbols", "codes").mapInArrow(count, _COUNTS))
+        texts = blocks.select("hashes", "codes")
+        return materialize(sum_tallies(texts, count, n_words, _occurring, _COUNTS))
     finally:
         for broadcast in shared:
             broadcast.destroy()
 
 
 def _count_by_own_tries(blocks: DataFrame, candidates: DataFrame, most_words: int) -> DataFrame:
-    """Each block's counts, from a trie that its own buckets bound, however large the corpus."""
+    """The same counts from a trie for each block, which the block's own buckets bound."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
@@ -273,52 +267,55 @@ def _count_by_own_tries(blocks: DataFrame, candidates: DataFrame, most_words: in
         if not len(own):
             return _occurring(numbers, numbers)
         (block,) = each_row(text.to_batches())
-        trie = DoubleArrayTrie.build(own["symbols"].combine_chunks())
-        return _occurring(numbers, trie.count(block["symbols"].values, _codes(block)))
+        trie = DoubleArrayTrie.build(own["hashes"].combine_chunks())
+        return _occurring(numbers, trie.count(block["hashes"].values, _codes(block)))
 
-    asked = blocks.select("block", "marks", "codes").mapInArrow(ask, "block long, bucket long")
-    answered = asked.join(candidates, "bucket").drop("bucket").groupBy("block")
-    texts = blocks.select("block", "symbols", "codes").groupBy("block")
-    return texts.cogroup(answered).applyInArrow(count, _COUNTS)
+    asked = blocks.select("block", "hashes", "codes").mapInArrow(ask, "block long, bucket long")
+    answered = asked.join(candidates, "bucket").select("block", "number", "hashes").groupBy("block")
+    texts = blocks.select("block", "hashes", "codes").groupBy("block")
+    counted = texts.cogroup(answered).applyInArrow(count, _COUNTS)
+    return materialize(counted.groupBy("number").agg(F.sum("a").alias("a")))
 
 
 def _packed_trie(candidates: pa.Table) -> pa.Table:
     """The candidates' numbers and the plain arrays of their trie, as one value."""
-    trie = DoubleArrayTrie.build(candidates["symbols"].combine_chunks())
+    trie = DoubleArrayTrie.build(candidates["hashes"].combine_chunks())
     return pa.table({"trie": [pickle.dumps((candidates["number"].to_numpy(), tuple(trie)))]})
 
 
 def _occurring(numbers: np.ndarray, counts: np.ndarray) -> pa.Table:
-    return pa.table({"number": numbers[counts > 0], "a": counts[counts > 0]})
+    return pa.table({"number": numbers[counts > 0].astype(np.int64), "a": counts[counts > 0]})
 
 
-def _score(phrases: DataFrame, words: DataFrame, absorbed_percent: int) -> DataFrame:
-    """The weakest cut of each phrase that no longer one absorbs.
+def _score(candidates: DataFrame, counts: DataFrame, rules: PhraseRules) -> DataFrame:
+    """The count and the weakest cut of each frequent phrase that no longer one absorbs.
 
     If any longer phrase absorbs it, so does one that begins or ends with it, since the phrases
     in between occur at least as often. So the parts of all cuts show what is absorbed.
     """
-    symbols, cut, is_first = F.col("symbols"), F.col("cut"), F.col("side") == 0
-    known = phrases.union(words.select(F.array("symbol"), "a")).toDF("part", "f")
-    both = F.array(F.slice(symbols, 1, cut), F.slice(symbols, cut + 1, F.size(symbols)))
-    cuts = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(symbols) - 1)))
-    sides = cuts.select("*", F.posexplode(both).alias("side", "part"))
-    parts = materialize(lookup_join(sides, known, "part"))
-
-    is_absorbed = (F.size("part") > 1) & (100 * F.col("a") >= absorbed_percent * F.col("f"))
-    absorbed = parts.where(is_absorbed).select(F.col("part").alias("symbols"))
-    scored_cut = F.struct(cohesion("a", "l", "r").alias("score"), "cut", "l", "r")
-    phrase = F.array_join(F.transform(symbols, lambda one: F.substring_index(one, " ", 1)), " ")
+    phrases = candidates.join(counts.where(F.col("a") >= rules.least_count), "number")
+    in_turn = F.flatten(F.zip_with("firsts", "rests", lambda first, rest: F.array(first, rest)))
+    sides = phrases.select("number", "a", F.posexplode(in_turn).alias("side", "part"))
+    parts = materialize(sides.join(counts.toDF("part", "f"), "part"))
+    is_absorbed = 100 * F.col("a") >= rules.absorbed_percent * F.col("f")
+    absorbed = parts.where(is_absorbed).select(F.col("part").alias("number"))
+
+    def scored(cut: int) -> Column:
+        first, rest = F.col(f"l{cut}").alias("l"), F.col(f"r{cut}").alias("r")
+        score = cohesion("a", f"l{cut}", f"r{cut}").alias("score")
+        return F.when(first.isNotNull(), F.struct(score, F.lit(cut).alias("cut"), first, rest))
+
+    cuts = range(1, rules.most_words)
+    names = [f"{side}{cut}" for cut in cuts for side in "lr"]
+    by_side = [F.max(F.when(F.col("side") == n, F.col("f"))) for n in range(len(names))]
     return (
-        parts.groupBy("symbols", "a", "cut")
-        .agg(
-            F.max(F.when(is_first, F.col("f"))).alias("l"),
-            F.max(F.when(~is_first, F.col("f"))).alias("r"),
-        )
-        .groupBy("symbols", "a")
-        .agg(F.min(scored_cut).alias("weakest"))
-        .join(absorbed, "symbols", "anti")
-        .select(_language(symbols[0]).alias("lang"), phrase.alias("phrase"), "a", "weakest.*")
+        parts.groupBy("number", "a")
+        .agg(*by_side)
+        .toDF("number", "a", *names)
+        .join(absorbed, "number", "anti")
+        .withColumn("weakest", F.array_min(F.array(*map(scored, cuts))))
+        .select("number", "a", "weakest.*")
+        .join(candidates.select("number", "lang", "phrase"), "number")
     )
 
 

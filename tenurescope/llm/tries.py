@@ -50,19 +50,26 @@ class DoubleArrayTrie(NamedTuple):
 
     def count(self, symbols: pa.Array, codes: np.ndarray) -> np.ndarray:
         """How often each phrase occurs in the text `symbols[codes]`, which a code of -1 breaks."""
-        known = pc.index_in(symbols, self.alphabet).fill_null(-1).to_numpy()
-        numbers = np.append(known, -1)[np.append(codes, -1)]
-        places = np.flatnonzero(numbers >= 0)
-        states, visits = np.zeros(len(places), np.int64), np.zeros(len(self.base), np.int64)
+        known = np.append(pc.index_in(symbols, self.alphabet).fill_null(-1), -1)
+        codes, opens = np.append(codes, -1), np.zeros(len(known), bool)
+        opens[self._advance(np.zeros_like(known), known)[0]] = True
+        places = np.flatnonzero(opens[codes])
+        states, visited = np.zeros_like(places), [places[:0]]
         while len(places):
-            for shift in _shifts(self.alphabet):
-                following = self.base[states] + (numbers[places] >> shift & _DIGITS - 1)
-                alive = np.flatnonzero(self.check[following] == states)
-                places, states = places[alive], following[alive]
-            visits += np.bincount(states, minlength=len(visits))
-            alive = np.flatnonzero(numbers[places + 1] >= 0)
-            places, states = places[alive] + 1, states[alive]
-        return visits[self.accepting]
+            alive, states = self._advance(states, known[codes[places]])
+            places = places[alive] + 1
+            visited.append(states)
+        return np.bincount(np.concatenate(visited), minlength=len(self.base))[self.accepting]
+
+    def _advance(self, states: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which states have a transition on their symbol's number, and where these lead."""
+        alive = np.flatnonzero(numbers >= 0)
+        states = states[alive]
+        for shift in _shifts(self.alphabet):
+            following = self.base[states] + (numbers[alive] >> shift & _DIGITS - 1)
+            valid = np.flatnonzero(self.check[following] == states)
+            alive, states = alive[valid], following[valid]
+        return alive, states
 
 
 def _shifts(alphabet: pa.Array) -> range:

@@ -90,7 +90,7 @@ def test_phrases_equal_brute_force_whether_or_not_tries_are_broadcast(
 
 
 def test_colliding_buckets_add_candidates_and_change_no_count(spark, monkeypatch):
-    monkeypatch.setattr("tenurescope.llm.collocations._SCATTER", np.uint64(1 << 60))
+    monkeypatch.setattr("tenurescope.llm.collocations.SCATTER", np.uint64(1 << 60))
     rows = babble(2, 200)
     found = mine_collocations(documents(spark, rows, TEXTS))
     assert rows_of(found) == sorted(by_brute_force(rows, PhraseRules()))

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tenurescope.llm.parcels import PARCELS, Route
+from tenurescope.llm.tallies import sum_tallies
 from tests.support import rows_of
 
 
@@ -30,3 +31,16 @@ def test_records_stay_packed_when_groups_far_outnumber_them():
     assert len(parcels) <= route.fan_out
     assert np.array_equal(np.sort(route.unpack(parcels)[0]), np.sort(groups))
     assert route.unpack(route.pack(groups[:0])).shape == (1, 0)
+
+
+def test_tallies_are_summed_exactly_when_they_are_relayed(spark):
+    def tally(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield numbers % 3 << 40, numbers << 30
+
+    def report(keys, totals):
+        return pa.table({"key": keys.view(np.int64) >> 40, "total": totals >> 30})
+
+    summed = sum_tallies(spark.range(3000), tally, 3000, report, "key long, total long", fan_out=2)
+    assert rows_of(summed) == [(key, sum(range(key, 3000, 3))) for key in range(3)]
