@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenurescope.llm.frames import plain_text, shuffle_partitions, store_large_rows
+from tenurescope.llm.frames import plain_text, store_large_rows
 from tenurescope.llm.tallies import SCATTER, Tally, sum_tallies
 from tenurescope.llm.tries import DoubleArrayTrie
 from tenurescope.llm.words import ASCII_LOWER, Words, each_row, single_row, text_chunks

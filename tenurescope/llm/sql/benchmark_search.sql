@@ -33,7 +33,7 @@ scored AS (
     GROUP BY item_id, doc_id
 )
 SELECT item_id,
-       CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
        doc_id, score
 FROM scored
 WHERE score > 0

@@ -32,7 +32,16 @@ def best_by_brute_force(text, templates, threshold):
     def fit(ours, template):
         licence, wording, marks, _ = template
         common = len(ours & set(wording)) * (marks <= ours)
-        return -2 * common / (len(ours) + len(set(wording))), -len(set(wording)), licence, common
+        size = len(set(wording))
+        return -2 * common / (len(ours) + size), -size, licence, common, marks, set(wording)
+
+    def is_quoted(match, others):
+        return any(
+            len(match[5] & set(wording)) >= len(match[5]) * threshold / (2 - threshold) - 1e-9
+            for licence, wording, marks, _ in templates
+            if licence != match[2] and (licence, marks) in [other[2::2] for other in others]
+            if len(wording) >= 19 and len(set(wording)) > len(match[5]) and match[4] <= set(wording)
+        )
 
     cuts = [re.split(end, text) for end in (r"\n[^\w\n]*\n", "\n", r"[.!?]\s")]
     passages = [set(bigrams(passage)) for passage in {text}.union(*cuts)]
@@ -50,6 +59,7 @@ def best_by_brute_force(text, templates, threshold):
             unbeaten[-1] = run
     fits = [min(fit(ours, one) for one in templates) for ours in passages]
     matches = [one for one in fits + [run[2] for run in unbeaten] if -one[0] >= threshold]
+    matches = [one for one in matches if not is_quoted(one, matches)]
     if not matches:
         return None, None, []
     best = min(matches, key=lambda one: (one[2] == RESERVED, -one[3], one))
@@ -63,12 +73,14 @@ def test_published_texts_are_named_when_retyped_and_not_under_an_unknown_version
         return "\n * ".join(textwrap.wrap(" ".join(words), 400))
 
     texts = [published_text(key) for key in TITLES]
-    unknown = [re.sub(r"(?i)(version|v\.|CC0)\s+[0-9.]*[0-9]", r"\1 7.5", text) for text in texts]
-    unknown = [text for text in unknown if "7.5" in text]
+    version = re.compile(r"(?i)((?:version|v\.|CC0)\s+|LICENSE-)[0-9.]*[0-9]")
+    unknown = [version.sub(r"\g<1>7.5", text) for text in texts if version.search(text)]
     embedded = f"{text_of(prose(1, 9000))}\n\n{published_text('LGPL-2.1')}"
     assert licences_of(spark, [*texts, *map(retyped, texts), embedded, *unknown]) == [
         *[(key, [key]) for key in [*TITLES, *TITLES, "LGPL-2.1"]],
-        *[(None, [])] * 12,
+        *[(None, [])] * 10,
+        # The notice at the end of the older Mozilla licence reserves all rights.
+        *[(RESERVED, [RESERVED]), (None, [])],
     ]
 
 
