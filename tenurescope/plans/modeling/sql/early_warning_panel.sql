@@ -10,11 +10,13 @@ SELECT employee_id, snapshot_month, employment_sk,
         WHERE p.employee_id = k.employee_id AND effective_date <= k.snapshot_month)::INT
            AS days_in_level,
        (SELECT list(score ORDER BY survey_date)[-1] - list(score ORDER BY survey_date)[-2]
-        FROM scores s WHERE s.employee_id = k.employee_id AND survey_date <= k.snapshot_month)::DOUBLE
+        FROM scores s
+        WHERE s.employee_id = k.employee_id AND survey_date <= k.snapshot_month)::DOUBLE
            AS engagement_change,
        (SELECT avg(o.overtime_hours) FROM kept o
         WHERE o.employee_id = k.employee_id
-          AND date_diff('month', o.snapshot_month, k.snapshot_month) BETWEEN 0 AND 2) AS overtime_3m,
+          AND date_diff('month', o.snapshot_month, k.snapshot_month) BETWEEN 0 AND 2)
+           AS overtime_3m,
        if(manager_id IS NULL, NULL, count(*) OVER (PARTITION BY manager_id, snapshot_month))
            AS span_of_control,
        if(manager_id IS NULL, NULL, (
@@ -22,7 +24,8 @@ SELECT employee_id, snapshot_month, employment_sk,
            WHERE o.manager_id = k.manager_id AND o.attrition_flag
              AND date_diff('month', o.snapshot_month, k.snapshot_month) BETWEEN 0 AND 11))
            AS team_exits_12m,
-       if(date_diff('month', snapshot_month, (SELECT max(full_date) FROM dim_date)) < 3, NULL, EXISTS (
+       if(date_diff('month', snapshot_month, (SELECT max(full_date) FROM dim_date)) < 3,
+          NULL, EXISTS (
            FROM kept o
            WHERE o.employee_id = k.employee_id AND o.attrition_flag
              AND date_diff('month', k.snapshot_month, o.snapshot_month) BETWEEN 1 AND 3))

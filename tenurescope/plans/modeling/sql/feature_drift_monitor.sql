@@ -15,7 +15,8 @@ WITH dated AS (
 ), counts AS MATERIALIZED (
     SELECT feature_name, snapshot_month, is_baseline, n, bin, count(*) AS members
     FROM (
-        SELECT *, if(suffix(feature_name, '_encoded'), cell, len([c FOR c IN cuts IF c < cell])) AS bin
+        SELECT *, if(suffix(feature_name, '_encoded'), cell, len([c FOR c IN cuts IF c < cell]))
+                   AS bin
         FROM cells JOIN deciles USING (feature_name))
     GROUP BY ALL
 ), months AS (

@@ -33,7 +33,8 @@ def test_many_tasks_find_the_rows_and_rejections_of_one(spark, tmp_path, start,
         return draw.choice([quoted, quoted, quoted, "plain", draw.choice(odd_fields) * may_be_odd])
 
     # After a stray quote in a last field, Spark's own reader would keep the CR of a CRLF as text.
-    records = [f"{n},{field(True)},{field(len(end) < 2)}" + "," * (n % 23 < 1) for n in range(1500)]
+    records = [f"{n},{field(True)},{field(len(end) == 1)}" for n in range(1500)]
+    records[::23] = [f"{record}," for record in records[::23]]
     records[700:704] = ["", "  ", "x,not,numbered", '9,"' + f"no quote here{end}" * 900 + '",long']
     path = tmp_path / "export.csv"
     path.write_bytes((start + end.join([HEADER, *records, '1500,last,"never closed'])).encode())
