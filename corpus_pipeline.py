@@ -8,6 +8,7 @@ table passes through every stage.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenurescope.llm.contamination import drop_contaminated
 from tenurescope.llm.frames import unpack_row, whole_row
@@ -60,7 +61,8 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows with the same id, or with none, share a shard and are scattered over it, so a document
     that was drawn twice is not seen twice in a row. Texts pass whole, null and long ones too.
     """
-    packed = docs.select(whole_row(), "doc_id", copy_draw("doc_id", "text").alias("copy"))
+    hashed = docs.select(whole_row(), "doc_id", F.xxhash64("text").alias("text_hash"))
+    packed = hashed.withColumn("copy", copy_draw("doc_id", "text_hash"))
     return unpack_row(assign_shards(packed, regular_tree(SHARDS), ties=["copy"]), "shard", "slot")
 
 
