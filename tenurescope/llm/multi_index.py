@@ -4,7 +4,7 @@ Each half of a vector has a codebook of its own, and a cell is a codeword of eit
 home is its nearest cell. Its gap to another cell is how much greater the squared distance is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +74,12 @@ class MultiIndex:
         return [half - half.min(axis=1, keepdims=True) for half in distances]
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in slices small enough to be multiplied with one another."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors scaled to length 1 in doubles, then cut or padded with zeros to `width`."""
     values, lengths = vectors.flatten().to_numpy().astype(float), vectors.value_lengths().to_numpy()

@@ -5,12 +5,12 @@
    set by measuring recall against brute force.
 3. A cell's residents are compared with each other and with its visitors, in double precision and
    in tiles of bounded size. A tile returns a row for each linked vector, never the pairs.
-4. In a crowded cell, vectors within half the threshold's angle of the centre are its core. They
-   are all linked, by the triangle inequality, so they are counted instead of compared.
+4. A crowded cell is cut into a part for each tight group. The vectors at a part's core are all
+   linked, by the triangle inequality, so they are counted instead of compared.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurescope.llm.components import connected_components
+from tenurescope.llm.crowds import CELL, seat_in_parts
 from tenurescope.llm.frames import shuffle_partitions
-from tenurescope.llm.multi_index import MultiIndex, neighbours_at, unit_rows
+from tenurescope.llm.multi_index import MultiIndex, in_pieces, neighbours_at, unit_rows
 from tenurescope.llm.tiles import by_tile, deal_into_tiles, sides_of
 from tenurescope.llm.words import lists_from, run_starts
 from tenurescope.operators.joins import lookup_join
@@ -39,7 +40,7 @@ _MEETS = (
 
 # The reaches among which one is chosen. No gap between unit vectors exceeds the last.
 _REACHES = np.append(0, np.geomspace(1e-6, 4.1, 600))
-_LEAST_SAMPLE, _SAMPLE_PER_CODEWORD, _ROWS_AT_ONCE = 4096, 32, 1024
+_LEAST_SAMPLE, _SAMPLE_PER_CODEWORD = 4096, 32
 _LINKS = "key binary, n_links long, node long, linked long"
 
 
@@ -125,11 +126,6 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(n, _ROWS_AT_ONCE) for n in range(0, len(batch), _ROWS_AT_ONCE))
-
-
 def _fit(vectors: DataFrame, total: int, search: VectorSearch) -> MultiIndex:
     """A grid from a sample, with the least reach that meets the target recall twice over.
 
@@ -173,7 +169,7 @@ def _links_by_reach(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(_REACHES), np.int64)
-        for piece in _in_pieces(batches):
+        for piece in in_pieces(batches):
             units = unit_rows(piece["vector"], index.width)
             itself = pc.index_in(piece["key"], keys).fill_null(-1).to_numpy()
             scope = pc.index_in(piece["scope"], scopes).fill_null(-1).to_numpy()
@@ -193,21 +189,21 @@ def _links(vectors: DataFrame, index: MultiIndex, threshold: float, strip_rows:
     """Rows that give a vector's `key` some `n_links`, and tie its `node` to a `linked` one."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _in_pieces(batches):
+        for piece in in_pieces(batches):
             yield piece.append_column("cells", _cells(index, piece["vector"]))
 
     placed = materialize(vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cells array<long>"))
-    cores = materialize(_core_seats(_seats(placed), threshold, 2 * strip_rows))
-    central = cores.groupBy("key").agg(F.collect_list("group.cell").alias("central"))
-    is_core = F.coalesce(F.array_contains("central", F.col("group.cell")), F.lit(False))
-    kind = F.when(is_core, F.when(F.col("is_home"), _CORE_RESIDENT).otherwise(_CORE_VISITOR))
-    kind = kind.when(F.col("is_home"), _RESIDENT).otherwise(_VISITOR)
-    seats = _seats(placed.join(materialize(central), "key", "left")).select(
-        "group", "key", "node", "copies", "vector", kind.alias("kind")
-    )
-    tiles = by_tile(deal_into_tiles(seats, F.lit(1 / strip_rows), _MEETS))
+    visits = placed.select("*", F.posexplode("cells").alias("step", "cell"))
+    in_cells = visits.withColumn("is_home", F.col("step") == 0).drop("cells", "step")
+    is_core, is_home = F.col("is_core"), F.col("is_home")
+    kind = F.when(is_core, F.when(is_home, _CORE_RESIDENT).otherwise(_CORE_VISITOR))
+    kind = kind.when(is_home, _RESIDENT).otherwise(_VISITOR)
+    in_parts = seat_in_parts(in_cells, threshold, strip_rows)
+    seats = in_parts.withColumns({"group": F.struct(*CELL, "part"), "kind": kind})
+    dealt = seats.select("group", "key", "node", "copies", "vector", "kind")
+    tiles = by_tile(deal_into_tiles(dealt, F.lit(1 / strip_rows), _MEETS))
     compared = tiles.applyInArrow(lambda tile: _compare(tile, threshold), _LINKS)
-    return materialize(compared).union(_core_links(cores))
+    return materialize(compared).union(_core_links(seats.where(is_core)))
 
 
 def _cells(index: MultiIndex, vectors: pa.ListArray) -> pa.ListArray:
@@ -218,40 +214,6 @@ def _cells(index: MultiIndex, vectors: pa.ListArray) -> pa.ListArray:
     return lists_from(cells[wanted], run_starts(rows[wanted]))
 
 
-def _seats(placed: DataFrame) -> DataFrame:
-    """Each vector once for every cell that it is in, with that cell of its scope as `group`."""
-    seated = placed.select("*", F.posexplode("cells").alias("step", "cell"))
-    return seated.withColumns({"group": F.struct("scope", "cell"), "is_home": F.col("step") == 0})
-
-
-def _core_seats(seats: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """The seats near the mean of their cell's residents, where those are more than a `crowd`."""
-    residents = seats.where("is_home")
-    crowded = materialize(residents.groupBy("group").count().where(F.col("count") > crowd))
-    centres = (
-        residents.join(crowded, "group", "semi")
-        .select("group", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("group", "axis")
-        .agg(F.avg("value").alias("mean"))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
-        .where(_has_direction(F.col("centre")))
-    )
-    # The margin is far above the rounding of a cosine, so no pair of the core can fall short.
-    least = math.sqrt((1 + threshold) / 2) + 1e-12
-    core = seats.select("group", "key", "node", "copies", "is_home")
-    columns = core.columns
-
-    def keep_central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _in_pieces(batches):
-            width = pc.max(piece["vector"].value_lengths()).as_py()
-            cosines = np.vecdot(*[unit_rows(piece[name], width) for name in ("vector", "centre")])
-            yield piece.select(columns).filter(cosines >= least)
-
-    in_crowds = seats.select(*columns, "vector").join(materialize(centres), "group")
-    return in_crowds.mapInArrow(keep_central, core.schema)
-
-
 def _core_links(cores: DataFrame) -> DataFrame:
     """A core's residents are linked with all the rest of it, and so its visitors with them."""
     is_home = F.col("is_home")

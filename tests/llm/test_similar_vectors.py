@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tenurescope.llm import similar_vectors
+from tenurescope.llm.crowds import group_centres
 from tenurescope.llm.multi_index import MultiIndex, neighbours_at
 from tenurescope.llm.queries import embedding_components
 from tenurescope.llm.similar_vectors import VectorSearch, similar_vector_groups
@@ -93,6 +94,37 @@ def test_a_tight_group_of_a_third_of_the_rows_is_counted_and_not_compared(spark)
     assert max(dealt[1]) < 300 and sum(dealt[1]) < 8 * sum(dealt[0])
 
 
+def test_several_large_groups_in_one_cell_cost_linear_work(spark):
+    draw, by_tile, dealt = np.random.default_rng(5), similar_vectors.by_tile, []
+
+    def counting(seats):
+        dealt.append(seats.count())
+        return by_tile(seats)
+
+    size, loners = 1500, draw.normal(size=(60, 16))
+    groups = [centre + draw.normal(0, 0.005, (size, 16)) for centre in np.eye(16)[:3]]
+    points = np.vstack([*groups, loners])
+    vectors = documents(spark, as_rows(points, np.zeros(len(points), int)), VECTORS)
+    with mock.patch.object(similar_vectors, "by_tile", counting):
+        found = similar_vector_groups(vectors, VectorSearch(cell_rows=10**6, strip_rows=100))
+    expected = [(size - 1, n - n % size) for n in range(3 * size)]
+    assert [row[1:3] for row in rows_of(found)[: 3 * size]] == expected
+    assert dealt[0] < 3 * len(points)
+
+
+def test_links_across_the_parts_of_a_cell_are_each_found_once(spark):
+    draw = np.random.default_rng(6)
+    centres = [[math.cos(angle), math.sin(angle), 0, 0] for angle in (0, 0.24, 0.55, 0.8, 1.5)]
+    groups = [centre + draw.normal(0, 0.04, (160, 4)) for centre in np.array(centres)]
+    points = np.vstack([*groups, draw.normal(size=(100, 4))])
+    points = draw.permutation(np.vstack([points, points[::9]]))
+    labels = np.zeros(len(points), int)
+    assert len(group_centres(units(points), 0.98, 50)) >= 3
+    vectors = documents(spark, as_rows(points, labels), VECTORS)
+    found = similar_vector_groups(vectors, VectorSearch(cell_rows=10**6, strip_rows=50))
+    assert rows_of(found.drop("recall")) == by_brute_force(points, labels)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 100)]
