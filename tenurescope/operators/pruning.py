@@ -1,6 +1,9 @@
 """Telling a Parquet scan which keys a join will want, which Spark does not do by itself."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,31 @@ def pruned_to(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     keys, column = wanted.select(key).dropna(), F.col(key)
     few = sorted(value for (value,) in keys.distinct().limit(MOST_KEYS + 1).collect())
     if len(few) <= MOST_KEYS:
-        lists = [few[n : n + _KEYS_PER_LIST] for n in range(0, len(few), _KEYS_PER_LIST)]
-        return stored.where(_any_of([column.isin(some) for some in lists]))
+        return stored.where(_is_among(column, few))
     return stored.where(_any_of([column.between(*ends) for ends in _covering_ranges(keys, key)]))
 
 
+def pruned_by_part(stored: DataFrame, wanted: DataFrame, key: str, part: str) -> DataFrame:
+    """Like `pruned_to`, where both sides have a `part` column that the key decides.
+
+    Parts that are filed by a hash each span all keys, so page statistics would leave a page of
+    every part for each key. While the keys are few, a part is asked only for its own.
+    """
+    few = sorted(wanted.select(part, key).dropna().distinct().limit(MOST_KEYS + 1).collect())
+    if not 0 < len(few) <= MOST_KEYS:
+        return pruned_to(stored, wanted, key)
+    scans = [
+        stored.where((F.col(part) == label) & _is_among(F.col(key), [value for _, value in own]))
+        for label, own in groupby(few, itemgetter(0))
+    ]
+    return reduce(DataFrame.union, scans)
+
+
+def _is_among(column: Column, values: Sequence[int]) -> Column:
+    starts = range(0, len(values), _KEYS_PER_LIST)
+    return _any_of([column.isin(values[n : n + _KEYS_PER_LIST]) for n in starts])
+
+
 def _covering_ranges(keys: DataFrame, key: str) -> list[list[int]]:
     """The least and greatest key of each run of occupied strata, of `MOST_RANGES` equal ones."""
     low, high = keys.agg(F.min(key), F.max(key)).first()

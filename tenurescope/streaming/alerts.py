@@ -12,7 +12,7 @@ from tenurescope.functions.risk import STANDARD_RULES, probability_tier, regrett
 from tenurescope.operators import profiles
 from tenurescope.operators.merging import ChangeLog, not_yet_in
 from tenurescope.operators.panel import daily_engagement, messages
-from tenurescope.operators.pruning import pruned_to
+from tenurescope.operators.pruning import pruned_by_part
 from tenurescope.operators.ranking import latest, top_per_group
 from tenurescope.operators.star import star_join
 from tenurescope.plans.modeling.scoring import scored_profiles
@@ -115,7 +115,7 @@ def _update_alerts(batch: DataFrame, tables: TableSet) -> None:
     """Judge the batch's employees anew. Nobody else's rows are written, and few are read."""
     arrived = RECENT_SURVEYS.add(tables, batch)
     touched = tables.read_parts(RECENT_SURVEYS.name, distinct_parts(arrived))
-    nearby = pruned_to(touched, arrived, "employee_id")
+    nearby = pruned_by_part(touched, arrived, "employee_id", PART)
     low = STANDARD_RULES.engagement_below
     is_open = (F.col("engagement_score") < low) & (F.col("previous_score") >= low)
     verdicts = (

@@ -1,16 +1,19 @@
-"""Lookups and appends read only the part of a stored fact that could hold their keys."""
+"""Lookups, appends and alerts read only the part of a stored table that could hold their keys."""
 
 import random
+from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenurescope.operators.merging import not_yet_in
-from tenurescope.operators.pruning import MOST_KEYS, pruned_to
+from tenurescope.operators.pruning import MOST_KEYS, pruned_by_part, pruned_to
 from tenurescope.plans.briefing.requests import employee_lookup
 from tenurescope.sources.schema import SCHEMAS, conform
 from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse, by_month
+from tenurescope.streaming import alerts
 from tests.support import calendar, frame, rows_of, rows_scanned, write_warehouse
 
 PEOPLE, MONTHS, LOADS = 200_000, 3, 4
@@ -58,6 +61,30 @@ def test_a_probe_for_higher_keys_skips_the_stored_rows_and_still_refuses_repeats
     assert rows_of(not_yet_in(mixed, fact, ["employment_sk"])) == rows_of(higher)
 
 
+def test_a_small_batch_of_surveys_reads_a_page_of_the_remembered_ones_each(spark, target):
+    def surveys(people, day, score):
+        key = F.col("id")
+        return people.select(
+            key.alias("employee_id"),
+            F.lit(day).alias("survey_date"),
+            (12 * key + day.month).alias("survey_id"),
+            F.lit(score).cast("decimal(12, 2)").alias("engagement_score"),
+        )
+
+    def measured(*arguments):
+        nearby = pruned_by_part(*arguments)
+        scanned.append(rows_scanned(nearby, "survey_date"))
+        return nearby
+
+    tables, staff, answering, scanned = TableSet(spark, target), 1_500_000, 50, []
+    alerts.RECENT_SURVEYS.add(tables, surveys(spark.range(staff), date(2025, 1, 1), 4))
+    few = spark.range(0, staff, staff // answering)
+    with mock.patch.object(alerts, "pruned_by_part", measured):
+        alerts._update_alerts(surveys(few, date(2025, 4, 1), 2), tables)
+    assert rows_of(alerts.open_alerts(tables).select("employee_id")) == rows_of(few)
+    assert 0 < sum(scanned) <= answering * (4096 + 1)
+
+
 @pytest.mark.parametrize("n_keys", [0, 25, MOST_KEYS, 2000])
 def test_no_wanted_row_is_pruned(spark, n_keys):
     draw = random.Random(n_keys)
