@@ -13,7 +13,6 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tenurescope.functions.comments import mood
 from tenurescope.functions.comments import mood
 from tenurescope.functions.risk import FLAG_LABELS
 from tenurescope.plans.briefing import employees, exits, requests
