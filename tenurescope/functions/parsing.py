@@ -62,10 +62,14 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def written_fields(record: Column) -> Column:
+    """The fields of one RFC 4180 record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one RFC 4180 record. Unlike `from_csv`, this tells how many there are."""
-    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(record.contains('"'), F.transform(found, _unquote)).otherwise(
+    return F.when(record.contains('"'), F.transform(written_fields(record), _unquote)).otherwise(
         F.split(record, ",")
     )
 

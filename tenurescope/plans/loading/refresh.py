@@ -16,8 +16,7 @@ from tenurescope.operators.joins import lookup_join
 from tenurescope.plans.upkeep.month_close import DERIVED_EXITS, EARLY_SNAPSHOTS
 from tenurescope.plans.upkeep.month_end import PROGRESS
 from tenurescope.session import side_by_side
-from tenurescope.sources import files
-from tenurescope.sources.csv_files import as_record, comparable_name, land_records, read_csv
+from tenurescope.sources.csv_files import as_record, exported_tables, land_records, read_csv
 from tenurescope.sources.schema import FOREIGN_KEYS, WAREHOUSE_TABLES, conform, primary_key
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.table_set import TableSet
@@ -60,14 +59,13 @@ def refresh_from_csv_files(
     Everything is published in one step at the end, so a stopped run leaves the previous load in
     place. Returns, per table, the number of records, of loaded rows and of each rejection.
     """
-    entries = files.list_names(spark, folder)
-    paths = {comparable_name(entry.partition(".")[0]): f"{folder}/{entry}" for entry in entries}
-    missing = [name for name in WAREHOUSE_TABLES if comparable_name(name) not in paths]
+    paths = exported_tables(spark, folder)
+    missing = [name for name in WAREHOUSE_TABLES if name not in paths]
     if missing:
         raise FileNotFoundError(f"{folder} has no CSV for {', '.join(missing)}.")
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, paths[comparable_name(name)], name)
+        return read_csv(spark, paths[name], name)
 
     typed = side_by_side(spark, [partial(read, name) for name in WAREHOUSE_TABLES])
     return _refresh(TableSet(spark, target), dict(zip(WAREHOUSE_TABLES, typed)))

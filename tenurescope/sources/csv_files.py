@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tenurescope.functions.parsing import csv_fields, empty_as_null, loses_places, parse_as
-from tenurescope.sources.csv_splits import whole_records
-from tenurescope.sources.schema import DATE, SCHEMAS, TEXT
+from tenurescope.sources import files
+from tenurescope.sources.csv_splits import file_lines, whole_records
+from tenurescope.sources.schema import DATE, SCHEMAS, TEXT, WAREHOUSE_TABLES
 
 HEADER_LINE = 1
 
@@ -87,7 +88,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     lines = spark.read.text(path, lineSep=line_end)
     if lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty():
         return _read_files(spark, path, table, header, line_end, by_line=True)
-    return _parse_found(whole_records(spark, path, line_end), table, header)
+    return _parse_found(whole_records(file_lines(spark, path, line_end), line_end), table, header)
 
 
 def data_records(records: DataFrame, table: str | None = None) -> DataFrame:
@@ -138,6 +139,18 @@ def comparable_name(name: str) -> str:
     return name.lower().replace("_", "")
 
 
+def column_spellings(table: str) -> dict[str, str]:
+    """The table's column for each `comparable_name` that a header may give it."""
+    return {**_HEADER_ALIASES, **{comparable_name(name): name for name in SCHEMAS[table].names}}
+
+
+def exported_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each warehouse table for which the folder has a file or subfolder of its name."""
+    entries = files.list_names(spark, folder)
+    paths = {comparable_name(entry.partition(".")[0]): f"{folder}/{entry}" for entry in entries}
+    return {name: path for name in WAREHOUSE_TABLES if (path := paths.get(comparable_name(name)))}
+
+
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     """Whether any file is more than Spark gives to one task. Only their sizes are looked at."""
     most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -166,7 +179,7 @@ def _parse_found(records: DataFrame, table: str, header: list[str]) -> DataFrame
     names = csv_fields(F.lower("csv_text"))
     complaint = F.concat(F.lit("A CSV header does not conform to the first: "), "csv_text")
     is_data = (
-        F.when(~F.col("is_header"), True)
+        F.when(F.col("record_no") != HEADER_LINE, True)
         .when(names == F.lit([name.lower() for name in header]), False)
         .otherwise(F.raise_error(complaint))
     )
@@ -185,8 +198,7 @@ def _from_fields(rows: DataFrame, table: str, header: list[str]) -> DataFrame:
 
 
 def _match_header(header: Sequence[str], table: str) -> list[str]:
-    declared = SCHEMAS[table].names
-    known = {**_HEADER_ALIASES, **{comparable_name(name): name for name in declared}}
+    declared, known = SCHEMAS[table].names, column_spellings(table)
     columns = [known.get(comparable_name(name), name) for name in header]
     if sorted(columns) != sorted(declared):
         raise ValueError(f"The header {list(header)} does not list the columns of {table}.")

@@ -6,15 +6,18 @@ inside. Such summaries compose, so a prefix scan settles them all:
 
 1. Each split of a file composes its lines, for both states in which it might begin.
 2. The splits of a file, a row each, are composed in turn. That tells where each one's first
-   record begins, and the lines before that go to the split in which their record began.
-3. Each split now starts with a record, and joins its own lines.
+   record begins, and how many lines and records come before it.
+3. The lines before a split's first record go to the split in which their record began, and are
+   joined there.
 
-Only the last step shuffles any text.
+A split is calm if none of its lines is blank or leaves a quote of its own open. Its records are
+its lines, so they are numbered where they lie. Only the other splits are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tenurescope.operators.joins import BROADCAST_ROWS
 from tenurescope.sources.scratch import materialize
 
 # As Spark's own reader has it, a quote opens only at the start of a field. It closes at a single
@@ -23,44 +26,64 @@ _REST_OF_QUOTED = r'(?:[^"]++|""|"[\x00-\x20]++[^,])*+"[^,]*+'
 _FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
 _MORE_FIELDS = rf"(?:,{_FIELD})*+\z"
 
+_SPLIT = ["file", "split"]
+_STARTS = {"from_outside": False, "from_inside": True}
 
-def whole_records(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """The `csv_text` of every record in a file or folder, and whether it `is_header` of its file.
 
-    Empty lines between records are skipped. A quote that never closes takes the rest of its file.
-    """
-    lines = materialize(_summed_up_lines(spark, path, line_end))
-    is_own = F.col("line") >= F.col("first_record")
-    owned = lines.join(materialize(_first_records(lines)), ["file", "split"]).withColumn(
-        "owner", F.when(is_own, F.col("split")).otherwise(F.col("earlier_split"))
+def file_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Each line of a file or folder and where it lies, with the file's URI as its `origin`."""
+    return spark.read.text(path, lineSep=line_end or "\n").select(
+        F.col("_metadata.file_path").alias("origin"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
     )
-    in_order = Window.partitionBy("file", "owner").orderBy("split", "line")
-    continues = F.col("open_before_from_outside")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    return (
-        _composed(owned, in_order)
-        .where(continues | (F.col("value") != ""))
-        .withColumn("record", F.count_if(~continues).over(in_order))
-        .groupBy("file", "owner", "record")
-        .agg(F.array_join(pieces.value, line_end).alias("csv_text"))
-        .select("csv_text", ((F.col("owner") == 0) & (F.col("record") == 1)).alias("is_header"))
+
+
+def whole_records(lines: DataFrame, line_end: str | None = None) -> DataFrame:
+    """The `origin`, `record_no`, `first_line` and `csv_text` of each record among `file_lines`.
+
+    Records and lines are numbered from 1 in each file. Without a `line_end`, every record may end
+    in LF or in CRLF. Empty lines between records are skipped. A quote that never closes takes the
+    rest of its file.
+    """
+    lines = materialize(_summed_up(lines, blanks=[""] if line_end else ["", "\r"]))
+    place = F.col("line") - F.col("first")
+    placed = lines.join(_for_lookup(_placed_splits(lines)), _SPLIT).withColumns(
+        {
+            "first_line": F.col("lines_before") + place + 1,
+            "is_own": F.coalesce(place >= F.col("leading"), F.lit(False)),
+        }
     )
+    is_record = F.col("is_calm") & F.col("is_own")
+    record_no = F.col("records_before") + place - F.col("leading") + 1
+    single = placed.where(is_record).select("origin", record_no, "first_line", "value")
+    records = _joined(placed.where(~is_record), line_end or "\n").union(single)
+    if line_end:
+        return records
+    return records.withColumn("csv_text", F.regexp_replace("csv_text", r"\r\z", ""))
 
 
-def _summed_up_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Each line, where it lies, and whether it leaves a quote open `from_outside` or inside."""
+def _summed_up(lines: DataFrame, blanks: list[str]) -> DataFrame:
+    """Add whether each line leaves a quote open `from_outside` one, and `from_inside`."""
     text = F.col("value")
     has_quote = text.contains('"')
-    return spark.read.text(path, lineSep=line_end).select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        text,
-        (has_quote & ~text.rlike(rf"\A{_FIELD}{_MORE_FIELDS}")).alias("from_outside"),
-        (~has_quote | ~text.rlike(rf"\A{_REST_OF_QUOTED}{_MORE_FIELDS}")).alias("from_inside"),
+    return lines.withColumns(
+        {
+            "file": F.xxhash64("origin"),
+            "is_blank": text.isin(blanks),
+            "from_outside": has_quote & ~text.rlike(rf"\A{_FIELD}{_MORE_FIELDS}"),
+            "from_inside": ~has_quote | ~text.rlike(rf"\A{_REST_OF_QUOTED}{_MORE_FIELDS}"),
+        }
     )
 
 
+def _for_lookup(splits: DataFrame) -> DataFrame:
+    """Store a few numbers for each split, and broadcast them if the splits are few enough."""
+    stored = materialize(splits)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add whether a quote is open before and after each step, had the first begun in either state.
 
@@ -71,32 +94,85 @@ def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     counted = steps.withColumn("odd_flips", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
     odd_flips = F.col("odd_flips")
     last_set = F.last(F.when(outside == inside, outside != odd_flips), True).over(in_order)
-    starts = {"from_outside": False, "from_inside": True}
 
     def after(start: bool) -> Column:
         return F.coalesce(last_set, F.lit(start)) != odd_flips
 
     def before(name: str) -> Column:
-        return F.lag(f"open_after_{name}", 1, starts[name]).over(in_order)
+        return F.lag(f"open_after_{name}", 1, _STARTS[name]).over(in_order)
+
+    ended = counted.withColumns({f"open_after_{name}": after(_STARTS[name]) for name in _STARTS})
+    return ended.withColumns({f"open_before_{name}": before(name) for name in _STARTS})
+
+
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """Each split as one step, with its `records` and the lines `leading` them for either start."""
+    closing = F.min(F.when(~F.col("from_inside"), F.col("line")))
+    outlines = materialize(
+        lines.groupBy(_SPLIT).agg(
+            F.min("line").alias("first"),
+            F.count("*").alias("lines"),
+            F.bool_and(~F.col("from_outside") & ~F.col("is_blank")).alias("is_calm"),
+            (F.max("line") - closing).alias("after_closing"),
+        )
+    )
+    known, rest = [*_SPLIT, "first", "lines", "is_calm"], F.col("after_closing")
+    calm = outlines.where("is_calm").select(
+        *known,
+        F.lit(False).alias("from_outside"),
+        rest.isNull().alias("from_inside"),
+        F.array("lines", F.coalesce(rest, F.lit(0))).alias("records"),
+        F.array(F.lit(0), F.col("lines") - rest).alias("leading"),
+    )
 
-    ended = counted.withColumns({f"open_after_{name}": after(starts[name]) for name in starts})
-    return ended.withColumns({f"open_before_{name}": before(name) for name in starts})
+    others = lines.join(_for_lookup(outlines.where("NOT is_calm")), _SPLIT)
+    within = _composed(others, Window.partitionBy(_SPLIT).orderBy("line"))
+    begins = [~F.col(f"open_before_{name}") & ~F.col("is_blank") for name in _STARTS]
+    scanned = within.groupBy(known).agg(
+        *[F.max_by(f"open_after_{name}", "line") for name in _STARTS],
+        F.array(*map(F.count_if, begins)),
+        F.array(*[F.min(F.when(one, F.col("line"))) - F.col("first") for one in begins]),
+    )
+    return calm.union(scanned)
 
 
-def _first_records(lines: DataFrame) -> DataFrame:
-    """The line of each split's `first_record`, if any, and the last `earlier_split` with one."""
-    within = _composed(lines.drop("value"), Window.partitionBy("file", "split").orderBy("line"))
-    starts = ("from_outside", "from_inside")
-    firsts = [F.min(F.when(~F.col(f"open_before_{name}"), F.col("line"))) for name in starts]
-    splits = within.groupBy("file", "split").agg(
-        *[F.max_by(f"open_after_{name}", "line").alias(name) for name in starts],
-        F.array(*firsts).alias("firsts"),
-    )
+def _placed_splits(lines: DataFrame) -> DataFrame:
+    """What precedes each split in its file, and how many lines are `leading` its first record.
+
+    A split that has records is known by the number of `records_before` it. The last such split
+    before this one is its `earlier_owner`.
+    """
     in_order = Window.partitionBy("file").orderBy("split")
-    has_record = F.when(F.col("first_record").isNotNull(), F.col("split"))
-    earlier = F.max(has_record).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("open_before_from_outside").cast("int")
+    before = {
+        f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        for name in ("lines", "records")
+    }
+    owner = F.when(F.col("records") > 0, F.col("records_before"))
+    return (
+        _composed(_split_summaries(lines), in_order)
+        .withColumns({name: F.get(name, start) for name in ("records", "leading")})
+        .withColumns(before)
+        .withColumn("earlier_owner", F.max(owner).over(earlier))
+        .select(*_SPLIT, "first", "is_calm", "leading", *before, "earlier_owner")
+    )
+
+
+def _joined(lines: DataFrame, line_end: str) -> DataFrame:
+    """Gather lines in the split in which their record began, and join those of each record."""
+    owner = F.when(F.col("is_own"), F.col("records_before")).otherwise(F.col("earlier_owner"))
+    in_order = Window.partitionBy("origin", "owner").orderBy("first_line")
+    continues = F.col("open_before_from_outside")
+    pieces = F.sort_array(F.collect_list(F.struct("first_line", "value")))
     return (
-        _composed(splits, in_order)
-        .withColumn("first_record", F.get("firsts", F.col("open_before_from_outside").cast("int")))
-        .select("file", "split", "first_record", earlier.alias("earlier_split"))
+        _composed(lines.withColumn("owner", owner), in_order)
+        .where(continues | ~F.col("is_blank"))
+        .withColumn("record_no", F.col("owner") + F.count_if(~continues).over(in_order))
+        .groupBy("origin", "owner", "record_no")
+        .agg(
+            F.min("first_line").alias("first_line"),
+            F.array_join(pieces.value, line_end).alias("csv_text"),
+        )
+        .drop("owner")
     )
