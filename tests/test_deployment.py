@@ -19,9 +19,11 @@ from tests.support import (
     calendar,
     configured,
     export,
+    largest_share,
     plan_of,
     rows_of,
     rows_scanned,
+    split_at,
     tuples,
     write_warehouse,
 )
@@ -81,6 +83,33 @@ def test_one_employee_or_month_reads_little_of_the_fact(dashboard):
     assert rows_scanned(fact.where(own_month), "overtime_hours") == fact.where(own_month).count()
 
 
+def test_one_huge_team_is_spread_over_the_watch_view_s_tasks(spark, tmp_path, target):
+    people, place = range(1, 401), {"department_id": 1, "store_id": 1, "manager_id": 1}
+    folder = write_warehouse(
+        tmp_path,
+        dim_date=calendar(2025, 11, 2),
+        dim_department=[{"department_id": 1}],
+        dim_store=[{"store_id": 1}],
+        dim_employee=[{"employee_id": n, "full_name": f"Person {n}"} for n in people],
+        dim_compensation=[
+            {"compensation_id": n, "employee_id": n, "is_current": True} for n in people
+        ],
+        fact_employment=[
+            {"employment_sk": 2 * n + month, "employee_id": n, "snapshot_date_id": month}
+            | {"is_active": True, **place}
+            for n in people
+            for month in (1, 2)
+        ],
+    )
+    warehouse_deployment(spark, folder, target, database="one_team")
+    session = session_in(spark, "one_team")
+    with configured(session, NO_BROADCASTS | split_at("128m")):
+        name = vw_high_risk_employees.__name__
+        for view in (vw_high_risk_employees(session, folder), session.table(name)):
+            assert largest_share(view) < 0.3
+            assert_matches_definition(view, name, folder)
+
+
 def test_views_follow_loads_and_come_back_from_the_folder(spark, tmp_path, target):
     def headcount():
         trend = session_in(spark, "shop").table("vw_monthly_attrition_by_dept")
