@@ -17,8 +17,9 @@ from tenurescope.sources.warehouse import BUCKETED_TABLES, Warehouse, by_month
 
 FACT = "fact_employment"
 
-# About how many snapshots one task joins, and the fewest and most buckets.
-ROWS_PER_BUCKET = 20_000_000
+# About how many snapshots one task sorts and joins, at some 100 bytes of memory each, and the
+# fewest and most buckets.
+ROWS_PER_BUCKET = 3_000_000
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 65_536
 
 _EXIT_COLUMNS = {"attrition_flag", "exits", "total_exits", "team_exits"}

@@ -1,7 +1,10 @@
 """The deployed warehouse: named tables, live views, buckets, and what readers can skip."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tenurescope.plans.loading.deployment import bucket_count, warehouse_deployment
@@ -12,6 +15,7 @@ from tenurescope.plans.reporting.risk import risk_segments
 from tenurescope.plans.reporting.views import vw_high_risk_employees
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources import catalog
+from tenurescope.sources.layout import write_laid_out
 from tenurescope.sources.schema import WAREHOUSE_TABLES
 from tenurescope.sources.warehouse import Warehouse
 from tests.support import (
@@ -147,3 +151,18 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark):
 def test_buckets_grow_with_the_fact_and_give_way_to_a_hot_employee(spark):
     assert bucket_count(spark.range(9000).selectExpr("id % 900 AS employee_id"), 100) == 128
     assert bucket_count(spark.range(9000).selectExpr("least(id, 6000) AS employee_id"), 100) == 0
+
+
+def test_a_bucket_is_small_enough_for_one_task_to_sort(spark):
+    rows = 34_000_000
+    buckets = bucket_count(spark.range(rows).selectExpr("id % 1000 AS employee_id"))
+    assert rows / buckets <= 3_000_000
+
+
+def test_writing_tasks_grow_in_number_with_the_buckets(spark, target):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        write_laid_out(spark.range(6400).toDF("employee_id"), target, buckets=16)
+    per_task = Counter()
+    for path in Path(target).glob("part-*.parquet"):
+        per_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert per_task.total() == 6400 and max(per_task.values()) <= 6400 / 16
