@@ -1,15 +1,18 @@
 """Training and scoring do their costly work once, and give exactly MLlib's results."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tenurescope.operators.star import labelled_rows
+from tenurescope.plans.modeling import training
 from tenurescope.plans.modeling.features import Preparation, training_rows
 from tenurescope.plans.modeling.forest import ExitModel, ForestSettings
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.warehouse import Warehouse
-from tests.support import configured, plan_of
+from tests.support import configured, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +36,12 @@ def test_unsorted_batches_get_exactly_mllib_s_probabilities(spark, labelled, pre
         both = model.as_pipeline().transform(scored).collect()
     assert len(both) == rows.count()
     assert [row.attrition_probability for row in both] == [row.probability[1] for row in both]
+
+
+def test_a_job_that_trains_scores_the_extract_that_it_has_stored(spark, messy, monkeypatch):
+    extractions = Mock(wraps=training_rows)
+    monkeypatch.setattr(training, "training_rows", extractions)
+    monkeypatch.setattr(training, "STANDARD_FOREST", ForestSettings(trees=3, max_depth=3))
+    while_training = rows_of(training.forest_predictions(spark, messy))
+    assert while_training and extractions.call_count == 1
+    assert rows_of(training.forest_predictions(spark, messy)) == while_training
