@@ -45,3 +45,19 @@ def test_a_job_that_trains_scores_the_extract_that_it_has_stored(spark, messy, m
     while_training = rows_of(training.forest_predictions(spark, messy))
     assert while_training and extractions.call_count == 1
     assert rows_of(training.forest_predictions(spark, messy)) == while_training
+
+
+def test_the_tenth_level_costs_one_pass_and_no_checkpoint(spark, labelled, preparation):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def forest_jobs(depth):
+        context.setLocalProperty("spark.jobGroup.id", f"depth {depth}")
+        try:
+            model = ExitModel.train(labelled, preparation, ForestSettings(30, depth))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert max(tree.depth for tree in model.forest.trees) == depth
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"depth {depth}"))
+        return sum("RandomForest.scala" in tracker.getStageInfo(max(j.stageIds)).name for j in jobs)
+
+    assert forest_jobs(10) == forest_jobs(9) + 1
