@@ -3,6 +3,8 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tenurescope.operators.star import labelled_rows
@@ -12,6 +14,7 @@ from tenurescope.plans.modeling.forest import ExitModel, ForestSettings
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.scratch import materialize
 from tenurescope.sources.warehouse import Warehouse
+from tests.messy import SMALL_FOREST
 from tests.support import configured, plan_of, rows_of
 
 
@@ -61,3 +64,17 @@ def test_the_tenth_level_costs_one_pass_and_no_checkpoint(spark, labelled, prepa
         return sum("RandomForest.scala" in tracker.getStageInfo(max(j.stageIds)).name for j in jobs)
 
     assert forest_jobs(10) == forest_jobs(9) + 1
+
+
+def test_the_examples_are_cached_for_the_fit_only(labelled, preparation, monkeypatch):
+    fit, seen = RandomForestClassifier.fit, []
+
+    def watched_fit(classifier, examples):
+        seen.append((classifier, examples, examples.storageLevel))
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    forest = ExitModel.train(labelled, preparation, SMALL_FOREST).forest
+    [(classifier, examples, level_in_fit)] = seen
+    assert level_in_fit.useDisk and examples.storageLevel == StorageLevel.NONE
+    assert forest.toDebugString == fit(classifier, examples).toDebugString
