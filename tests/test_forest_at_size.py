@@ -1,18 +1,23 @@
 """Training and scoring do their costly work once, and give exactly MLlib's results."""
 
+from decimal import Decimal
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from tenurescope.operators.profiles import with_pay_features
 from tenurescope.operators.star import labelled_rows
 from tenurescope.plans.modeling import training
-from tenurescope.plans.modeling.features import Preparation, training_rows
+from tenurescope.plans.modeling.features import Preparation, model_inputs, training_rows
 from tenurescope.plans.modeling.forest import ExitModel, ForestSettings
 from tenurescope.settings import REPORT_DATE
+from tenurescope.sources.schema import HUNDREDTHS
 from tenurescope.sources.scratch import materialize
+from tenurescope.sources.table_set import TableSet
 from tenurescope.sources.warehouse import Warehouse
 from tests.messy import SMALL_FOREST
 from tests.support import configured, plan_of, rows_of
@@ -78,3 +83,31 @@ def test_the_examples_are_cached_for_the_fit_only(labelled, preparation, monkeyp
     [(classifier, examples, level_in_fit)] = seen
     assert level_in_fit.useDisk and examples.storageLevel == StorageLevel.NONE
     assert forest.toDebugString == fit(classifier, examples).toDebugString
+
+
+def assert_stored_compactly(rows):
+    kinds = {c.name: c.physical_type for c in pq.read_metadata(rows.inputFiles()[0]).schema}
+    assert kinds["pay_band_position"] == "INT64"
+    assert not {"department_name", "regretted_attrition_flag"} & kinds.keys()
+
+
+def test_a_compact_extract_trains_the_forest_of_the_full_one(spark, messy, monkeypatch, target):
+    wh, train = Warehouse(spark, messy), Mock(wraps=training._train)
+    settings = ForestSettings(trees=4, max_depth=5)
+    monkeypatch.setattr(training, "_train", train)
+    monkeypatch.setattr(training, "STANDARD_FOREST", settings)
+    model = training.saved_model(wh, None, REPORT_DATE)
+    assert_stored_compactly(train.call_args.args[0])
+    full = materialize(training_rows(wh, REPORT_DATE))
+    expected, _ = train(full, settings, TableSet(spark, target))
+    assert rows_of(model.score(full)) == rows_of(expected.score(full))
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_compact_extract_holds_the_most_extreme_band_position(labelled, sign):
+    most, cent = sign * Decimal("9999999999.99"), sign * Decimal("0.01")
+    pay = {"monthly_salary": most, "pay_band_min": -most, "pay_band_max": cent - most}
+    amounts = {name: F.lit(v).cast(HUNDREDTHS) for name, v in {**pay, "hourly_rate": None}.items()}
+    paid = labelled.limit(1).withColumns({**amounts, "effective_date": F.lit(REPORT_DATE)})
+    stored = materialize(model_inputs(with_pay_features(paid, REPORT_DATE)))
+    assert stored.first().pay_band_position == 13 * most / cent
