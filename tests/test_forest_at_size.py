@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from tenurescope.functions.risk import probability_tier
 from tenurescope.operators.profiles import with_pay_features
 from tenurescope.operators.star import labelled_rows
 from tenurescope.plans.modeling import training
@@ -111,3 +112,14 @@ def test_a_compact_extract_holds_the_most_extreme_band_position(labelled, sign):
     paid = labelled.limit(1).withColumns({**amounts, "effective_date": F.lit(REPORT_DATE)})
     stored = materialize(model_inputs(with_pay_features(paid, REPORT_DATE)))
     assert stored.first().pay_band_position == 13 * most / cent
+
+
+def test_a_saved_model_is_judged_on_a_compact_extract(spark, messy, messy_model, monkeypatch):
+    predict = Mock(wraps=training._predict)
+    monkeypatch.setattr(training, "_predict", predict)
+    tiers = training.risk_tier_calibration(spark, messy, messy_model)
+    assert_stored_compactly(predict.call_args.args[2])
+    held_out = TableSet(spark, messy_model).read("predictions").where("split_name = 'test'")
+    tier = probability_tier(F.col("attrition_probability"))
+    expected = held_out.groupBy(tier).agg(F.count("*"), F.sum("label"))
+    assert rows_of(tiers.select("probability_tier", "test_rows", "exits")) == rows_of(expected)
