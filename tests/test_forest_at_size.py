@@ -15,6 +15,7 @@ from tenurescope.operators.star import labelled_rows
 from tenurescope.plans.modeling import training
 from tenurescope.plans.modeling.features import Preparation, model_inputs, training_rows
 from tenurescope.plans.modeling.forest import ExitModel, ForestSettings
+from tenurescope.plans.modeling.splits import Holdout
 from tenurescope.settings import REPORT_DATE
 from tenurescope.sources.schema import HUNDREDTHS
 from tenurescope.sources.scratch import materialize
@@ -123,3 +124,31 @@ def test_a_saved_model_is_judged_on_a_compact_extract(spark, messy, messy_model,
     tier = probability_tier(F.col("attrition_probability"))
     expected = held_out.groupBy(tier).agg(F.count("*"), F.sum("label"))
     assert rows_of(tiers.select("probability_tier", "test_rows", "exits")) == rows_of(expected)
+
+
+@pytest.fixture
+def keyed(spark):
+    keys = ["id AS employment_sk", "7L AS compensation_id"]
+    return spark.range(1000, numPartitions=2).selectExpr(*keys, "int(id % 10 = 0) AS label")
+
+
+def test_finding_the_held_out_rows_takes_two_passes(spark, keyed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    holdout = Holdout.fit(keyed.mapInArrow(counted, keyed.schema))
+    assert rows_read.value == 2 * 1000
+    tested = keyed.where(holdout.split_name() == "test")
+    assert rows_of(tested.groupBy("label").count()) == [(0, 180), (1, 20)]
+
+
+def test_keys_decide_between_rows_of_the_same_draw(keyed):
+    label, draw, snapshot, pay = Holdout.fit(keyed).last_test_rows[0]
+    ends = [(snapshot - 1, pay + 1), (snapshot, pay - 1), (snapshot, pay), (snapshot + 1, pay - 1)]
+    names = [Holdout([[label, draw, *key]]).split_name() for key in ends]
+    last = keyed.where(F.col("employment_sk") == snapshot)
+    assert tuple(last.select(names).first()) == ("train", "train", "test", "test")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenurescope.operators import hierarchy, ranking
 from tenurescope.operators.joins import lookup_join, salted_join
 from tenurescope.operators.merging import stored_copy
-from tenurescope.operators.profiles import current_staff
+from tenurescope.operators.profiles import current_pay_rows, current_staff, paid_snapshots
 from tenurescope.operators.star import star_join
 from tenurescope.plans.reporting import attrition, views
 from tenurescope.settings import REPORT_DATE
@@ -86,3 +86,13 @@ def test_looking_one_employee_up_filters_the_scans_of_fact_and_pay(spark, sample
     filtered_scan = r"(\w+)\.parquet]\nPushedFilters: .*EqualTo\(employee_id,8\)"
     filtered = re.findall(filtered_scan, plan_of(one, "formatted"))
     assert {"fact_employment", "dim_compensation"} <= set(filtered)
+
+
+def test_snapshots_meet_their_pay_without_department_and_store_texts(spark, messy):
+    wh = Warehouse(spark, messy)
+    small = {"departments": F.broadcast(wh.departments), "stores": F.broadcast(wh.stores)}
+    tables = SimpleNamespace(is_bucketed=False, employees=wh.employees, **small)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(paid_snapshots(tables, wh.fact, current_pay_rows(wh)), "formatted")
+    [shuffled] = re.findall(r"\) Exchange\nInput (.*employment_sk.*)", plan)
+    assert not re.search("dept_tier|region|store_format", shuffled)
