@@ -1,7 +1,7 @@
 """Setting the warehouse up as lasting, named tables with live dashboard views."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,13 +88,19 @@ def bucket_count(fact: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int
 
 
 def _measure(spark: SparkSession, database: str, names: list[str]) -> list[tuple]:
-    """The columns, rows and exits of each name, as a session that defined nothing finds them."""
+    """The columns, rows and exits of each name, as a session that defined nothing finds them.
+
+    One query reads them all, so the views share the listing of the fact's files and the scans of
+    the small dimensions.
+    """
     reader = sibling_session(spark)
     reader.catalog.setCurrentDatabase(database)
+    found = {name: reader.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name}) for name in names}
 
-    def measure(name: str) -> tuple:
-        rows = reader.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})
+    def measure(name: str) -> DataFrame:
+        rows = found[name]
         counted = [total(F.col(one).cast("long")) for one in _EXIT_COLUMNS & set(rows.columns)]
-        return len(rows.columns), *rows.agg(F.count("*"), *(counted or [F.lit(None)])).first()
+        return rows.agg(F.lit(name), F.count("*"), *(counted or [F.lit(None)]))
 
-    return side_by_side(spark, [partial(measure, name) for name in names])
+    counts = {line[0]: line[1:] for line in reduce(DataFrame.union, map(measure, names)).collect()}
+    return [(len(found[name].columns), *counts[name]) for name in names]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tenurescope.plans.loading.deployment import bucket_count, warehouse_deployment
+from tenurescope.plans.loading.deployment import _measure, bucket_count, warehouse_deployment
 from tenurescope.plans.loading.increments import fact_append
 from tenurescope.plans.modeling.features import training_frame
 from tenurescope.plans.reporting.lasting_views import attach_warehouse, view_queries
@@ -87,6 +87,16 @@ def test_one_employee_or_month_reads_little_of_the_fact(dashboard):
     assert rows_scanned(fact.where(own_month), "overtime_hours") == fact.where(own_month).count()
 
 
+def test_measuring_all_names_lists_each_stored_file_once(spark, dashboard):
+    names = [*WAREHOUSE_TABLES, *view_queries(REPORT_DATE)]
+    stored = sum(len(dashboard.table(name).inputFiles()) for name in WAREHOUSE_TABLES)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    earlier = listed.getCount()
+    measured = _measure(spark, "messy", names)
+    assert listed.getCount() - earlier == stored
+    assert [rows for _, rows, _ in measured] == [dashboard.table(name).count() for name in names]
+
+
 def test_one_huge_team_is_spread_over_the_watch_view_s_tasks(spark, tmp_path, target):
     people, place = range(1, 401), {"department_id": 1, "store_id": 1, "manager_id": 1}
     folder = write_warehouse(
