@@ -52,7 +52,7 @@ def warehouse_deployment(
     if not at_once and files.qualified(spark, tables.folder) == files.qualified(spark, wh.folder):
         raise ValueError("Deploy a folder in place at once, so that a stop cannot lose a month.")
     month, last = F.col("snapshot_date_id"), None if at_once else wh.span.last_month_id
-    is_withheld = F.coalesce(month == F.lit(last), F.lit(False))
+    is_withheld = F.lit(False) if last is None else month.eqNullSafe(last)
     buckets = bucket_count(wh.fact) if buckets is None else buckets
 
     def store(name: str) -> None:

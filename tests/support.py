@@ -183,6 +183,21 @@ def rows_scanned(rows, column):
     )
 
 
+def stages_of(spark, action):
+    """Run the action, and return Spark's counters for each stage of its jobs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [inner.statusStore().lastStageAttempt(stage) for stage in sorted(stages)]
+
+
 def plan_of(rows, mode="simple"):
     """The text that `explain` prints."""
     with redirect_stdout(io.StringIO()) as text:

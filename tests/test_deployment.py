@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,8 @@ from tenurescope.sources.layout import write_laid_out
 from tenurescope.sources.schema import WAREHOUSE_TABLES
 from tenurescope.sources.warehouse import Warehouse
 from tests.support import (
+    SCALED_DOWN,
+    add_file,
     assert_matches_definition,
     calendar,
     configured,
@@ -28,6 +31,7 @@ from tests.support import (
     rows_of,
     rows_scanned,
     split_at,
+    stages_of,
     tuples,
     write_warehouse,
 )
@@ -97,6 +101,44 @@ def test_measuring_all_names_lists_each_stored_file_once(spark, dashboard):
     assert [rows for _, rows, _ in measured] == [dashboard.table(name).count() for name in names]
 
 
+def test_storing_the_fact_reads_each_month_once(spark, tmp_path, target):
+    folder = write_warehouse(tmp_path, dim_date=calendar(2025, 11, 2))
+    for month in (1, 2):
+        snapshots = [
+            {"employment_sk": 2 * n + month, "employee_id": n, "snapshot_date_id": month}
+            for n in range(500)
+        ]
+        add_file(folder, "fact_employment", snapshots)
+    with mock.patch(f"{_measure.__module__}._measure", return_value=[(0, 0, 0)] * 15):
+        stages = stages_of(
+            spark, lambda: warehouse_deployment(spark, folder, target, database="once", buckets=4)
+        )
+    assert 1000 <= sum(stage.inputRecords() for stage in stages) < 1100
+    assert session_in(spark, "once").table("fact_employment").count() == 1000
+
+
+@pytest.mark.parametrize(("months", "rows_before"), [(2, 3), (0, 5)])
+def test_undated_dangling_and_repeated_snapshots_are_stored(spark, tmp_path, months, rows_before):
+    snapshots = [{"employment_sk": 1, "snapshot_date_id": month} for month in (1, 2, 2, None, 1023)]
+    folder = write_warehouse(
+        tmp_path, dim_date=calendar(2025, 11, months), fact_employment=snapshots
+    )
+    report = rows_of(warehouse_deployment(spark, folder, database="odd_rows"))
+    assert ("fact_employment", "table", 17, rows_before, 5, 0, 0) in report
+
+
+def test_one_huge_month_of_one_employee_is_written_by_many_tasks(spark, target):
+    rows = spark.range(60_000, numPartitions=12).selectExpr(
+        "id", "if(id % 2 = 0, 0, id) AS employee_id", "string(if(id % 2 = 0, 0, id % 20)) AS part"
+    )
+    with configured(spark, SCALED_DOWN):
+        write_laid_out(rows, target, buckets=2)
+    per_task = Counter()
+    for path in Path(target).glob("*/part-*.parquet"):
+        per_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert per_task.total() == 60_000 and max(per_task.values()) < 6000
+
+
 def test_one_huge_team_is_spread_over_the_watch_view_s_tasks(spark, tmp_path, target):
     people, place = range(1, 401), {"department_id": 1, "store_id": 1, "manager_id": 1}
     folder = write_warehouse(
