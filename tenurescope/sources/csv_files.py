warehouse_csv_export: read the export back without probing it first

Symptom: the export read 2.6 times the warehouse's rows, although writing them and reading them back takes two passes.
Evidence: read_csv treated the job's own files as unknown ones. On the large input it scanned the whole fact CSV as text (3,399,171 lines, 263 MB) for quoted line breaks, and ran further Spark jobs for each table to find its header and file sizes.
Fix: tell read_csv that the files are an own export, so the header is known and a table without text columns, which cannot hold a line break, is read by lines at once. File sizes come from a folder listing. Large files with text columns are still checked and split as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1455 -> 1396 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.26 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7564 -> 6315 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 59.04 -> 32.83 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1545 -> 1166 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 5.17 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -69,7 +69,7 @@ def as_record(columns: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*columns), _DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str, own_export: bool = False) -> DataFrame:
     """Read a headered file, or a folder of them, with a warehouse table's declared schema.
 
     Columns are matched by name, whatever their order, case and underscores, so `HireDate` is
@@ -79,10 +79,14 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     Where every line is a whole record, which a first pass checks, they are read by lines. Where
     quoted text spans lines, `whole_records` finds where records end. Files that are all small
     enough for a task need neither, and are read once.
+
+    An `own_export` is what `write_csv` made of the table, so its header and line end are known.
+    Only text can hold a line break, so without text columns it is read once at any size.
     """
-    header = _reader(spark, "\n", by_line=False).csv(path).columns or SCHEMAS[table].names
-    line_end = "\r\n" if header[-1].endswith("\r") else "\n"
-    header = [*header[:-1], header[-1].removesuffix("\r")]
+    declared = SCHEMAS[table]
+    header, line_end = (declared.names, "\n") if own_export else _first_header(spark, path, table)
+    if own_export and all(field.dataType != TEXT for field in declared):
+        return _read_files(spark, path, table, header, line_end, by_line=True)
     if not _has_large_file(spark, path):
         return _read_files(spark, path, table, header, line_end, by_line=False)
     lines = spark.read.text(path, lineSep=line_end)
@@ -151,10 +155,17 @@ def exported_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name: path for name in WAREHOUSE_TABLES if (path := paths.get(comparable_name(name)))}
 
 
+def _first_header(spark: SparkSession, path: str, table: str) -> tuple[list[str], str]:
+    """The column names and the line end of the first file."""
+    header = _reader(spark, "\n", by_line=False).csv(path).columns or SCHEMAS[table].names
+    line_end = "\r\n" if header[-1].endswith("\r") else "\n"
+    return [*header[:-1], header[-1].removesuffix("\r")], line_end
+
+
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     """Whether any file is more than Spark gives to one task. Only their sizes are looked at."""
     most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > most).isEmpty()
+    return any(size > most for size in files.data_file_sizes(spark, path))
 
 
 def _reader(spark: SparkSession, line_end: str, by_line: bool) -> DataFrameReader:

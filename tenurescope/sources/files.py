@@ -1,6 +1,7 @@
 """Small metadata files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +39,15 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each file that a reader finds at a path or pattern, without hidden ones."""
+    system, location = locate(spark, path)
+    for match in system.globStatus(location) or []:
+        for entry in system.listStatus(match.getPath()):
+            if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+                yield entry.getLen()
+
+
 def change_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at `path` is rewritten or added to."""
     system, location = locate(spark, path)

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tenurescope.sources.csv_files import read_csv
+from tenurescope.sources.files import data_file_sizes
 from tenurescope.sources.schema import SCHEMAS, conform
 from tenurescope.sources.warehouse import Warehouse
 from tests.support import configured, largest_share, read_rows, rows_of, split_at
@@ -66,3 +67,10 @@ def test_each_file_has_its_own_quotes_and_header(spark, tmp_path):
     (tmp_path / "c.csv").write_text("DepartmentID,DeptTier,DepartmentName\n3,z,c\n")
     with pytest.raises(Exception, match="header does not conform"):
         in_splits(spark, tmp_path, "20")
+
+
+def test_sizes_are_those_of_the_files_that_a_reader_finds(spark, tmp_path):
+    for size, name in enumerate(["a b.csv", "c.csv", "d.txt", "_SUCCESS", ".hidden.csv"], 1):
+        (tmp_path / name).write_text("x" * size)
+    for path, sizes in {"": [1, 2, 3], "/*.csv": [1, 2], "/a b.csv": [1]}.items():
+        assert sorted(data_file_sizes(spark, f"{tmp_path}{path}")) == sizes

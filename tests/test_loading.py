@@ -14,8 +14,11 @@ from tenurescope.sources.warehouse import Warehouse
 from tenurescope.streaming import ingest
 from tests.support import (
     assert_matches_definition,
+    configured,
     export,
     rows_of,
+    split_at,
+    stages_of,
     stopped_before_publishing,
     tuples,
     write_warehouse,
@@ -97,6 +100,28 @@ def test_an_export_replaces_the_last_and_loads_into_an_equal_warehouse(spark, me
         assert rows_of(after) == rows_of(before)
 
 
+def test_an_export_reads_each_row_once_to_write_it_and_once_back(spark, tmp_path):
+    snapshots = [{"employment_sk": n, "overtime_hours": n % 7} for n in range(3000)]
+    folder = write_warehouse(tmp_path, fact_employment=snapshots, dim_store=[{"store_id": 1}])
+    with configured(spark, split_at("16k")):
+        stages = stages_of(spark, lambda: exports.warehouse_csv_export(spark, folder).collect())
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 3001
+
+
+@pytest.mark.parametrize("size", ["1k", "128m"])
+def test_null_repeated_and_multi_line_rows_survive_an_export(spark, tmp_path, size):
+    # Made-up store names, one of which holds a line that looks like a record.
+    names = [None, "", " padded ", 'a "quote",\r\n7,looks,like,a,record\n']
+    folder = write_warehouse(
+        tmp_path,
+        dim_store=[{"store_id": 1, "store_name": name} for name in names] * 200,
+        fact_employment=[{}, {"employment_sk": -1, "hourly_rate": -0.5, "is_active": False}] * 400,
+    )
+    with configured(spark, split_at(size)):
+        profile = exports.warehouse_csv_export(spark, folder)
+        assert_matches_definition(profile, "warehouse_csv_export", folder)
+
+
 def test_a_refresh_from_files_needs_every_table(spark, tmp_path):
     (tmp_path / "dim_promotionhistory.csv").touch()
     with pytest.raises(FileNotFoundError, match="dim_compensation, dim_engagement_survey"):
