@@ -26,12 +26,13 @@ def early_warning_panel(spark: SparkSession, folder: str, target: str | None = N
     `early_warning_panel`, in place of an earlier run's.
     """
     wh, tables = Warehouse(spark, folder), TableSet(spark, target)
-    months = materialize(_own_months(wh))
-    stayed = months.where(~F.col("attrition_flag").eqNullSafe(True))
     levels = wh.promotions.select("employee_id", "effective_date")
-    levelled = asof_join(stayed, levels, "effective_date", ties=[])
-    surveyed = asof_join(levelled, _engagement_changes(wh), "survey_date", ties=[])
-    rows = lookup_join(surveyed, _team_months(months), ["manager_id", "snapshot_month"], "left")
+    # The histories join before the months are stored, which loses their partitioning by employee.
+    levelled = asof_join(_own_months(wh), levels.distinct(), "effective_date", [], reduced=True)
+    surveyed = asof_join(levelled, _engagement_changes(wh), "survey_date", [], reduced=True)
+    months = materialize(surveyed.drop("survey_date"))
+    stayed = months.where(~F.col("attrition_flag").eqNullSafe(True))
+    rows = lookup_join(stayed, _team_months(months), ["manager_id", "snapshot_month"], "left")
     drivers = rows.select(
         *[*EMPLOYEE_MONTH, "employment_sk"],
         F.datediff("snapshot_month", "effective_date").alias("days_in_level"),
@@ -44,16 +45,23 @@ def early_warning_panel(spark: SparkSession, folder: str, target: str | None = N
 
 
 def _own_months(wh: Warehouse) -> DataFrame:
-    """The repaired snapshots, with what follows from each employee's neighbouring months."""
+    """The repaired snapshots, with what follows from each employee's neighbouring months.
+
+    Months after the first exit change nothing for a month before it. So they are cut off last,
+    which lets all windows share one sort.
+    """
     timeline = Window.partitionBy("employee_id").orderBy(month_number("snapshot_month"))
     recent, ahead = timeline.rangeBetween(-2, 0), timeline.rangeBetween(1, HORIZON_MONTHS)
     hours = F.sum("overtime_hours").over(recent).cast("double")
     is_known = months_apart("snapshot_month", day(wh.span.last_month)) >= HORIZON_MONTHS
-    return panel.truncate_at_exit(panel.monthly_panel(wh, wh.fact)).select(
+    # The windows' own shuffle would also carry the month's number.
+    by_employee = panel.monthly_panel(wh, wh.fact).repartition("employee_id")
+    months = by_employee.select(
         *[*EMPLOYEE_MONTH, "employment_sk", "manager_id", "attrition_flag"],
         fraction(hours, F.count("overtime_hours").over(recent)).alias("overtime_3m"),
         F.when(is_known, F.count_if("attrition_flag").over(ahead) > 0).alias("exits_within_3m"),
     )
+    return panel.truncate_at_exit(months)
 
 
 def _engagement_changes(wh: Warehouse) -> DataFrame:
