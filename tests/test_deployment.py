@@ -101,6 +101,16 @@ def test_measuring_all_names_lists_each_stored_file_once(spark, dashboard):
     assert [rows for _, rows, _ in measured] == [dashboard.table(name).count() for name in names]
 
 
+def test_regretted_exits_and_their_cost_are_measured_in_one_pass(spark, deployed):
+    def rows_read(*names):
+        stages = stages_of(spark, lambda: _measure(spark, "messy", names))
+        return sum(stage.inputRecords() for stage in stages)
+
+    with configured(spark, NO_BROADCASTS):
+        alone = rows_read("vw_regretted_attrition")
+        assert 0 < rows_read("vw_regretted_attrition", "vw_cost_of_attrition") == alone
+
+
 def test_storing_the_fact_reads_each_month_once(spark, tmp_path, target):
     folder = write_warehouse(tmp_path, dim_date=calendar(2025, 11, 2))
     for month in (1, 2):
