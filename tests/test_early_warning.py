@@ -24,7 +24,7 @@ def table(columns, rows):
 
 def test_snapshots_are_shuffled_three_times_histories_twice_and_repeats_never(spark, tmp_path):
     people = range(1000)
-    months = [(n, month, n % 2) for n in people for month in range(1, 7)]
+    months = [(n, month, n % 200) for n in people for month in range(1, 7)]
     folder = write_warehouse(
         tmp_path,
         dim_date=calendar(2025, 1, 6),
